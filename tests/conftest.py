@@ -69,6 +69,7 @@ def as_if_huge(configure):
             settings.BROADCAST_ROWS.key: 0,
             settings.CELL_COST.key: 1,
             settings.COMPACT_AFTER.key: 1,
+            settings.SMALL_SET.key: 7,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.session.timeZone": "America/St_Johns",
         }

@@ -12,6 +12,7 @@ from waypost.storage.scratch import materialize_measured
 
 _SAMPLES_PER_BLOCK = 16
 _MAX_BLOCKS_PER_SIDE = 4_096
+_MAX_SPLIT_KEYS = 200_000
 _COPIES_PER_CHUNK = 10_000
 _SEED = 20_240_421
 
@@ -42,8 +43,9 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     crowded = _crowded_keys(left, right, keys)
     if crowded.isEmpty():
         return left.join(right, list(keys))
-    crowded, measured = materialize_measured(crowded, "crowded-keys", size="count(*)")
-    crowded = broadcast_if_small(crowded, measured["size"])
+    crowded, measured = materialize_measured(crowded, "crowded-keys", work="sum(work)")
+    # A key with a negligible share of the work needs no splitting, and the others are few enough to broadcast.
+    crowded = F.broadcast(crowded.where(F.col("work") >= (measured["work"] or 0) / _MAX_SPLIT_KEYS).drop("work"))
     block_keys = [*keys, "left_block", "right_block"]
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -90,4 +92,4 @@ def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
         f"int(least(ceil({side}_seen / {per_block}), {_MAX_BLOCKS_PER_SIDE})) AS {side}_blocks"
         for side in ("left", "right")
     ]
-    return sizes.where(f"double(left_seen) * right_seen > {per_block**2}").selectExpr(*keys, *blocks)
+    return sizes.selectExpr(*keys, *blocks, "double(left_seen) * right_seen AS work").where(f"work > {per_block**2}")

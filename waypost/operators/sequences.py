@@ -163,6 +163,10 @@ class Sequences:
         stitched = local.join(F.broadcast(self._across_slices(values, scans)), self.parts, "left")
         return stitched.select(*rows.columns, *named(**{v: scan.combined.format(v=v) for v, scan in scans.items()}))
 
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Prepare the result of one scan for the next, which reads its input twice if any key is cut."""
+        return materialize(rows, "scanned") if self.hot_keys else rows
+
     def attach(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
         """Join a table with one row per key to spread rows, sending a copy to each of a key's slices."""
         if self.hot_keys:

@@ -33,3 +33,6 @@ CELL_COST = Setting("spark.waypost.cellCost", 16)
 
 # Versions of a keyed table that hold only changes before the next one holds all rows again.
 COMPACT_AFTER = Setting("spark.waypost.compactAfter", 16)
+
+# Largest set, such as one user's channels, that is handled as an array and expanded into pairs.
+SMALL_SET = Setting("spark.waypost.smallSet", 100)

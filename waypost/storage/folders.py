@@ -2,18 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
 
-def sized_writer(rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer whose files come out evenly sized: small partitions are merged and large ones split.
+def evenly_sized(rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
+    """Arrange rows so that their files come out evenly sized: small partitions merge and large ones split.
 
     `sort_by` orders the rows inside each file, so that readers can skip by Parquet's statistics.
     """
     balanced = rows.hint("rebalance", *partition_by)
-    if sort_by:
-        balanced = balanced.sortWithinPartitions(*partition_by, *sort_by)
-    return balanced.write.partitionBy(*partition_by)
+    return balanced.sortWithinPartitions(*partition_by, *sort_by) if sort_by else balanced
 
 
 def read_like(rows: DataFrame, path: str) -> DataFrame:
@@ -23,11 +21,12 @@ def read_like(rows: DataFrame, path: str) -> DataFrame:
 
 def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make `rows` the whole content of a folder and return what was written."""
-    writer = sized_writer(rows, partition_by) if partition_by else rows.write
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
     return read_like(rows, path)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that occur in `rows` and leave all others as they are."""
-    sized_writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """Replace the partitions that occur in `rows`, leave all others as they are, and return the folder."""
+    writer = evenly_sized(rows, partition_by).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, "overwrite", list(partition_by))
+    return read_like(rows, path)
