@@ -26,8 +26,8 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_km: float, on: Sequen
     return only_within(pairs, radius_km).withColumn("distance_km", _distance_km()).drop("cell", *helpers)
 
 
-def weight_within(points: DataFrame, key: str, radius_km: float) -> DataFrame:
-    """For each point, the total weight at most `radius_km` away, its own included: (`key`, nearby).
+def weight_within(points: DataFrame, keys: Sequence[str], radius_km: float) -> DataFrame:
+    """For each point, the total weight at most `radius_km` away, its own included: (*keys, nearby).
 
     `points` is a stored point table with lat, lon, x, y, z and `weight`. A cell that lies wholly
     inside the circle adds its weight in one step, so only points near the rim are ever compared.
@@ -43,8 +43,8 @@ def weight_within(points: DataFrame, key: str, radius_km: float) -> DataFrame:
     whole_cells = settled.where("whole").groupBy("level", F.expr("cell_left AS cell"))
     inside = search.members(points).join(whole_cells.agg(F.expr("sum(weight_right) AS nearby")), ["level", "cell"])
     rim = only_within(search.point_pairs(settled.where("NOT whole")), radius_km)
-    parts = inside.select(key, "nearby").union(rim.select(f"{key}_left", "weight_right"))
-    return parts.groupBy(key).agg(F.expr("sum(nearby) AS nearby"))
+    parts = inside.select(*keys, "nearby").union(rim.select(*[f"{key}_left" for key in keys], "weight_right"))
+    return parts.groupBy(*keys).agg(F.expr("sum(nearby) AS nearby"))
 
 
 def only_within(pairs: DataFrame, radius_km: float) -> DataFrame:

@@ -21,7 +21,14 @@ FOLDER = "mart_users"
 TIMEZONE_PREFIX = "Australia/"
 
 # Of the rows that share a message id, the one that is lowest in these columns stands for the message.
-PRECEDENCE = ("distance", "zone_id", "date", "user_id", "datetime", "city")
+PRECEDENCE = {
+    "distance": "double",
+    "zone_id": "string",
+    "date": "date",
+    "user_id": "bigint",
+    "datetime": "string",
+    "city": "string",
+}
 
 
 def kept_messages(events: DataFrame, zones: ZoneMap) -> DataFrame:
@@ -29,7 +36,7 @@ def kept_messages(events: DataFrame, zones: ZoneMap) -> DataFrame:
 
     A message without a real position counts as sent from the city with the lowest id.
     """
-    return first_per_key(zones.annotate_or_first(sent_messages(events)), ["message_id"], PRECEDENCE)
+    return first_per_key(zones.annotate_or_first(sent_messages(events)), ["message_id"], list(PRECEDENCE))
 
 
 def message_order(messages: DataFrame) -> Sequences:

@@ -24,7 +24,13 @@ COUNTED_TYPES = ("message", "reaction", "subscription")
 CELL = ("month", "week", "zone_id")
 
 # Of the rows that share a message id, the one that is lowest in these columns is counted.
-PRECEDENCE = ("distance", "zone_id", "date", "event_type", "message_from")
+PRECEDENCE = {
+    "distance": "double",
+    "zone_id": "string",
+    "date": "date",
+    "event_type": "string",
+    "message_from": "bigint",
+}
 
 _MEASURES = (*COUNTED_TYPES, "user")
 TALLIES = ("events", *[f"{measure}s" for measure in _MEASURES])
@@ -32,7 +38,7 @@ TALLIES = ("events", *[f"{measure}s" for measure in _MEASURES])
 
 def kept_events(events: DataFrame, zones: ZoneMap) -> DataFrame:
     """One located event per message id, across types: `message_id` and the `PRECEDENCE` columns."""
-    return first_per_key(zones.match(events), ["message_id"], PRECEDENCE)
+    return first_per_key(zones.match(events), ["message_id"], list(PRECEDENCE))
 
 
 def last_sightings(kept: DataFrame) -> DataFrame:

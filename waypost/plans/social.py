@@ -1,6 +1,6 @@
 """What the events say about users: where they are, what they joined, whom they wrote to, whom to suggest."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,11 @@ def memberships(events: DataFrame) -> DataFrame:
     return joins(events).select("user_id", "channel_id").distinct()
 
 
+def counted_memberships(events: DataFrame) -> DataFrame:
+    """The distinct (user_id, channel_id) with `times_joined`."""
+    return joins(events).groupBy("user_id", "channel_id").agg(F.expr("count(*) AS times_joined"))
+
+
 def addressed_messages(events: DataFrame) -> DataFrame:
     """Messages with both a sender and a recipient."""
     return messages(events).where("message_from IS NOT NULL AND message_to IS NOT NULL")
@@ -83,8 +88,12 @@ class Neighbourhood:
 
     @classmethod
     def of(cls, events: DataFrame, radius_km: float = SUGGESTION_RADIUS_KM) -> "Neighbourhood":
-        joined = joins(events).groupBy("user_id", "channel_id").agg(F.expr("count(*) AS times_joined"))
-        return cls(materialize(joined.join(positions(events), "user_id"), "members"), pairs_in_touch(events), radius_km)
+        members = counted_memberships(events).join(positions(events), "user_id")
+        return cls(materialize(members, "members"), pairs_in_touch(events), radius_km)
+
+    def stored(self) -> "Neighbourhood":
+        """The same with `in_touch` computed once, for callers that use it more than once."""
+        return replace(self, in_touch=materialize(self.in_touch, "in-touch"))
 
     def fellow_members(self, seekers: DataFrame) -> DataFrame:
         """Pair rows that have a channel and a position with that channel's members nearby.

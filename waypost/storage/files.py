@@ -30,10 +30,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new random name in `parent`. It is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/waypost-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder with a random name in `parent`. It goes on `remove`, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/waypost-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

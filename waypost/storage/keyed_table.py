@@ -41,10 +41,14 @@ class KeyedTable:
         live = self._live_versions()
         return live[0].number if live else None
 
+    def next_version(self) -> int:
+        """The lowest number that a new version can have."""
+        latest = self.version()
+        return 0 if latest is None else latest + 1
+
     def has(self, version: int) -> bool:
         """Whether the table has reached a version."""
-        latest = self.version()
-        return latest is not None and latest >= version
+        return version < self.next_version()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest."""
@@ -58,6 +62,11 @@ class KeyedTable:
             latest = top_per_key(latest, self.keys, "version DESC", 1)
         return self._apply(full, latest)
 
+    def written_in(self, version: int) -> DataFrame:
+        """The rows that one version wrote: its upserts, or the whole table if it was a full version."""
+        paths = [step.path for step in self._live_versions(version) if step.number == version]
+        return self._scan(f"{self._schema}, is_deleted boolean", paths).where("is_deleted IS NOT TRUE").drop("is_deleted")
+
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make `rows` the whole table. Does nothing if the table has already reached `version`."""
         if not self.has(version):

@@ -6,13 +6,19 @@ the optimiser true sizes to choose join strategies by.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from waypost.functions.columns import named
-from waypost.storage import files
+from waypost.storage.files import TemporaryFolder
 
-_application_folders: dict[tuple[str, str], str] = {}
+_Folders = dict[tuple[str, str], TemporaryFolder]
+
+_application_folders: _Folders = {}
+_current_folders: ContextVar[_Folders] = ContextVar("scratch_folders")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,12 +34,25 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path whose content lasts as long as the application."""
-    root = shared_root(spark)
+    """An unused path whose content lasts until the enclosing `scratch_scope`, or else the application, ends."""
+    folders, root = _current_folders.get(_application_folders), shared_root(spark)
     key = (spark.sparkContext.applicationId, root)
-    if key not in _application_folders:
-        _application_folders[key] = files.make_temporary_folder(spark, root)
-    return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex[:12]}"
+    if key not in folders:
+        folders[key] = TemporaryFolder(spark, root)
+    return f"{folders[key].path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, so that long-lived jobs do not pile them up."""
+    folders: _Folders = {}
+    token = _current_folders.set(folders)
+    try:
+        yield
+    finally:
+        _current_folders.reset(token)
+        for folder in folders.values():
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
