@@ -1,5 +1,6 @@
 """The input tables of one data folder, by their conventional names."""
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from waypost.sources.events import flatten, read_events, read_nested_feed
 from waypost.sources.places import read_places
 from waypost.sources.timezones import read_city_timezones, read_timezone_areas
 
+# The stored events end on this day and the feed takes over. The ready model queries split time here.
+LAST_STORED_DAY = dt.date(2024, 4, 21)
+
 
 @dataclass(frozen=True)
 class Dataset:

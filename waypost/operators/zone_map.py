@@ -73,7 +73,7 @@ class ZoneMap:
         )
 
     def _literal(self, places: list[T.Row]) -> Column:
-        text = json.dumps([place.asDict() for place in places])
+        text = json.dumps([place.asDict(recursive=True) for place in places], default=str)
         return F.from_json(F.lit(text), T.ArrayType(self.places.schema))
 
 

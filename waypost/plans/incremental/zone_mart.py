@@ -49,7 +49,10 @@ class StoredZoneMart:
 
     def read(self) -> DataFrame:
         """What the mart's folder holds."""
-        return read_like(mart.mart_of_cells(self.cells.read()), self.path)
+        return self._stored(mart.mart_of_cells(self.cells.read()))
+
+    def _stored(self, like: DataFrame) -> DataFrame:
+        return read_like(like, self.path) if files.exists(self.spark, self.path) else like.where("false")
 
     @scratch_scope()
     def _catch_up(self) -> None:
@@ -86,8 +89,7 @@ class StoredZoneMart:
     def _publish(self) -> set[dt.date | None]:
         """Rewrite the months in which the folder differs from the tallies."""
         wanted = mart.mart_of_cells(self.cells.read())
-        stored = read_like(wanted, self.path) if files.exists(self.spark, self.path) else wanted.where("false")
-        sides = wanted.withColumn("side", F.lit(1)).union(stored.withColumn("side", F.lit(-1)))
+        sides = wanted.withColumn("side", F.lit(1)).union(self._stored(wanted).withColumn("side", F.lit(-1)))
         months = (
             sides.repartition("month")
             .groupBy(*wanted.columns)

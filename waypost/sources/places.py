@@ -9,6 +9,9 @@ PLACE_FIELDS = ("id", "city", "lat", "lng")
 FIELD_SEPARATOR = ";"
 LINE_END = "\r"
 
+# Decimals of the coordinates in a written list, which is about a tenth of a millimetre.
+CSV_DECIMALS = 9
+
 _RAW_SCHEMA = ", ".join(f"{name} string" for name in PLACE_FIELDS)
 
 
@@ -36,7 +39,7 @@ def write_places_csv(places: DataFrame, path: str) -> None:
     as_text = places.selectExpr(
         "string(id) AS id",
         "city",
-        "replace(format_string('%.9f', lat), '.', ',') AS lat",
-        "replace(format_string('%.9f', lon), '.', ',') AS lng",
+        f"replace(format_string('%.{CSV_DECIMALS}f', lat), '.', ',') AS lat",
+        f"replace(format_string('%.{CSV_DECIMALS}f', lon), '.', ',') AS lng",
     )
     as_text.write.csv(path, mode="overwrite", header=True, sep=FIELD_SEPARATOR, lineSep=LINE_END)
