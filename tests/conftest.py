@@ -2,18 +2,31 @@ import os
 
 import pytest
 
-from tests import awkward
+from tests import awkward, tables
 from waypost import settings
 from waypost.session import build_session
 
+# Thresholds so low that a few thousand rows take the paths meant for skewed, very large inputs.
+AS_IF_HUGE = {
+    settings.SLICE_ROWS.key: 20,
+    settings.BLOCK_ROWS.key: 6,
+    settings.BROADCAST_ROWS.key: 0,
+    settings.CELL_COST.key: 1,
+    settings.COMPACT_AFTER.key: 1,
+    settings.SMALL_SET.key: 7,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
     conf = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("waypost-tests", conf)
@@ -41,6 +54,11 @@ def awkward_data(tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return tables.write_dataset(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
@@ -61,16 +79,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_huge(configure):
-    """Lower the thresholds until a few thousand rows take the paths meant for skewed, very large inputs."""
-    configure(
-        {
-            settings.SLICE_ROWS.key: 20,
-            settings.BLOCK_ROWS.key: 6,
-            settings.BROADCAST_ROWS.key: 0,
-            settings.CELL_COST.key: 1,
-            settings.COMPACT_AFTER.key: 1,
-            settings.SMALL_SET.key: 7,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.session.timeZone": "America/St_Johns",
-        }
-    )
+    configure(AS_IF_HUGE)

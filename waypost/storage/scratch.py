@@ -63,7 +63,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, label: str, **measures: str) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, label: str, /, **measures: str) -> tuple[DataFrame, dict]:
     """Like `materialize`, and evaluate aggregates over the rows in the same pass."""
     observation = Observation()
     table = materialize(rows.observe(observation, *named(**measures)), label)
