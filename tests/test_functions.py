@@ -10,7 +10,7 @@ import pytest
 from tests.compare import great_circle_km
 from tests.tables import event, events_frame, frame, message
 from waypost.functions.geo import haversine_km, is_located, parse_degrees
-from waypost.functions.times import parse_moment, wall_clock
+from waypost.functions.times import local_moment, parse_moment, wall_clock
 from waypost.sources.events import fingerprint
 from waypost.sources.timezones import with_known_tz
 
@@ -68,7 +68,9 @@ def test_wall_clocks_follow_daylight_saving(spark):
     moments = [1712415600 + 900 * step for step in range(-8, 9)] + [0, 2_020_000_000]
     rows = [(zone, moment) for zone in ("Australia/Lord_Howe", "Australia/Sydney", "Asia/Kathmandu") for moment in moments]
     expected = [dt.datetime.fromtimestamp(moment, ZoneInfo(zone)).replace(tzinfo=None) for zone, moment in rows]
-    assert values(spark, [*rows, (None, 0)], "tz string, moment bigint", wall_clock("tz")) == [*expected, None]
+    instants = frame(spark, [*rows, (None, 0)], "tz string, moment bigint")
+    clocks = instants.withColumn("local", local_moment("tz", ["Australia/Sydney"])).select(wall_clock("local"))
+    assert [clock for (clock,) in clocks.collect()] == [*expected, None]
 
 
 def test_only_exact_iana_names_are_known(spark):

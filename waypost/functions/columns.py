@@ -14,3 +14,8 @@ def named(**expressions: str) -> list[Column]:
 def sided(rows: DataFrame, side: str, shared: Sequence[str] = ()) -> DataFrame:
     """Suffix every column but the `shared` ones with `_<side>`, so that a table can meet itself."""
     return rows.toDF(*[name if name in shared else f"{name}_{side}" for name in rows.columns])
+
+
+def once(value: Column) -> Column:
+    """A costly value that a later filter uses. Exploding it keeps the optimiser from computing it there again."""
+    return F.explode(F.array(value))

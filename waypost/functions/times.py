@@ -3,6 +3,8 @@
 A *moment* is an instant in whole seconds since 1970-01-01 00:00:00 UTC.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,9 +29,22 @@ def utc_day(moment: str = "moment") -> Column:
     return F.expr(f"date_from_unix_date(int(floor({moment} / {DAY})))")
 
 
-def wall_clock(time_zone: str, moment: str = "moment") -> Column:
-    """What clocks in a time zone show at a moment. The zone must be null or a name that Spark knows."""
-    return F.expr(f"convert_timezone('UTC', {time_zone}, {_EPOCH} + {moment} * INTERVAL '1' SECOND)")
+def local_moment(time_zone: str, likely_zones: Sequence[str] = (), moment: str = "moment") -> Column:
+    """A moment moved by a time zone's offset, so that reading it as UTC gives the time on that zone's clocks.
+
+    The zone must be null or a name that Spark knows. Spark looks a name up again for every row
+    unless it is a constant, so each of the `likely_zones` gets a branch of its own.
+    """
+    shifted = f"from_utc_timestamp(timestamp_seconds({moment}), {{}})"
+    branches = " ".join(f"WHEN {time_zone} = '{name}' THEN {shifted.format(repr(name))}" for name in likely_zones)
+    return F.expr(
+        f"unix_seconds(CASE WHEN {time_zone} IS NULL THEN NULL {branches} ELSE {shifted.format(time_zone)} END)"
+    )
+
+
+def wall_clock(moment: str) -> Column:
+    """The reading of a moment in UTC, as a timestamp without a zone."""
+    return F.expr(f"{_EPOCH} + {moment} * INTERVAL '1' SECOND")
 
 
 def month_of(date: str = "date") -> Column:

@@ -59,7 +59,7 @@ def _linked_cells(core: DataFrame, radius_km: float, side_km: float) -> DataFram
         return (
             pairs.where(f"root_left < root_right AND gap <= {chord + SLACK_KM}D")
             .selectExpr("*", f"min(span) OVER (PARTITION BY root_left, root_right) < {chord - SLACK_KM}D AS proven")
-            .selectExpr("*", "NOT proven AND saving > 0 AS split")
+            .selectExpr("*", "NOT proven AND pays_to_split AS split")
         )
 
     search = CellSearch(core, core, side_km)

@@ -48,12 +48,25 @@ def with_xyz(rows: DataFrame) -> DataFrame:
     return rows.select("*", *cartesian(radius=EARTH_RADIUS_KM))
 
 
-def cell_id(side_km: float, shift_km: float = 0.0) -> str:
-    """SQL for the cell that holds (x, y, z), after moving the point by `shift_km` along every axis."""
-    return " + ".join(f"floor(({a} + {shift_km!r}D) / {side_km!r}D) * {stride}L" for a, stride in zip(AXES, _STRIDES))
+def cell_id(side_km: float) -> str:
+    """SQL for the cell that holds (x, y, z)."""
+    return " + ".join(f"floor({a} / {side_km!r}D) * {stride}L" for a, stride in zip(AXES, _STRIDES))
 
 
-def around(rows: DataFrame, cell: str, steps: range) -> DataFrame:
+def touched_cells(points: DataFrame, side_km: float, chord_km: float) -> DataFrame:
+    """Repeat each point for every `cell` that can hold a position within a straight line of `chord_km`."""
+    rows, curvature_km = points, chord_km**2 / (2 * EARTH_RADIUS_KM) + SLACK_KM
+    for axis in AXES:
+        # The circle lies flat on the surface, so it extends less along an axis that points more steeply up.
+        flatness = "sqrt(" + " + ".join(f"{a} * {a}" for a in AXES if a != axis) + f") / {EARTH_RADIUS_KM}D"
+        extent = f"({chord_km!r}D * {flatness} + {curvature_km!r}D)"
+        first, last = (f"floor(({axis} {sign} {extent}) / {side_km!r}D)" for sign in "-+")
+        rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS index_{axis}")
+    cell = " + ".join(f"index_{a} * {stride}L" for a, stride in zip(AXES, _STRIDES))
+    return rows.selectExpr(*points.columns, f"{cell} AS cell")
+
+
+def _around(rows: DataFrame, cell: str, steps: range) -> DataFrame:
     """Repeat each row for every cell that is `cell` moved by any of `steps` along each axis, as `probe`."""
     moved = rows.selectExpr("*", f"{cell} AS start")
     for axis, stride in zip(AXES, _STRIDES):
@@ -63,12 +76,13 @@ def around(rows: DataFrame, cell: str, steps: range) -> DataFrame:
 
 
 class CellSearch:
-    """A coarse-to-fine comparison of two stored point tables, each with x, y, z and a `weight`.
+    """A coarse-to-fine comparison of two point tables that are cheap to scan, each with x, y, z and a `weight`.
 
     The search yields *cell pairs*. A pair has its `level`, and for each side (suffix `_left` or
     `_right`) the `cell`, the first-level cell that holds it (`root`), its number of `points` and
     their total `weight`. `gap` and `span` bound the straight-line distance between the two sides.
-    `saving` is the work saved by splitting the pair instead of comparing its points; it can be negative.
+    `is_divisible` says that the grid can get finer, and `pays_to_split` that this is cheaper than
+    comparing the pair's points.
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, side_km: float):
@@ -77,7 +91,7 @@ class CellSearch:
 
     def neighbouring_pairs(self, reach: int) -> DataFrame:
         """First-level pairs of occupied cells at most `reach` cells apart along every axis."""
-        probes = around(sided(self._cells(self.left, 0), "left"), "cell_left", range(-reach, reach + 1))
+        probes = _around(sided(self._cells(self.left, 0), "left"), "cell_left", range(-reach, reach + 1))
         pairs = probes.join(sided(self._cells(self.right, 0), "right"), F.expr("probe = cell_right"))
         return self._measure(pairs, 0)
 
@@ -85,7 +99,7 @@ class CellSearch:
         """Split pairs level by level and return those that need no further splitting.
 
         `judge` drops the pairs that cannot matter and adds the boolean column `split` to the rest.
-        It must not split pairs unless that has a positive total `saving`.
+        It may split only divisible pairs.
         """
         settled = []
         for level in itertools.count():
@@ -108,9 +122,9 @@ class CellSearch:
         cells = ", ".join(f"struct({level}, {cell_id(self._side(level))})" for level in self._settled_levels)
         return points.selectExpr("*", f"inline(array({cells})) AS (level, cell)")
 
-    def point_pairs(self, pairs: DataFrame, *carried: str) -> DataFrame:
-        """Open settled cell pairs into their point pairs, keeping the pair's columns `carried`."""
-        candidates = pairs.select("level", "cell_left", "cell_right", *carried).join(
+    def point_pairs(self, pairs: DataFrame) -> DataFrame:
+        """Open settled cell pairs into their point pairs."""
+        candidates = pairs.select("level", "cell_left", "cell_right").join(
             sided(self.members(self.right), "right", ["level"]), ["level", "cell_right"]
         )
         return balanced_join(sided(self.members(self.left), "left", ["level"]), candidates, ["level", "cell_left"])
@@ -124,16 +138,14 @@ class CellSearch:
         return points.groupBy(*ids).agg(*named(points="count(*)", weight="sum(weight)", **box))
 
     def _measure(self, pairs: DataFrame, level: int) -> DataFrame:
-        parts = _SPLIT**2
-        cost = CELL_COST.of(pairs.sparkSession)
-        saving = (
-            f"double(points_left) * points_right - {cost} * least(points_left, {parts}) * least(points_right, {parts})"
-        )
+        parts, is_divisible = _SPLIT**2, self._side(level + 1) >= FINEST_SIDE_KM
+        splitting = f"{CELL_COST.of(pairs.sparkSession)} * least(points_left, {parts}) * least(points_right, {parts})"
         kept = [f"{name}_{side}" for side in ("left", "right") for name in ("cell", "root", "points", "weight")]
         return pairs.selectExpr(
             f"{level} AS level",
             *kept,
             f"sqrt({_GAP}) AS gap",
             f"sqrt({_SPAN}) AS span",
-            f"{saving if self._side(level + 1) >= FINEST_SIDE_KM else '0D'} AS saving",
+            f"{is_divisible} AS is_divisible",
+            f"{is_divisible} AND double(points_left) * points_right > {splitting} AS pays_to_split",
         )

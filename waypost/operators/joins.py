@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waypost.functions.columns import named
 from waypost.session import shuffle_partitions
 from waypost.settings import BLOCK_ROWS, BROADCAST_ROWS
-from waypost.storage.scratch import materialize_measured
+from waypost.storage.scratch import materialize_counted, materialize_measured
 
 _SAMPLES_PER_BLOCK = 16
 _MAX_BLOCKS_PER_SIDE = 4_096
@@ -32,6 +32,17 @@ def drop_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> Data
     return _filter_by_keys(rows, unwanted, keys, "left_anti")
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join rows, any share of which may have one key, to a table with few rows per key.
+
+    The table is computed once and counted. It is broadcast if it is small, and else joined in blocks.
+    """
+    stored, size = materialize_counted(table, "lookup")
+    if size <= BROADCAST_ROWS.of(rows.sparkSession):
+        return rows.join(F.broadcast(stored), list(keys))
+    return balanced_join(rows, stored, keys)
+
+
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner equi-join in which no task gets more than one block of a crowded key at a time.
 
@@ -61,16 +72,18 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return joined.drop("left_block", "right_block")
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, growth: int) -> DataFrame:
     """Repeat each row as often as its column `times` (at least 1) says, and drop that column.
 
-    A row with very many copies is cut into chunks first, which different tasks then expand.
+    `growth` bounds how many times larger that makes any task's work. If it is high, rows are first
+    cut into chunks of copies, which different tasks then expand.
     """
     columns = [name for name in rows.columns if name != times]
     chunks = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {_COPIES_PER_CHUNK}L)) AS chunk_start")
+    if growth > BLOCK_ROWS.of(rows.sparkSession):
+        chunks = chunks.repartition(shuffle_partitions(rows.sparkSession), *columns, "chunk_start")
     chunk_size = f"int(least({times} - chunk_start, {_COPIES_PER_CHUNK}))"
-    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *columns, "chunk_start")
-    return spread.selectExpr(*columns, f"explode(array_repeat(true, {chunk_size})) AS copy").drop("copy")
+    return chunks.selectExpr(*columns, f"explode(array_repeat(true, {chunk_size})) AS copy").drop("copy")
 
 
 def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -1,59 +1,110 @@
-"""Exact nearest neighbours at any distance, between two tables of any size."""
+"""Exact nearest neighbours at any distance, between two tables of any size.
 
+Spark cuts space into *tiles*: a grid cell of queries together with every target that could be
+among the nearest of one of them. Cells are split until a tile's targets fit a task, and a tile with
+many queries is dealt out in blocks. Each task then searches its own tile.
+"""
+
+import math
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from waypost.functions.columns import sided
 from waypost.functions.geo import haversine_km
-from waypost.operators.extremes import first_per_key
-from waypost.operators.grid import CHORD, SLACK_KM, CellSearch, with_xyz
+from waypost.operators import tile_search
+from waypost.operators.extremes import top_per_key
+from waypost.operators.grid import SLACK_KM, CellSearch, with_xyz
+from waypost.operators.tile_search import Ranking, rank_tile
+from waypost.settings import TILE_TARGETS
 from waypost.storage.scratch import materialize
 
-# Distances closer than this are a tie.
+# The search travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(tile_search)
+
+# Distances to places that are closer than this are a tie.
 TIE_KM = 1e-9
 
+_METRE_KM = 0.001
+_POSITION = ["lat", "lon"]
+
 # With cells this large, any two positions on Earth are at most `_FIRST_REACH` cells apart.
 _FIRST_SIDE_KM = 800.0
 _FIRST_REACH = 15
 
+# Every block gets a copy of its tile's targets. This ratio keeps those copies a small part of the shuffle.
+_QUERIES_PER_TARGET = 4
+
+
+def with_nearest_place(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Add `place_id` and `distance_km` of the nearest of the `places` (id, lat, lon); ties go to the lowest id.
+
+    The rows must be located. They are read several times and all their columns are shuffled, so
+    pass a narrow scan.
+    """
+    centres = places.groupBy(*_POSITION).agg(F.expr("min(id) AS id"))
+    found = _search(rows, materialize(centres, "centres"), Ranking(1, TIE_KM, step_km=math.inf))
+    own_columns = [f"{name}_left AS {name}" for name in rows.columns]
+    return found.selectExpr(*own_columns, "id_right AS place_id", "distance_km")
 
-def nearest_candidates(queries: DataFrame, targets: DataFrame, count: int, margin_km: float) -> DataFrame:
-    """Pair each query with a short list of targets that is sure to hold its `count` nearest.
 
-    Both tables are stored point tables with lat, lon, x, y, z and `weight`; a target counts as
-    many times as its weight. Targets up to `margin_km` beyond the last of the nearest are on the
-    list too. Query columns end in `_left` and target columns in `_right`; `distance_km` is added.
+def nearest_others(points: DataFrame, count: int) -> DataFrame:
+    """(id, rank, other_id, distance_km) for the `count` nearest others of the stored `points` (id, lat, lon).
+
+    Ranks go by whole metres and then by id, so of a crowd on one spot only the lowest ids can be chosen.
     """
+    contenders = materialize(top_per_key(points, _POSITION, "id", count + 1).drop("rank"), "contenders")
+    found = _search(points, contenders, Ranking(count, _METRE_KM, _METRE_KM, skip_own_id=True))
+    return found.selectExpr("id_left AS id", "rank", "id_right AS other_id", "distance_km")
+
+
+def _search(queries: DataFrame, targets: DataFrame, ranking: Ranking) -> DataFrame:
+    """Queries (columns `_left`) beside their nearest targets (columns `_right`), with `rank` and `distance_km`."""
+    schema = T.StructType([*sided(queries, "left").schema, *sided(targets, "right").schema]).add("rank", "integer")
+    left, right = (with_xyz(points).withColumn("weight", F.lit(1)) for points in (queries, targets))
+    search = CellSearch(left, right, _FIRST_SIDE_KM)
+    tiles = _cut_tiles(search, ranking)
+
+    # Exact copies of a query are told apart by the partition that they come from, which a retry does not change.
+    tile = ["level", "cell_left"]
+    asking = (
+        sided(search.members(left.drop("weight")), "left", ["level"])
+        .selectExpr("*", "xxhash64(spark_partition_id(), *) AS lot")
+        .join(tiles.select(*tile, "blocks").distinct(), tile)
+        .selectExpr("* EXCEPT (lot, blocks)", "pmod(lot, blocks) AS block")
+    )
+    offered = (
+        sided(search.members(right.drop("weight")), "right", ["level"])
+        .join(tiles, ["level", "cell_right"])
+        .selectExpr("* EXCEPT (cell_right, blocks)", "explode(sequence(0L, blocks - 1)) AS block")
+    )
+    blocks = asking.groupBy(*tile, "block").cogroup(offered.groupBy(*tile, "block"))
+    found = blocks.applyInArrow(lambda asked, near: rank_tile(asked, near, ranking).select(schema.names), schema)
+    return found.withColumn("distance_km", haversine_km("lat_left", "lon_left", "lat_right", "lon_right"))
+
+
+def _cut_tiles(search: CellSearch, ranking: Ranking) -> DataFrame:
+    """(level, cell_left, cell_right, blocks): each cell of queries with the cells of targets that it needs."""
+    limit = TILE_TARGETS.of(search.left.sparkSession)
 
     def judge(pairs: DataFrame) -> DataFrame:
         # Within `reach` of any query of a cell there are enough targets, so farther cells can go.
-        covered = "sum(weight_right) OVER (PARTITION BY cell_left ORDER BY span)"
-        reach = f"min(if(covered >= {count}, span, double('inf'))) OVER (PARTITION BY cell_left)"
+        covered = "sum(points_right) OVER (PARTITION BY cell_left ORDER BY span)"
+        enough = f"covered >= {ranking.count + ranking.skip_own_id}"
+        reach = f"min(if({enough}, span, double('inf'))) OVER (PARTITION BY cell_left)"
         return (
             pairs.selectExpr("*", f"{covered} AS covered")
-            .selectExpr("*", f"{reach} + {margin_km + SLACK_KM}D AS reach")
+            .selectExpr("*", f"{reach} + {ranking.margin_km + SLACK_KM}D AS reach")
             .where("gap <= reach")
-            .selectExpr("level", "cell_left", "cell_right", "reach", "sum(saving) OVER (PARTITION BY cell_left) > 0 AS split")
+            .selectExpr(
+                "level",
+                "cell_left",
+                "cell_right",
+                f"ceil(points_left / {_QUERIES_PER_TARGET * limit}) AS blocks",
+                f"is_divisible AND sum(points_right) OVER (PARTITION BY cell_left) > {limit} AS split",
+            )
         )
 
-    search = CellSearch(queries, targets, _FIRST_SIDE_KM)
-    settled = search.descend(search.neighbouring_pairs(_FIRST_REACH), judge)
-    pairs = search.point_pairs(settled, "reach").where(f"{CHORD} <= reach")
-    return pairs.withColumn("distance_km", haversine_km("lat_left", "lon_left", "lat_right", "lon_right"))
-
-
-def with_nearest_place(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """Add the struct `place`, the row of `places` nearest to each row. Ties go to the lowest id.
-
-    Coordinates must be real or null; null ones get a null place. Each distinct position is searched once.
-    """
-    details = [name for name in places.columns if name not in ("id", "lat", "lon")]
-    centres = first_per_key(places, ["lat", "lon"], ["id", *details])
-    centres = centres.selectExpr("lat", "lon", f"struct({', '.join(places.columns)}) AS place", "1 AS weight")
-    positions = rows.where("lat IS NOT NULL").select("lat", "lon").distinct().withColumn("weight", F.lit(1))
-    candidates = nearest_candidates(
-        materialize(with_xyz(positions), "positions"), materialize(with_xyz(centres), "centres"), 1, TIE_KM
-    )
-    least = "min(distance_km) OVER (PARTITION BY lat_left, lon_left)"
-    tied = candidates.selectExpr("lat_left AS lat", "lon_left AS lon", "place_right AS place", f"distance_km - {least} AS excess")
-    nearest = tied.where(f"excess <= {TIE_KM}D").groupBy("lat", "lon").agg(F.expr("min_by(place, place.id) AS place"))
-    return rows.join(materialize(nearest, "nearest-places"), ["lat", "lon"], "left")
+    return search.descend(search.neighbouring_pairs(_FIRST_REACH), judge).drop("split")

@@ -1,8 +1,9 @@
 """Find the polygon that holds each point.
 
 A point is inside a ring if a ray from it to the east crosses an odd number of edges. Only edges
-at the point's latitude can be crossed, so the edges are filed under thin latitude bands and each
-point meets the handful in its own band.
+at the point's latitude can be crossed, so the edges are filed under thin latitude bands. Between
+the edges of a band lie *clearings*, in each of which the answer is the same everywhere. Most points
+just look their clearing up, and only those next to a border are tested against their band's edges.
 """
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ _HOLDS = (
     "lon >= a.west AND lon <= a.east"
     f" AND (aggregate(a.edges, false, (inside, e) -> inside != ({_CROSSES})) OR exists(a.edges, e -> {_TOUCHES}))"
 )
+_FIRST_HOLDER = f"get(filter(areas, a -> {_HOLDS}), 0).area"
 
 
 def with_enclosing_area(points: DataFrame, areas: DataFrame) -> DataFrame:
@@ -30,13 +32,14 @@ def with_enclosing_area(points: DataFrame, areas: DataFrame) -> DataFrame:
     An area's `ring` is a closed polygon with straight edges in the plane of lon and lat, and its
     border belongs to it. A ring with under three corners or a null or non-finite one holds nothing.
     """
-    details = [name for name in areas.columns if name not in ("area_id", "ring")]
-    bands, measured = materialize_measured(_bands(areas, details), "area-bands", edges="sum(edge_count)")
-    index = broadcast_if_small(bands.drop("edge_count"), measured["edges"] or 0)
+    bands, measured = materialize_measured(_bands(areas), "area-bands", edges="coalesce(sum(edge_count), 0)")
+    in_clearing = F.expr("point_band = clearing.band AND lon > clearing.west AND lon < clearing.east")
+    near_border = F.expr("point_band = band AND clearing IS NULL AND lon >= band_west AND lon <= band_east")
     return (
-        points.selectExpr("*", f"{_band('lat')} AS band")
-        .join(index, "band", "left")
-        .selectExpr("*", f"get(filter(areas, a -> {_HOLDS}), 0).area AS area")
+        points.selectExpr("*", f"{_band('lat')} AS point_band")
+        .join(broadcast_if_small(_clearings(bands), measured["edges"]), in_clearing, "left")
+        .join(broadcast_if_small(bands, measured["edges"]), near_border, "left")
+        .selectExpr("*", f"coalesce(clearing.area, {_FIRST_HOLDER}) AS area")
         .selectExpr(*[f"`{name}`" for name in points.columns], "area.*")
     )
 
@@ -45,8 +48,9 @@ def _band(lat: str) -> str:
     return f"floor(greatest(-90D, least(90D, {lat})) * {_BANDS_PER_DEGREE})"
 
 
-def _bands(areas: DataFrame, details: list[str]) -> DataFrame:
+def _bands(areas: DataFrame) -> DataFrame:
     """One row per band: the areas that reach into it, by id, each with its edges there and their extent."""
+    details = [name for name in areas.columns if name not in ("area_id", "ring")]
     finite = "coalesce(abs(corner.lat) < double('inf') AND abs(corner.lon) < double('inf'), false)"
     edge = "named_struct('lat0', a.lat, 'lon0', a.lon, 'lat1', b.lat, 'lon1', b.lon)"
     edges = areas.where(f"size(ring) >= 3 AND forall(ring, corner -> {finite})").selectExpr(
@@ -62,6 +66,19 @@ def _bands(areas: DataFrame, details: list[str]) -> DataFrame:
         .groupBy("band")
         .agg(
             F.expr("sort_array(collect_list(struct(area, west, east, edges))) AS areas"),
-            F.expr("sum(size(edges)) AS edge_count"),
+            *named(band_west="min(west)", band_east="max(east)", edge_count="sum(size(edges))"),
         )
     )
+
+
+def _clearings(bands: DataFrame) -> DataFrame:
+    """The struct `clearing` (band, west, east, area) for each stretch of a band between two edges."""
+    extents = bands.selectExpr("band", "inline(flatten(areas.edges))").selectExpr(
+        "band", "least(lon0, lon1) AS low", "greatest(lon0, lon1) AS high"
+    )
+    eastward = "PARTITION BY band ORDER BY low"
+    gaps = extents.selectExpr("band", f"max(high) OVER ({eastward}) AS west", f"lead(low) OVER ({eastward}) AS east")
+    middles = gaps.where("west < east").selectExpr(
+        "*", f"least((band + 0.5D) / {_BANDS_PER_DEGREE}, 90D) AS lat", "(west + east) / 2 AS lon"
+    )
+    return middles.join(bands, "band").selectExpr(f"struct(band, west, east, {_FIRST_HOLDER} AS area) AS clearing")

@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from waypost.functions.columns import sided
 from waypost.functions.geo import chord_km, haversine_km
-from waypost.operators.grid import AXES, CHORD, FINEST_SIDE_KM, SLACK_KM, CellSearch, around, cell_id, with_xyz
+from waypost.operators.grid import AXES, CHORD, FINEST_SIDE_KM, SLACK_KM, CellSearch, cell_id, touched_cells, with_xyz
 from waypost.operators.joins import balanced_join
 
+# Wider cells mean fewer probes to shuffle and more points to compare.
+_RADII_PER_CELL = 4
+
 
 def pairs_within(left: DataFrame, right: DataFrame, radius_km: float, on: Sequence[str] = ()) -> DataFrame:
     """Join rows that agree in the columns `on` and lie at most `radius_km` apart.
 
-    Other columns get the suffix `_left` or `_right`, and `distance_km` is added. Cells are as wide
-    as the search circle, so each left row probes the eight cells that its circle can touch.
+    Other columns get the suffix `_left` or `_right`, and `distance_km` is added. Each left row
+    probes the grid cells that its circle touches, which are under three on average.
     """
-    reach = max(chord_km(radius_km), FINEST_SIDE_KM) + SLACK_KM
-    probes = around(with_xyz(left), cell_id(2 * reach, -reach), range(2)).withColumnRenamed("probe", "cell")
-    homes = with_xyz(right).selectExpr("*", f"{cell_id(2 * reach)} AS cell")
+    side_km = max(_RADII_PER_CELL * chord_km(radius_km), FINEST_SIDE_KM)
+    probes = touched_cells(with_xyz(left), side_km, chord_km(radius_km))
+    homes = with_xyz(right).selectExpr("*", f"{cell_id(side_km)} AS cell")
     keys = [*on, "cell"]
     pairs = balanced_join(sided(probes, "left", keys), sided(homes, "right", keys), keys)
     helpers = [f"{axis}_{side}" for axis in AXES for side in ("left", "right")]
@@ -36,7 +39,7 @@ def weight_within(points: DataFrame, keys: Sequence[str], radius_km: float) -> D
 
     def judge(pairs: DataFrame) -> DataFrame:
         possible = pairs.where(f"gap <= {chord + SLACK_KM}D").selectExpr("*", f"span < {chord - SLACK_KM}D AS whole")
-        return possible.selectExpr("*", "NOT whole AND saving > 0 AS split")
+        return possible.selectExpr("*", "NOT whole AND pays_to_split AS split")
 
     search = CellSearch(points, points, max(chord, FINEST_SIDE_KM) + SLACK_KM)
     settled = search.descend(search.neighbouring_pairs(1), judge)

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.columns import named
-from waypost.session import shuffle_partitions
-from waypost.settings import SLICE_ROWS
-from waypost.storage.scratch import materialize
+from waypost.session import estimated_bytes, shuffle_partitions
+from waypost.settings import SLICE_ROWS, SMALL_INPUT_BYTES
+from waypost.storage.scratch import materialize, materialize_counted
 
 # The sample, the cuts and the carried values are all bounded by the number of slices.
 _MAX_SLICES = 16_384
@@ -78,18 +78,14 @@ class Sequences:
     def fit(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Sequences":
         """Choose cuts from a sample of `rows`, which need only resemble the rows to be scanned."""
         spark, uncut = rows.sparkSession, cls(key, tuple(order))
-        step = min(_SAMPLES_PER_SLICE, SLICE_ROWS.of(spark))
-        fraction = step / SLICE_ROWS.of(spark)
-        sizes = rows.select(key).sample(fraction, _SEED).groupBy(key).count()
-        largest, total = sizes.selectExpr("max(count)", "sum(count)").first()
-        if not total:
-            return uncut
-        thinning = min(1.0, step * min(_MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark)) / total)
-        if largest * thinning <= step:
+        positions = rows.selectExpr(key, f"struct({', '.join(order)}) AS position")
+        if estimated_bytes(positions) <= SMALL_INPUT_BYTES.of(spark):
             return uncut
+        step = min(_SAMPLES_PER_SLICE, SLICE_ROWS.of(spark))
+        sample, drawn = materialize_counted(positions.sample(step / SLICE_ROWS.of(spark), _SEED), "sample")
+        most_slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
         cuts = materialize(
-            rows.selectExpr(key, f"struct({', '.join(order)}) AS position")
-            .sample(fraction * thinning, _SEED)
+            sample.sample(min(1.0, step * most_slices / max(drawn, 1)), _SEED)
             .selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY position) AS place")
             .where(f"pmod(place, {step}) = 0")
             .groupBy(key)
@@ -138,6 +134,17 @@ class Sequences:
             rows = rows.drop("cuts")
         return rows if self.copies_pile_up else rows.repartition(*self.parts)
 
+    def run_ends(self, rows: DataFrame, value: str) -> DataFrame:
+        """Spread the rows and keep the first and the last of each run with one non-null `value`.
+
+        Of equal rows one stays. Rows beside a cut stay too. Whatever depends only on where runs
+        begin and end can then be scanned from far fewer rows.
+        """
+        spread = self.spread(rows).distinct() if self.copies_pile_up else self.spread(rows)
+        before, after = (f"{shift}({value}) OVER ({self.window})" for shift in ("lag", "lead"))
+        ends = spread.selectExpr("*", f"{value} <=> {before} AND {value} <=> {after} AS is_inner").where("NOT is_inner")
+        return self.settle(ends.drop("is_inner").distinct())
+
     def scan(
         self,
         rows: DataFrame,

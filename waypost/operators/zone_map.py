@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from waypost.functions.columns import once
 from waypost.functions.geo import cartesian, haversine_km, is_located, unit_vector
 from waypost.operators.nearest import with_nearest_place
 from waypost.settings import INLINE_PLACES
+from waypost.storage.scratch import materialize
 
 # Dot products of unit vectors that differ by less than this differ by rounding alone.
 _ROUNDING = 1e-15
@@ -57,7 +59,7 @@ class ZoneMap:
 
     def _with_place(self, rows: DataFrame) -> DataFrame:
         if self._short_list is None:
-            return with_nearest_place(rows, self.places)
+            return self._with_searched_place(rows)
         # The nearest centre is the one whose unit vector has the greatest dot product with the row's.
         vectors = [unit_vector(place.lat, place.lon) for place in self._short_list]
         scores = [f"score_{index}" for index in range(len(vectors))]
@@ -67,11 +69,16 @@ class ZoneMap:
             rows.select("*", *cartesian("coalesce(lat, 0D)", "coalesce(lon, 0D)"))
             .selectExpr("*", *products)
             .selectExpr("*", f"greatest({', '.join([*scores, '-2D', '-2D'])}) - {_ROUNDING}D AS best")
-            # Exploding one value keeps the optimiser from copying all of the above into later filters.
-            .selectExpr("*", f"explode(array(CASE WHEN lat IS NULL THEN -1 {choices} END)) AS place_index")
+            .withColumn("place_index", once(F.expr(f"CASE WHEN lat IS NULL THEN -1 {choices} END")))
             .withColumn("place", F.get(self._literal(self._short_list), "place_index"))
         )
 
+    def _with_searched_place(self, rows: DataFrame) -> DataFrame:
+        positions = materialize(rows.where("lat IS NOT NULL").select("lat", "lon").distinct(), "positions")
+        places = self.places.selectExpr("id AS place_id", "struct(*) AS place")
+        nearest = with_nearest_place(positions, self.places).join(places, "place_id").select("lat", "lon", "place")
+        return rows.join(materialize(nearest, "nearest-places"), ["lat", "lon"], "left")
+
     def _literal(self, places: list[T.Row]) -> Column:
         text = json.dumps([place.asDict(recursive=True) for place in places], default=str)
         return F.from_json(F.lit(text), T.ArrayType(self.places.schema))

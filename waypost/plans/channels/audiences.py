@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
 from waypost.operators.extremes import top_per_key
-from waypost.operators.joins import balanced_join
+from waypost.operators.joins import look_up
 from waypost.operators.sets import best_overlaps, similar_sets
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.social import memberships, positions
@@ -68,7 +68,7 @@ def estimate_reach(events: DataFrame) -> DataFrame:
     summary = named(size="count(*)", sketch=f"hll_sketch_agg(user_id, {_AUDIENCE_SKETCH_BITS})")
     channels = materialize(members.groupBy("channel_id").agg(*summary), "channel-sketches")
     bounds = materialize(
-        balanced_join(members, channels.drop("sketch"), ["channel_id"])
+        look_up(members, channels.drop("sketch"), ["channel_id"])
         .groupBy("user_id")
         .agg(*named(channels="count(*)", at_least="max(size)", at_most="sum(size)")),
         "reach-bounds",

@@ -12,16 +12,14 @@ from waypost.functions.columns import named
 from waypost.functions.geo import haversine_km, is_located
 from waypost.functions.times import HOUR
 from waypost.operators.density import density_clusters
-from waypost.operators.extremes import top_per_key
 from waypost.operators.grid import with_xyz
-from waypost.operators.joins import balanced_join
-from waypost.operators.nearest import nearest_candidates
+from waypost.operators.joins import look_up
+from waypost.operators.nearest import nearest_others
 from waypost.operators.proximity import pairs_within, weight_within
 from waypost.plans.selections import timed, with_actor
 from waypost.plans.social import PAIR, SUGGESTION_RADIUS_KM, mark_in_touch, pairs_in_touch, positions
 from waypost.storage.scratch import materialize
 
-_METRE_KM = 0.001
 _POSITION = ["lat", "lon"]
 
 
@@ -35,7 +33,7 @@ def _users_and_spots(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 def count_nearby_users(events: DataFrame, radius_km: float = SUGGESTION_RADIUS_KM) -> DataFrame:
     """Per positioned user: the others within the radius, and how many of those they were never in touch with."""
     users, spots = _users_and_spots(events)
-    crowds = balanced_join(users, materialize(weight_within(spots, _POSITION, radius_km), "crowds"), _POSITION)
+    crowds = look_up(users, weight_within(spots, _POSITION, radius_km), _POSITION)
     acquainted = (
         pairs_in_touch(events)
         .join(users.toDF("user_left", "lat_left", "lon_left"), "user_left")
@@ -50,24 +48,8 @@ def count_nearby_users(events: DataFrame, radius_km: float = SUGGESTION_RADIUS_K
 
 def find_nearest_users(events: DataFrame, count: int = 5) -> DataFrame:
     """Each positioned user's `count` nearest others, however far, ranked by whole metres and then by id."""
-    users, spots = _users_and_spots(events)
-
-    # A spot's list has one entry to spare, since each of its users strikes themselves from it.
-    listed = count + 1
-    contenders = top_per_key(users, _POSITION, "user_id", listed).selectExpr("user_id", "lat", "lon", "1 AS weight")
-    candidates = nearest_candidates(spots, materialize(with_xyz(contenders), "contenders"), listed, _METRE_KM)
-    candidates = candidates.selectExpr("lat_left AS lat", "lon_left AS lon", "user_id_right AS neighbour_id", "distance_km")
-    lists = (
-        top_per_key(candidates, _POSITION, "floor(distance_km * 1000 + 0.5D), neighbour_id", listed)
-        .groupBy(*_POSITION)
-        .agg(F.expr("sort_array(collect_list(struct(rank, neighbour_id, distance_km))) AS nearest"))
-    )
-    others = f"slice(filter(nearest, entry -> entry.neighbour_id != user_id), 1, {count})"
-    return (
-        balanced_join(users, materialize(lists, "nearest-lists"), _POSITION)
-        .selectExpr("user_id", f"posexplode({others}) AS (index, entry)")
-        .selectExpr("user_id", "index + 1 AS rank", "entry.neighbour_id", "entry.distance_km")
-    )
+    users = materialize(positions(events).withColumnRenamed("user_id", "id"), "positions")
+    return nearest_others(users, count).toDF("user_id", "rank", "neighbour_id", "distance_km")
 
 
 def find_hotspots(events: DataFrame, radius_km: float = 0.5, min_neighbours: int = 3) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
 from waypost.operators.extremes import top_per_key
-from waypost.operators.joins import balanced_join
+from waypost.operators.joins import look_up
 from waypost.operators.sets import shared_items
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.social import PAIR, Neighbourhood, both_ways, counted_memberships, mark_in_touch
@@ -21,8 +21,8 @@ def build_candidate_funnel(events: DataFrame) -> DataFrame:
     """
     neighbourhood = Neighbourhood.of(events).stored()
     joined = materialize(counted_memberships(events), "memberships")
-    sizes = materialize(joined.groupBy("channel_id").agg(F.expr("sum(times_joined) AS size")), "channel-sizes")
-    everyone = balanced_join(joined, sizes, ["channel_id"]).selectExpr(
+    sizes = joined.groupBy("channel_id").agg(F.expr("sum(times_joined) AS size"))
+    everyone = look_up(joined, sizes, ["channel_id"]).selectExpr(
         "user_id", "times_joined * (size - times_joined) AS pairs", "0L AS in_touch", "0L AS nearby"
     )
     either_user = "explode(array(user_left, user_right))"

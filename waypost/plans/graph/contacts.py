@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
 from waypost.operators import graphs
-from waypost.operators.joins import balanced_join
+from waypost.operators.joins import look_up
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.selections import messages
 from waypost.plans.social import PAIR, Neighbourhood, addressed_messages, pairs_in_touch, positions
@@ -38,7 +38,7 @@ def find_circles(events: DataFrame) -> DataFrame:
     """Everyone who sent or received a message, with the lowest id and the size of their circle of contacts."""
     members = materialize(graphs.connected_components(contact_pairs(events)), "components")
     circles = members.groupBy("component").agg(*named(circle_id="min(id)", circle_size="count(*)"))
-    connected = balanced_join(members, materialize(circles, "circles"), ["component"])
+    connected = look_up(members, circles, ["component"])
     everyone = messaging_users(events).join(connected, "id", "left")
     return everyone.selectExpr("id AS user_id", "coalesce(circle_id, id) AS circle_id", "coalesce(circle_size, 1) AS circle_size")
 
@@ -47,14 +47,14 @@ def find_communities(events: DataFrame, steps: int = 10) -> DataFrame:
     """Everyone with a contact, with their community by label propagation and their contacts inside it."""
     contacts = graphs.symmetric(contact_pairs(events))
     labels = graphs.propagate_labels(contacts, steps)
-    sizes = materialize(labels.groupBy("label").agg(F.expr("count(*) AS community_size")), "community-sizes")
+    sizes = labels.groupBy("label").agg(F.expr("count(*) AS community_size"))
     inside = (
         contacts.join(labels.toDF("src", "label"), "src")
         .join(labels.toDF("dst", "label"), ["dst", "label"], "left_semi")
         .groupBy(F.expr("src AS id"))
         .count()
     )
-    members = balanced_join(labels, sizes, ["label"]).join(inside, "id", "left")
+    members = look_up(labels, sizes, ["label"]).join(inside, "id", "left")
     return members.selectExpr("id AS user_id", "label AS community_id", "community_size", "coalesce(count, 0) AS inside_contacts")
 
 

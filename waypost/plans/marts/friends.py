@@ -25,12 +25,11 @@ def build_friend_mart(
     A pair comes once for every two join events that put its users in one channel, or only once
     with `unique_pairs`. `processed_dttm` is `as_of`, by default the time of the run.
     """
-    pairs = zones.match(
-        both_ways(Neighbourhood.of(events).suggested_pairs()).selectExpr(
-            *PAIR, "lat_left AS lat", "lon_left AS lon", "join_pairs"
-        )
-    ).select(*PAIR, "city", "join_pairs")
-    rows = pairs if unique_pairs else repeat_rows(pairs, "join_pairs")
+    neighbourhood = Neighbourhood.of(events)
+    pairs = both_ways(neighbourhood.suggested_pairs().drop("shared_channels", "distance_km"))
+    pairs = zones.match(pairs.withColumnsRenamed({"lat_left": "lat", "lon_left": "lon"}))
+    pairs = pairs.select(*PAIR, "city", "join_pairs")
+    rows = pairs if unique_pairs else repeat_rows(pairs, "join_pairs", neighbourhood.most_joins**2)
     processed = F.current_timestamp() if as_of is None else F.lit(as_of)
     return rows.select(*PAIR, processed.alias("processed_dttm"), F.expr("city AS zone_id"))
 
@@ -49,5 +48,6 @@ def friend_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The friend mart's pairs with the distance between their two users."""
-    pairs = Neighbourhood.of(Dataset(spark, data_dir).events()).suggested_pairs()
-    return repeat_rows(both_ways(pairs.selectExpr(*PAIR, "distance_km AS distance", "join_pairs")), "join_pairs")
+    neighbourhood = Neighbourhood.of(Dataset(spark, data_dir).events())
+    pairs = both_ways(neighbourhood.suggested_pairs().selectExpr(*PAIR, "distance_km AS distance", "join_pairs"))
+    return repeat_rows(pairs, "join_pairs", neighbourhood.most_joins**2)

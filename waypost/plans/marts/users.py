@@ -45,7 +45,7 @@ def message_order(messages: DataFrame) -> Sequences:
 
 
 def user_profiles(kept: DataFrame, order: Sequences, timezone_prefix: str = TIMEZONE_PREFIX) -> DataFrame:
-    """The mart's rows from `kept_messages`, in one pass over each sender's messages."""
+    """The mart's rows from `kept_messages`, in one sorted pass over each sender's messages."""
     profiles = _with_home(_itineraries(kept, order)).selectExpr(
         "*", "filter(route, (city, index) -> NOT city <=> route[greatest(index - 1, 0)]) AS moves"
     )
@@ -61,31 +61,37 @@ def user_profiles(kept: DataFrame, order: Sequences, timezone_prefix: str = TIME
 
 
 def _itineraries(kept: DataFrame, order: Sequences) -> DataFrame:
-    """Reduce each sender's messages to what the mart needs of them.
+    """Reduce each sender's messages to the few that decide their row.
 
-    `route` lists the cities entered, and may name one twice in a row where a busy sender was cut.
-    `arrivals` lists the first message per date and city, so the calendar bounds its length.
-    `latest` is the message with the greatest device time.
+    These are the messages on both sides of a change of city, and the last one before the final date.
+    `route` lists their cities in order and `visits` their (date, city). Both grow with the sender's
+    moves, which the mart lists anyway, and not with their messages. `latest` is the message with
+    the greatest device time.
     """
-    same_day_and_city = f"PARTITION BY {', '.join(order.parts)}, date, city ORDER BY message_id"
+    in_order = f"OVER ({order.window})"
+    overall = f"OVER ({order.window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     marked = order.spread(kept.select("user_id", "date", "message_id", "city", "datetime")).selectExpr(
         "*",
-        f"NOT city <=> lag(city) OVER ({order.window}) AS enters",
-        f"row_number() OVER ({same_day_and_city}) = 1 AS arrives",
+        f"NOT (city <=> lag(city) {in_order} AND city <=> lead(city) {in_order}) AS is_turn",
+        f"date < max(date) {overall} AND lead(date) {in_order} = max(date) {overall} AS is_eve",
+        f"datetime = max(datetime) {overall} AS is_latest",
     )
-    pieces = marked.groupBy(*order.parts).agg(
-        *named(
-            route="sort_array(collect_list(struct(date, message_id, city)) FILTER (WHERE enters)).city",
-            arrivals="sort_array(collect_list(struct(date, message_id, city)) FILTER (WHERE arrives))",
-            latest="max(struct(datetime, message_id, city)) FILTER (WHERE datetime IS NOT NULL)",
-        )
+    collected = named(
+        stops="sort_array(collect_list(struct(date, message_id, city)) FILTER (WHERE is_turn OR is_eve))",
+        latest="max(struct(datetime, message_id, city)) FILTER (WHERE is_latest)",
+    )
+    pieces = (
+        marked.where("is_turn OR is_eve OR is_latest")
+        .groupBy(*order.parts)
+        .agg(*collected)
+        .selectExpr(*order.parts, "stops.city AS route", "arrays_zip(stops.date, stops.city) AS visits", "latest")
     )
     if not order.hot_keys:
         return pieces
     return pieces.groupBy("user_id").agg(
         *named(
             route="flatten(sort_array(collect_list(struct(slice, route))).route)",
-            arrivals="sort_array(flatten(collect_list(arrivals)))",
+            visits="flatten(sort_array(collect_list(struct(slice, array_distinct(visits) AS visits))).visits)",
             latest="max(latest)",
         )
     )
@@ -98,15 +104,15 @@ def _with_home(itineraries: DataFrame) -> DataFrame:
     stay is therefore in the city reached last on the last date but one. It has no length, and the
     sender no home, if it has run unbroken since their undated messages.
     """
-    closing_city = "try_element_at(array_distinct(filter(arrivals, a -> a.date <=> {date}).city), -1)"
+    closing_city = "try_element_at(array_distinct(filter(visits, v -> v.date <=> {date}).city), -1)"
     return (
-        itineraries.selectExpr("*", "filter(arrivals, a -> a.date < element_at(arrivals, -1).date) AS earlier")
+        itineraries.selectExpr("*", "filter(visits, v -> v.date < element_at(visits, -1).date) AS earlier")
         .selectExpr(
             "*",
             f"if(size(earlier) > 0, {closing_city.format(date='element_at(earlier, -1).date')}, NULL) AS overnight",
             f"{closing_city.format(date='NULL')} AS undated",
         )
-        .selectExpr("*", "if(forall(earlier, a -> a.city <=> undated), NULL, overnight) AS home_city")
+        .selectExpr("*", "if(forall(earlier, v -> v.city <=> undated), NULL, overnight) AS home_city")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
 from waypost.operators.extremes import top_per_key
-from waypost.operators.joins import balanced_join
+from waypost.operators.joins import look_up
 from waypost.operators.sequences import Sequences
 from waypost.operators.sets import best_overlaps
 from waypost.plans.social import memberships
@@ -22,8 +22,8 @@ def recommend_channels(events: DataFrame, count: int = 5, neighbours: int = 20)
     its summed similarity to the channels they are in. The largest channels fill what stays open.
     """
     members = materialize(memberships(events).toDF("owner", "item"), "memberships")
-    model = materialize(best_overlaps(members, neighbours, min_shared=1).select("item", "other", "jaccard"), "similar-channels")
-    similar = balanced_join(members, model, ["item"]).selectExpr("owner", "other AS item", "jaccard AS score")
+    model = best_overlaps(members, neighbours, min_shared=1).select("item", "other", "jaccard")
+    similar = look_up(members, model, ["item"]).selectExpr("owner", "other AS item", "jaccard AS score")
     scores = (
         similar.union(_popular_offers(members, count))
         .groupBy("owner", "item")
@@ -38,9 +38,9 @@ def _popular_offers(members: DataFrame, count: int) -> DataFrame:
     """The largest channels for each user: `count` more than they have joined, so that enough must be new."""
     sizes = materialize(members.groupBy("item").agg(F.expr("-count(*) AS smallness"), F.lit(0).alias("chart")), "channel-sizes")
     order = Sequences.fit(sizes, "chart", ["smallness", "item"])
-    chart = materialize(order.scan(order.spread(sizes), running={"place": "1"}).select("place", "item"), "channel-chart")
+    chart = order.scan(order.spread(sizes), running={"place": "1"}).select("place", "item")
     wanted = members.groupBy("owner").count().selectExpr("owner", f"explode(sequence(1L, count + {count})) AS place")
-    return balanced_join(wanted, chart, ["place"]).selectExpr("owner", "item", f"{_POPULARITY_WEIGHT}D / place AS score")
+    return look_up(wanted, chart, ["place"]).selectExpr("owner", "item", f"{_POPULARITY_WEIGHT}D / place AS score")
 
 
 def channel_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

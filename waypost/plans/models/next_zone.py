@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from waypost.dataset import LAST_STORED_DAY, Dataset
 from waypost.functions.columns import named
 from waypost.operators.extremes import first_per_key, top_per_key
-from waypost.operators.joins import balanced_join
+from waypost.operators.joins import look_up
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.travel.tracks import Tracks, track_points
 from waypost.storage.scratch import materialize
@@ -29,8 +29,8 @@ def predict_next_zones(events: DataFrame, zones: ZoneMap, count: int = 3) -> Dat
     # A sender has at most one row per pair of zones here, however much they write.
     own = habits.selectExpr("*", "max(latest) OVER (PARTITION BY user_id) AS last_stay")
     own = materialize(own.selectExpr("user_id", "last_stay.zone_id AS current_zone", "zone_id", "stays", "latest = last_stay AS is_current"), "own-stays")
-    prior = materialize(_destination_prior(habits, zones, count), "destination-prior")
-    borrowed = balanced_join(own.where("is_current").select("user_id", "current_zone"), prior, ["current_zone"])
+    prior = _destination_prior(habits, zones, count)
+    borrowed = look_up(own.where("is_current").select("user_id", "current_zone"), prior, ["current_zone"])
     scores = own.drop("is_current").unionByName(borrowed).groupBy("user_id", "current_zone", "zone_id")
     best = top_per_key(scores.agg(F.expr("sum(stays) AS score")), ["user_id"], "score DESC, zone_id", count + 1)
     ranked = "sort_array(collect_list(struct(rank, zone_id)) FILTER (WHERE zone_id != current_zone)).zone_id"

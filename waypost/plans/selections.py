@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from waypost.functions.columns import once
 from waypost.functions.times import parse_moment
 
 
@@ -27,4 +28,4 @@ def dated(events: DataFrame) -> DataFrame:
 
 def timed(events: DataFrame) -> DataFrame:
     """Events whose device time is valid, which is added as `moment`."""
-    return events.withColumn("moment", parse_moment()).where("moment IS NOT NULL")
+    return events.withColumn("moment", once(parse_moment())).where("moment IS NOT NULL")

@@ -11,7 +11,7 @@ from waypost.operators.extremes import last_per_key
 from waypost.operators.proximity import pairs_within
 from waypost.operators.zone_map import blank_unlocated
 from waypost.plans.selections import messages, sent_messages
-from waypost.storage.scratch import materialize
+from waypost.storage.scratch import materialize, materialize_measured
 
 # Users are suggested to each other only if they were last seen at most this far apart.
 SUGGESTION_RADIUS_KM = 1.0
@@ -79,17 +79,19 @@ class Neighbourhood:
     """All that friend suggestions are made from.
 
     `members` has a row (user_id, channel_id, times_joined, lat, lon) for each channel of each
-    positioned user, and `in_touch` is `pairs_in_touch`.
+    positioned user, and `in_touch` is `pairs_in_touch`. `most_joins` is the greatest `times_joined`.
     """
 
     members: DataFrame
     in_touch: DataFrame
     radius_km: float = SUGGESTION_RADIUS_KM
+    most_joins: int = 1
 
     @classmethod
     def of(cls, events: DataFrame, radius_km: float = SUGGESTION_RADIUS_KM) -> "Neighbourhood":
         members = counted_memberships(events).join(positions(events), "user_id")
-        return cls(materialize(members, "members"), pairs_in_touch(events), radius_km)
+        members, measured = materialize_measured(members, "members", most_joins="coalesce(max(times_joined), 1)")
+        return cls(members, pairs_in_touch(events), radius_km, measured["most_joins"])
 
     def stored(self) -> "Neighbourhood":
         """The same with `in_touch` computed once, for callers that use it more than once."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
 from waypost.functions.geo import cartesian, direction, haversine_km, is_located
-from waypost.functions.times import DAY, HOUR
+from waypost.functions.times import DAY, HOUR, parse_moment
 from waypost.operators.sequences import Sequences
 from waypost.operators.zone_map import ZoneMap, blank_unlocated
 from waypost.plans.selections import timed, with_actor
@@ -19,10 +19,15 @@ from waypost.plans.selections import timed, with_actor
 _NO_DIRECTION = 1e-14
 
 
+def _clock_order(events: DataFrame, *then: str) -> Sequences:
+    """Each actor's events by device time. Fitting it filters on no time, so only sampled ones are parsed."""
+    return Sequences.fit(with_actor(events).withColumn("moment", parse_moment()), "user_id", ["moment", *then])
+
+
 def _hops(events: DataFrame, **scans: dict[str, str]) -> DataFrame:
     """Every point with the point `before` it, the `hop_km` from there, and any further scans."""
     points = timed(with_actor(events).where(is_located())).select("user_id", "moment", "lat", "lon")
-    order = Sequences.fit(points, "user_id", ["moment", "lat", "lon"])
+    order = _clock_order(events, "lat", "lon")
     distinct = order.spread(points).distinct().select("*", *cartesian())
     scanned = order.scan(distinct, previous={"before": "struct(moment, lat, lon)"}, **scans)
     return scanned.withColumn("hop_km", haversine_km("before.lat", "before.lon", "lat", "lon"))
@@ -74,7 +79,7 @@ def fill_locations(events: DataFrame, zones: ZoneMap, max_gap_seconds: int = DAY
     lowest coordinates. Without a donor the position, the zone and `gap_seconds` are null.
     """
     rows = blank_unlocated(timed(with_actor(events))).select("user_id", "moment", "message_id", "lat", "lon")
-    order = Sequences.fit(rows, "user_id", ["moment"])
+    order = _clock_order(events)
     moments = order.spread(rows.drop("message_id")).groupBy(*order.parts, "moment")
     moments = moments.agg(
         *named(own="min(struct(moment, lat, lon)) FILTER (WHERE lat IS NOT NULL)", is_wanted="bool_or(lat IS NULL)")

@@ -21,7 +21,7 @@ def build_snapshots(events: DataFrame, zones: ZoneMap, through: dt.date | None =
     """
     if through:
         events = events.where(F.col("date") < F.add_months(F.lit(through), 1))
-    monthly = Tracks(events, zones).steps().groupBy("user_id", month_of())
+    monthly = Tracks(events, zones).turns(of="struct(zone_id, trunc(date, 'month'))").groupBy("user_id", month_of())
     monthly, measured = materialize_measured(
         monthly.agg(*named(latest="max(struct(date, message_id, zone_id))", moves="count_if(zone_id != from_zone)")),
         "active-months",

@@ -21,25 +21,24 @@ class Tracks:
 
     def __init__(self, events: DataFrame, zones: ZoneMap):
         self.order = Sequences.fit(dated(sent_messages(events)), "user_id", ["date", "message_id"]).then_by("zone_id")
-        points = track_points(events, zones).select("user_id", "date", "message_id", "zone_id")
-        self._points = self.order.spread(points).distinct()
+        self._points = track_points(events, zones).select("user_id", "date", "message_id", "zone_id")
 
-    def steps(self) -> DataFrame:
-        """Every point of every track with `from_zone`, the zone of the point before, and `is_last`."""
-        scanned = self.order.scan(self._points, previous={"from_zone": "zone_id"}, following={"goes_on": "true"})
-        return scanned.selectExpr("* EXCEPT (goes_on)", "goes_on IS NULL AS is_last")
+    def turns(self, of: str = "zone_id") -> DataFrame:
+        """The points around every change of the expression `of`, with `from_zone`, the zone of the one before."""
+        return self.order.scan(self.order.run_ends(self._points, of), previous={"from_zone": "zone_id"})
 
     def arrivals(self) -> DataFrame:
         """The first point of every stay. `from_zone` is null for a sender's first stay."""
-        scanned = self.order.scan(self._points, previous={"from_zone": "zone_id"})
-        return scanned.where("NOT zone_id <=> from_zone")
+        return self.turns().where("NOT zone_id <=> from_zone")
 
     def moves(self) -> DataFrame:
         """The arrivals that come from another zone."""
-        return self.arrivals().where("from_zone IS NOT NULL")
+        return self.turns().where("zone_id != from_zone")
 
     def stays(self) -> DataFrame:
         """Arrivals with `days`: the time until the next one, or for the last until the track's last date."""
-        turns = self.order.settle(self.steps().where("is_last OR NOT zone_id <=> from_zone"))
-        stays = self.order.scan(turns, following={"until": "date"}).where("NOT zone_id <=> from_zone")
-        return stays.selectExpr("* EXCEPT (is_last, until)", "datediff(coalesce(until, date), date) AS days")
+        ends = self.order.run_ends(self._points, "zone_id")
+        turns = self.order.scan(ends, previous={"from_zone": "zone_id"}, following={"goes_on": "true"})
+        bounds = self.order.settle(turns.where("goes_on IS NULL OR NOT zone_id <=> from_zone"))
+        stays = self.order.scan(bounds, following={"until": "date"}).where("NOT zone_id <=> from_zone")
+        return stays.selectExpr("* EXCEPT (goes_on, until)", "datediff(coalesce(until, date), date) AS days")

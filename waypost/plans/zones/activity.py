@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
-from waypost.functions.geo import haversine_km, is_located
+from waypost.functions.geo import is_located
 from waypost.functions.times import month_of
 from waypost.operators.nearest import with_nearest_place
 from waypost.operators.zone_map import ZoneMap
@@ -42,12 +42,13 @@ def score_daily_volume(events: DataFrame, zones: ZoneMap, baseline_days: int = 2
 def count_locality_activity(events: DataFrame, localities: DataFrame) -> DataFrame:
     """Events, users and distances per month and nearest locality. The locality list may be of any size."""
     located = dated(events).where(is_located()).select(month_of(), "actor", "lat", "lon")
-    matched = with_nearest_place(located, localities.select("id", "lat", "lon"))
-    return (
-        matched.withColumn("km", haversine_km("lat", "lon", "place.lat", "place.lon"))
-        .groupBy(F.expr("place.id AS locality_id"), "month")
-        .agg(*named(event_count="count(*)", user_count="count(DISTINCT actor)", mean_km="avg(km)", max_km="max(km)"))
+    totals = named(
+        event_count="count(*)",
+        user_count="count(DISTINCT actor)",
+        mean_km="avg(distance_km)",
+        max_km="max(distance_km)",
     )
+    return with_nearest_place(located, localities).groupBy(F.expr("place_id AS locality_id"), "month").agg(*totals)
 
 
 def build_density_grid(events: DataFrame, zoom_levels: Sequence[int] = (0, 3, 6)) -> DataFrame:

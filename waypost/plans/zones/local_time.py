@@ -4,32 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
-from waypost.functions.columns import named
+from waypost.functions.columns import named, once
 from waypost.functions.geo import is_located
-from waypost.functions.times import parse_moment, wall_clock
+from waypost.functions.times import DAY, HOUR, local_moment, parse_moment, utc_day, wall_clock
 from waypost.operators.extremes import last_per_key
 from waypost.operators.polygons import with_enclosing_area
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.selections import sent_messages, timed, with_actor
 
-_IS_NIGHT = "hour(local_time) NOT BETWEEN 6 AND 19"
-_IS_WORK = "hour(local_time) BETWEEN 9 AND 16 AND weekday(local_time) < 5"
+_HOUR_OF_DAY = f"int(pmod(local_moment, {DAY}) DIV {HOUR})"
+_IS_NIGHT = f"{_HOUR_OF_DAY} NOT BETWEEN 6 AND 19"
+_IS_WORK = f"{_HOUR_OF_DAY} BETWEEN 9 AND 16 AND weekday(local_date) < 5"
+
+# This many time zones are converted as constants; any further ones take a slower way to the same result.
+_CONSTANT_ZONES = 32
+
+
+def _with_local_time(rows: DataFrame, listing: DataFrame) -> DataFrame:
+    """Add `local_moment`, `local_date` and `local_time` to rows with a `moment` and a `known_tz` from `listing`."""
+    names = sorted(name for (name,) in listing.select("known_tz").dropna().distinct().take(_CONSTANT_ZONES))
+    shifted = rows.withColumn("local_moment", local_moment("known_tz", names))
+    return shifted.withColumns({"local_date": utc_day("local_moment"), "local_time": wall_clock("local_moment")})
 
 
 def in_local_time(events: DataFrame, zones: ZoneMap) -> DataFrame:
-    """Located events with a valid time, in zones that have a `known_tz`, with their `local_time`."""
-    return zones.match(timed(events)).where("known_tz IS NOT NULL").withColumn("local_time", wall_clock("known_tz"))
+    """Located events with a valid time, in zones that have a `known_tz`, with their local date and time."""
+    return _with_local_time(timed(zones.match(events).where("known_tz IS NOT NULL")), zones.places)
 
 
 def last_local_times(events: DataFrame, zones: ZoneMap) -> DataFrame:
     """Each sender's latest located message in UTC and in local time; the latter is null if the zone is unknown."""
     candidates = timed(sent_messages(events).where(is_located()))
     latest = zones.match(last_per_key(candidates, ["user_id"], ["moment", "message_id", "lat", "lon"]))
-    return latest.select(
-        "user_id",
-        "zone_id",
-        *named(time="timestamp_seconds(moment)", timezone="tz"),
-        wall_clock("known_tz").alias("local_time"),
+    return _with_local_time(latest, zones.places).selectExpr(
+        "user_id", "zone_id", "timestamp_seconds(moment) AS time", "tz AS timezone", "local_time"
     )
 
 
@@ -38,15 +46,15 @@ def locate_in_timezones(events: DataFrame, areas: DataFrame) -> DataFrame:
     points = events.where(is_located()).select(
         "message_id", F.expr("actor AS user_id"), "lat", "lon", parse_moment().alias("moment")
     )
-    local_time = wall_clock("known_tz").alias("local_time")
-    return with_enclosing_area(points, areas).select("message_id", "user_id", "lat", "lon", "area_id", "tz", local_time)
+    local = _with_local_time(with_enclosing_area(points, areas), areas)
+    return local.select("message_id", "user_id", "lat", "lon", "area_id", "tz", "local_time")
 
 
 def profile_local_hours(events: DataFrame, zones: ZoneMap) -> DataFrame:
     """Events, users and share of the zone's events per local weekday (1 is Monday) and hour."""
     return (
         in_local_time(events, zones)
-        .groupBy("zone_id", *named(weekday="weekday(local_time) + 1", hour="hour(local_time)"))
+        .groupBy("zone_id", *named(weekday="weekday(local_date) + 1", hour=_HOUR_OF_DAY))
         .agg(*named(event_count="count(*)", user_count="count(DISTINCT actor)"))
         .selectExpr("*", "event_count / sum(event_count) OVER (PARTITION BY zone_id) AS share")
     )
@@ -58,12 +66,8 @@ def night_and_work_zones(events: DataFrame, zones: ZoneMap) -> DataFrame:
     Nights run from 20:00 to 05:59 and work from 09:00 to 16:59, Monday to Friday, in local time.
     A zone is null for a user never seen at those hours.
     """
-    shifts = in_local_time(with_actor(events), zones).selectExpr(
-        "user_id",
-        "zone_id",
-        "date(local_time) AS local_date",
-        f"explode(array(CASE WHEN {_IS_NIGHT} THEN 'night' WHEN {_IS_WORK} THEN 'work' END)) AS shift",
-    )
+    shift = F.expr(f"CASE WHEN {_IS_NIGHT} THEN 'night' WHEN {_IS_WORK} THEN 'work' END")
+    shifts = in_local_time(with_actor(events), zones).withColumn("shift", once(shift))
     favourite = "min_by(zone_id, struct(-days, zone_id)) FILTER (WHERE shift = '{}')"
     return (
         shifts.where("shift IS NOT NULL")

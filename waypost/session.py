@@ -1,8 +1,8 @@
-"""A Spark session configured the way the jobs like it."""
+"""A Spark session configured the way the jobs like it, and what the jobs ask of any session."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,3 +23,8 @@ def build_session(name: str, conf: Mapping[str, str] | None = None) -> SparkSess
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of a table's size, which comes from file sizes and costs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -23,7 +23,13 @@ INLINE_PLACES = Setting("spark.waypost.inlinePlaces", 64)
 BROADCAST_ROWS = Setting("spark.waypost.broadcastRows", 500_000)
 
 # Rows of one key that a single task puts in order before the key is cut into slices.
-SLICE_ROWS = Setting("spark.waypost.sliceRows", 50_000)
+SLICE_ROWS = Setting("spark.waypost.sliceRows", 250_000)
+
+# An input of at most this estimated size fits one task, so it is not searched for large keys.
+SMALL_INPUT_BYTES = Setting("spark.waypost.smallInputBytes", 8 * 2**20)
+
+# Most targets that one task of a nearest-neighbour search holds before its part of the map is split.
+TILE_TARGETS = Setting("spark.waypost.tileTargets", 50_000)
 
 # Rows per side of one join key that a single task pairs up before the key is cut into blocks.
 BLOCK_ROWS = Setting("spark.waypost.blockRows", 1_000)

@@ -58,14 +58,17 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fingerprint(payload: str = "") -> Column:
-    """A 256-bit digest that two events share only if all their columns and fields are equal.
+    """A 128-bit digest of all of an event's columns and fields.
 
-    It lets jobs compare events without shuffling message texts. Null equals null, NaN equals NaN
-    and 0.0 equals -0.0. `payload` is the prefix of the payload's fields: "event." in nested rows.
+    It lets jobs compare events without shuffling message texts: among a trillion different events,
+    the chance that any two share a digest is about 1e-15. Null equals null, NaN equals NaN and 0.0
+    equals -0.0. `payload` is the prefix of the payload's fields: "event." in nested rows.
     """
-    fields = ", ".join(f"{payload}`{name}`" for name in PAYLOAD_SCHEMA.names)
-    content = f"struct({fields}, event_type, unix_date(date) AS day, lat + 0D AS lat, lon + 0D AS lon)"
-    return F.expr(f"unhex(sha2(to_json({content}), 256))")
+    fields = [*[f"{payload}`{name}`" for name in PAYLOAD_SCHEMA.names], "event_type", "date", "lat + 0D", "lon + 0D"]
+    # The hash skips nulls, so their places are hashed too.
+    nulls = " + ".join(f"if({field} IS NULL, {1 << place}, 0)" for place, field in enumerate(fields))
+    content = ", ".join([nulls, *fields])
+    return F.expr(f"struct(xxhash64(1, {content}) AS high, xxhash64(2, {content}) AS low)")
 
 
 def require_event_schema(spark: SparkSession, path: str) -> None:

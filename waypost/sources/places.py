@@ -17,10 +17,10 @@ _RAW_SCHEMA = ", ".join(f"{name} string" for name in PLACE_FIELDS)
 
 def read_raw_places(spark: SparkSession, path: str) -> DataFrame:
     """A place list with all four fields as text, from Parquet or else from CSV with any line ends."""
-    as_csv = spark.read.csv(path, schema=_RAW_SCHEMA, header=True, sep=FIELD_SEPARATOR)
-    if any(name.endswith(".parquet") for name in [path.rstrip("/"), *as_csv.inputFiles()]):
-        return spark.read.schema(_RAW_SCHEMA).parquet(path)
-    return as_csv
+    as_parquet = spark.read.schema(_RAW_SCHEMA).parquet(path)
+    if path.rstrip("/").endswith(".parquet") or any(name.endswith(".parquet") for name in as_parquet.inputFiles()):
+        return as_parquet
+    return spark.read.csv(path, schema=_RAW_SCHEMA, header=True, sep=FIELD_SEPARATOR)
 
 
 def usable_places(raw: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from waypost.functions.columns import named
 from waypost.storage.files import TemporaryFolder
 
+# Nobody else reads these tables, so they are written for speed.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _Folders = dict[tuple[str, str], TemporaryFolder]
 
 _application_folders: _Folders = {}
@@ -59,7 +62,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -68,3 +71,9 @@ def materialize_measured(rows: DataFrame, label: str, /, **measures: str) -> tup
     observation = Observation()
     table = materialize(rows.observe(observation, *named(**measures)), label)
     return table, observation.get
+
+
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like `materialize`, and count the rows in the same pass."""
+    table, measured = materialize_measured(rows, label, size="count(*)")
+    return table, measured["size"]
