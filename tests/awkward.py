@@ -168,15 +168,18 @@ class _Generator:
         return rows + self.random.sample(rows, len(rows) // 20)
 
     def place_fields(self, place_id):
-        lat, lon = self.position(self.random.randrange(100), 1)
-        texts = [None if value is None else f"{value:.4f}".replace(".", self.random.choice(".,")) for value in (lat, lon)]
+        texts = [
+            None if degrees is None else f"{degrees:.4f}".replace(".", self.random.choice(".,"))
+            for degrees in self.position(self.random.randrange(100), 1)
+        ]
         name = self.random.choice([None, "", " Padded ", "ÉCLAIR", "éclair", '"Quoted', "Tab\t"])
         return place_id, name, texts[0] and self.random.choice(["", " "]) + texts[0], texts[1]
 
     def place_file(self, localities):
         lines = ["id;city;lat;lng"]
         for _ in range(25):
-            fields = self.random.choice([self.place_fields(str(self.random.randrange(420))), self.random.choice(localities)])
+            changed = self.place_fields(str(self.random.randrange(420)))
+            fields = self.random.choice([changed, self.random.choice(localities)])
             line = ";".join(field or "" for field in fields)
             lines.append(self.random.choice([line] * 8 + ["", " ", ";;;", f"{line};", f" {line}", ";x;1;2", "5;x;1"]))
         return "".join(line + self.random.choice(["\r", "\r", "\n", "\r\n"]) for line in lines) + lines[-1]
@@ -199,6 +202,7 @@ def write_tables(folder, seed=1):
     generator = _Generator(seed)
     stored = generator.events([*range(1, 50), *range(53, FIRST_FEED_DAY)], 28) + _long_tails()
     stored += [join(user, channel, 9) for user in COLLECTORS for channel in CHANNELS]
+    stored += [message(95_000, 3000, 3, swapped) for swapped in [(179.7, -16.4), (150.0, -30.0)]]
     stored += [message(None, BUSY_USER, 30, (10.26, 20.7), 1, datetime="2024-01-30 12:00:00")] * 150
 
     late = generator.events(range(80, FIRST_FEED_DAY), 1) + generator.random.sample(stored, 40)

@@ -10,7 +10,8 @@ from waypost.queries import QUERIES
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    return write_dataset(tmp_path, geo_events=[message(1, 1, to=2)], geo_event_feed=deliveries([message(2, 1, 2, BRAE)]))
+    feed = deliveries([message(2, 1, 2, BRAE)])
+    return write_dataset(tmp_path, geo_events=[message(1, 1, to=2)], geo_event_feed=feed)
 
 
 def test_list_describes_every_query(capsys):

@@ -22,7 +22,8 @@ def values(spark, rows, schema, column):
 def test_distances_agree_with_another_formula(spark):
     source = random.Random(1)
     points = [(source.uniform(-90, 90), source.uniform(-180, 180)) for _ in range(200)]
-    pairs = [*zip(points, points[1:]), *zip(points, points), ((0.0, 179.99), (0.0, -179.99)), ((90.0, 0.0), (-90.0, 7.0))]
+    pairs = [*zip(points, points[1:]), *zip(points, points)]
+    pairs += [((0.0, 179.99), (0.0, -179.99)), ((90.0, 0.0), (-90.0, 7.0))]
     pairs += [((40.0, 5.0), (40.0 + 1.3**-power * 40, 5.0)) for power in range(60)]
     found = values(spark, [a + b for a, b in pairs], "a double, b double, c double, d double", haversine_km(*"abcd"))
     assert found == pytest.approx([great_circle_km(a, b) for a, b in pairs], rel=1e-12, abs=1e-10)
@@ -38,7 +39,8 @@ def test_located_is_never_null(spark):
 
 
 def test_degrees_take_a_comma_or_a_point(spark):
-    texts = {" -1,5 ": -1.5, "2.25": 2.25, "7": 7.0} | dict.fromkeys(["", None, "1,", ",5", "+1", "1e1", "NaN", "1\n", "٣"])
+    texts = {" -1,5 ": -1.5, "2.25": 2.25, "7": 7.0}
+    texts |= dict.fromkeys(["", None, "1,", ",5", "+1", "1e1", "NaN", "1\n", "٣"])
     assert values(spark, [(text,) for text in texts], "text string", parse_degrees("text")) == list(texts.values())
 
 
@@ -56,17 +58,20 @@ def test_only_exact_real_times_parse(spark, configure, session_zone):
     configure({"spark.sql.session.timeZone": session_zone})
     sound = ["2024-02-29 23:59:59", "2024-03-10 02:30:00", "1969-12-31 00:00:01", "0001-01-01 00:00:00"]
     texts = [*sound, "9999-12-31 23:59:59", "1582-10-10 00:00:00", "2023-02-29 00:00:00", "2024-01-01 24:00:00", ""]
-    texts += ["2024-01-01", "2024-01-01 00:00:00Z", "2024-01-01 00:00:00.0", "2024-01-01 00:00:00\n", "2024-1-1 0:0:0.0000"]
+    texts += ["2024-01-01", "2024-01-01 00:00:00Z", "2024-01-01 00:00:00.0", "2024-01-01 00:00:00\n"]
+    texts += ["2024-1-1 0:0:0.0000"]
     texts += [text[:n] + odd + text[n + 1 :] for text in sound for n in range(19) for odd in "069 .:+-TZ\t\né"]
     source = random.Random(2)
     for _ in range(5000):
         texts.append("".join(source.choice("01 .:+-TZ") if source.random() < 0.12 else letter for letter in sound[1]))
-    assert values(spark, [(text,) for text in texts], "datetime string", parse_moment()) == list(map(exact_moment, texts))
+    found = values(spark, [(text,) for text in texts], "datetime string", parse_moment())
+    assert found == list(map(exact_moment, texts))
 
 
 def test_wall_clocks_follow_daylight_saving(spark):
     moments = [1712415600 + 900 * step for step in range(-8, 9)] + [0, 2_020_000_000]
-    rows = [(zone, moment) for zone in ("Australia/Lord_Howe", "Australia/Sydney", "Asia/Kathmandu") for moment in moments]
+    zones = ("Australia/Lord_Howe", "Australia/Sydney", "Asia/Kathmandu")
+    rows = [(zone, moment) for zone in zones for moment in moments]
     expected = [dt.datetime.fromtimestamp(moment, ZoneInfo(zone)).replace(tzinfo=None) for zone, moment in rows]
     instants = frame(spark, [*rows, (None, 0)], "tz string, moment bigint")
     clocks = instants.withColumn("local", local_moment("tz", ["Australia/Sydney"])).select(wall_clock("local"))

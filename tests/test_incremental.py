@@ -69,7 +69,8 @@ def test_a_stored_mart_must_be_started_first(spark, tmp_path):
 
 def test_merging_adds_each_new_event_once_however_often_it_is_delivered(spark, tmp_path):
     store = str(tmp_path / "store")
-    nested_frame(spark, [message(1, 1), message(1, 1), event(None, None)]).write.parquet(store, partitionBy="event_type")
+    existing = nested_frame(spark, [message(1, 1), message(1, 1), event(None, None)])
+    existing.write.parquet(store, partitionBy="event_type")
     delivered = [message(2, 1), message(1, 1), message(2, 1), message(2, 1, message=""), event("", None)]
     for batch in (delivered[:1], delivered, delivered):
         merge_deliveries(store, nested_frame(spark, batch))

@@ -8,7 +8,21 @@ from dataclasses import replace
 import pytest
 
 from tests.compare import rows_of, sql_rows
-from tests.tables import ALBA, BRAE, CORA, NOWHERE, day, event, events_frame, join, message, nested_frame, three_zones
+from tests.tables import (
+    ALBA,
+    BRAE,
+    CORA,
+    NOWHERE,
+    day,
+    event,
+    events_frame,
+    frame,
+    join,
+    message,
+    nested_frame,
+    three_zones,
+)
+from waypost.plans.marts.audit import audit_friend_mart, audit_user_mart, audit_zone_mart, mart_audit
 from waypost.plans.marts.friends import build_friend_mart
 from waypost.plans.marts.refresh import MARTS, refresh, refresh_marts
 from waypost.plans.marts.users import build_user_mart, write_user_mart
@@ -98,7 +112,8 @@ def lake(spark, tmp_path):
     """Events in a folder partitioned by type, and a made-up CSV city list with two corrupted lines."""
     rows = [message(1, 1, 1, BRAE), message(2, 2, 1, BRAE), join(1, 9), join(2, 9), event(None), event("MESSAGE")]
     nested_frame(spark, rows).write.parquet(str(tmp_path / "events"), partitionBy="event_type")
-    (tmp_path / "cities.csv").write_bytes(b"id;city;lat;lng\r0;Bad;x,1;20\r00;Short\r1;Alba;0,0;10,0\r2;Brae;0,0;20,0\r\n")
+    cities = b"id;city;lat;lng\r0;Bad;x,1;20\r00;Short\r1;Alba;0,0;10,0\r2;Brae;0,0;20,0\r\n"
+    (tmp_path / "cities.csv").write_bytes(cities)
     return str(tmp_path / "events"), str(tmp_path / "cities.csv"), str(tmp_path / "marts")
 
 
@@ -156,3 +171,25 @@ def test_a_stopped_refresh_starts_over_if_events_arrived_since(spark, lake):
         with pytest.raises(OSError):
             refresh(spark, *lake, recording(written, failing="zones"))
     assert written == ["users", "users"]
+
+
+def test_sound_marts_pass_the_audit(spark, awkward_data):
+    audit = mart_audit(spark, awkward_data).collect()
+    assert {(row.mart, row.violations) for row in audit} == {("users", 0), ("zones", 0), ("friends", 0)}
+
+
+def test_the_audit_finds_each_broken_rule(spark):
+    # These mart rows are made up so that every rule is broken exactly once.
+    profiles = frame(
+        spark,
+        [(1, "A", None, None), (1, "A", 1, ["A"]), (2, "A", 2, ["A"]), (3, "A", 1, ["B"]), (4, "A", 2, ["A", "A"])],
+        "user_id bigint, act_city string, travel_count bigint, travel_array array<string>",
+    )
+    cells = frame(
+        spark,
+        [("1", day(1), day(1), 1, 1), ("1", day(1), day(1), 2, 2), ("2", day(32), day(1), 1, 1)],
+        "zone_id string, month date, week date, week_message bigint, month_message bigint",
+    ).selectExpr("*", "0 week_reaction", "0 week_subscription", "0 month_reaction", "0 month_subscription")
+    pairs = frame(spark, [(1, 1), (1, 2), (1, 2), (2, 1), (3, 4), (4, 3)], "user_left bigint, user_right bigint")
+    audit = audit_user_mart(profiles).union(audit_zone_mart(cells)).union(audit_friend_mart(pairs))
+    assert [row.violations for row in audit.collect()] == [1] * 10

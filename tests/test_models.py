@@ -37,7 +37,8 @@ def channels_by_user(data_dir, table):
 def test_each_member_is_offered_five_channels_they_lack(spark, awkward_data):
     joined, later = channels_by_user(awkward_data, "stored"), channels_by_user(awkward_data, "feed")
     channels = set(itertools.chain(*joined.values()))
-    offers = grouped((row.user_id, row) for row in channel_recommendations(spark, awkward_data).orderBy("rank").collect())
+    found = channel_recommendations(spark, awkward_data).orderBy("rank").collect()
+    offers = grouped((row.user_id, row) for row in found)
     assert set(offers) <= set(joined)
     for user, own in joined.items():
         rows, lacking = offers[user], channels - set(own)
@@ -80,8 +81,10 @@ def test_pairs_that_wrote_later_scored_higher(spark, large_data):
 
 def test_training_features_ignore_what_happened_after_the_cut(spark):
     history = [message(1, 1, 1), message(2, 2, 2), join(1, 9), join(2, 9)]
-    future = [message(3, 1, 8, BRAE, to=2), message(4, 3, 8, to=1), message(5, 3, 8, to=2), join(1, 8, 8), join(2, 8, 8)]
-    (before,), (after,) = (rows_of(training_examples(events_frame(spark, rows), day(5))) for rows in (history, history + future))
+    future = [message(3, 1, 8, BRAE, to=2), message(4, 3, 8, to=1), message(5, 3, 8, to=2)]
+    future += [join(1, 8, 8), join(2, 8, 8)]
+    (before,) = rows_of(training_examples(events_frame(spark, history), day(5)))
+    (after,) = rows_of(training_examples(events_frame(spark, history + future), day(5)))
     assert before[:-1] == after[:-1]
     assert (before[-1], after[-1]) == (False, True)
 
@@ -127,8 +130,8 @@ def test_a_steady_weekly_pattern_is_forecast_exactly(spark):
 
 def test_the_forecast_beats_repeating_the_last_week(spark, large_data):
     history, found = daily_users(large_data, "zoned"), zone_activity_forecast(spark, large_data).collect()
-    last_monday = dt.date(2024, 4, 15)
-    baseline = sum(abs(history[row.zone_id, last_monday + dt.timedelta(row.date.weekday())] - row.actual) for row in found)
+    last_week = [dt.date(2024, 4, 15 + weekday) for weekday in range(7)]
+    baseline = sum(abs(history[row.zone_id, last_week[row.date.weekday()]] - row.actual) for row in found)
     assert sum(abs(row.forecast - row.actual) for row in found) < baseline
 
 
@@ -174,7 +177,8 @@ def test_each_kind_of_mover_is_recognised(spark):
     }
     rows = [message(n, user, *point) for user, track in enumerate(tracks.values()) for n, point in enumerate(track)]
     places = [(str(n), *position) for n, position in enumerate((ALBA, BRAE, CORA, suburb))]
-    found = segment_movers(events_frame(spark, rows), ZoneMap(frame(spark, places, "id string, lat double, lon double")))
+    zones = ZoneMap(frame(spark, places, "id string, lat double, lon double"))
+    found = segment_movers(events_frame(spark, rows), zones)
     assert [row.segment for row in found.orderBy("user_id").collect()] == list(tracks)
 
 

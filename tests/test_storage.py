@@ -1,7 +1,5 @@
 """Keyed tables and the scratch space."""
 
-from pathlib import Path
-
 import pytest
 
 from tests.compare import rows_of
@@ -26,6 +24,14 @@ def test_upserts_and_deletions_by_key(spark, tmp_path, configure, compact_after)
     assert rows_of(table.read(1)) == [(1, "a"), (2, "b"), (3, "e"), (None, "d")]
 
 
+def test_a_row_inserted_as_new_can_be_replaced_later(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.upsert(0, frame(spark, [(1, "a", True), (2, "b", True)], f"{SCHEMA}, is_new boolean"))
+    table.upsert(1, frame(spark, [(1, "c", False), (3, "d", True)], f"{SCHEMA}, is_new boolean"))
+    assert rows_of(table.read()) == [(1, "c"), (2, "b"), (3, "d")]
+    assert rows_of(table.written_in(1)) == [(1, "c"), (3, "d")]
+
+
 def test_a_finished_version_is_never_written_again(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.upsert(0, frame(spark, [(1, "a")], SCHEMA))
@@ -37,7 +43,8 @@ def test_a_finished_version_is_never_written_again(spark, tmp_path):
 def test_an_unfinished_version_is_invisible_and_can_be_redone(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.replace(0, frame(spark, [(1, "a")], SCHEMA))
-    unmarked = frame(spark, [(9, "half")], SCHEMA).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    half_written = frame(spark, [(9, "half")], SCHEMA)
+    unmarked = half_written.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unmarked.parquet(str(tmp_path / "000000000001-changes"))
     assert table.version() == 0
 
@@ -56,7 +63,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark,
             assert rows_of(table) == [(0,), (1,), (2,)]
     finally:
         spark.conf.unset("spark.checkpoint.dir")
-    assert [path.name for path in Path(tmp_path).iterdir()] == ["someone-elses"]
+    assert [path.name for path in tmp_path.iterdir()] == ["someone-elses"]
 
 
 @pytest.mark.parametrize(("size", "expected"), [(4, {"rows": 4, "total": 6}), (0, {"rows": 0, "total": None})])

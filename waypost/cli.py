@@ -12,6 +12,7 @@ from waypost.plans.incremental.user_mart import StoredUserMart
 from waypost.plans.incremental.zone_mart import StoredZoneMart
 from waypost.plans.ingest.flat_layer import write_flat_layer
 from waypost.plans.ingest.staging import SAMPLE_FRACTION, stage_events
+from waypost.plans.marts.audit import audit_marts
 from waypost.plans.marts.friends import write_friend_mart
 from waypost.plans.marts.refresh import refresh
 from waypost.plans.marts.users import write_user_mart
@@ -55,7 +56,9 @@ def _merge(spark: SparkSession, store_path: str, deliveries_path: str) -> None:
     merge_deliveries(store_path, read_nested_events(spark, deliveries_path))
 
 
-def _update(spark: SparkSession, mart: str, events_path: str, deliveries_path: str, cities_path: str, root: str) -> None:
+def _update(
+    spark: SparkSession, mart: str, events_path: str, deliveries_path: str, cities_path: str, root: str
+) -> None:
     stored = _STORED_MARTS[mart](spark, root, ZoneMap(read_places(spark, cities_path)))
     stored.start(read_events(spark, events_path))
     stored.apply(read_events(spark, deliveries_path))
@@ -93,6 +96,12 @@ def _refresh(spark: SparkSession, events_path: str, cities_path: str, root: str)
     refresh(spark, events_path, cities_path, root).show()
 
 
+def _audit(spark: SparkSession, root: str) -> None:
+    broken = audit_marts(spark, root).where("violations > 0").collect()
+    if broken:
+        raise SystemExit("\n".join(f"{row.mart}: {row.rule} is broken {row.violations} times" for row in broken))
+
+
 def _required(value: str | None, option: str) -> str:
     if value is None:
         raise SystemExit(f"This stream needs {option}.")
@@ -101,6 +110,7 @@ def _required(value: str | None, option: str) -> str:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="waypost", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; may repeat")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(command: str, run: Callable | None, summary: str, *paths: str, **choices: Sequence[str]):
@@ -117,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     add("zone-mart", write_zone_mart, "overwrite the zone mart", *inputs, "output_path")
     add("friend-mart", write_friend_mart, "overwrite the friend mart", *inputs, "output_path")
     add("refresh", _refresh, "overwrite all three marts, going on after a stop", *inputs, "root")
+    add("audit", _audit, "check the written marts, and fail if they break a rule", "root")
 
     stage = add("stage", stage_events, "stage a random sample of the events", "source_path", "target_path")
     stage.add_argument("--fraction", type=float, default=SAMPLE_FRACTION, help="default: %(default)s")
@@ -131,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--cities", help="the city list, for the jobs that use zones")
     stream.add_argument("--events", help="the stored events, for join-suggestions")
     stream.add_argument("--files-per-batch", type=int, default=1000, help="default: %(default)s")
-    stream.add_argument("--every", help="keep running with this interval, e.g. '1 minute'; default: stop when caught up")
+    stream.add_argument("--every", help="keep running at this interval, e.g. '1 minute'; else stop when caught up")
 
     query = add("query", _query, "run a ready query on a data folder", "data_dir", name=list(QUERIES))
     query.add_argument("--output", help="a new Parquet folder for the result; default: show its first rows")
@@ -149,4 +160,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("waypost").setLevel(logging.INFO)
-    run(build_session(f"waypost {command}"), **arguments)
+    conf = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
+    run(build_session(f"waypost {command}", conf), **arguments)

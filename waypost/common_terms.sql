@@ -60,6 +60,25 @@ localised AS (
     FROM zoned LEFT JOIN city_timezones ON id = zone_id LEFT JOIN iana_zones ON iana_zones.name = tz
     WHERE event_time IS NOT NULL
 ),
+ring_corners AS (
+    SELECT area_id, tz, len(ring) AS size, generate_subscripts(ring, 1) AS place, unnest(ring) AS corner
+    FROM timezone_areas
+),
+ring_edges AS (
+    SELECT a.area_id, a.tz, a.corner.lat AS y0, a.corner.lon AS x0, b.corner.lat AS y1, b.corner.lon AS x1
+    FROM ring_corners AS a JOIN ring_corners AS b ON a.area_id = b.area_id AND b.place = a.place % a.size + 1
+    WHERE a.size >= 3
+    QUALIFY bool_and(coalesce(isfinite(y0) AND isfinite(x0), false)) OVER (PARTITION BY a.area_id)
+),
+enclosing_areas AS (
+    SELECT lat, lon, area_id, tz
+    FROM (SELECT DISTINCT lat, lon FROM stored WHERE located)
+    JOIN ring_edges ON lat BETWEEN least(y0, y1) AND greatest(y0, y1)
+    GROUP BY lat, lon, area_id, tz
+    HAVING count(*) FILTER ((y0 > lat) <> (y1 > lat) AND lon < x0 + (lat - y0) * (x1 - x0) / (y1 - y0)) % 2 = 1
+        OR bool_or(lon BETWEEN least(x0, x1) AND greatest(x0, x1) AND (x1 - x0) * (lat - y0) = (lon - x0) * (y1 - y0))
+    QUALIFY row_number() OVER (PARTITION BY lat, lon ORDER BY area_id) = 1
+),
 
 -- The marts, once over the stored events alone and once with the feed.
 mart_input AS (

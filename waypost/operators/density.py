@@ -46,9 +46,9 @@ def density_clusters(points: DataFrame, radius_km: float, min_weight: int) -> Da
         near.join(lonely.toDF("id_left"), "id_left")
         .join(clustered.toDF("id_right", "cluster"), "id_right")
         .groupBy("id_left")
-        .agg(F.expr("min(cluster) AS cluster"))
+        .agg(F.expr("false AS is_core"), F.expr("min(cluster) AS cluster"))
     )
-    return clustered.selectExpr("id", "true AS is_core", "cluster").union(border.selectExpr("id_left", "false", "cluster"))
+    return clustered.selectExpr("id", "true AS is_core", "cluster").union(border)
 
 
 def _linked_cells(core: DataFrame, radius_km: float, side_km: float) -> DataFrame:
@@ -65,5 +65,6 @@ def _linked_cells(core: DataFrame, radius_km: float, side_km: float) -> DataFram
     search = CellSearch(core, core, side_km)
     settled = search.descend(search.neighbouring_pairs(2), judge)
     compared = only_within(search.point_pairs(settled.where("NOT proven")), radius_km)
-    links = settled.where("proven").select("root_left", "root_right").union(compared.select("clique_left", "clique_right"))
+    proven = settled.where("proven").select("root_left", "root_right")
+    links = proven.union(compared.select("clique_left", "clique_right"))
     return materialize(links.toDF("src", "dst").distinct(), "cell-links")

@@ -9,6 +9,8 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from waypost.operators.sets import shared_items
 from waypost.session import shuffle_partitions
 from waypost.settings import SLICE_ROWS
 from waypost.storage.folders import overwrite
-from waypost.storage.scratch import materialize, materialize_measured, scratch_path
+from waypost.storage.scratch import materialize, materialize_counted, materialize_measured, scratch_path
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -38,13 +40,13 @@ def messenger(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """
     spark = edges.sparkSession
     shards = F.expr(f"int(ceil(count(*) / {SLICE_ROWS.of(spark)})) AS shards")
-    hubs, measured = materialize_measured(edges.groupBy("src").agg(shards).where("shards > 1"), "hubs", found="count(*)")
-    keys = ["src", "shard"] if measured["found"] else ["src"]
+    hubs, hub_count = materialize_counted(edges.groupBy("src").agg(shards).where("shards > 1"), "hubs")
+    keys = ["src", "shard"] if hub_count else ["src"]
 
     def sharded(rows: DataFrame, shard: str) -> DataFrame:
-        if not measured["found"]:
+        if not hub_count:
             return rows
-        with_count = rows.join(broadcast_if_small(hubs, measured["found"]), "src", "left").fillna(1, "shards")
+        with_count = rows.join(broadcast_if_small(hubs, hub_count), "src", "left").fillna(1, "shards")
         return with_count.selectExpr(*rows.columns, f"{shard} AS shard")
 
     routes = sharded(edges, "int(pmod(xxhash64(dst), shards))").repartition(shuffle_partitions(spark), *keys)
@@ -65,6 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each step merges every vertex into the neighbour with the lowest hash. That shrinks even a long
     chain by a constant factor, so the number of steps is logarithmic in the number of vertices.
+    Once the edges left over have been counted to fit one task, that task merges the rest.
     """
     mergers = []
     for step in itertools.count():
@@ -74,11 +77,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merger = materialize(merger, "mergers")
         mergers.append(merger)
         merged = edges.join(merger.toDF("src", "a"), "src").join(merger.toDF("dst", "b"), "dst").where("a != b")
-        edges, measured = materialize_measured(
-            merged.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct(), "edges", remaining="count(*)"
-        )
-        if not measured["remaining"]:
+        edges = merged.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct()
+        edges, remaining = materialize_counted(edges, "edges")
+        if remaining <= SLICE_ROWS.of(edges.sparkSession):
             break
+    if remaining:
+        mergers.append(_merge_remainder(edges))
     components = mergers.pop()
     for merger in reversed(mergers):
         followed = merger.join(components.toDF("component", "merged_into"), "component", "left")
@@ -86,6 +90,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _merge_remainder(edges: DataFrame) -> DataFrame:
+    """The components of a graph that is known to be small, by hooking trees together and flattening them."""
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches))
+        ids, indices = np.unique(np.concatenate([end.to_numpy() for end in table.columns]), return_inverse=True)
+        ends, roots = indices.reshape(2, -1), np.arange(len(ids))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+        yield pa.record_batch([ids, ids[roots]], ["id", "component"])
+
+    return edges.coalesce(1).mapInArrow(solve, "id bigint, component bigint")
+
+
 def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """(id, in_degree, score) after exactly `steps` steps from a uniform start. Scores add up to 1.
 
@@ -93,15 +113,16 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """
     ends = edges.selectExpr("stack(2, src, true, dst, false) AS (id, is_source)")
     degrees = ends.groupBy("id").agg(*named(out_degree="count_if(is_source)", in_degree="count_if(NOT is_source)"))
-    vertices, measured = materialize_measured(degrees, "vertices", size="count(*)")
-    size = max(measured["size"], 1)
+    vertices, size = materialize_counted(degrees, "vertices")
+    size = max(size, 1)
     scores = vertices.withColumn("score", F.lit(1 / size))
     with messenger(edges) as send:
         for _ in range(steps):
             sent = send(scores.where("out_degree > 0").selectExpr("id", f"{damping}D * score / out_degree AS share"))
             inbox = vertices.selectExpr("*", "0D AS share").union(sent.selectExpr("id", "0L", "0L", "share"))
             totals = named(out_degree="sum(out_degree)", in_degree="sum(in_degree)", received="sum(share)")
-            received, measured = materialize_measured(inbox.groupBy("id").agg(*totals), "scores", passed="sum(received)")
+            received = inbox.groupBy("id").agg(*totals)
+            received, measured = materialize_measured(received, "scores", passed="sum(received)")
             # Whatever did not travel along an edge is what everyone shares.
             base = (1 - (measured["passed"] or 0)) / size
             scores = received.selectExpr("id", "out_degree", "in_degree", f"received + {base!r}D AS score")
@@ -163,7 +184,8 @@ def hops_between(pairs: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame
         from_hubs = _within_hops(hubs, edges, max_hops).join(ends.toDF("id"), "id", "left_semi")
         landmarks = landmarks.union(from_hubs.where("hops > 0").select("id", "origin", "hops"))
     meetings = shared_items(pairs, ["src", "dst"], materialize(landmarks, "landmarks"))
-    return meetings.groupBy("src", "dst").agg(F.expr("min(hops_small + hops_large) AS hops")).where(f"hops <= {max_hops}")
+    shortest = meetings.groupBy("src", "dst").agg(F.expr("min(hops_small + hops_large) AS hops"))
+    return shortest.where(f"hops <= {max_hops}")
 
 
 def _within_hops(origins: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:

@@ -15,7 +15,9 @@ from waypost.operators.extremes import top_per_key
 from waypost.operators.joins import balanced_join
 from waypost.operators.sequences import Sequences
 from waypost.settings import SMALL_SET
-from waypost.storage.scratch import materialize, materialize_measured
+from waypost.storage.scratch import materialize, materialize_counted, materialize_measured
+
+_CANDIDATE = ("owner_left", "owner_right", "size_left", "size_right")
 
 
 def shared_items(pairs: DataFrame, ends: Sequence[str], sets: DataFrame) -> DataFrame:
@@ -49,9 +51,8 @@ def similar_sets(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
     if not 0 < threshold <= 1 or 2 * min_size * threshold <= 1 + threshold:
         raise ValueError("threshold and min_size must require at least two shared items")
     limit = SMALL_SET.of(sets.sparkSession)
-    sizes, measured = materialize_measured(
-        sets.groupBy("owner").agg(F.expr("count(*) AS size")).where(f"size >= {min_size}"), "set-sizes", most="max(size)"
-    )
+    sizes = sets.groupBy("owner").agg(F.expr("count(*) AS size")).where(f"size >= {min_size}")
+    sizes, measured = materialize_measured(sizes, "set-sizes", most="max(size)")
     popularity = materialize(sets.groupBy("item").agg(F.expr("count(*) AS popularity")), "popularity")
     ranked = sets.join(popularity, "item").join(sizes, "owner")
 
@@ -61,7 +62,8 @@ def similar_sets(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
         "left": f"size - ceil({share}D * (size + greatest({min_size}, size * {threshold}D)) - 1e-9)",
         "right": f"size - ceil({share}D * 2 * size - 1e-9)",
     }
-    comparable = f"(size_right, owner_right) < (size_left, owner_left) AND size_right >= {threshold}D * size_left - 1e-9"
+    right_is_smaller = "(size_right, owner_right) < (size_left, owner_left)"
+    comparable = f"{right_is_smaller} AND size_right >= {threshold}D * size_left - 1e-9"
 
     overlaps = _small_set_overlaps(ranked.where(f"size <= {limit}"), spare, comparable)
     if (measured["most"] or 0) > limit:
@@ -76,9 +78,6 @@ def similar_sets(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
     return scored.where(f"jaccard >= {threshold}D").distinct()
 
 
-_CANDIDATE = ("owner_left", "owner_right", "size_left", "size_right")
-
-
 def _small_set_overlaps(ranked: DataFrame, spare: dict[str, str], comparable: str) -> DataFrame:
     """Candidates meet on two items of their prefixes at once, which is far more selective than on one."""
     rarest_first = F.expr("sort_array(collect_list(struct(popularity, item))).item AS items")
@@ -119,14 +118,13 @@ def best_overlaps(sets: DataFrame, count: int, min_shared: int) -> DataFrame:
     common, ranked by Jaccard similarity, then by `shared`, then by the lower `other`.
     """
     limit = SMALL_SET.of(sets.sparkSession)
-    hoarders, measured = materialize_measured(
-        sets.groupBy("owner").count().where(f"count > {limit}").select("owner"), "hoarders", found="count(*)"
-    )
+    hoarders = sets.groupBy("owner").count().where(f"count > {limit}").select("owner")
+    hoarders, hoarder_count = materialize_counted(hoarders, "hoarders")
     audiences = materialize(sets.groupBy("item").agg(F.expr("count(*) AS owners")), "audiences")
     arrays = sets.join(hoarders, "owner", "left_anti").groupBy("owner").agg(F.expr("collect_list(item) AS items"))
     together = item_pairs(arrays, "sort_array(items)").groupBy("item", "other").agg(F.expr("count(*) AS shared"))
     pairs = together.selectExpr("stack(2, item, other, other, item) AS (item, other)", "shared")
-    if measured["found"]:
+    if hoarder_count:
         pairs = _add_hoarders(pairs, sets.join(hoarders, "owner", "left_semi"), audiences, count, min_shared)
     scored = (
         pairs.where(f"shared >= {min_shared}")

@@ -61,9 +61,9 @@ def find_hotspots(events: DataFrame, radius_km: float = 0.5, min_neighbours: int
     users, spots = _users_and_spots(events)
     clusters = density_clusters(spots.select("id", "lat", "lon", "weight"), radius_km, min_neighbours + 1)
     clustered = materialize(spots.join(clusters, "id"), "clustered-spots")
-    sizes = materialize(clustered.groupBy("cluster").agg(F.expr("sum(weight) AS hotspot_size")), "hotspot-sizes")
+    sizes = clustered.groupBy("cluster").agg(F.expr("sum(weight) AS hotspot_size"))
     role = "CASE WHEN is_core THEN 'core' WHEN NOT is_core THEN 'border' ELSE 'noise' END AS role"
-    labelled = users.join(clustered.join(sizes, "cluster"), _POSITION, "left")
+    labelled = users.join(look_up(clustered, sizes, ["cluster"]), _POSITION, "left")
     return labelled.selectExpr("user_id", role, "cluster AS hotspot_id", "hotspot_size")
 
 

@@ -5,39 +5,64 @@ from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
+from waypost.functions.geo import haversine_km
 from waypost.operators.extremes import top_per_key
 from waypost.operators.joins import look_up
+from waypost.operators.proximity import pairs_within
 from waypost.operators.sets import shared_items
 from waypost.operators.zone_map import ZoneMap
-from waypost.plans.social import PAIR, Neighbourhood, both_ways, counted_memberships, mark_in_touch
+from waypost.plans.social import (
+    PAIR,
+    SUGGESTION_RADIUS_KM,
+    Neighbourhood,
+    both_ways,
+    counted_memberships,
+    mark_in_touch,
+    pairs_in_touch,
+    positions,
+)
 from waypost.storage.scratch import materialize
 
+_CHANNEL_SPOT = ["channel_id", "lat", "lon"]
+
 
 def build_candidate_funnel(events: DataFrame) -> DataFrame:
     """Per member: pairs of join events with other users, those never in touch, and of these the ones nearby.
 
-    A channel's pairs are never listed. The first count follows from the channels' sizes, and the
-    second subtracts the pairs that are in touch, of which there are no more than messages.
+    Pairs of users are never listed. The members of a channel, and those of them nearby, are totalled;
+    then the pairs that are in touch are subtracted, of which there are no more than messages.
     """
-    neighbourhood = Neighbourhood.of(events).stored()
-    joined = materialize(counted_memberships(events), "memberships")
-    sizes = joined.groupBy("channel_id").agg(F.expr("sum(times_joined) AS size"))
-    everyone = look_up(joined, sizes, ["channel_id"]).selectExpr(
-        "user_id", "times_joined * (size - times_joined) AS pairs", "0L AS in_touch", "0L AS nearby"
+    joined = materialize(counted_memberships(events).join(positions(events), "user_id", "left"), "memberships")
+    sizes = joined.groupBy("channel_id").agg(F.expr("sum(times_joined) AS weight"))
+    with_others = "times_joined * (weight - times_joined)"
+    anywhere = look_up(joined, sizes, ["channel_id"]).selectExpr(
+        "user_id", f"{with_others} AS pairs", f"{with_others} AS strangers", "0L AS nearby_strangers"
     )
-    either_user = "explode(array(user_left, user_right))"
-    in_touch = shared_items(neighbourhood.in_touch, PAIR, joined.toDF("owner", "item", "times")).selectExpr(
-        either_user, "0L", "times_small * times_large", "0L"
+    nearby = look_up(joined, _joins_nearby(joined), _CHANNEL_SPOT).selectExpr("user_id", "0L", "0L", with_others)
+
+    sets = joined.selectExpr("user_id AS owner", "channel_id AS item", "times_joined AS times", "lat", "lon")
+    is_near = haversine_km("lat_small", "lon_small", "lat_large", "lon_large") <= SUGGESTION_RADIUS_KM
+    taken_back = F.expr("-times_small * times_large")
+    in_touch = shared_items(pairs_in_touch(events), PAIR, sets).select(
+        F.explode(F.array(*PAIR)), F.lit(0), taken_back, F.when(is_near, taken_back)
     )
-    nearby = neighbourhood.suggested_pairs().selectExpr(either_user, "0L", "0L", "join_pairs")
-    totals = named(co_subscriptions="sum(pairs)", never_wrote="sum(pairs - in_touch)", within_1km="sum(nearby)")
-    return everyone.union(in_touch).union(nearby).groupBy("user_id").agg(*totals)
+    totals = named(co_subscriptions="sum(pairs)", never_wrote="sum(strangers)", within_1km="sum(nearby_strangers)")
+    return anywhere.union(nearby).union(in_touch).groupBy("user_id").agg(*totals)
+
+
+def _joins_nearby(joined: DataFrame) -> DataFrame:
+    """For each position with members of a channel, the `weight` of that channel's join events within the radius."""
+    spots = joined.where("lat IS NOT NULL").groupBy(*_CHANNEL_SPOT).agg(F.expr("sum(times_joined) AS weight"))
+    spots = materialize(spots, "channel-spots")
+    near = pairs_within(spots, spots, SUGGESTION_RADIUS_KM, on=["channel_id"])
+    return near.groupBy("channel_id", *named(lat="lat_left", lon="lon_left")).agg(F.expr("sum(weight_right) AS weight"))
 
 
 def rank_suggestions(events: DataFrame, count: int = 5) -> DataFrame:
     """Each user's best `count` partners: most shared channels first, then nearest in whole metres."""
     pairs = both_ways(Neighbourhood.of(events).suggested_pairs().select(*PAIR, "shared_channels", "distance_km"))
-    best = top_per_key(pairs, ["user_left"], "shared_channels DESC, floor(distance_km * 1000 + 0.5D), user_right", count)
+    order = "shared_channels DESC, floor(distance_km * 1000 + 0.5D), user_right"
+    best = top_per_key(pairs, ["user_left"], order, count)
     return best.select("user_left", "rank", "user_right", "shared_channels", "distance_km")
 
 

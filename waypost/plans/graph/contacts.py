@@ -40,7 +40,9 @@ def find_circles(events: DataFrame) -> DataFrame:
     circles = members.groupBy("component").agg(*named(circle_id="min(id)", circle_size="count(*)"))
     connected = look_up(members, circles, ["component"])
     everyone = messaging_users(events).join(connected, "id", "left")
-    return everyone.selectExpr("id AS user_id", "coalesce(circle_id, id) AS circle_id", "coalesce(circle_size, 1) AS circle_size")
+    return everyone.selectExpr(
+        "id AS user_id", "coalesce(circle_id, id) AS circle_id", "coalesce(circle_size, 1) AS circle_size"
+    )
 
 
 def find_communities(events: DataFrame, steps: int = 10) -> DataFrame:
@@ -55,7 +57,9 @@ def find_communities(events: DataFrame, steps: int = 10) -> DataFrame:
         .count()
     )
     members = look_up(labels, sizes, ["label"]).join(inside, "id", "left")
-    return members.selectExpr("id AS user_id", "label AS community_id", "community_size", "coalesce(count, 0) AS inside_contacts")
+    return members.selectExpr(
+        "id AS user_id", "label AS community_id", "community_size", "coalesce(count, 0) AS inside_contacts"
+    )
 
 
 def rank_influence(events: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:

@@ -1,11 +1,13 @@
 """Merge deliveries into the event store without storing an event twice."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
-from waypost.operators.joins import drop_keys, keep_keys
+from waypost.operators.joins import broadcast_if_small, drop_keys, keep_keys
 from waypost.plans.ingest.staging import stage_events
 from waypost.sources.events import EVENT_SCHEMA, fingerprint, read_nested_events
 from waypost.sources.feed import split_by_arrival
@@ -22,24 +24,25 @@ def merge_deliveries(store_path: str, deliveries: DataFrame) -> None:
     and repeating one that stopped half way adds exactly the rest.
     """
     events = deliveries.selectExpr("event", _STORED_TYPE, "date", "lat", "lon")
-    first, last, has_undated = events.selectExpr("min(date)", "max(date)", "bool_or(date IS NULL)").first()
+    events = events.withColumn("digest", fingerprint("event."))
+    extent = events.selectExpr("count(*)", "min(date)", "max(date)", "count_if(date IS NULL) > 0")
+    size, first, last, has_undated = extent.first()
 
-    # Only stored events of the batch's dates and times can be repeats; the others are never digested.
+    # Only stored events of the batch's dates can be repeats, and Parquet's statistics skip the others.
     stored = read_nested_events(deliveries.sparkSession, store_path)
-    stored = stored.where(F.col("date").between(first, last) | (F.isnull("date") & F.lit(bool(has_undated))))
-    glance = ("*", "xxhash64(event.message_id, event.datetime) AS glance")
-    suspects = keep_keys(stored.selectExpr(*glance).withColumn("digest", fingerprint("event.")), events.selectExpr(*glance), ["glance"])
+    stored = stored.where(F.col("date").between(first, last) | (F.isnull("date") & F.lit(has_undated)))
+    digests = stored.select(fingerprint("event.").alias("digest"))
+    known = keep_keys(digests, broadcast_if_small(events.select("digest"), size), ["digest"]).distinct()
 
-    distinct = events.withColumn("digest", fingerprint("event.")).dropDuplicates(["digest"])
-    new = drop_keys(distinct, suspects.select("digest").distinct(), ["digest"]).select(*EVENT_SCHEMA.names)
+    new = drop_keys(events.dropDuplicates(["digest"]), known, ["digest"]).select(*EVENT_SCHEMA.names)
     evenly_sized(new, ["event_type"], ["date"]).write.parquet(store_path, "append", "event_type")
 
 
 def reconcile(before: DataFrame, deliveries: DataFrame, after: DataFrame) -> DataFrame:
     """Per event type and date: the rows stored before, added, skipped as repeats, and stored now."""
     stages = {"before": before, "delivered": deliveries, "after": after}
-    old, delivered, new = (rows.selectExpr(_STORED_TYPE, "date", f"'{stage}' AS stage") for stage, rows in stages.items())
-    counts = old.union(delivered).union(new).groupBy("event_type", "date")
+    labelled = [rows.selectExpr(_STORED_TYPE, "date", f"'{stage}' AS stage") for stage, rows in stages.items()]
+    counts = reduce(DataFrame.union, labelled).groupBy("event_type", "date")
     return counts.agg(*named(**{stage: f"count_if(stage = '{stage}')" for stage in stages})).selectExpr(
         "event_type",
         "date",

@@ -61,7 +61,12 @@ def find_changes(published: DataFrame, facts: UserFacts) -> DataFrame:
         .join(unlocated.toDF("user_left", "lost_left"), "user_left", "left")
         .join(unlocated.toDF("user_right", "lost_right"), "user_right", "left")
     )
-    reason = "CASE WHEN side > 0 THEN NULL WHEN wrote THEN 'wrote' WHEN lost_left OR lost_right THEN 'unlocated' ELSE 'moved' END"
+    reason = """CASE
+        WHEN side > 0 THEN NULL
+        WHEN wrote THEN 'wrote'
+        WHEN lost_left OR lost_right THEN 'unlocated'
+        ELSE 'moved'
+    END"""
     return explained.selectExpr(*PAIR, "if(side > 0, 'added', 'removed') AS change", f"{reason} AS reason")
 
 

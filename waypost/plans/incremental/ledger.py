@@ -10,8 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.operators.joins import keep_keys
+from waypost.operators.joins import broadcast_if_small, keep_keys
 from waypost.storage.keyed_table import KeyedTable
+from waypost.storage.scratch import materialize_counted, scratch_scope
 
 
 class MessageLedger:
@@ -34,13 +35,16 @@ class MessageLedger:
         """Store the first rows, one per message id, unless that has happened."""
         self._table.replace(0, kept.selectExpr("*", f"cast(NULL AS {self._row_type}) AS displaced", "0L AS since"))
 
+    @scratch_scope()
     def absorb(self, kept: DataFrame) -> None:
         """Store those of the rows, one per message id, that are new or beat the stored one."""
         version = self.version() + 1
-        rivals = keep_keys(self.rows(), kept, ["message_id"]).selectExpr("message_id AS rival_id", f"{self._row} AS displaced")
+        kept, size = materialize_counted(kept, "delivered")
+        rivals = keep_keys(self.rows(), broadcast_if_small(kept, size), ["message_id"])
+        rivals = rivals.selectExpr("message_id AS rival_id", f"{self._row} AS displaced")
         contests = kept.join(rivals, F.expr("message_id <=> rival_id"), "left")
         winners = contests.where(f"displaced IS NULL OR {self._row} < displaced")
-        self._table.upsert(version, winners.selectExpr("*", f"{version}L AS since"))
+        self._table.upsert(version, winners.selectExpr("*", f"{version}L AS since", "displaced IS NULL AS is_new"))
 
     def rows(self, version: int | None = None) -> DataFrame:
         """The rows that stand as of a version, by default the latest."""

@@ -69,7 +69,7 @@ class StoredZoneMart:
 
     def _corrections(self, version: int) -> DataFrame:
         """What one version of the ledger adds to each cell; displaced events and outdated sightings count -1."""
-        sighting = "struct(date, message_id, zone_id)"
+        latest = "max(struct(date, message_id, zone_id)) FILTER (WHERE {})".format
         signed = self.ledger.changes(version).selectExpr(
             "message_id", f"stack(2, struct({', '.join(mart.PRECEDENCE)}), 1, displaced, -1) AS (entry, sign)"
         )
@@ -80,7 +80,7 @@ class StoredZoneMart:
             changed.unionByName(untouched.selectExpr("message_id", *mart.PRECEDENCE, "0 AS sign"))
             .where("message_from IS NOT NULL")
             .groupBy("message_from")
-            .agg(*named(now=f"max({sighting}) FILTER (WHERE sign >= 0)", before=f"max({sighting}) FILTER (WHERE sign <= 0)"))
+            .agg(*named(now=latest("sign >= 0"), before=latest("sign <= 0")))
             .selectExpr("stack(2, now, 1, before, -1) AS (seen, sign)")
             .where("seen IS NOT NULL")
         )

@@ -27,7 +27,10 @@ def parse_place_files(place_files: DataFrame) -> DataFrame:
     Lines are redistributed before they are parsed, so one long file does not hold up the job.
     """
     lines = place_files.select("file_name", F.posexplode(F.split("content", _ANY_LINE_END)).alias("index", "raw_line"))
-    fields = [f"if(is_complete, nullif(trim(get(fields, {n})), ''), NULL) AS {name}" for n, name in enumerate(PLACE_FIELDS)]
+    fields = [
+        f"if(is_complete, nullif(trim(get(fields, {index})), ''), NULL) AS {name}"
+        for index, name in enumerate(PLACE_FIELDS)
+    ]
     return (
         lines.where("index > 0 AND raw_line != ''")
         .hint("rebalance")

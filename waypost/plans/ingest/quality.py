@@ -1,11 +1,12 @@
-"""Audits of the faults in the event store that would distort the marts."""
+"""Audits of the faults in the event store and the feed that would distort the marts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
 from waypost.functions.geo import is_located
-from waypost.functions.times import parse_moment, utc_day
+from waypost.functions.times import DAY, HOUR, MINUTE, parse_moment, utc_day
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.selections import messages
 from waypost.sources.events import fingerprint
@@ -21,6 +22,15 @@ _FAULTS = {
     "other_day": "device_day != date",
 }
 
+_DELAY_BANDS = {
+    "no_time": "delay IS NULL",
+    "from_future": "delay < 0",
+    "within_minute": f"delay >= 0 AND delay <= {MINUTE}",
+    "within_hour": f"delay > {MINUTE} AND delay <= {HOUR}",
+    "within_two_days": f"delay > {HOUR} AND delay <= {2 * DAY}",
+    "later": f"delay > {2 * DAY}",
+}
+
 
 def build_quality_report(events: DataFrame) -> DataFrame:
     """Per date and event type: the rows, how many of them repeat another, and the rows with each fault."""
@@ -64,6 +74,21 @@ def find_message_id_conflicts(events: DataFrame, zones: ZoneMap) -> DataFrame:
     )
 
 
+def unswap_coordinates(events: DataFrame, zones: ZoneMap, within_km: float = 100.0) -> DataFrame:
+    """The unlocated events that lie within `within_km` of a city once lat and lon change places, so repaired."""
+    swapped = events.where(~is_located()).withColumns({"lat": F.col("lon"), "lon": F.col("lat")})
+    return zones.match(swapped).where(F.col("distance") <= within_km)
+
+
+def report_lateness(feed: DataFrame) -> DataFrame:
+    """Per UTC day of arrival and event type: the deliveries, split by how long after their device time they came."""
+    arrivals = feed.withColumns({"moment": parse_moment(), "arrival": F.unix_seconds("arrived_at")})
+    delays = arrivals.selectExpr("*", "(unix_micros(arrived_at) - moment * 1000000) / 1e6 AS delay")
+    bands = {band: f"count_if({condition})" for band, condition in _DELAY_BANDS.items()}
+    by_day = delays.groupBy(utc_day("arrival").alias("arrival_day"), "event_type")
+    return by_day.agg(*named(deliveries="count(*)", **bands))
+
+
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and event type, the repeats and the missing or malformed values."""
     return build_quality_report(Dataset(spark, data_dir).events())
@@ -73,3 +98,15 @@ def message_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message ids that occur more than once, whose rows the marts silently merge."""
     data = Dataset(spark, data_dir)
     return find_message_id_conflicts(data.events(), data.zones())
+
+
+def swapped_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose latitude and longitude were delivered the wrong way round, with their true position and zone."""
+    data = Dataset(spark, data_dir)
+    repaired = unswap_coordinates(data.events(), data.zones())
+    return repaired.selectExpr("event_type", "date", "message_id", "actor AS user_id", "lat", "lon", "zone_id")
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late deliveries arrive, which shows how much the live counts leave to the batch refresh."""
+    return report_lateness(Dataset(spark, data_dir).feed())

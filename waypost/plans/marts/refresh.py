@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waypost.dataset import Dataset
 from waypost.plans.marts import friends, users, zones
-from waypost.sources.events import read_nested_events
-from waypost.sources.places import read_raw_places
 from waypost.storage import files
 from waypost.storage.scratch import scratch_path
 
@@ -73,21 +71,20 @@ def summarize_marts(spark: SparkSession, root: str, marts: Sequence[Mart] = MART
     return reduce(DataFrame.union, summaries)
 
 
-def _inputs_digest(spark: SparkSession, events_path: str, cities_path: str) -> str:
-    """A short digest of the input files' names, and of the city list's content, which is edited in place."""
-    cities = read_raw_places(spark, cities_path).selectExpr("bit_xor(xxhash64(*))").first()[0]
-    names = sorted(read_nested_events(spark, events_path).inputFiles())
-    return hashlib.sha256("\n".join([str(cities), *names]).encode()).hexdigest()[:16]
+def _inputs_digest(spark: SparkSession, *paths: str) -> str:
+    """A digest of the input files' names, sizes and times of change. Their content is not read."""
+    listing = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
 
 
 def _open_journal(spark: SparkSession, root: str, inputs: str, last_mart: Mart) -> str:
     """The journal of the latest refresh if that is unfinished and had the same inputs, else a new one."""
     journals = f"{root}/_refreshes"
-    names = files.child_names(spark, journals)
-    if names and names[-1].endswith(inputs) and not files.exists(spark, f"{journals}/{names[-1]}/{last_mart.name}"):
-        return f"{journals}/{names[-1]}"
-    number = int(names[-1].partition("-")[0]) + 1 if names else 1
-    journal = f"{journals}/{number:08d}-{inputs}"
+    latest = max(files.child_names(spark, journals), default="0-none")
+    number, latest_inputs = latest.split("-")
+    if latest_inputs == inputs and not files.exists(spark, f"{journals}/{latest}/{last_mart.name}"):
+        return f"{journals}/{latest}"
+    journal = f"{journals}/{int(number) + 1:08d}-{inputs}"
     files.touch(spark, f"{journal}/started")
     return journal
 

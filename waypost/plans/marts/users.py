@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
-from waypost.functions.columns import named
+from waypost.functions.columns import named, once
 from waypost.functions.times import parse_moment
 from waypost.operators.extremes import first_per_key
 from waypost.operators.sequences import Sequences
@@ -104,16 +104,12 @@ def _with_home(itineraries: DataFrame) -> DataFrame:
     stay is therefore in the city reached last on the last date but one. It has no length, and the
     sender no home, if it has run unbroken since their undated messages.
     """
-    closing_city = "try_element_at(array_distinct(filter(visits, v -> v.date <=> {date}).city), -1)"
-    return (
-        itineraries.selectExpr("*", "filter(visits, v -> v.date < element_at(visits, -1).date) AS earlier")
-        .selectExpr(
-            "*",
-            f"if(size(earlier) > 0, {closing_city.format(date='element_at(earlier, -1).date')}, NULL) AS overnight",
-            f"{closing_city.format(date='NULL')} AS undated",
-        )
-        .selectExpr("*", "if(forall(earlier, v -> v.city <=> undated), NULL, overnight) AS home_city")
-    )
+    closing_city = "try_element_at(array_distinct(filter(visits, v -> {}).city), -1)".format
+    cities_until_eve = "array_distinct(filter(visits, v -> v.date <= eve).city)"
+    is_unbroken = f"visits[0].date IS NULL AND {cities_until_eve} = array({closing_city('v.date IS NULL')})"
+    eve = once(F.expr("array_max(array_remove(visits.date, array_max(visits.date)))"))
+    home_city = f"if({is_unbroken}, NULL, {closing_city('v.date = eve')})"
+    return itineraries.withColumn("eve", eve).selectExpr("*", f"{home_city} AS home_city")
 
 
 def build_user_mart(events: DataFrame, zones: ZoneMap, timezone_prefix: str = TIMEZONE_PREFIX) -> DataFrame:

@@ -135,7 +135,8 @@ def zone_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest city of each message id over events of all types; an unlocated row wins, at a null distance."""
     data = Dataset(spark, data_dir)
-    nearest = first_per_key(data.zones().annotate_or_first(data.events()), ["message_id"], ["distance", "zone_id", "city"])
+    placed = data.zones().annotate_or_first(data.events())
+    nearest = first_per_key(placed, ["message_id"], ["distance", "zone_id", "city"])
     return nearest.selectExpr("message_id", "zone_id AS city_id", "city", "distance")
 
 

@@ -36,7 +36,8 @@ def recommend_channels(events: DataFrame, count: int = 5, neighbours: int = 20)
 
 def _popular_offers(members: DataFrame, count: int) -> DataFrame:
     """The largest channels for each user: `count` more than they have joined, so that enough must be new."""
-    sizes = materialize(members.groupBy("item").agg(F.expr("-count(*) AS smallness"), F.lit(0).alias("chart")), "channel-sizes")
+    sizes = members.groupBy("item").agg(F.expr("-count(*) AS smallness"))
+    sizes = materialize(sizes.withColumn("chart", F.lit(0)), "channel-sizes")
     order = Sequences.fit(sizes, "chart", ["smallness", "item"])
     chart = order.scan(order.spread(sizes), running={"place": "1"}).select("place", "item")
     wanted = members.groupBy("owner").count().selectExpr("owner", f"explode(sequence(1L, count + {count})) AS place")

@@ -31,32 +31,41 @@ def forecast_daily_users(events: DataFrame, zones: ZoneMap, last_day: dt.date, d
     today = f"DATE'{last_day}'"
     history = daily_users(events.where(f"date <= {today}"), zones).selectExpr("*", f"datediff({today}, date) AS age")
     history, measured = materialize_measured(history, "daily-users", oldest="coalesce(max(age), 0)")
+    model = _fit(_weekday_totals(history, measured["oldest"]))
+    ahead = model.selectExpr("*", f"explode(sequence(1, {days})) AS ahead").where("pmod(-ahead, 7) = weekday")
+    return ahead.selectExpr("zone_id", f"date_add({today}, ahead) AS date", "level * factor AS forecast")
+
 
-    # Silent days count as zeros. Ages that are equal modulo 7 fall on the same weekday.
-    calendar = history.select("zone_id").distinct().selectExpr("*", f"explode(sequence(0, {max(measured['oldest'], 6)})) AS age")
-    weight = f"if(age <= {measured['oldest']}, pow(0.5, age / {_HALF_LIFE_DAYS}), 0)"
-    weekdays = (
+def _weekday_totals(history: DataFrame, oldest: int) -> DataFrame:
+    """Weighted `users` and days (`exposure`) per zone and `weekday`, which is the age modulo 7. Silent days count."""
+    ages = F.expr(f"explode(sequence(0, {max(oldest, 6)}))")
+    calendar = history.select("zone_id").distinct().withColumn("age", ages)
+    weight = f"if(age <= {oldest}, pow(0.5, age / {_HALF_LIFE_DAYS}), 0)"
+    return (
         calendar.selectExpr("*", "0L AS users", "1 AS days")
         .union(history.selectExpr("zone_id", "age", "users", "0"))
         .groupBy("zone_id", F.expr("pmod(age, 7) AS weekday"))
         .agg(*named(users=f"sum(users * {weight})", exposure=f"sum(days * {weight})"))
     )
+
+
+def _fit(weekdays: DataFrame) -> DataFrame:
+    """Add the zone's `level` and the weekday's `factor` to `_weekday_totals`."""
     by_zone, by_weekday = "OVER (PARTITION BY zone_id)", "OVER (PARTITION BY weekday)"
-    model = (
+    factor = f"(users + {_PRIOR_USERS} * common_factor) / (level * exposure + {_PRIOR_USERS})"
+    return (
         weekdays.selectExpr("*", f"try_divide(sum(users) {by_weekday}, exposure) AS common_rate")
         .selectExpr(
             "*",
             f"coalesce(try_divide(common_rate, avg(common_rate) {by_zone}), 1) AS common_factor",
             f"sum(users) {by_zone} / sum(exposure) {by_zone} AS level",
         )
-        .selectExpr("*", f"level * (users + {_PRIOR_USERS} * common_factor) / (level * exposure + {_PRIOR_USERS}) AS forecast")
+        .selectExpr("*", f"{factor} AS factor")
     )
-    ahead = model.selectExpr("*", f"explode(sequence(1, {days})) AS ahead").where("pmod(-ahead, 7) = weekday")
-    return ahead.selectExpr("zone_id", f"date_add({today}, ahead) AS date", "forecast")
 
 
 def zone_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's forecast daily active users for the two weeks after the stored events, beside the feed's actual ones."""
+    """Each zone's daily active users in the two weeks after the stored events, as forecast and as in the feed."""
     data = Dataset(spark, data_dir)
     zones = data.zones()
     actual = daily_users(data.feed(), zones).withColumnRenamed("users", "actual")

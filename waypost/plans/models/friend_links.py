@@ -39,7 +39,8 @@ _FEATURES = {
 def describe_pairs(events: DataFrame, today: dt.date | None) -> DataFrame:
     """The pairs that `events` suggest, each with the model's features as of `today`."""
     neighbourhood = Neighbourhood.of(events).stored()
-    pairs = materialize(neighbourhood.suggested_pairs().select(*PAIR, "shared_channels", "distance_km"), "suggested-pairs")
+    pairs = neighbourhood.suggested_pairs().select(*PAIR, "shared_channels", "distance_km")
+    pairs = materialize(pairs, "suggested-pairs")
     activity = (
         with_actor(events)
         .select(F.expr("user_id AS user"), F.datediff(F.lit(today).cast("date"), "date").alias("age"))

@@ -23,15 +23,19 @@ _PRIOR_STAYS = 3
 
 def predict_next_zones(events: DataFrame, zones: ZoneMap, count: int = 3) -> DataFrame:
     """(user_id, current_zone, predicted_zones) for each sender with a track, the likeliest other zone first."""
-    habits = Tracks(events, zones).arrivals().groupBy("user_id", "from_zone", "zone_id")
-    habits = materialize(habits.agg(*named(stays="count(*)", latest="max(struct(date, message_id, zone_id))")), "habits")
-
-    # A sender has at most one row per pair of zones here, however much they write.
-    own = habits.selectExpr("*", "max(latest) OVER (PARTITION BY user_id) AS last_stay")
-    own = materialize(own.selectExpr("user_id", "last_stay.zone_id AS current_zone", "zone_id", "stays", "latest = last_stay AS is_current"), "own-stays")
-    prior = _destination_prior(habits, zones, count)
-    borrowed = look_up(own.where("is_current").select("user_id", "current_zone"), prior, ["current_zone"])
-    scores = own.drop("is_current").unionByName(borrowed).groupBy("user_id", "current_zone", "zone_id")
+    # A sender has at most one row per pair of zones in this window, however much they write.
+    habits = materialize(
+        Tracks(events, zones)
+        .arrivals()
+        .groupBy("user_id", "from_zone", "zone_id")
+        .agg(*named(stays="count(*)", latest="max(struct(date, message_id, zone_id))"))
+        .selectExpr("*", "max(latest) OVER (PARTITION BY user_id) AS now")
+        .selectExpr("* EXCEPT (latest, now)", "now.zone_id AS current_zone", "latest = now AS is_current"),
+        "habits",
+    )
+    senders = habits.where("is_current").select("user_id", "current_zone")
+    borrowed = look_up(senders, _destination_prior(habits, zones, count), ["current_zone"])
+    scores = habits.select(*borrowed.columns).union(borrowed).groupBy("user_id", "current_zone", "zone_id")
     best = top_per_key(scores.agg(F.expr("sum(stays) AS score")), ["user_id"], "score DESC, zone_id", count + 1)
     ranked = "sort_array(collect_list(struct(rank, zone_id)) FILTER (WHERE zone_id != current_zone)).zone_id"
     return best.groupBy("user_id", "current_zone").agg(F.expr(f"slice({ranked}, 1, {count}) AS predicted_zones"))
@@ -47,8 +51,11 @@ def _destination_prior(habits: DataFrame, zones: ZoneMap, count: int) -> DataFra
     entered = routes.select("zone_id", "weight").union(zones.places.selectExpr("id", "1D")).groupBy("zone_id")
     favourites = entered.agg(F.expr("sum(weight) AS weight")).orderBy(F.desc("weight"), "zone_id").take(count + 1)
     total = sum(zone.weight for zone in favourites)
-    smoothing = F.array(*[F.struct(F.lit(zone.zone_id), F.lit(zone.weight / total)) for zone in favourites])
-    smoothed = routes.union(zones.places.select("id", F.inline(smoothing.cast("array<struct<zone_id string, weight double>>"))))
+    smoothing = F.map_from_arrays(
+        F.lit([zone.zone_id for zone in favourites]).cast("array<string>"),
+        F.lit([zone.weight / total for zone in favourites]),
+    )
+    smoothed = routes.union(zones.places.select("id", F.explode(smoothing)))
     share = "weight / sum(weight) OVER (PARTITION BY current_zone)"
     return smoothed.selectExpr("current_zone", "zone_id", f"{_PRIOR_STAYS} * {share} AS stays")
 

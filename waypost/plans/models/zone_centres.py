@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -13,24 +14,28 @@ from waypost.operators.grid import AXES, with_xyz
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.social import positions
 from waypost.sources.places import CSV_DECIMALS, write_places_csv
-from waypost.storage.scratch import materialize, materialize_measured, scratch_path
+from waypost.storage.scratch import materialize, materialize_counted, scratch_path
 
 # Training ends when no centre moves farther than this.
 _TOLERANCE_KM = 0.05
 _MAX_ITERATIONS = 100
 
+_CENTRE_SCHEMA = pa.schema({"id": pa.string(), "lat": pa.float64(), "lon": pa.float64()})
 
-def learn_centres(events: DataFrame, cities: ZoneMap, count: int = 48, within_km: float = 300.0, seed: int = 1) -> DataFrame:
+
+def learn_centres(
+    events: DataFrame, cities: ZoneMap, count: int = 48, within_km: float = 300.0, seed: int = 1
+) -> DataFrame:
     """At most `count` centres (centre_id, lat, lon) with their users and these users' summed squared distance.
 
     k-means runs on the last positions as points in space, so the 180th meridian is no border. Users
     over `within_km` from every known city are left out: each would claim a centre of their own.
     """
     near_a_city = cities.match(positions(events)).where(f"distance <= {within_km}").select("lat", "lon")
-    users, measured = materialize_measured(near_a_city, "settled-positions", found="count(*)")
-    centres = _k_means(users, count, seed) if measured["found"] else []
-    listed = ", ".join(f"('{number:09d}', {lat!r}D, {lon!r}D)" for number, (lat, lon) in enumerate(centres))
-    places = users.sparkSession.sql(f"SELECT inline(cast(array({listed}) AS array<struct<id string, lat double, lon double>>))")
+    users, user_count = materialize_counted(near_a_city, "settled-positions")
+    centres = _k_means(users, count, seed) if user_count else []
+    listed = [{"id": f"{number:09d}", "lat": lat, "lon": lon} for number, (lat, lon) in enumerate(centres)]
+    places = users.sparkSession.createDataFrame(pa.Table.from_pylist(listed, _CENTRE_SCHEMA))
     totals = ZoneMap(places.selectExpr("*", "struct(lat, lon) AS centre")).match(users).groupBy("zone_id", "centre")
     totals = totals.agg(*named(user_count="count(*)", squared_km="sum(distance * distance)"))
     in_order = totals.selectExpr("posexplode(sort_array(collect_list(struct(*)))) AS (index, zone)")
@@ -41,13 +46,14 @@ def _k_means(points: DataFrame, count: int, seed: int) -> list[tuple[float, floa
     vectors = with_xyz(points).select(array_to_vector(F.array(*AXES)).alias("features"))
     model = KMeans(k=count, seed=seed, tol=_TOLERANCE_KM, maxIter=_MAX_ITERATIONS).fit(vectors)
     angles = [(math.atan2(z, math.hypot(x, y)), math.atan2(y, x)) for x, y, z in model.clusterCenters()]
-    return sorted((round(math.degrees(lat), CSV_DECIMALS), round(math.degrees(lon), CSV_DECIMALS)) for lat, lon in angles)
+    return sorted(tuple(round(math.degrees(angle), CSV_DECIMALS) for angle in position) for position in angles)
 
 
 def write_learned_centres(events: DataFrame, cities: ZoneMap, csv_path: str) -> DataFrame:
     """Learn centres, write them as a city list that the mart jobs can read, and return them."""
     centres = materialize(learn_centres(events, cities), "centres")
-    write_places_csv(centres.selectExpr("centre_id AS id", "concat('Centre ', centre_id) AS city", "lat", "lon"), csv_path)
+    as_places = centres.selectExpr("centre_id AS id", "concat('Centre ', centre_id) AS city", "lat", "lon")
+    write_places_csv(as_places, csv_path)
     return centres
 
 

@@ -139,7 +139,8 @@ def correspondents(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each sender was last seen, with the nearest city; nulls if their last message is unlocated."""
     data = Dataset(spark, data_dir)
-    return data.zones().annotate(last_messages(data.events())).select("user_id", "date", "lat", "lon", "zone_id", "city")
+    zoned = data.zones().annotate(last_messages(data.events()))
+    return zoned.select("user_id", "date", "lat", "lon", "zone_id", "city")
 
 
 def subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def find_frequent_routes(
     # Routes are read off in pages of stays. Each page also gets the first few stays of the next one.
     page_size = max(SLICE_ROWS.of(events.sparkSession), max_stops)
     pages = f"sequence(greatest(stay_no - {max_stops - 1}, 0) DIV {page_size}, stay_no DIV {page_size})"
-    ahead = ", ".join(f"lead(zone_id, {n}) OVER (PARTITION BY user_id, page ORDER BY stay_no)" for n in range(1, max_stops))
+    in_page = "OVER (PARTITION BY user_id, page ORDER BY stay_no)"
+    ahead = ", ".join(f"lead(zone_id, {n}) {in_page}" for n in range(1, max_stops))
     occurrences = (
         stays.selectExpr("user_id", "stay_no", "zone_id", f"explode({pages}) AS page")
         .selectExpr("*", f"array(zone_id, {ahead}) AS ahead")

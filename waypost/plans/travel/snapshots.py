@@ -28,10 +28,11 @@ def build_snapshots(events: DataFrame, zones: ZoneMap, through: dt.date | None =
         last_month="max(month)",
     )
     by_month = "OVER (PARTITION BY user_id ORDER BY month)"
+    last_month = F.lit(through or measured["last_month"])
     spans = monthly.select(
         "*",
         F.expr(f"sum(moves) {by_month} AS travel_count"),
-        F.coalesce(F.expr(f"add_months(lead(month) {by_month}, -1)"), F.lit(through or measured["last_month"])).alias("until"),
+        F.coalesce(F.expr(f"add_months(lead(month) {by_month}, -1)"), last_month).alias("until"),
     )
     return spans.selectExpr("*", "explode(sequence(0, int(months_between(until, month)))) AS silent").selectExpr(
         "user_id", "add_months(month, silent) AS month", "latest.zone_id", "latest.date AS last_seen", "travel_count"

@@ -25,7 +25,8 @@ def score_daily_volume(events: DataFrame, zones: ZoneMap, baseline_days: int = 2
     counts, calendar = materialize_measured(
         counts, "daily-volume", first="coalesce(min(unix_date(date)), 0)", last="coalesce(max(unix_date(date)), 0)"
     )
-    days = counts.select("zone_id").distinct().selectExpr("*", f"explode(sequence({calendar['first']}, {calendar['last']})) AS day")
+    every_day = F.expr(f"explode(sequence({calendar['first']}, {calendar['last']}))")
+    days = counts.select("zone_id").distinct().withColumn("day", every_day)
     filled = days.selectExpr("zone_id", "date_from_unix_date(day) AS date").join(counts, ["zone_id", "date"], "left")
     before = f"OVER (PARTITION BY zone_id ORDER BY date ROWS BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"
     return (

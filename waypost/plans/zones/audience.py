@@ -52,8 +52,8 @@ def follow_cohorts(events: DataFrame, zones: ZoneMap) -> DataFrame:
         .groupBy("zone_id", "cohort_week", "week_no")
         .agg(*named(active_users="count(*)", active_in_zone="count_if(in_zone)"))
     )
-    size = "max(active_users) OVER (PARTITION BY zone_id, cohort_week)"
-    sized = counts.selectExpr("zone_id", "cohort_week", "week_no", f"{size} AS cohort_size", "active_users", "active_in_zone")
+    size = "max(active_users) OVER (PARTITION BY zone_id, cohort_week) AS cohort_size"
+    sized = counts.selectExpr("zone_id", "cohort_week", "week_no", size, "active_users", "active_in_zone")
     return sized.selectExpr("*", "active_users / cohort_size AS retention")
 
 

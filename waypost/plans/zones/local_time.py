@@ -50,6 +50,21 @@ def locate_in_timezones(events: DataFrame, areas: DataFrame) -> DataFrame:
     return local.select("message_id", "user_id", "lat", "lon", "area_id", "tz", "local_time")
 
 
+def compare_timezones(events: DataFrame, zones: ZoneMap, areas: DataFrame) -> DataFrame:
+    """Per zone and other time zone than its city's: the events that the borders put there, and their share of the zone.
+
+    Events outside all borders count in the zone's total only. `city_tz` is null for a city without a time zone.
+    """
+    zoned = zones.match(events).selectExpr("zone_id", "tz AS city_tz", "lat", "lon")
+    return (
+        with_enclosing_area(zoned, areas)
+        .groupBy("zone_id", "city_tz", F.expr("tz AS border_tz"))
+        .agg(F.expr("count(*) AS event_count"))
+        .selectExpr("*", "event_count / sum(event_count) OVER (PARTITION BY zone_id) AS share")
+        .where("border_tz IS NOT NULL AND NOT border_tz <=> city_tz")
+    )
+
+
 def profile_local_hours(events: DataFrame, zones: ZoneMap) -> DataFrame:
     """Events, users and share of the zone's events per local weekday (1 is Monday) and hour."""
     return (
@@ -98,6 +113,12 @@ def event_timezones(spark: SparkSession, data_dir: str) -> DataFrame:
     return locate_in_timezones(data.events(), data.timezone_areas())
 
 
+def timezone_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the hand-kept time zones of the cities disagree with the borders, and so need correcting."""
+    data = Dataset(spark, data_dir)
+    return compare_timezones(data.events(), data.zones_with_timezones(), data.timezone_areas())
+
+
 def zone_local_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's activity by local weekday and hour."""
     data = Dataset(spark, data_dir)

@@ -41,8 +41,8 @@ def count_message_flows(events: DataFrame, zones: ZoneMap) -> DataFrame:
 
 def _timelines(sent: DataFrame) -> DataFrame:
     """Each message once for its sender and once for its recipient, as `user_id`."""
-    both = sent.selectExpr("* EXCEPT (user_id)", "stack(2, message_from, true, message_to, false) AS (user_id, is_sent)")
-    return both.where("user_id IS NOT NULL")
+    either_end = "stack(2, message_from, true, message_to, false) AS (user_id, is_sent)"
+    return sent.selectExpr("* EXCEPT (user_id)", either_end).where("user_id IS NOT NULL")
 
 
 def zone_message_flows(spark: SparkSession, data_dir: str) -> DataFrame:

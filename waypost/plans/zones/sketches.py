@@ -34,7 +34,9 @@ def daily_user_sketches(events: DataFrame, zones: ZoneMap) -> DataFrame:
 def estimate_period_users(sketches: DataFrame) -> DataFrame:
     """Distinct users per zone and week, month and all time, from daily summaries alone."""
     periods = "stack(3, 'week', trunc(date, 'week'), 'month', trunc(date, 'month'), 'all', NULL) AS (grain, period)"
-    estimates = named(period_start="coalesce(period, min(date))", user_estimate="hll_sketch_estimate(hll_union_agg(sketch))")
+    estimates = named(
+        period_start="coalesce(period, min(date))", user_estimate="hll_sketch_estimate(hll_union_agg(sketch))"
+    )
     return sketches.selectExpr("*", periods).groupBy("zone_id", "grain", "period").agg(*estimates).drop("period")
 
 

@@ -27,8 +27,9 @@ from waypost.plans.incremental.user_mart import user_mart_upsert
 from waypost.plans.incremental.zone_mart import zone_mart_incremental
 from waypost.plans.ingest.flat_layer import flat_event_layer, flat_events, located_events, message_scan
 from waypost.plans.ingest.place_files import gazetteer, load_place_files
-from waypost.plans.ingest.quality import event_quality_report, message_id_conflicts
+from waypost.plans.ingest.quality import event_quality_report, feed_lateness, message_id_conflicts, swapped_coordinates
 from waypost.plans.ingest.staging import stage_event_sample, stage_roundtrip
+from waypost.plans.marts.audit import mart_audit
 from waypost.plans.marts.friends import friend_mart, near_pairs
 from waypost.plans.marts.refresh import refresh_marts
 from waypost.plans.marts.users import (
@@ -61,7 +62,13 @@ from waypost.plans.travel.points import fill_missing_locations, impossible_trave
 from waypost.plans.travel.snapshots import user_city_snapshots
 from waypost.plans.zones.activity import event_density_grid, locality_activity, zone_activity_spikes
 from waypost.plans.zones.audience import zone_active_users, zone_retention, zone_visitors
-from waypost.plans.zones.local_time import commuter_flows, event_timezones, user_local_time, zone_local_hours
+from waypost.plans.zones.local_time import (
+    commuter_flows,
+    event_timezones,
+    timezone_mismatches,
+    user_local_time,
+    zone_local_hours,
+)
 from waypost.plans.zones.message_flows import zone_message_flows
 from waypost.plans.zones.sketches import zone_distance_quantiles, zone_heavy_senders, zone_users_approx
 from waypost.streaming.social import stream_friend_suggestions, stream_reaction_reach
@@ -87,6 +94,7 @@ _ALL = (
     friend_mart,
     near_pairs,
     refresh_marts,
+    mart_audit,
     correspondents,
     last_locations,
     subscriptions,
@@ -99,6 +107,8 @@ _ALL = (
     gazetteer,
     event_quality_report,
     message_id_conflicts,
+    swapped_coordinates,
+    feed_lateness,
     stage_event_sample,
     stage_roundtrip,
     # Incremental updates
@@ -118,6 +128,7 @@ _ALL = (
     event_timezones,
     zone_local_hours,
     commuter_flows,
+    timezone_mismatches,
     zone_message_flows,
     zone_users_approx,
     zone_distance_quantiles,

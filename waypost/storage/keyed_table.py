@@ -57,15 +57,15 @@ class KeyedTable:
         changes = [step.path for step in live if not step.is_full]
         if not changes:
             return full
-        latest = self._scan(f"{self._schema}, is_deleted boolean, version bigint", changes)
-        if len(changes) > 1:
-            latest = top_per_key(latest, self.keys, "version DESC", 1)
-        return self._apply(full, latest)
+        inserted, replacing = (self._scan_changes(changes, is_new) for is_new in ("true", "false"))
+        latest = top_per_key(replacing, self.keys, "version DESC", 1) if len(changes) > 1 else replacing
+        return self._apply(full.union(inserted.selectExpr(*self.columns)), latest)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version wrote: its upserts, or the whole table if it was a full version."""
         paths = [step.path for step in self._live_versions(version) if step.number == version]
-        return self._scan(f"{self._schema}, is_deleted boolean", paths).where("is_deleted IS NOT TRUE").drop("is_deleted")
+        written = self._scan(f"{self._schema}, is_deleted boolean", paths)
+        return written.where("is_deleted IS NOT TRUE").selectExpr(*self.columns)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make `rows` the whole table. Does nothing if the table has already reached `version`."""
@@ -75,28 +75,33 @@ class KeyedTable:
     def upsert(self, version: int, changes: DataFrame) -> None:
         """Merge rows, at most one per key. Does nothing if the table has already reached `version`.
 
-        A row that is true in the optional column `is_deleted` removes its key.
+        A row that is true in the optional column `is_deleted` removes its key. One that is true in
+        `is_new` vouches that its key was never in the table, which spares readers from merging it.
         """
         live = self._live_versions()
         if live and live[0].number >= version:
             return
-        flag = "is_deleted" if "is_deleted" in changes.columns else "false AS is_deleted"
-        changes = changes.selectExpr(*self.columns, flag, f"{version}L AS version")
+        flags = [flag if flag in changes.columns else f"false AS {flag}" for flag in ("is_deleted", "is_new")]
+        changes = changes.selectExpr(*self.columns, *flags, f"{version}L AS version")
         if sum(not step.is_full for step in live) >= COMPACT_AFTER.of(self.spark):
             self.replace(version, self._apply(self.read(), changes))
         else:
-            self._write(changes, f"{version:012d}-changes")
+            self._write(changes, f"{version:012d}-changes", partition_by="is_new")
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return changes.where("NOT is_deleted").selectExpr(*self.columns).union(drop_keys(rows, changes, self.keys))
 
+    def _scan_changes(self, versions: list[str], is_new: str) -> DataFrame:
+        paths = [path for version in versions if files.exists(self.spark, path := f"{version}/is_new={is_new}")]
+        return self._scan(f"{self._schema}, is_deleted boolean, version bigint", paths)
+
     def _scan(self, schema: str, paths: list[str]) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*paths)
         return rows if paths else rows.where("false")
 
-    def _write(self, rows: DataFrame, subfolder: str) -> None:
+    def _write(self, rows: DataFrame, subfolder: str, partition_by: str | None = None) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{subfolder}", mode="overwrite")
+        writer.parquet(f"{self.path}/{subfolder}", mode="overwrite", partitionBy=partition_by)
 
     def _live_versions(self, up_to: int | None = None) -> list[_Version]:
         """The finished versions that make up the table, newest first, back to the last full one."""

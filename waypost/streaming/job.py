@@ -29,6 +29,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Whether `transform` uses an operator that keeps state.
+    has_state = False
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
@@ -46,22 +49,27 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. `trigger` takes the arguments of `DataStreamWriter.trigger`."""
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._store_once)
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._take_batch)
+        if trigger:
+            writer = writer.trigger(**trigger)
         with _defaults(self.spark, _STATE_CONF):
-            return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.root}/checkpoint")
+            return writer.start(checkpointLocation=f"{self.root}/checkpoint")
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
 
-    def _store_once(self, batch: DataFrame, number: int) -> None:
-        """Evaluate the batch exactly once and in full, which operators with state rely on, and store it."""
+    @scratch_scope()
+    def _take_batch(self, batch: DataFrame, number: int) -> None:
+        if not self.has_state:
+            self.store(batch, number)
+            return
+        # State is committed by evaluating the batch in full, which must happen even if `store` has nothing left to do.
         batch.persist()
         try:
             batch.write.format("noop").mode("append").save()
-            with scratch_scope():
-                self.store(batch, number)
+            self.store(batch, number)
         finally:
             batch.unpersist()
 

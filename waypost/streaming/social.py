@@ -4,54 +4,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
-from waypost.functions.columns import named, sided
+from waypost.functions.columns import named
 from waypost.functions.geo import haversine_km
 from waypost.functions.times import DAY
+from waypost.operators.joins import balanced_join
 from waypost.operators.zone_map import blank_unlocated
-from waypost.plans.selections import messages, timed
+from waypost.plans.selections import timed
 from waypost.plans.social import PAIR, Neighbourhood, both_ways, counted_memberships, joins, pairs_in_touch, positions
 from waypost.sources.feed import replay_feed
-from waypost.storage.folders import evenly_sized, overwrite
+from waypost.storage.folders import overwrite, overwrite_partitions
 from waypost.storage.scratch import materialize, scratch_path
 from waypost.streaming.job import StreamJob
 
 # A reaction belongs to a message if it follows it by at most this long.
 REACTION_WINDOW_SECONDS = DAY
 
+# Device time is cut into slots as long as that window, and this many slots are filed together.
+_SLOTS_PER_PERIOD = 14
+
 
 class ReactionReach(StreamJob):
     """Appends to `reach` every pair of a message delivery and a reaction delivery to it, whichever comes first.
 
-    The reactions to one message are spread over `lanes` partitions of the join's state, each with
-    its own copy of the message. `lanes` must stay the same for as long as the checkpoint lives.
+    Either can come any time later, so a join of two streams could never drop its state, and would
+    hold all reactions to a popular message in one task. Deliveries are filed in `seen` by period of
+    device time instead, and each batch is joined to just the periods that it can match in.
     """
 
-    def __init__(self, spark: SparkSession, root: str, lanes: int = 4):
-        super().__init__(spark, root)
-        self.lanes = lanes
-
     def transform(self, stream: DataFrame) -> DataFrame:
-        rows = blank_unlocated(timed(stream.where("message_id IS NOT NULL")))
-        shared, keys = ("feed_id", "message_id", "moment", "lat", "lon"), ["message_id", "lane"]
-        posts = messages(rows).selectExpr(*shared, "message_from AS author", f"explode(sequence(0, {self.lanes - 1})) AS lane")
-        reactions = rows.where("event_type = 'reaction'").selectExpr(
-            *shared, "`user` AS author", f"pmod(hash(feed_id), {self.lanes}) AS lane"
+        rows = blank_unlocated(timed(stream.where("message_id IS NOT NULL AND event_type IN ('message', 'reaction')")))
+        author = "if(event_type = 'message', message_from, `user`) AS author"
+        return rows.selectExpr(
+            "message_id",
+            "event_type = 'message' AS is_post",
+            f"floor(moment / {REACTION_WINDOW_SECONDS}) AS slot",
+            f"struct(feed_id, {author}, moment, lat, lon) AS delivery",
         )
-        pairs = sided(posts, "post", keys).join(sided(reactions, "reaction", keys), keys)
-        return pairs.where(f"moment_reaction - moment_post BETWEEN 0 AND {REACTION_WINDOW_SECONDS}").select(
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        reach = self._new_pairs(batch, number).select(
             *named(
-                message_feed_id="feed_id_post",
-                reaction_feed_id="feed_id_reaction",
+                message_feed_id="post.feed_id",
+                reaction_feed_id="reaction.feed_id",
                 message_id="message_id",
-                sender="author_post",
-                reactor="author_reaction",
-                delay_seconds="moment_reaction - moment_post",
+                sender="post.author",
+                reactor="reaction.author",
+                delay_seconds="reaction.moment - post.moment",
             ),
-            haversine_km("lat_post", "lon_post", "lat_reaction", "lon_reaction").alias("distance_km"),
+            haversine_km("post.lat", "post.lon", "reaction.lat", "reaction.lon").alias("distance_km"),
+        )
+        in_time = reach.where(f"delay_seconds BETWEEN 0 AND {REACTION_WINDOW_SECONDS}")
+        overwrite(in_time, f"{self.root}/reach/batch={number}")
+
+    def _new_pairs(self, batch: DataFrame, number: int) -> DataFrame:
+        """File the batch, and pair its deliveries with those of the other kind in the same or the adjoining slot."""
+        period = f"floor(slot / {_SLOTS_PER_PERIOD}) AS period"
+        filed = batch.selectExpr("*", period, f"{number} AS batch")
+        seen = overwrite_partitions(filed, f"{self.root}/seen", ["period", "batch"])
+        probes = batch.selectExpr(
+            "message_id",
+            "NOT is_post AS is_post",
+            "explode(array(slot, slot + if(is_post, 1, -1))) AS slot",
+            "delivery AS new",
+        )
+        periods = probes.selectExpr(period).agg(F.collect_set("period")).first()[0]
+        pairs = balanced_join(probes, seen.where(F.col("period").isin(periods)), ["message_id", "is_post", "slot"])
+        # A pair inside the batch is found from both ends, and counts from its reaction.
+        return pairs.where(f"is_post OR batch < {number}").selectExpr(
+            "message_id", "if(is_post, delivery, new) AS post", "if(is_post, new, delivery) AS reaction"
         )
-
-    def store(self, batch: DataFrame, number: int) -> None:
-        overwrite(evenly_sized(batch), f"{self.root}/reach/batch={number}")
 
     def read(self) -> DataFrame:
         ids = "message_feed_id bigint, reaction_feed_id bigint, message_id bigint, sender bigint, reactor bigint"
@@ -65,6 +86,8 @@ class JoinSuggestions(StreamJob):
     summarised once when the job is made.
     """
 
+    has_state = True
+
     def __init__(self, spark: SparkSession, root: str, background: DataFrame):
         super().__init__(spark, root)
         self.positions = materialize(positions(background), "positions")
@@ -82,7 +105,8 @@ class JoinSuggestions(StreamJob):
         overwrite(strangers, f"{self.root}/suggestions/batch={number}")
 
     def read(self) -> DataFrame:
-        return self._read_folder("suggestions", "user_left bigint, channel_id bigint, user_right bigint, distance_km double")
+        schema = "user_left bigint, channel_id bigint, user_right bigint, distance_km double"
+        return self._read_folder("suggestions", schema)
 
 
 def stream_reaction_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +118,5 @@ def stream_reaction_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearby members of a channel, suggested to each user who joins it in the feed."""
     data = Dataset(spark, data_dir)
-    return JoinSuggestions(spark, scratch_path(spark, "suggestions"), data.events()).drain(replay_feed(data.nested_feed()))
+    job = JoinSuggestions(spark, scratch_path(spark, "suggestions"), data.events())
+    return job.drain(replay_feed(data.nested_feed()))

@@ -29,6 +29,7 @@ class LastLocations(StreamJob):
     """
 
     output_mode = "update"
+    has_state = True
 
     def __init__(self, spark: SparkSession, root: str, zones: ZoneMap):
         super().__init__(spark, root)
@@ -70,7 +71,7 @@ class TravelLogs(StreamJob):
         senders = overwrite(new_visits, f"{self.root}/visits/batch={number}").select("user_id").distinct()
         visits = self._read_folder("visits", self._VISITS)
         order = Sequences.fit(visits, "user_id", ["date", "message_id"]).then_by("city")
-        history = order.spread(visits.join(senders, "user_id", "left_semi")).distinct()
+        history = order.run_ends(visits.join(senders, "user_id", "left_semi"), "city")
         moves = order.scan(history, previous={"from_city": "city"}).where("city != from_city")
         log = named(
             travel_count="count(*)",
@@ -120,12 +121,10 @@ class UserSessions(StreamJob):
         """The sessions that gain events, and deletions for the stored ones that these absorb."""
         owner = ", ".join(self._OWNER)
         in_order = f"PARTITION BY {owner} ORDER BY started_at, is_stored ROWS BETWEEN UNBOUNDED PRECEDING"
-        reach = f"max(ended_at) OVER ({in_order} AND 1 PRECEDING)"
+        pause = f"unix_seconds(started_at) - unix_seconds(max(ended_at) OVER ({in_order} AND 1 PRECEDING))"
         whole = f"OVER (PARTITION BY {owner}, session_no)"
         return (
-            intervals.selectExpr(
-                "*", f"coalesce(unix_seconds(started_at) - unix_seconds({reach}) > {SESSION_GAP_SECONDS}, true) AS opens"
-            )
+            intervals.selectExpr("*", f"coalesce({pause} > {SESSION_GAP_SECONDS}, true) AS opens")
             .selectExpr("*", f"count_if(opens) OVER ({in_order} AND CURRENT ROW) AS session_no")
             .selectExpr(
                 *self._OWNER,

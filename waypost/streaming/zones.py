@@ -23,9 +23,11 @@ ON_TIME_SECONDS = 48 * HOUR
 class ZoneEventIngest(StreamJob):
     """Stores each distinct event once: in `events`, by type and with its zone, or else in `unlocated`.
 
-    The state holds one 32-byte digest per event, so a repeat is recognised however late it comes.
+    The state holds one 16-byte digest per event, so a repeat is recognised however late it comes.
     """
 
+    has_state = True
+
     def __init__(self, spark: SparkSession, root: str, zones: ZoneMap):
         super().__init__(spark, root)
         self.zones = zones
@@ -40,8 +42,8 @@ class ZoneEventIngest(StreamJob):
         overwrite(evenly_sized(batch.where(~is_located())), f"{self.root}/unlocated/batch={number}")
 
     def read(self) -> DataFrame:
-        columns = "date date, message_id bigint, user_id bigint, datetime string, lat double, lon double, zone_id string"
-        return self._read_folder("events", f"event_type string, {columns}")
+        event = "event_type string, date date, message_id bigint, user_id bigint, datetime string"
+        return self._read_folder("events", f"{event}, lat double, lon double, zone_id string")
 
 
 class ZoneCounts(StreamJob):
@@ -75,7 +77,8 @@ class ZoneCounts(StreamJob):
 def stream_zone_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed ingested as a stream: every distinct located event once, with its zone."""
     data = Dataset(spark, data_dir)
-    return ZoneEventIngest(spark, scratch_path(spark, "zone-events"), data.zones()).drain(replay_feed(data.nested_feed()))
+    job = ZoneEventIngest(spark, scratch_path(spark, "zone-events"), data.zones())
+    return job.drain(replay_feed(data.nested_feed()))
 
 
 def stream_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
