@@ -63,7 +63,7 @@ def _linked_cells(core: DataFrame, radius_km: float, side_km: float) -> DataFram
         )
 
     search = CellSearch(core, core, side_km)
-    settled = search.descend(search.neighbouring_pairs(2), judge)
+    settled = search.descend(search.neighbouring_pairs(chord + SLACK_KM), judge)
     compared = only_within(search.point_pairs(settled.where("NOT proven")), radius_km)
     proven = settled.where("proven").select("root_left", "root_right")
     links = proven.union(compared.select("clique_left", "clique_right"))

@@ -10,6 +10,7 @@ grid that suits them.
 """
 
 import itertools
+import math
 from collections.abc import Callable
 from functools import reduce
 
@@ -35,6 +36,8 @@ FINEST_SIDE_KM = 0.0065
 # Splitting divides a cell's side by this power of two. The surface crosses about its square of the parts.
 _SPLIT = 4
 
+_REACHES_PER_DISTRICT = 3
+
 # Least and greatest possible distance between a point of the left cell and one of the right cell.
 _GAP = " + ".join(f"pow(greatest({a}0_left - {a}1_right, {a}0_right - {a}1_left, 0D), 2)" for a in AXES)
 _SPAN = " + ".join(f"pow(greatest({a}1_left - {a}0_right, {a}1_right - {a}0_left), 2)" for a in AXES)
@@ -48,31 +51,36 @@ def with_xyz(rows: DataFrame) -> DataFrame:
     return rows.select("*", *cartesian(radius=EARTH_RADIUS_KM))
 
 
-def cell_id(side_km: float) -> str:
-    """SQL for the cell that holds (x, y, z)."""
-    return " + ".join(f"floor({a} / {side_km!r}D) * {stride}L" for a, stride in zip(AXES, _STRIDES))
+def cell_id(side_km: float, corner: str = "") -> str:
+    """SQL for the cell that holds (x, y, z), or the box corner whose columns have the suffix `corner`."""
+    return _packed([f"floor({axis}{corner} / {side_km!r}D)" for axis in AXES])
 
 
 def touched_cells(points: DataFrame, side_km: float, chord_km: float) -> DataFrame:
     """Repeat each point for every `cell` that can hold a position within a straight line of `chord_km`."""
-    rows, curvature_km = points, chord_km**2 / (2 * EARTH_RADIUS_KM) + SLACK_KM
-    for axis in AXES:
+    curvature_km = chord_km**2 / (2 * EARTH_RADIUS_KM) + SLACK_KM
+
+    def extent(axis: str) -> tuple[str, str]:
         # The circle lies flat on the surface, so it extends less along an axis that points more steeply up.
         flatness = "sqrt(" + " + ".join(f"{a} * {a}" for a in AXES if a != axis) + f") / {EARTH_RADIUS_KM}D"
-        extent = f"({chord_km!r}D * {flatness} + {curvature_km!r}D)"
-        first, last = (f"floor(({axis} {sign} {extent}) / {side_km!r}D)" for sign in "-+")
-        rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS index_{axis}")
-    cell = " + ".join(f"index_{a} * {stride}L" for a, stride in zip(AXES, _STRIDES))
-    return rows.selectExpr(*points.columns, f"{cell} AS cell")
+        half = f"({chord_km!r}D * {flatness} + {curvature_km!r}D)"
+        return f"{axis} - {half}", f"{axis} + {half}"
+
+    return _cover(points, extent, side_km, "cell")
+
+
+def _cover(rows: DataFrame, extent: Callable[[str], tuple[str, str]], side_km: float, name: str) -> DataFrame:
+    """Repeat each row for every cell, as `name`, that meets its box. `extent` gives the box's ends on an axis."""
+    indexed = rows
+    for axis in AXES:
+        first, last = (f"floor(({end}) / {side_km!r}D)" for end in extent(axis))
+        indexed = indexed.selectExpr("*", f"explode(sequence({first}, {last})) AS index_{axis}")
+    cell = _packed([f"index_{axis}" for axis in AXES])
+    return indexed.selectExpr(*rows.columns, f"{cell} AS {name}")
 
 
-def _around(rows: DataFrame, cell: str, steps: range) -> DataFrame:
-    """Repeat each row for every cell that is `cell` moved by any of `steps` along each axis, as `probe`."""
-    moved = rows.selectExpr("*", f"{cell} AS start")
-    for axis, stride in zip(AXES, _STRIDES):
-        offsets = ", ".join(f"{step * stride}L" for step in steps)
-        moved = moved.selectExpr("*", f"explode(array({offsets})) AS move_{axis}")
-    return moved.selectExpr(*rows.columns, "start + move_x + move_y + move_z AS probe")
+def _packed(indices: list[str]) -> str:
+    return " + ".join(f"{index} * {stride}L" for index, stride in zip(indices, _STRIDES))
 
 
 class CellSearch:
@@ -89,11 +97,18 @@ class CellSearch:
         self.left, self.right, self.side_km = left, right, side_km
         self._settled_levels: list[int] = []
 
-    def neighbouring_pairs(self, reach: int) -> DataFrame:
-        """First-level pairs of occupied cells at most `reach` cells apart along every axis."""
-        probes = _around(sided(self._cells(self.left, 0), "left"), "cell_left", range(-reach, reach + 1))
-        pairs = probes.join(sided(self._cells(self.right, 0), "right"), F.expr("probe = cell_right"))
-        return self._measure(pairs, 0)
+    def neighbouring_pairs(self, reach_km: float) -> DataFrame:
+        """First-level pairs of occupied cells with a gap of at most `reach_km`, which should be a few cells.
+
+        The cells meet in districts of a fixed number of cells, so the join is even however the points crowd.
+        """
+        district_km = self.side_km * 2 ** math.ceil(math.log2(_REACHES_PER_DISTRICT * reach_km / self.side_km))
+        left = _cover(
+            self._cells(self.left, 0), lambda a: (f"{a}0 - {reach_km}D", f"{a}1 + {reach_km}D"), district_km, "district"
+        )
+        right = self._cells(self.right, 0).selectExpr("*", f"{cell_id(district_km, corner='0')} AS district")
+        pairs = sided(left, "left", ["district"]).join(sided(right, "right", ["district"]), "district")
+        return self._measure(pairs, 0).where(f"gap <= {reach_km}D")
 
     def descend(self, pairs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Split pairs level by level and return those that need no further splitting.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waypost.functions.columns import sided
-from waypost.functions.geo import haversine_km
+from waypost.functions.geo import EARTH_RADIUS_KM, haversine_km
 from waypost.operators import tile_search
 from waypost.operators.extremes import top_per_key
 from waypost.operators.grid import SLACK_KM, CellSearch, with_xyz
@@ -30,9 +30,8 @@ TIE_KM = 1e-9
 _METRE_KM = 0.001
 _POSITION = ["lat", "lon"]
 
-# With cells this large, any two positions on Earth are at most `_FIRST_REACH` cells apart.
+# The surface crosses about 1,200 cells of this size, few enough to consider any two of them.
 _FIRST_SIDE_KM = 800.0
-_FIRST_REACH = 15
 
 # Every block gets a copy of its tile's targets. This ratio keeps those copies a small part of the shuffle.
 _QUERIES_PER_TARGET = 4
@@ -107,4 +106,4 @@ def _cut_tiles(search: CellSearch, ranking: Ranking) -> DataFrame:
             )
         )
 
-    return search.descend(search.neighbouring_pairs(_FIRST_REACH), judge).drop("split")
+    return search.descend(search.neighbouring_pairs(2 * EARTH_RADIUS_KM + SLACK_KM), judge).drop("split")

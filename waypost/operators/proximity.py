@@ -42,7 +42,7 @@ def weight_within(points: DataFrame, keys: Sequence[str], radius_km: float) -> D
         return possible.selectExpr("*", "NOT whole AND pays_to_split AS split")
 
     search = CellSearch(points, points, max(chord, FINEST_SIDE_KM) + SLACK_KM)
-    settled = search.descend(search.neighbouring_pairs(1), judge)
+    settled = search.descend(search.neighbouring_pairs(chord + SLACK_KM), judge)
     whole_cells = settled.where("whole").groupBy("level", F.expr("cell_left AS cell"))
     inside = search.members(points).join(whole_cells.agg(F.expr("sum(weight_right) AS nearby")), ["level", "cell"])
     rim = only_within(search.point_pairs(settled.where("NOT whole")), radius_km)

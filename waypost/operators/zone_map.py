@@ -66,7 +66,9 @@ class ZoneMap:
         products = [f"x * {x!r}D + y * {y!r}D + z * {z!r}D AS {name}" for name, (x, y, z) in zip(scores, vectors)]
         choices = " ".join(f"WHEN {name} >= best THEN {index}" for index, name in enumerate(scores))
         return (
-            rows.select("*", *cartesian("coalesce(lat, 0D)", "coalesce(lon, 0D)"))
+            rows.select("*", *cartesian())
+            # Columns that cannot be null need no checks, which halves the generated code.
+            .selectExpr("* EXCEPT (x, y, z)", *[f"coalesce({axis}, 0D) AS {axis}" for axis in "xyz"])
             .selectExpr("*", *products)
             .selectExpr("*", f"greatest({', '.join([*scores, '-2D', '-2D'])}) - {_ROUNDING}D AS best")
             .withColumn("place_index", once(F.expr(f"CASE WHEN lat IS NULL THEN -1 {choices} END")))

@@ -12,7 +12,7 @@ from waypost.plans.social import PAIR, Neighbourhood, both_ways
 from waypost.sources.events import read_events
 from waypost.sources.places import read_places
 from waypost.storage.folders import overwrite
-from waypost.storage.scratch import scratch_path
+from waypost.storage.scratch import scratch_path, scratch_scope
 
 FOLDER = "mart_friends"
 
@@ -34,6 +34,7 @@ def build_friend_mart(
     return rows.select(*PAIR, processed.alias("processed_dttm"), F.expr("city AS zone_id"))
 
 
+@scratch_scope()
 def write_friend_mart(spark: SparkSession, events_path: str, cities_path: str, output_path: str) -> DataFrame:
     """Build the friend mart, overwrite `output_path` with it and return what was written."""
     zones = ZoneMap(read_places(spark, cities_path))

@@ -13,7 +13,7 @@ from waypost.plans.selections import sent_messages
 from waypost.sources.events import read_events
 from waypost.sources.places import read_places
 from waypost.storage.folders import overwrite
-from waypost.storage.scratch import scratch_path
+from waypost.storage.scratch import scratch_path, scratch_scope
 
 FOLDER = "mart_users"
 
@@ -145,6 +145,7 @@ def build_city_stays(events: DataFrame, zones: ZoneMap) -> DataFrame:
     )
 
 
+@scratch_scope()
 def write_user_mart(spark: SparkSession, events_path: str, cities_path: str, output_path: str) -> DataFrame:
     """Build the user mart, overwrite `output_path` with it and return what was written."""
     zones = ZoneMap(read_places(spark, cities_path))
