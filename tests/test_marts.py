@@ -58,6 +58,13 @@ def test_cities_of_a_sender(profiles, case):
     assert profile.travel_count == (profile.travel_array and len(profile.travel_array))
 
 
+def test_a_sender_who_moves_with_every_message_keeps_the_whole_log(spark):
+    template = events_frame(spark, [message(0, 1)]).drop("message_id", "lon")
+    restless = template.selectExpr("*", "explode(sequence(0L, 150000L)) AS message_id")
+    mart = build_user_mart(restless.selectExpr("*", "10D + 10 * (message_id % 3) AS lon"), three_zones(spark))
+    assert mart.first().travel_array == ["Brae", "Cora", "Alba"] * 50_000
+
+
 def test_last_activity_follows_the_device_clock(spark):
     # The time "soon" is made up to be malformed.
     rows = [

@@ -15,7 +15,6 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from waypost.functions.columns import named, sided
 from waypost.functions.geo import EARTH_RADIUS_KM, cartesian

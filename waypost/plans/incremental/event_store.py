@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
 from waypost.operators.joins import broadcast_if_small, drop_keys, keep_keys
-from waypost.plans.ingest.staging import stage_events
 from waypost.sources.events import EVENT_SCHEMA, fingerprint, read_nested_events
 from waypost.sources.feed import split_by_arrival
 from waypost.storage.folders import evenly_sized
@@ -56,8 +55,8 @@ def reconcile(before: DataFrame, deliveries: DataFrame, after: DataFrame) -> Dat
 def merge_feed_into_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into a copy of the event store in two batches, and account for every delivery."""
     data, store_path = Dataset(spark, data_dir), scratch_path(spark, "event-store")
-    stage_events(spark, data.events_path, store_path, fraction=1)
-    feed = data.nested_feed()
+    stored, feed = read_nested_events(spark, data.events_path), data.nested_feed()
+    stored.write.parquet(store_path, partitionBy="event_type")
     for batch in split_by_arrival(feed, 2):
         merge_deliveries(store_path, batch)
-    return reconcile(read_nested_events(spark, data.events_path), feed, read_nested_events(spark, store_path))
+    return reconcile(stored, feed, read_nested_events(spark, store_path))

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.operators.joins import broadcast_if_small, keep_keys
+from waypost.operators.joins import broadcast_if_small
 from waypost.storage.keyed_table import KeyedTable
 from waypost.storage.scratch import materialize_counted, scratch_scope
 
@@ -40,7 +40,7 @@ class MessageLedger:
         """Store those of the rows, one per message id, that are new or beat the stored one."""
         version = self.version() + 1
         kept, size = materialize_counted(kept, "delivered")
-        rivals = keep_keys(self.rows(), broadcast_if_small(kept, size), ["message_id"])
+        rivals = self._table.read(among=broadcast_if_small(kept.select("message_id"), size))
         rivals = rivals.selectExpr("message_id AS rival_id", f"{self._row} AS displaced")
         contests = kept.join(rivals, F.expr("message_id <=> rival_id"), "left")
         winners = contests.where(f"displaced IS NULL OR {self._row} < displaced")

@@ -4,7 +4,6 @@ Progress is kept as empty marker files in `<root>/_refreshes/<number>-<inputs>/`
 mart. The marts' own folders cannot tell this: a complete one may be left from an earlier refresh.
 """
 
-import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass

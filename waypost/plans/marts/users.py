@@ -46,9 +46,8 @@ def message_order(messages: DataFrame) -> Sequences:
 
 def user_profiles(kept: DataFrame, order: Sequences, timezone_prefix: str = TIMEZONE_PREFIX) -> DataFrame:
     """The mart's rows from `kept_messages`, in one sorted pass over each sender's messages."""
-    profiles = _with_home(_itineraries(kept, order)).selectExpr(
-        "*", "filter(route, (city, index) -> NOT city <=> route[greatest(index - 1, 0)]) AS moves"
-    )
+    changes = "zip_with(route, slice(route, 2, size(route)), (before, city) -> if(city = before, NULL, city))"
+    profiles = _with_home(_itineraries(kept, order)).selectExpr("*", f"filter({changes}, c -> c IS NOT NULL) AS moves")
     return profiles.select(
         "user_id",
         F.expr("try_element_at(route, -1) AS act_city"),

@@ -6,6 +6,7 @@ went on to write. The same description of today's pairs is then scored.
 """
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
 from waypost.functions.columns import named, sided
+from waypost.operators.joins import look_up
 from waypost.plans.friends.suggestions import with_mutual_contacts
 from waypost.plans.selections import with_actor
 from waypost.plans.social import PAIR, Neighbourhood, mark_in_touch
@@ -28,6 +30,7 @@ _TODAY_SHARE = 0.999
 _FEATURES = {
     "mutual_contacts": "log1p(score)",
     "channels_shared": "ln(shared_channels)",
+    "channel_rarity": "ln(rarity)",
     "distance": "distance_km",
     "lesser_activity": "log1p(least(recent_days_left, recent_days_right))",
     "greater_activity": "log1p(greatest(recent_days_left, recent_days_right))",
@@ -39,29 +42,35 @@ _FEATURES = {
 def describe_pairs(events: DataFrame, today: dt.date | None) -> DataFrame:
     """The pairs that `events` suggest, each with the model's features as of `today`."""
     neighbourhood = Neighbourhood.of(events).stored()
-    pairs = neighbourhood.suggested_pairs().select(*PAIR, "shared_channels", "distance_km")
-    pairs = materialize(pairs, "suggested-pairs")
-    activity = (
-        with_actor(events)
-        .select(F.expr("user_id AS user"), F.datediff(F.lit(today).cast("date"), "date").alias("age"))
-        .groupBy("user")
-        .agg(
-            *named(
-                recent_days=f"bit_count(bit_or(if(age BETWEEN 0 AND {_RECENT_DAYS - 1}, shiftleft(1L, age), 0L)))",
-                silent_days="min(age)",
-                known_days="max(age)",
-            )
-        )
-    )
-    activity = materialize(activity, "user-activity")
+    activity = materialize(_user_activity(events, today), "user-activity")
     return (
-        with_mutual_contacts(pairs, neighbourhood.in_touch)
+        with_mutual_contacts(_pairs_with_rarity(neighbourhood), neighbourhood.in_touch)
         .join(sided(activity, "left"), "user_left")
         .join(sided(activity, "right"), "user_right")
         .select(*PAIR, *named(**_FEATURES))
     )
 
 
+def _pairs_with_rarity(neighbourhood: Neighbourhood) -> DataFrame:
+    """The stored suggested pairs with `rarity`, in which each shared channel counts 1 / its positioned members."""
+    sizes = neighbourhood.members.groupBy("channel_id").agg(F.expr("count(*) AS size"))
+    sized = replace(neighbourhood, members=look_up(neighbourhood.members, sizes, ["channel_id"]))
+    pairs = sized.suggested_pairs(rarity="sum(1 / size_right)")
+    return materialize(pairs.select(*PAIR, "shared_channels", "rarity", "distance_km"), "suggested-pairs")
+
+
+def _user_activity(events: DataFrame, today: dt.date | None) -> DataFrame:
+    """Per `user`: on how many of the recent days they were active, and the days since their last and first event."""
+    ages = with_actor(events).withColumn("age", F.datediff(F.lit(today).cast("date"), "date"))
+    return ages.groupBy(F.expr("user_id AS user")).agg(
+        *named(
+            recent_days=f"bit_count(bit_or(if(age BETWEEN 0 AND {_RECENT_DAYS - 1}, shiftleft(1L, age), 0L)))",
+            silent_days="min(age)",
+            known_days="max(age)",
+        )
+    )
+
+
 def training_examples(events: DataFrame, cut: dt.date | None) -> DataFrame:
     """The pairs suggested by the events up to `cut`, described from those alone, and whether they `wrote` after it."""
     is_history = F.col("date") <= F.lit(cut)

@@ -20,6 +20,9 @@ from waypost.storage.scratch import materialize, materialize_counted, scratch_pa
 _TOLERANCE_KM = 0.05
 _MAX_ITERATIONS = 100
 
+# More than Spark's default, so that a small, remote city is sure to be seeded.
+_SEEDING_STEPS = 5
+
 _CENTRE_SCHEMA = pa.schema({"id": pa.string(), "lat": pa.float64(), "lon": pa.float64()})
 
 
@@ -44,8 +47,8 @@ def learn_centres(
 
 def _k_means(points: DataFrame, count: int, seed: int) -> list[tuple[float, float]]:
     vectors = with_xyz(points).select(array_to_vector(F.array(*AXES)).alias("features"))
-    model = KMeans(k=count, seed=seed, tol=_TOLERANCE_KM, maxIter=_MAX_ITERATIONS).fit(vectors)
-    angles = [(math.atan2(z, math.hypot(x, y)), math.atan2(y, x)) for x, y, z in model.clusterCenters()]
+    learner = KMeans(k=count, seed=seed, initSteps=_SEEDING_STEPS, tol=_TOLERANCE_KM, maxIter=_MAX_ITERATIONS)
+    angles = [(math.atan2(z, math.hypot(x, y)), math.atan2(y, x)) for x, y, z in learner.fit(vectors).clusterCenters()]
     return sorted(tuple(round(math.degrees(angle), CSV_DECIMALS) for angle in position) for position in angles)
 
 

@@ -104,17 +104,18 @@ class Neighbourhood:
         """
         return pairs_within(seekers, self.members, self.radius_km, on=["channel_id"])
 
-    def suggested_pairs(self) -> DataFrame:
+    def suggested_pairs(self, **totals: str) -> DataFrame:
         """Users who share a channel, are near each other and never wrote to each other.
 
         One row per pair, with user_left < user_right, both positions, `distance_km`, the number of
         `shared_channels`, and `join_pairs`, which counts a channel once per pair of join events.
+        `totals` names further SQL aggregates over the two users' rows of `members` in those channels.
         """
         near = self.fellow_members(self.members).where("user_id_left < user_id_right")
         geometry = ("lat_left", "lon_left", "lat_right", "lon_right", "distance_km")
         pairs = near.groupBy(*named(user_left="user_id_left", user_right="user_id_right")).agg(
             *named(shared_channels="count(*)", join_pairs="sum(times_joined_left * times_joined_right)"),
-            *named(**{name: f"min({name})" for name in geometry}),
+            *named(**{name: f"min({name})" for name in geometry}, **totals),
         )
         return pairs.join(self.in_touch, PAIR, "left_anti")
 

@@ -5,6 +5,6 @@ WITH gaps AS (
 SELECT gaps.actor AS user_id, gaps.message_id, gaps.event_time, lat, lon, zone_id,
        date_diff('second', gaps.event_time, donor.event_time) AS gap_seconds
 FROM gaps
-LEFT JOIN zoned AS donor
+LEFT JOIN (SELECT * FROM stored LEFT JOIN nearest_cities USING (lat, lon) WHERE located) AS donor
     ON donor.actor = gaps.actor AND abs(date_diff('second', gaps.event_time, donor.event_time)) <= 86400
 QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY abs(gap_seconds), gap_seconds, lat, lon) = 1

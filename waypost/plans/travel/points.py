@@ -5,7 +5,6 @@ A *hop* joins two consecutive points.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
 from waypost.functions.columns import named

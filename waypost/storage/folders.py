@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def evenly_sized(rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
@@ -14,6 +14,11 @@ def evenly_sized(rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Seq
     return balanced.sortWithinPartitions(*partition_by, *sort_by) if sort_by else balanced
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """What a folder that was never written holds. The optimiser removes it from joins and unions."""
+    return spark.sql(f"SELECT inline(cast(NULL AS array<struct<{schema}>>)) WHERE false")
+
+
 def read_like(rows: DataFrame, path: str) -> DataFrame:
     """Read a folder with the columns, types and column order of `rows`, even if it holds no file."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from waypost.operators.extremes import top_per_key
-from waypost.operators.joins import drop_keys
+from waypost.operators.joins import drop_keys, keep_keys
 from waypost.settings import COMPACT_AFTER
 from waypost.storage import files
+from waypost.storage.folders import no_rows
 
 _SUBFOLDER = re.compile(r"(\d+)-(full|changes)")
 
@@ -50,16 +51,20 @@ class KeyedTable:
         """Whether the table has reached a version."""
         return version < self.next_version()
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest."""
+    def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows as of a version, by default the latest.
+
+        `among` holds some of the key columns and limits the rows to those, before any are merged.
+        """
         live = self._live_versions(version)
-        full = self._scan(self._schema, [step.path for step in live if step.is_full])
         changes = [step.path for step in live if not step.is_full]
-        if not changes:
-            return full
+        full = self._scan(self._schema, [step.path for step in live if step.is_full])
         inserted, replacing = (self._scan_changes(changes, is_new) for is_new in ("true", "false"))
+        rows = full.union(inserted.selectExpr(*self.columns))
+        if among is not None:
+            rows, replacing = (keep_keys(part, among, among.columns) for part in (rows, replacing))
         latest = top_per_key(replacing, self.keys, "version DESC", 1) if len(changes) > 1 else replacing
-        return self._apply(full.union(inserted.selectExpr(*self.columns)), latest)
+        return self._apply(rows, latest)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version wrote: its upserts, or the whole table if it was a full version."""
@@ -96,8 +101,7 @@ class KeyedTable:
         return self._scan(f"{self._schema}, is_deleted boolean, version bigint", paths)
 
     def _scan(self, schema: str, paths: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if paths else rows.where("false")
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def _write(self, rows: DataFrame, subfolder: str, partition_by: str | None = None) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

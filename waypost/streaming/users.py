@@ -8,6 +8,7 @@ from waypost.functions.columns import named
 from waypost.functions.geo import is_located
 from waypost.functions.times import MINUTE
 from waypost.operators.extremes import last_per_key
+from waypost.operators.joins import broadcast_if_small
 from waypost.operators.sequences import Sequences
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.selections import dated, sent_messages, timed, with_actor
@@ -15,7 +16,7 @@ from waypost.plans.social import RECENCY
 from waypost.sources.feed import replay_feed
 from waypost.storage.folders import overwrite
 from waypost.storage.keyed_table import KeyedTable
-from waypost.storage.scratch import scratch_path
+from waypost.storage.scratch import materialize_counted, scratch_path
 from waypost.streaming.job import StreamJob
 
 # A longer pause than this ends a session.
@@ -69,10 +70,10 @@ class TravelLogs(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         new_visits = self.zones.match(batch).select("user_id", "date", "message_id", "city")
         senders = overwrite(new_visits, f"{self.root}/visits/batch={number}").select("user_id").distinct()
-        visits = self._read_folder("visits", self._VISITS)
+        senders = broadcast_if_small(*materialize_counted(senders, "senders"))
+        visits = self._read_folder("visits", self._VISITS).join(senders, "user_id", "left_semi")
         order = Sequences.fit(visits, "user_id", ["date", "message_id"]).then_by("city")
-        history = order.run_ends(visits.join(senders, "user_id", "left_semi"), "city")
-        moves = order.scan(history, previous={"from_city": "city"}).where("city != from_city")
+        moves = order.scan(order.run_ends(visits, "city"), previous={"from_city": "city"}).where("city != from_city")
         log = named(
             travel_count="count(*)",
             travel_array="sort_array(collect_list(struct(date, message_id, city))).city",
@@ -105,13 +106,14 @@ class UserSessions(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         span = named(started_at="timestamp_seconds(min(moment))", ended_at="timestamp_seconds(max(moment))")
-        bursts = (
+        bursts, size = materialize_counted(
             self.zones.match(batch)
             .groupBy(*self._OWNER, F.expr(f"floor(moment / {SESSION_GAP_SECONDS}) AS slot"))
             .agg(*span, *named(event_count="count(*)", is_stored="false"))
-            .drop("slot")
+            .drop("slot"),
+            "bursts",
         )
-        stored = self.table.read().join(batch.select("user_id").distinct(), "user_id", "left_semi")
+        stored = self.table.read(among=broadcast_if_small(bursts.select(*self._OWNER), size))
         self.table.upsert(number, self._merge(bursts.unionByName(stored.withColumn("is_stored", F.lit(True)))))
 
     def read(self) -> DataFrame:
