@@ -1,8 +1,12 @@
 """Hold each query to the SQL that defines it."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
 from tests.compare import assert_matches_definition
+from tests.conftest import AS_IF_HUGE
 from waypost.definitions import defined_names
 from waypost.queries import QUERIES
 from waypost.settings import INLINE_PLACES
@@ -27,38 +31,56 @@ SIZE_DEPENDENT = [
     "nearest_users",
     "user_hotspots",
     "repeated_encounters",
+    "friend_candidate_funnel",
     "channel_overlap",
     "similar_subscribers",
     "contact_communities",
     "user_mart_upsert",
     "stream_user_sessions",
+    "stream_reaction_reach",
 ]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_data, name):
-    assert_matches_definition(QUERIES[name](spark, awkward_data), name, awkward_data)
+class Setup(NamedTuple):
+    folder: str
+    conf: dict
+    names: list[str]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, medium_data, name):
-    assert_matches_definition(QUERIES[name](spark, medium_data), name, medium_data)
+SETUPS = {
+    "awkward rows": Setup("awkward_data", {}, DEFINED),
+    "sample tables": Setup("medium_data", {}, DEFINED),
+    "split work": Setup("awkward_data", AS_IF_HUGE, SIZE_DEPENDENT),
+    "long city list": Setup("awkward_data", {INLINE_PLACES.key: 2}, ["message_cities", "last_locations"]),
+    "no events": Setup(
+        "empty_data", {}, ["user_mart", "zone_mart", "near_pairs", "nearest_users", "zone_activity_spikes"]
+    ),
+}
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_splitting_the_work_does_not_change_the_result(spark, awkward_data, as_if_huge, name):
-    assert_matches_definition(QUERIES[name](spark, awkward_data), name, awkward_data)
+def compare(spark, name, data_dir, conf):
+    session = spark.newSession()
+    for key, value in conf.items():
+        session.conf.set(key, str(value))
+    assert_matches_definition(QUERIES[name](session, data_dir), name, data_dir)
 
 
-@pytest.mark.parametrize("name", ["user_mart", "zone_mart", "near_pairs", "nearest_users", "zone_activity_spikes"])
-def test_without_events(spark, empty_data, name):
-    assert_matches_definition(QUERIES[name](spark, empty_data), name, empty_data)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, started a few at a time because one tiny job leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool, started = ThreadPoolExecutor(max_workers=5), {}
+    for params in selected:
+        folder, conf, _ = SETUPS[params["setup"]]
+        data_dir = request.getfixturevalue(folder)
+        started[params["setup"], params["name"]] = pool.submit(compare, spark, params["name"], data_dir, conf)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ["message_cities", "last_locations"])
-def test_with_a_city_list_too_long_to_inline(spark, awkward_data, configure, name):
-    configure({INLINE_PLACES.key: 2})
-    assert_matches_definition(QUERIES[name](spark, awkward_data), name, awkward_data)
+@pytest.mark.parametrize(("setup", "name"), [(label, name) for label, setup in SETUPS.items() for name in setup.names])
+def test_query_matches_its_definition(comparisons, setup, name):
+    comparisons[setup, name].result()
 
 
 @pytest.mark.parametrize("folder", ["awkward_data", "medium_data"])

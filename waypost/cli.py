@@ -57,11 +57,19 @@ def _merge(spark: SparkSession, store_path: str, deliveries_path: str) -> None:
 
 
 def _update(
-    spark: SparkSession, mart: str, events_path: str, deliveries_path: str, cities_path: str, root: str
+    spark: SparkSession,
+    mart: str,
+    events_path: str,
+    deliveries_path: str,
+    cities_path: str,
+    root: str,
+    snapshot: str | None,
 ) -> None:
     stored = _STORED_MARTS[mart](spark, root, ZoneMap(read_places(spark, cities_path)))
     stored.start(read_events(spark, events_path))
     stored.apply(read_events(spark, deliveries_path))
+    if snapshot:
+        stored.read().write.parquet(snapshot)
 
 
 def _stream(
@@ -135,7 +143,9 @@ def _parser() -> argparse.ArgumentParser:
     add("flatten", write_flat_layer, "write the validated flat layer", "events_path", "layer_path", "quarantine_path")
     add("merge", _merge, "add deliveries to the event store, each once", "store_path", "deliveries_path")
     summary = "apply deliveries to a stored mart, first building it from the events if it is missing"
-    add("update", _update, summary, "events_path", "deliveries_path", "cities_path", "root", mart=list(_STORED_MARTS))
+    paths = ("events_path", "deliveries_path", "cities_path", "root")
+    update = add("update", _update, summary, *paths, mart=list(_STORED_MARTS))
+    update.add_argument("--snapshot", help="a new folder for a plain Parquet copy of the updated mart")
 
     jobs = [*_ZONED_STREAMS, "reaction-reach", "join-suggestions"]
     stream = add("stream", _stream, "run a streaming job", "landing_path", "root", job=jobs)

@@ -15,6 +15,9 @@ from waypost.storage.scratch import materialize_measured
 
 _BANDS_PER_DEGREE = 16
 
+# Clearings keep this far from every edge, to cover rounding.
+_SLACK_DEGREES = 1e-9
+
 # Positive if the point lies to the left of edge e, zero if it lies on the edge's line.
 _SIDE = "((e.lon1 - e.lon0) * (lat - e.lat0) - (lon - e.lon0) * (e.lat1 - e.lat0))"
 _CROSSES = f"(e.lat0 > lat) != (e.lat1 > lat) AND ({_SIDE} > 0) = (e.lat1 > e.lat0)"
@@ -73,8 +76,9 @@ def _bands(areas: DataFrame) -> DataFrame:
 
 def _clearings(bands: DataFrame) -> DataFrame:
     """The struct `clearing` (band, west, east, area) for each stretch of a band between two edges."""
+    ends = f"{_clipped_lon(rim=0)}, {_clipped_lon(rim=1)}"
     extents = bands.selectExpr("band", "inline(flatten(areas.edges))").selectExpr(
-        "band", "least(lon0, lon1) AS low", "greatest(lon0, lon1) AS high"
+        "band", f"least({ends}) - {_SLACK_DEGREES} AS low", f"greatest({ends}) + {_SLACK_DEGREES} AS high"
     )
     eastward = "PARTITION BY band ORDER BY low"
     gaps = extents.selectExpr("band", f"max(high) OVER ({eastward}) AS west", f"lead(low) OVER ({eastward}) AS east")
@@ -82,3 +86,9 @@ def _clearings(bands: DataFrame) -> DataFrame:
         "*", f"least((band + 0.5D) / {_BANDS_PER_DEGREE}, 90D) AS lat", "(west + east) / 2 AS lon"
     )
     return middles.join(bands, "band").selectExpr(f"struct(band, west, east, {_FIRST_HOLDER} AS area) AS clearing")
+
+
+def _clipped_lon(rim: int) -> str:
+    """SQL for where an edge ends when cut off at its band's southern (0) or northern (1) rim."""
+    progress = f"coalesce(try_divide((band + {rim}) / {_BANDS_PER_DEGREE} - lat0, lat1 - lat0), {rim})"
+    return f"lon0 + (lon1 - lon0) * greatest(0, least(1, {progress}))"

@@ -134,13 +134,18 @@ class Sequences:
             rows = rows.drop("cuts")
         return rows if self.copies_pile_up else rows.repartition(*self.parts)
 
+    def spread_counted(self, rows: DataFrame) -> DataFrame:
+        """Like `spread`, with each row standing for `count` equal ones. Copies are merged only if they pile up."""
+        spread = self.spread(rows)
+        return spread.groupBy(*spread.columns).count() if self.copies_pile_up else spread.withColumn("count", F.lit(1))
+
     def run_ends(self, rows: DataFrame, value: str) -> DataFrame:
         """Spread the rows and keep the first and the last of each run with one non-null `value`.
 
         Of equal rows one stays. Rows beside a cut stay too. Whatever depends only on where runs
         begin and end can then be scanned from far fewer rows.
         """
-        spread = self.spread(rows).distinct() if self.copies_pile_up else self.spread(rows)
+        spread = self.spread_counted(rows).drop("count")
         before, after = (f"{shift}({value}) OVER ({self.window})" for shift in ("lag", "lead"))
         ends = spread.selectExpr("*", f"{value} <=> {before} AND {value} <=> {after} AS is_inner").where("NOT is_inner")
         return self.settle(ends.drop("is_inner").distinct())

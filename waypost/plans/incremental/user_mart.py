@@ -41,6 +41,10 @@ class StoredUserMart:
         self.ledger.absorb(users.kept_messages(events, self.zones))
         self._catch_up()
 
+    def read(self) -> DataFrame:
+        """The mart's current rows."""
+        return self.mart.read()
+
     @scratch_scope()
     def _catch_up(self) -> None:
         version = self.ledger.version()
@@ -64,4 +68,4 @@ def user_mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     stored.start(data.events())
     for batch in split_by_arrival(data.feed(), 2):
         stored.apply(batch)
-    return label_changes(stored.mart.read(), stored.mart.read(0), "user_id", stored.mart.columns)
+    return label_changes(stored.read(), stored.mart.read(0), "user_id", stored.mart.columns)

@@ -1,6 +1,7 @@
 """Messages between zones. A message says where its sender was; the recipient's place must be looked up."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
@@ -15,34 +16,27 @@ def count_message_flows(events: DataFrame, zones: ZoneMap) -> DataFrame:
 
     A recipient is in the zone of the last message that they sent strictly before, however long ago;
     `to_zone` is null if there is none. This as-of join merges what each user sent and received
-    into one timeline and carries their last zone forward along it.
+    into one timeline, newest first, in which a received message takes the zone of the next sent one.
     """
     sent = dated(sent_messages(events)).where("message_id IS NOT NULL")
-    order = Sequences.fit(_timelines(sent), "user_id", ["date", "message_id"]).then_by("is_sent")
-    entries = _timelines(zones.match(sent)).selectExpr(
-        "user_id",
-        "date",
-        "message_id",
-        "is_sent",
-        "message_from",
-        "if(is_sent, NULL, zone_id) AS from_zone",
-        "if(is_sent, zone_id, NULL) AS seen_in",
-    )
-    merged = (
-        order.spread(entries)
-        .groupBy(*order.parts, "date", "message_id", "is_sent", "message_from", "from_zone")
-        .agg(*named(seen_in="min(seen_in)", copies="count(*)"))
-    )
-    received = order.scan(merged, previous={"to_zone": "seen_in"}).where("NOT is_sent")
-    return received.groupBy(month_of(), "from_zone", "to_zone").agg(
-        *named(messages="sum(copies)", user_pairs="count(DISTINCT message_from, user_id)")
+    order = Sequences.fit(_timelines(sent), "user_id", ["day_back", "id_back"]).then_by("is_received", "zone_id")
+    entries = _timelines(zones.match(sent)).select("user_id", *order.order, *order.tie_break, "message_from")
+    return (
+        order.scan(order.spread_counted(entries), following={"to_zone": "if(is_received, NULL, zone_id)"})
+        .where("is_received")
+        .groupBy(month_of("date_from_unix_date(-day_back)"), F.expr("zone_id AS from_zone"), "to_zone")
+        .agg(*named(messages="sum(count)", user_pairs="count(DISTINCT message_from, user_id)"))
     )
 
 
 def _timelines(sent: DataFrame) -> DataFrame:
-    """Each message once for its sender and once for its recipient, as `user_id`."""
-    either_end = "stack(2, message_from, true, message_to, false) AS (user_id, is_sent)"
-    return sent.selectExpr("* EXCEPT (user_id)", either_end).where("user_id IS NOT NULL")
+    """Each message once for its sender and once for its recipient, as `user_id`, with keys that sort newest first."""
+    return sent.selectExpr(
+        "* EXCEPT (user_id)",
+        "-unix_date(date) AS day_back",
+        "~message_id AS id_back",
+        "stack(2, message_from, false, message_to, true) AS (user_id, is_received)",
+    ).where("user_id IS NOT NULL")
 
 
 def zone_message_flows(spark: SparkSession, data_dir: str) -> DataFrame:
