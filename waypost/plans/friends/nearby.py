@@ -4,6 +4,8 @@ Users with exactly the same last position are merged into one weighted *spot* be
 so a default position shared by millions costs as much as one user.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,15 @@ from waypost.operators.nearest import nearest_others
 from waypost.operators.proximity import pairs_within, weight_within
 from waypost.plans.selections import timed, with_actor
 from waypost.plans.social import PAIR, SUGGESTION_RADIUS_KM, mark_in_touch, pairs_in_touch, positions
-from waypost.storage.scratch import materialize
+from waypost.settings import SLICE_ROWS
+from waypost.storage.scratch import materialize, materialize_measured
 
 _POSITION = ["lat", "lon"]
 
+# The busiest accounts are picked from a sketch with this many counters, and this many can get a lane.
+_LEADER_COUNTERS = 300
+_MAX_LANES = 16
+
 
 def _users_and_spots(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Positioned users, and their distinct positions with the lowest user `id` and the `weight` in users."""
@@ -72,10 +79,9 @@ def find_repeated_encounters(events: DataFrame, radius_km: float = 0.5, min_days
     sightings = timed(with_actor(events).where(is_located())).selectExpr(
         "user_id", f"floor(moment / {HOUR}) AS hour", "lat", "lon"
     )
-    sightings = materialize(sightings.distinct(), "sightings")
-    meetings = pairs_within(sightings, sightings, radius_km, on=["hour"]).where("user_id_left < user_id_right")
     pairs = (
-        meetings.groupBy(*named(user_left="user_id_left", user_right="user_id_right", day="floor(hour / 24)"))
+        _meetings(sightings.distinct(), radius_km)
+        .groupBy(*PAIR, F.expr("floor(hour / 24) AS day"))
         .agg(*named(hours="bit_or(shiftleft(1, int(pmod(hour, 24))))", closest_km="min(distance_km)"))
         .groupBy(*PAIR)
         .agg(*named(days_met="count(*)", hours_met="sum(bit_count(hours))", closest_km="min(closest_km)"))
@@ -83,6 +89,29 @@ def find_repeated_encounters(events: DataFrame, radius_km: float = 0.5, min_days
     return mark_in_touch(pairs.where(f"days_met >= {min_days}"), events, "wrote")
 
 
+def _meetings(sightings: DataFrame, radius_km: float) -> DataFrame:
+    """(user_left, user_right, hour, distance_km) for every two sightings of different users that are near.
+
+    A busy account's sightings would mostly be compared with each other. So each such account gets a
+    numbered lane and looks only into the lanes below it. Everyone else shares lane 0.
+    """
+    leaders = f"to_json(approx_top_k(user_id, {_MAX_LANES}, {_LEADER_COUNTERS}))"
+    sightings, measured = materialize_measured(sightings, "sightings", leaders=leaders)
+    limit = SLICE_ROWS.of(sightings.sparkSession)
+    busy = [leader["item"] for leader in json.loads(measured["leaders"]) if leader["count"] > limit]
+    homes = sightings.withColumn("lane", F.array_position(F.lit(busy).cast("array<bigint>"), F.col("user_id")))
+    seekers = homes.selectExpr(
+        *sightings.columns, "lane > 0 AS is_busy", "explode(sequence(0L, greatest(lane - 1, 0))) AS lane"
+    )
+    near = pairs_within(seekers, homes, radius_km, on=["hour", "lane"])
+    return near.where("is_busy_left OR user_id_left < user_id_right").selectExpr(
+        "least(user_id_left, user_id_right) AS user_left",
+        "greatest(user_id_left, user_id_right) AS user_right",
+        "hour",
+        "distance_km",
+    )
+
+
 def nearby_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, the others last seen within 1 km, and the strangers among them."""
     return count_nearby_users(Dataset(spark, data_dir).events())

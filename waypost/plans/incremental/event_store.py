@@ -31,7 +31,8 @@ def merge_deliveries(store_path: str, deliveries: DataFrame) -> None:
     stored = read_nested_events(deliveries.sparkSession, store_path)
     stored = stored.where(F.col("date").between(first, last) | (F.isnull("date") & F.lit(has_undated)))
     digests = stored.select(fingerprint("event.").alias("digest"))
-    known = keep_keys(digests, broadcast_if_small(events.select("digest"), size), ["digest"]).distinct()
+    delivered = broadcast_if_small(events.select("digest").distinct(), size)
+    known = keep_keys(digests, delivered, ["digest"]).distinct()
 
     new = drop_keys(events.dropDuplicates(["digest"]), known, ["digest"]).select(*EVENT_SCHEMA.names)
     evenly_sized(new, ["event_type"], ["date"]).write.parquet(store_path, "append", "event_type")

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
 from waypost.operators.changes import label_changes
+from waypost.operators.joins import broadcast_if_small
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.incremental.ledger import MessageLedger
 from waypost.plans.marts import users
 from waypost.sources.feed import split_by_arrival
 from waypost.storage.keyed_table import KeyedTable
-from waypost.storage.scratch import materialize, scratch_path, scratch_scope
+from waypost.storage.scratch import materialize_counted, scratch_path, scratch_scope
 
 _MART_SCHEMA = (
     "user_id bigint, act_city string, home_city string, travel_count bigint, travel_array array<string>,"
@@ -55,8 +56,8 @@ class StoredUserMart:
             self.mart.replace(version, users.user_profiles(kept, users.message_order(kept)))
             return
         owners = self.ledger.changes(version).selectExpr("explode(array(user_id, displaced.user_id)) AS user_id")
-        affected = materialize(owners.dropna().distinct(), "affected-users")
-        history = kept.join(affected, "user_id", "left_semi")
+        affected, size = materialize_counted(owners.dropna().distinct(), "affected-users")
+        history = kept.join(broadcast_if_small(affected, size), "user_id", "left_semi")
         profiles = users.user_profiles(history, users.message_order(history)).withColumn("is_deleted", F.lit(False))
         self.mart.upsert(version, affected.join(profiles, "user_id", "left").fillna(True, "is_deleted"))
 

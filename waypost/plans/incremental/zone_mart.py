@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
+from waypost.operators.joins import broadcast_if_small
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.incremental.ledger import MessageLedger
 from waypost.plans.marts import zones as mart
@@ -14,7 +15,7 @@ from waypost.sources.feed import split_by_arrival
 from waypost.storage import files
 from waypost.storage.folders import overwrite, overwrite_partitions, read_like
 from waypost.storage.keyed_table import KeyedTable
-from waypost.storage.scratch import materialize, scratch_path, scratch_scope
+from waypost.storage.scratch import materialize_counted, scratch_path, scratch_scope
 
 _CELLS_SCHEMA = "month date, week date, zone_id string, " + ", ".join(f"{name} bigint" for name in mart.TALLIES)
 
@@ -74,7 +75,8 @@ class StoredZoneMart:
             "message_id", f"stack(2, struct({', '.join(mart.PRECEDENCE)}), 1, displaced, -1) AS (entry, sign)"
         )
         changed = signed.where("entry IS NOT NULL").selectExpr("message_id", "entry.*", "sign")
-        senders = materialize(changed.select("message_from").dropna().distinct(), "affected-senders")
+        senders = changed.select("message_from").dropna().distinct()
+        senders = broadcast_if_small(*materialize_counted(senders, "affected-senders"))
         untouched = self.ledger.rows().where(f"since < {version}").join(senders, "message_from", "left_semi")
         sightings = (
             changed.unionByName(untouched.selectExpr("message_id", *mart.PRECEDENCE, "0 AS sign"))

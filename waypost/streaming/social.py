@@ -7,7 +7,7 @@ from waypost.dataset import Dataset
 from waypost.functions.columns import named
 from waypost.functions.geo import haversine_km
 from waypost.functions.times import DAY
-from waypost.operators.joins import balanced_join
+from waypost.operators.joins import balanced_join, broadcast_if_small
 from waypost.operators.zone_map import blank_unlocated
 from waypost.plans.selections import timed
 from waypost.plans.social import PAIR, Neighbourhood, both_ways, counted_memberships, joins, pairs_in_touch, positions
@@ -98,11 +98,16 @@ class JoinSuggestions(StreamJob):
         return joins(stream).select("user_id", "channel_id").dropDuplicates()
 
     def store(self, batch: DataFrame, number: int) -> None:
-        newcomers = batch.join(self.neighbourhood.members, ["user_id", "channel_id"], "left_anti")
-        near = self.neighbourhood.fellow_members(materialize(newcomers.join(self.positions, "user_id"), "newcomers"))
+        # The background is narrowed to the batch's users before anything is shuffled.
+        joined = broadcast_if_small(batch, batch.count())
+        known = self.neighbourhood.members.join(joined, batch.columns, "left_semi")
+        joiners = joined.selectExpr("user_id AS user_left")
+        acquainted = both_ways(self.neighbourhood.in_touch).join(joiners, "user_left", "left_semi")
+
+        newcomers = self.positions.join(joined, "user_id").join(known, batch.columns, "left_anti")
+        near = self.neighbourhood.fellow_members(materialize(newcomers, "newcomers"))
         pairs = near.selectExpr("user_id_left AS user_left", "channel_id", "user_id_right AS user_right", "distance_km")
-        strangers = pairs.join(both_ways(self.neighbourhood.in_touch), PAIR, "left_anti")
-        overwrite(strangers, f"{self.root}/suggestions/batch={number}")
+        overwrite(pairs.join(acquainted, PAIR, "left_anti"), f"{self.root}/suggestions/batch={number}")
 
     def read(self) -> DataFrame:
         schema = "user_left bigint, channel_id bigint, user_right bigint, distance_km double"
