@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows, great_circle_km, rows_of
 from tests.tables import frame
 from waypost.operators.graphs import connected_components, hops_between, page_rank, symmetric
 from waypost.operators.joins import balanced_join, look_up, repeat_rows
-from waypost.operators.nearest import nearest_others
+from waypost.operators.nearest import nearest_others, with_nearest_place
 from waypost.operators.proximity import pairs_within
 from waypost.operators.sequences import Sequences
 from waypost.operators.tile_search import Ranking, rank_tile
@@ -99,6 +99,12 @@ def test_nearest_others_are_found_at_any_distance(spark, count):
     assert_same_rows(rows_of(nearest_others(table, 3)), expected)
 
 
+def test_copies_of_one_position_may_leave_blocks_of_a_tile_empty(spark):
+    copies = spark.range(0, 1000, 1, 2).selectExpr("10D AS lat", "20D AS lon")
+    places = frame(spark, [(1, 50.0, 20.0), (2, 11.0, 20.0)], POINTS)
+    assert rows_of(with_nearest_place(copies, places).groupBy("place_id").count()) == [(2, 1000)]
+
+
 def test_a_large_tile_is_searched_like_a_full_distance_matrix():
     source = np.random.default_rng(3)
     queries = np.concatenate([source.standard_cauchy((2000, 3)).clip(-900, 900), np.zeros((500, 3))])

@@ -52,6 +52,9 @@ def _shortlists(asking: np.ndarray, offered: np.ndarray, count: int, margin: flo
     pending = [(np.arange(asking.shape[1]), np.arange(offered.shape[1]))]
     while pending:
         left, right = pending.pop()
+        if not len(left):
+            yield left, left, np.empty(0)
+            continue
         queries, targets = asking.take(left, axis=1), offered.take(right, axis=1)
         low, high = queries.min(axis=1, keepdims=True), queries.max(axis=1, keepdims=True)
         reach = np.partition(_lengths(targets - (low + high) / 2), last)[last] + _lengths(high - low) / 2

@@ -9,6 +9,7 @@ from waypost.operators.joins import look_up
 from waypost.operators.sequences import Sequences
 from waypost.operators.sets import best_overlaps
 from waypost.plans.social import memberships
+from waypost.session import shuffle_partitions
 from waypost.storage.scratch import materialize
 
 # The most that popularity adds to a score. It breaks ties and fills short lists.
@@ -23,7 +24,9 @@ def recommend_channels(events: DataFrame, count: int = 5, neighbours: int = 20)
     """
     members = materialize(memberships(events).toDF("owner", "item"), "memberships")
     model = best_overlaps(members, neighbours, min_shared=1).select("item", "other", "jaccard")
-    similar = look_up(members, model, ["item"]).selectExpr("owner", "other AS item", "jaccard AS score")
+    # Each membership grows into many offers, so even a few files of them are worth spreading out.
+    spread = members.repartition(shuffle_partitions(members.sparkSession), "owner", "item")
+    similar = look_up(spread, model, ["item"]).selectExpr("owner", "other AS item", "jaccard AS score")
     scores = (
         similar.union(_popular_offers(members, count))
         .groupBy("owner", "item")

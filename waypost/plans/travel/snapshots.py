@@ -10,8 +10,8 @@ from waypost.functions.columns import named
 from waypost.functions.times import month_of
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.travel.tracks import Tracks
-from waypost.storage.folders import overwrite_partitions
-from waypost.storage.scratch import materialize_measured, scratch_path
+from waypost.storage.folders import evenly_sized, overwrite, overwrite_partitions, read_like
+from waypost.storage.scratch import materialize_measured, scratch_path, scratch_scope
 
 
 def build_snapshots(events: DataFrame, zones: ZoneMap, through: dt.date | None = None) -> DataFrame:
@@ -39,11 +39,15 @@ def build_snapshots(events: DataFrame, zones: ZoneMap, through: dt.date | None =
     )
 
 
+@scratch_scope()
 def write_snapshots(events: DataFrame, zones: ZoneMap, path: str, month: dt.date | None = None) -> DataFrame:
     """Write the snapshots partitioned by month and return the folder. With `month`, replace only that one."""
-    month = month and month.replace(day=1)
-    snapshots = build_snapshots(events, zones, month)
-    return overwrite_partitions(snapshots.where(F.col("month") == month) if month else snapshots, path, ["month"])
+    if month is None:
+        return overwrite(evenly_sized(build_snapshots(events, zones), ["month"]), path, ["month"])
+    month = month.replace(day=1)
+    snapshots = build_snapshots(events, zones, month).where(F.col("month") == month)
+    overwrite_partitions(snapshots, path, ["month"])
+    return read_like(snapshots, path)
 
 
 def user_city_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from waypost.storage import files
 
 
 def evenly_sized(rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
@@ -14,9 +17,12 @@ def evenly_sized(rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Seq
     return balanced.sortWithinPartitions(*partition_by, *sort_by) if sort_by else balanced
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """What a folder that was never written holds. The optimiser removes it from joins and unions."""
-    return spark.sql(f"SELECT inline(cast(NULL AS array<struct<{schema}>>)) WHERE false")
+def read_existing(spark: SparkSession, schema: str, paths: Sequence[str], **options: str) -> DataFrame:
+    """The declared columns of those folders that exist. Without any, a table that the optimiser knows is empty."""
+    found = [path for path in paths if files.exists(spark, path)]
+    if not found:
+        return spark.sql(f"SELECT inline(cast(NULL AS array<struct<{schema}>>)) WHERE false")
+    return spark.read.schema(schema).options(**options).parquet(*found).selectExpr(*StructType.fromDDL(schema).names)
 
 
 def read_like(rows: DataFrame, path: str) -> DataFrame:
@@ -30,8 +36,7 @@ def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return read_like(rows, path)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace the partitions that occur in `rows`, leave all others as they are, and return the folder."""
+def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that occur in `rows`, and leave all others as they are."""
     writer = evenly_sized(rows, partition_by).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, "overwrite", list(partition_by))
-    return read_like(rows, path)

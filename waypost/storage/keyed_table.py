@@ -18,7 +18,7 @@ from waypost.operators.extremes import top_per_key
 from waypost.operators.joins import drop_keys, keep_keys
 from waypost.settings import COMPACT_AFTER
 from waypost.storage import files
-from waypost.storage.folders import no_rows
+from waypost.storage.folders import read_existing
 
 _SUBFOLDER = re.compile(r"(\d+)-(full|changes)")
 
@@ -58,7 +58,7 @@ class KeyedTable:
         """
         live = self._live_versions(version)
         changes = [step.path for step in live if not step.is_full]
-        full = self._scan(self._schema, [step.path for step in live if step.is_full])
+        full = read_existing(self.spark, self._schema, [step.path for step in live if step.is_full])
         inserted, replacing = (self._scan_changes(changes, is_new) for is_new in ("true", "false"))
         rows = full.union(inserted.selectExpr(*self.columns))
         if among is not None:
@@ -69,7 +69,7 @@ class KeyedTable:
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version wrote: its upserts, or the whole table if it was a full version."""
         paths = [step.path for step in self._live_versions(version) if step.number == version]
-        written = self._scan(f"{self._schema}, is_deleted boolean", paths)
+        written = read_existing(self.spark, f"{self._schema}, is_deleted boolean", paths)
         return written.where("is_deleted IS NOT TRUE").selectExpr(*self.columns)
 
     def replace(self, version: int, rows: DataFrame) -> None:
@@ -97,11 +97,8 @@ class KeyedTable:
         return changes.where("NOT is_deleted").selectExpr(*self.columns).union(drop_keys(rows, changes, self.keys))
 
     def _scan_changes(self, versions: list[str], is_new: str) -> DataFrame:
-        paths = [path for version in versions if files.exists(self.spark, path := f"{version}/is_new={is_new}")]
-        return self._scan(f"{self._schema}, is_deleted boolean, version bigint", paths)
-
-    def _scan(self, schema: str, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        paths = [f"{version}/is_new={is_new}" for version in versions]
+        return read_existing(self.spark, f"{self._schema}, is_deleted boolean, version bigint", paths)
 
     def _write(self, rows: DataFrame, subfolder: str, partition_by: str | None = None) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

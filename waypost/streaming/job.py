@@ -6,10 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from waypost.storage import files
-from waypost.storage.folders import no_rows
+from waypost.storage.folders import read_existing
 from waypost.storage.scratch import scratch_scope
 
 # Used where the session does not say otherwise.
@@ -76,10 +74,7 @@ class StreamJob(ABC):
 
     def _read_folder(self, name: str, schema: str) -> DataFrame:
         """The declared columns of a folder under the root; no rows if nothing has been written yet."""
-        path = f"{self.root}/{name}"
-        if not files.exists(self.spark, path):
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path).selectExpr(*StructType.fromDDL(schema).names)
+        return read_existing(self.spark, schema, [f"{self.root}/{name}"])
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from waypost.operators.zone_map import blank_unlocated
 from waypost.plans.selections import timed
 from waypost.plans.social import PAIR, Neighbourhood, both_ways, counted_memberships, joins, pairs_in_touch, positions
 from waypost.sources.feed import replay_feed
-from waypost.storage.folders import overwrite, overwrite_partitions
+from waypost.storage.folders import overwrite, overwrite_partitions, read_existing
 from waypost.storage.scratch import materialize, scratch_path
 from waypost.streaming.job import StreamJob
 
@@ -31,6 +31,11 @@ class ReactionReach(StreamJob):
     device time instead, and each batch is joined to just the periods that it can match in.
     """
 
+    _SEEN = (
+        "message_id bigint, is_post boolean, slot bigint, batch bigint,"
+        " delivery struct<feed_id bigint, author bigint, moment bigint, lat double, lon double>"
+    )
+
     def transform(self, stream: DataFrame) -> DataFrame:
         rows = blank_unlocated(timed(stream.where("message_id IS NOT NULL AND event_type IN ('message', 'reaction')")))
         author = "if(event_type = 'message', message_from, `user`) AS author"
@@ -59,8 +64,8 @@ class ReactionReach(StreamJob):
     def _new_pairs(self, batch: DataFrame, number: int) -> DataFrame:
         """File the batch, and pair its deliveries with those of the other kind in the same or the adjoining slot."""
         period = f"floor(slot / {_SLOTS_PER_PERIOD}) AS period"
-        filed = batch.selectExpr("*", period, f"{number} AS batch")
-        seen = overwrite_partitions(filed, f"{self.root}/seen", ["period", "batch"])
+        folder = f"{self.root}/seen"
+        overwrite_partitions(batch.selectExpr("*", period, f"{number} AS batch"), folder, ["period", "batch"])
         probes = batch.selectExpr(
             "message_id",
             "NOT is_post AS is_post",
@@ -68,7 +73,8 @@ class ReactionReach(StreamJob):
             "delivery AS new",
         )
         periods = probes.selectExpr(period).agg(F.collect_set("period")).first()[0]
-        pairs = balanced_join(probes, seen.where(F.col("period").isin(periods)), ["message_id", "is_post", "slot"])
+        seen = read_existing(self.spark, self._SEEN, [f"{folder}/period={each}" for each in periods], basePath=folder)
+        pairs = balanced_join(probes, seen, ["message_id", "is_post", "slot"])
         # A pair inside the batch is found from both ends, and counts from its reaction.
         return pairs.where(f"is_post OR batch < {number}").selectExpr(
             "message_id", "if(is_post, delivery, new) AS post", "if(is_post, new, delivery) AS reaction"
