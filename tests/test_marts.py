@@ -1,13 +1,15 @@
 """The three marts on histories small enough to work out by hand, and their jobs."""
 
 import datetime as dt
+import itertools
 import math
 from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import rows_of
+from tests.compare import assert_matches_definition, rows_of
 from tests.tables import (
     ALBA,
     BRAE,
@@ -21,11 +23,14 @@ from tests.tables import (
     message,
     nested_frame,
     three_zones,
+    write_dataset,
 )
+from waypost.dataset import Dataset
+from waypost.operators.sequences import Sequences
 from waypost.plans.marts.audit import audit_friend_mart, audit_user_mart, audit_zone_mart, mart_audit
 from waypost.plans.marts.friends import build_friend_mart
 from waypost.plans.marts.refresh import MARTS, refresh, refresh_marts
-from waypost.plans.marts.users import build_user_mart, write_user_mart
+from waypost.plans.marts.users import build_user_mart, kept_messages, user_profiles, write_user_mart
 from waypost.plans.marts.zones import build_all_events_zone_mart, build_zone_mart
 
 # Each history is a sender's (day, position) in order, and leads to (act_city, home_city, travel_array).
@@ -58,6 +63,31 @@ def test_cities_of_a_sender(profiles, case):
     assert profile.travel_count == (profile.travel_array and len(profile.travel_array))
 
 
+@pytest.fixture(scope="module")
+def all_short_histories(tmp_path_factory):
+    """One sender for each way to send five messages from three cities, on three dates or undated."""
+    calendars = itertools.combinations_with_replacement([None, 1, 2, 3], 5)
+    histories = itertools.product(calendars, itertools.product([ALBA, BRAE, CORA], repeat=5))
+    rows = [
+        message(10 * user + step, user, on, at)
+        for user, (dates, places) in enumerate(histories)
+        for step, (on, at) in enumerate(zip(dates, places))
+    ]
+    return write_dataset(tmp_path_factory.mktemp("histories"), geo_events=rows)
+
+
+@pytest.mark.parametrize("cut_before", [(), (2,), (1, 3), (4,)])
+def test_every_short_history_wherever_it_is_cut(spark, all_short_histories, cut_before):
+    data = Dataset(spark, all_short_histories)
+    kept, order = kept_messages(data.events(), data.zones()), Sequences("user_id", ("date", "message_id"))
+    if cut_before:
+        at_cuts = kept.where((kept.message_id % 10).isin(*cut_before)).groupBy("user_id")
+        cuts = at_cuts.agg(F.sort_array(F.collect_list(F.struct(*order.order))).alias("cuts"))
+        senders = tuple(range(cuts.count()))
+        order = replace(order, cuts=cuts, hot_keys=senders, most_cuts=len(cut_before))
+    assert_matches_definition(user_profiles(kept, order), "user_mart", all_short_histories)
+
+
 def test_a_sender_who_moves_with_every_message_keeps_the_whole_log(spark):
     template = events_frame(spark, [message(0, 1)]).drop("message_id", "lon")
     restless = template.selectExpr("*", "explode(sequence(0L, 150000L)) AS message_id")

@@ -1,5 +1,7 @@
 """Explain, rank and evaluate the suggested pairs."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,39 +25,44 @@ from waypost.plans.social import (
 )
 from waypost.storage.scratch import materialize
 
-_CHANNEL_SPOT = ["channel_id", "lat", "lon"]
-
 
 def build_candidate_funnel(events: DataFrame) -> DataFrame:
     """Per member: pairs of join events with other users, those never in touch, and of these the ones nearby.
 
-    Pairs of users are never listed. The members of a channel, and those of them nearby, are totalled;
+    A channel's pairs are never listed. Its members, and those of them nearby, are only totalled;
     then the pairs that are in touch are subtracted, of which there are no more than messages.
     """
     joined = materialize(counted_memberships(events).join(positions(events), "user_id", "left"), "memberships")
-    sizes = joined.groupBy("channel_id").agg(F.expr("sum(times_joined) AS weight"))
-    with_others = "times_joined * (weight - times_joined)"
-    anywhere = look_up(joined, sizes, ["channel_id"]).selectExpr(
-        "user_id", f"{with_others} AS pairs", f"{with_others} AS strangers", "0L AS nearby_strangers"
+    parts = [_pairs_in_channel(joined), _pairs_nearby(joined), _pairs_in_touch(joined, pairs_in_touch(events))]
+    tallies = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).fillna(0)
+    return tallies.groupBy("user_id").agg(
+        *named(co_subscriptions="sum(pairs)", never_wrote="sum(pairs - in_touch)", within_1km="sum(nearby)")
     )
-    nearby = look_up(joined, _joins_nearby(joined), _CHANNEL_SPOT).selectExpr("user_id", "0L", "0L", with_others)
 
+
+def _pairs_in_channel(joined: DataFrame) -> DataFrame:
+    """(user_id, pairs): each membership with the join events of the channel's other members."""
+    sizes = joined.groupBy("channel_id").agg(F.expr("sum(times_joined) AS size"))
+    return look_up(joined, sizes, ["channel_id"]).selectExpr("user_id", "times_joined * (size - times_joined) AS pairs")
+
+
+def _pairs_nearby(joined: DataFrame) -> DataFrame:
+    """(user_id, nearby): the same within the radius. Members of a channel on one spot are met as one."""
+    positioned = joined.where("lat IS NOT NULL")
+    spots = positioned.groupBy("channel_id", "lat", "lon").agg(F.expr("sum(times_joined) AS size"))
+    near = pairs_within(positioned, materialize(spots, "channel-spots"), SUGGESTION_RADIUS_KM, on=["channel_id"])
+    own = "if(lat_left = lat_right AND lon_left = lon_right, times_joined_left, 0)"
+    return near.selectExpr("user_id_left AS user_id", f"times_joined_left * (size_right - {own}) AS nearby")
+
+
+def _pairs_in_touch(joined: DataFrame, in_touch: DataFrame) -> DataFrame:
+    """(user_id, in_touch, nearby): the pairs between users who wrote, which are taken back out of `nearby`."""
     sets = joined.selectExpr("user_id AS owner", "channel_id AS item", "times_joined AS times", "lat", "lon")
     is_near = haversine_km("lat_small", "lon_small", "lat_large", "lon_large") <= SUGGESTION_RADIUS_KM
-    taken_back = F.expr("-times_small * times_large")
-    in_touch = shared_items(pairs_in_touch(events), PAIR, sets).select(
-        F.explode(F.array(*PAIR)), F.lit(0), taken_back, F.when(is_near, taken_back)
+    pairs = F.col("times_small") * F.col("times_large")
+    return shared_items(in_touch, PAIR, sets).select(
+        F.explode(F.array(*PAIR)).alias("user_id"), pairs.alias("in_touch"), F.when(is_near, -pairs).alias("nearby")
     )
-    totals = named(co_subscriptions="sum(pairs)", never_wrote="sum(strangers)", within_1km="sum(nearby_strangers)")
-    return anywhere.union(nearby).union(in_touch).groupBy("user_id").agg(*totals)
-
-
-def _joins_nearby(joined: DataFrame) -> DataFrame:
-    """For each position with members of a channel, the `weight` of that channel's join events within the radius."""
-    spots = joined.where("lat IS NOT NULL").groupBy(*_CHANNEL_SPOT).agg(F.expr("sum(times_joined) AS weight"))
-    spots = materialize(spots, "channel-spots")
-    near = pairs_within(spots, spots, SUGGESTION_RADIUS_KM, on=["channel_id"])
-    return near.groupBy("channel_id", *named(lat="lat_left", lon="lon_left")).agg(F.expr("sum(weight_right) AS weight"))
 
 
 def rank_suggestions(events: DataFrame, count: int = 5) -> DataFrame:

@@ -100,15 +100,20 @@ def _with_home(itineraries: DataFrame) -> DataFrame:
     """Add `home_city`: the city of the latest stay (see `build_city_stays`) of at least one day.
 
     A stay lasts a day exactly if it closes a date that is not the sender's last. The latest such
-    stay is therefore in the city reached last on the last date but one. It has no length, and the
-    sender no home, if it has run unbroken since their undated messages.
+    stay is therefore in the city reached last on the `eve`, the last date but one. It has no length,
+    and the sender no home, if it has run unbroken since their undated messages.
     """
-    closing_city = "try_element_at(array_distinct(filter(visits, v -> {}).city), -1)".format
-    cities_until_eve = "array_distinct(filter(visits, v -> v.date <= eve).city)"
-    is_unbroken = f"visits[0].date IS NULL AND {cities_until_eve} = array({closing_city('v.date IS NULL')})"
+
+    def cities(condition: str) -> str:
+        return f"array_distinct(filter(visits, visit -> visit.date {condition}).city)"
+
+    def reached_last(condition: str) -> str:
+        return f"try_element_at({cities(condition)}, -1)"
+
     eve = once(F.expr("array_max(array_remove(visits.date, array_max(visits.date)))"))
-    home_city = f"if({is_unbroken}, NULL, {closing_city('v.date = eve')})"
-    return itineraries.withColumn("eve", eve).selectExpr("*", f"{home_city} AS home_city")
+    is_unbroken = f"visits[0].date IS NULL AND {cities('<= eve')} = array({reached_last('IS NULL')})"
+    home = F.expr(f"if({is_unbroken}, NULL, {reached_last('= eve')})")
+    return itineraries.withColumn("eve", eve).withColumn("home_city", home)
 
 
 def build_user_mart(events: DataFrame, zones: ZoneMap, timezone_prefix: str = TIMEZONE_PREFIX) -> DataFrame:
