@@ -8,7 +8,7 @@ from waypost.session import build_session
 
 # Thresholds so low that a few thousand rows take the paths meant for skewed, very large inputs.
 AS_IF_HUGE = {
-    settings.SLICE_ROWS.key: 20,
+    settings.KEY_ROWS.key: 20,
     settings.SMALL_INPUT_BYTES.key: 0,
     settings.TILE_TARGETS.key: 25,
     settings.BLOCK_ROWS.key: 6,

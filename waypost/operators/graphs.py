@@ -19,7 +19,7 @@ from waypost.operators.extremes import commonest
 from waypost.operators.joins import broadcast_if_small
 from waypost.operators.sets import shared_items
 from waypost.session import shuffle_partitions
-from waypost.settings import SLICE_ROWS
+from waypost.settings import KEY_ROWS
 from waypost.storage.folders import overwrite
 from waypost.storage.scratch import materialize, materialize_counted, materialize_measured, scratch_path
 
@@ -39,7 +39,7 @@ def messenger(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     the hub's row is copied to each. Results must be stored before the block ends.
     """
     spark = edges.sparkSession
-    shards = F.expr(f"int(ceil(count(*) / {SLICE_ROWS.of(spark)})) AS shards")
+    shards = F.expr(f"int(ceil(count(*) / {KEY_ROWS.of(spark)})) AS shards")
     hubs, hub_count = materialize_counted(edges.groupBy("src").agg(shards).where("shards > 1"), "hubs")
     keys = ["src", "shard"] if hub_count else ["src"]
 
@@ -79,7 +79,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = edges.join(merger.toDF("src", "a"), "src").join(merger.toDF("dst", "b"), "dst").where("a != b")
         edges = merged.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct()
         edges, remaining = materialize_counted(edges, "edges")
-        if remaining <= SLICE_ROWS.of(edges.sparkSession):
+        if remaining <= KEY_ROWS.of(edges.sparkSession):
             break
     if remaining:
         mergers.append(_merge_remainder(edges))

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 from waypost.functions.columns import named
 from waypost.session import estimated_bytes, shuffle_partitions
-from waypost.settings import SLICE_ROWS, SMALL_INPUT_BYTES
+from waypost.settings import KEY_ROWS, SMALL_INPUT_BYTES
 from waypost.storage.scratch import materialize, materialize_counted
 
 # The sample, the cuts and the carried values are all bounded by the number of slices.
-_MAX_SLICES = 16_384
+_MAX_SLICES = 65_536
 _SLICES_PER_PARTITION = 8
-_SAMPLES_PER_SLICE = 32
+_SAMPLES_PER_SLICE = 8
 _SEED = 20_231_120
 
+# A key is either left whole or cut at least this often, so that its slices spread evenly over the tasks.
+_FEWEST_CUTS = 4
+
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -81,15 +84,17 @@ class Sequences:
         positions = rows.selectExpr(key, f"struct({', '.join(order)}) AS position")
         if estimated_bytes(positions) <= SMALL_INPUT_BYTES.of(spark):
             return uncut
-        step = min(_SAMPLES_PER_SLICE, SLICE_ROWS.of(spark))
-        sample, drawn = materialize_counted(positions.sample(step / SLICE_ROWS.of(spark), _SEED), "sample")
+        slice_rows = max(KEY_ROWS.of(spark) // _FEWEST_CUTS, 1)
+        step = min(_SAMPLES_PER_SLICE, slice_rows)
+        sample, drawn = materialize_counted(positions.sample(step / slice_rows, _SEED), "sample")
         most_slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
         cuts = materialize(
             sample.sample(min(1.0, step * most_slices / max(drawn, 1)), _SEED)
             .selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY position) AS place")
             .where(f"pmod(place, {step}) = 0")
             .groupBy(key)
-            .agg(*named(cuts="sort_array(collect_set(position))", drawn="count(*)")),
+            .agg(*named(cuts="sort_array(collect_set(position))", drawn="count(*)"))
+            .where(f"drawn >= {_FEWEST_CUTS}"),
             "cuts",
         )
         hot = cuts.selectExpr(key, "size(cuts) AS kept", "drawn").collect()

@@ -20,7 +20,7 @@ from waypost.operators.nearest import nearest_others
 from waypost.operators.proximity import pairs_within, weight_within
 from waypost.plans.selections import timed, with_actor
 from waypost.plans.social import PAIR, SUGGESTION_RADIUS_KM, mark_in_touch, pairs_in_touch, positions
-from waypost.settings import SLICE_ROWS
+from waypost.settings import KEY_ROWS
 from waypost.storage.scratch import materialize, materialize_measured
 
 _POSITION = ["lat", "lon"]
@@ -97,7 +97,7 @@ def _meetings(sightings: DataFrame, radius_km: float) -> DataFrame:
     """
     leaders = f"to_json(approx_top_k(user_id, {_MAX_LANES}, {_LEADER_COUNTERS}))"
     sightings, measured = materialize_measured(sightings, "sightings", leaders=leaders)
-    limit = SLICE_ROWS.of(sightings.sparkSession)
+    limit = KEY_ROWS.of(sightings.sparkSession)
     busy = [leader["item"] for leader in json.loads(measured["leaders"]) if leader["count"] > limit]
     homes = sightings.withColumn("lane", F.array_position(F.lit(busy).cast("array<bigint>"), F.col("user_id")))
     seekers = homes.selectExpr(

@@ -10,7 +10,7 @@ from waypost.functions.times import month_of
 from waypost.operators.extremes import commonest
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.travel.tracks import Tracks, track_points
-from waypost.settings import SLICE_ROWS
+from waypost.settings import KEY_ROWS
 
 
 def count_travel_flows(events: DataFrame, zones: ZoneMap) -> DataFrame:
@@ -59,7 +59,7 @@ def find_frequent_routes(
     stays = tracks.order.scan(tracks.order.settle(tracks.arrivals()), running={"stay_no": "1"})
 
     # Routes are read off in pages of stays. Each page also gets the first few stays of the next one.
-    page_size = max(SLICE_ROWS.of(events.sparkSession), max_stops)
+    page_size = max(KEY_ROWS.of(events.sparkSession), max_stops)
     pages = f"sequence(greatest(stay_no - {max_stops - 1}, 0) DIV {page_size}, stay_no DIV {page_size})"
     in_page = "OVER (PARTITION BY user_id, page ORDER BY stay_no)"
     ahead = ", ".join(f"lead(zone_id, {n}) {in_page}" for n in range(1, max_stops))

@@ -22,8 +22,8 @@ INLINE_PLACES = Setting("spark.waypost.inlinePlaces", 64)
 # Most rows of a lookup table that is broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = Setting("spark.waypost.broadcastRows", 500_000)
 
-# Rows of one key that a single task puts in order before the key is cut into slices.
-SLICE_ROWS = Setting("spark.waypost.sliceRows", 250_000)
+# Most rows of one key, such as an account's events or a hub's edges, that are left to a single task.
+KEY_ROWS = Setting("spark.waypost.keyRows", 250_000)
 
 # An input of at most this estimated size fits one task, so it is not searched for large keys.
 SMALL_INPUT_BYTES = Setting("spark.waypost.smallInputBytes", 8 * 2**20)
