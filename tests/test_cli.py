@@ -1,5 +1,8 @@
 """The command line, run inside the tests' session."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.compare import rows_of
@@ -20,6 +23,11 @@ def test_list_describes_every_query(capsys):
     assert list(described) == list(QUERIES)
 
 
+def test_the_documentation_lists_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| \[(\w+)\]", catalogue, re.MULTILINE) == list(QUERIES)
+
+
 def test_stage_merge_and_build(spark, folder):
     main(["stage", f"{folder}/geo_events.parquet", f"{folder}/store", "--fraction", "1"])
     main(["merge", f"{folder}/store", f"{folder}/geo_event_feed.parquet"])

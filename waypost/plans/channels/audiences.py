@@ -84,21 +84,21 @@ def estimate_reach(events: DataFrame) -> DataFrame:
 
 
 def zone_top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most joined channels in each zone, and how local each is."""
+    """Each zone's ten favourite channels, with a lift that tells local tastes from global hits."""
     data = Dataset(spark, data_dir)
     return rank_zone_channels(data.events(), data.zones())
 
 
 def channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each channel, the ten channels whose audiences overlap most with its own."""
+    """Related channels: for each, the ten with the most similar membership."""
     return find_overlapping_channels(Dataset(spark, data_dir).events())
 
 
 def similar_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of users with largely the same channels, as friend candidates at any distance."""
+    """Kindred spirits wherever they live: pairs who have at least half of their channels in common."""
     return find_similar_subscribers(Dataset(spark, data_dir).events())
 
 
 def co_subscriber_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how many different users share a channel with each user."""
+    """Roughly how many people each user could meet through their channels, from mergeable sketches."""
     return estimate_reach(Dataset(spark, data_dir).events())

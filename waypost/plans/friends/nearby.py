@@ -113,20 +113,20 @@ def _meetings(sightings: DataFrame, radius_km: float) -> DataFrame:
 
 
 def nearby_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each user, the others last seen within 1 km, and the strangers among them."""
+    """How many people, and how many strangers, each user has within 1 km: the ceiling for suggestions."""
     return count_nearby_users(Dataset(spark, data_dir).events())
 
 
 def nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's five nearest users at any distance, so that thinly settled places get suggestions too."""
+    """The five closest people to everyone, as a fallback where nobody lives within the suggestion radius."""
     return find_nearest_users(Dataset(spark, data_dir).events())
 
 
 def user_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense neighbourhoods of users, found from their last positions without the city list."""
+    """Clusters of people living close together, which reveal districts that no place list names."""
     return find_hotspots(Dataset(spark, data_dir).events())
 
 
 def repeated_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of users who were near each other at the same time on several days."""
+    """People whose paths cross within the same hour on more than one day, and so may know each other."""
     return find_repeated_encounters(Dataset(spark, data_dir).events())

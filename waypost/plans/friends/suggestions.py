@@ -104,21 +104,21 @@ def backtest_suggestions(events: DataFrame, later_events: DataFrame, zones: Zone
 
 
 def friend_candidate_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user, how many co-subscriber pairs pass each filter of the friend recommendation."""
+    """Why a user gets few suggestions: their candidates left after each of the friend mart's conditions."""
     return build_candidate_funnel(Dataset(spark, data_dir).events())
 
 
 def friend_top_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's five best friend suggestions."""
+    """The short list to show each user: five suggestions, those with most channels in common first."""
     return rank_suggestions(Dataset(spark, data_dir).events())
 
 
 def friend_mutual_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each friend suggestion scored by the correspondents that the two users have in common."""
+    """The acquaintances that each suggested pair shares, as evidence for ranking and for display."""
     return score_by_mutual_contacts(Dataset(spark, data_dir).events())
 
 
 def friend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many suggested pairs went on to write to each other, by zone and number of shared channels."""
+    """Whether the suggestion rule works: the share of its pairs that exchange a message in the feed."""
     data = Dataset(spark, data_dir)
     return backtest_suggestions(data.events(), data.feed(), data.zones())

@@ -88,26 +88,26 @@ def infer_zones(events: DataFrame, zones: ZoneMap) -> DataFrame:
 
 
 def contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users grouped into circles that two-way correspondence connects."""
+    """The islands of the network of mutual contacts, which show who is cut off from the rest."""
     return find_circles(Dataset(spark, data_dir).events())
 
 
 def contact_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contact graph split into close communities, a further source of friend candidates."""
+    """Tightly knit groups within the network of contacts, whose members are worth introducing."""
     return find_communities(Dataset(spark, data_dir).events())
 
 
 def user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users scored by their influence in the graph of who writes to whom."""
+    """PageRank over messages, to find the people whom well-connected people write to."""
     return rank_influence(Dataset(spark, data_dir).events())
 
 
 def friend_separation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each friend suggestion labelled as a second, third or fourth degree connection."""
+    """How many contact links lie between the two users of a suggestion, for a 'friend of a friend' badge."""
     return measure_separation(Dataset(spark, data_dir).events())
 
 
 def infer_zone_from_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A zone for users without a known position, inferred from their correspondents."""
+    """A likely zone for those who never share a position, voted by the people they write with."""
     data = Dataset(spark, data_dir)
     return infer_zones(data.events(), data.zones())

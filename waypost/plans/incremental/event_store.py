@@ -54,7 +54,7 @@ def reconcile(before: DataFrame, deliveries: DataFrame, after: DataFrame) -> Dat
 
 
 def merge_feed_into_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into a copy of the event store in two batches, and account for every delivery."""
+    """Append the feed to a copy of the store in two batches, and reconcile the counts to prove none is lost."""
     data, store_path = Dataset(spark, data_dir), scratch_path(spark, "event-store")
     stored, feed = read_nested_events(spark, data.events_path), data.nested_feed()
     stored.write.parquet(store_path, partitionBy="event_type")

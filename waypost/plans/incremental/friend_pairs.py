@@ -76,7 +76,7 @@ def apply_changes(table: KeyedTable, changes: DataFrame) -> None:
 
 
 def friend_mart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The friend suggestions to publish and to withdraw because of the feed, applied to a stored table."""
+    """How the feed changes the published suggestions, so that only the difference is sent downstream."""
     data = Dataset(spark, data_dir)
     facts, table = UserFacts.of(data.events()), published_pairs(spark, scratch_path(spark, "published-pairs"))
     table.replace(0, facts.suggested_pairs())

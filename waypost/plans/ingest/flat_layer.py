@@ -57,7 +57,7 @@ def write_flat_layer(spark: SparkSession, events_path: str, layer_path: str, qua
 
 
 def flat_event_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event flattened and typed, with the status that sent it to the layer or to the quarantine."""
+    """A typed, flat copy of the events with faulty rows quarantined, so that readers need no checks."""
     root = scratch_path(spark, "flat-layer")
     return write_flat_layer(spark, Dataset(spark, data_dir).events_path, f"{root}/events", f"{root}/quarantine")
 

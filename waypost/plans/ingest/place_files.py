@@ -63,7 +63,7 @@ def write_places(place_files: DataFrame, places_path: str, quarantine_path: str)
 
 
 def load_place_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the delivered place files, typed and in radians or marked with its fault."""
+    """Delivered CSV lines as typed places, with a status that tells their author what to correct."""
     root = scratch_path(spark, "place-load")
     return write_places(Dataset(spark, data_dir).place_files(), f"{root}/places", f"{root}/quarantine")
 

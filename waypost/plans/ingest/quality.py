@@ -90,12 +90,12 @@ def report_lateness(feed: DataFrame) -> DataFrame:
 
 
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and event type, the repeats and the missing or malformed values."""
+    """Daily tallies of repeats and of missing or malformed values, to catch a broken producer early."""
     return build_quality_report(Dataset(spark, data_dir).events())
 
 
 def message_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message ids that occur more than once, whose rows the marts silently merge."""
+    """Ids that several messages share, classed by cause, which shows what one row per id throws away."""
     data = Dataset(spark, data_dir)
     return find_message_id_conflicts(data.events(), data.zones())
 

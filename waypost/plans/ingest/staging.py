@@ -25,7 +25,7 @@ def stage_events(
 
 
 def stage_event_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A random 5% of the events, staged in a folder partitioned by event type and read back."""
+    """A random twentieth of the events in the lake's layout, for trying jobs out cheaply."""
     return stage_events(spark, Dataset(spark, data_dir).events_path, scratch_path(spark, "event-sample"))
 
 

@@ -42,7 +42,7 @@ def write_friend_mart(spark: SparkSession, events_path: str, cities_path: str, o
 
 
 def friend_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who share a channel, never wrote to each other and were last seen within 1 km."""
+    """Whom to introduce to whom: strangers from one channel whose last positions are at most 1 km apart."""
     data = Dataset(spark, data_dir)
     return write_friend_mart(spark, data.events_path, data.cities_path, f"{scratch_path(spark, 'marts')}/{FOLDER}")
 

@@ -89,6 +89,6 @@ def _open_journal(spark: SparkSession, root: str, inputs: str, last_mart: Mart)
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the user, zone and friend marts in this order, and count what they hold."""
+    """The scheduled rebuild of all three marts, reporting the size of each so that an empty one stands out."""
     data = Dataset(spark, data_dir)
     return refresh(spark, data.events_path, data.cities_path, scratch_path(spark, "marts"))

@@ -157,20 +157,20 @@ def write_user_mart(spark: SparkSession, events_path: str, cities_path: str, out
 
 
 def user_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's current city, home city, travel log, last activity time and time zone name."""
+    """One profile per sender, for products that tailor content to where someone is and where they live."""
     data = Dataset(spark, data_dir)
     return write_user_mart(spark, data.events_path, data.cities_path, f"{scratch_path(spark, 'marts')}/{FOLDER}")
 
 
 def message_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message id with its sender, its nearest city and the distance to that city."""
+    """The one row per message id that the user mart is built from, for tracing where a city came from."""
     data = Dataset(spark, data_dir)
     kept = kept_messages(data.events(), data.zones())
     return kept.selectExpr("message_id", "user_id", "date", "zone_id AS city_id", "city", "distance")
 
 
 def city_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's consecutive stays in cities, the history behind the home city."""
+    """The numbered stays of each sender and how long they lasted, which explain the choice of home city."""
     data = Dataset(spark, data_dir)
     return build_city_stays(data.events(), data.zones())
 

@@ -109,19 +109,19 @@ def write_all_events_zone_mart(spark: SparkSession, events_path: str, cities_pat
 
 
 def zone_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly and monthly counts of messages, reactions, subscriptions and users per zone."""
+    """Traffic and audience of each zone by week and month, the table behind regional dashboards."""
     data = Dataset(spark, data_dir)
     return write_zone_mart(spark, data.events_path, data.cities_path, f"{scratch_path(spark, 'marts')}/{FOLDER}")
 
 
 def zone_mart_all_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone mart over every event, with users counted where they first wrote."""
+    """The zone mart with nothing merged away, for sizing reactions, subscriptions and newcomers truthfully."""
     data = Dataset(spark, data_dir)
     return write_all_events_zone_mart(spark, data.events_path, data.cities_path, scratch_path(spark, "all-events-mart"))
 
 
 def event_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every located event with its zone, its distance from the centre, its week and its month."""
+    """Located events tagged with zone, distance, week and month, as a base for ad-hoc regional analysis."""
     data = Dataset(spark, data_dir)
     columns = ["date", "event_type", "message_id", "message_from", F.expr("`user` AS user_id"), "zone_id", "distance"]
     return data.zones().match(data.events()).select(month_of(), week_of(), *columns)

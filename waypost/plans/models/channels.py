@@ -48,7 +48,7 @@ def _popular_offers(members: DataFrame, count: int) -> DataFrame:
 
 
 def channel_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five channels that each user is likeliest to join next, and whether they did in the feed."""
+    """Five channels to offer each member, marked where the feed shows that they really joined."""
     data = Dataset(spark, data_dir)
     recommended = recommend_channels(data.events())
     joined = memberships(data.feed()).withColumn("joined_later", F.lit(True))

@@ -72,7 +72,7 @@ def with_next_zone(predictions: DataFrame, later_events: DataFrame, zones: ZoneM
 
 
 def next_zone_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three zones that each sender is likeliest to go to next, and where they went in the feed."""
+    """Three likely destinations per sender, for preparing local content, beside where they really went."""
     data = Dataset(spark, data_dir)
     zones = data.zones()
     return with_next_zone(predict_next_zones(data.events(), zones), data.feed(), zones, LAST_STORED_DAY)

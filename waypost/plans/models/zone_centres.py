@@ -61,6 +61,6 @@ def write_learned_centres(events: DataFrame, cities: ZoneMap, csv_path: str) ->
 
 
 def learned_zone_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 48 zone centres learned from the users' last positions."""
+    """Up to 48 centres fitted to where people are, also written as a city list to try in the marts."""
     data = Dataset(spark, data_dir)
     return write_learned_centres(data.events(), data.zones(), scratch_path(spark, "learned-cities"))

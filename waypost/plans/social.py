@@ -133,12 +133,12 @@ def build_correspondents(events: DataFrame) -> DataFrame:
 
 
 def correspondents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symmetric table of users who have written to each other."""
+    """Who already knows whom: both directions of every pair that exchanged a message, with counts."""
     return build_correspondents(Dataset(spark, data_dir).events())
 
 
 def last_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each sender was last seen, with the nearest city; nulls if their last message is unlocated."""
+    """The position and city of each sender's last message, which is where suggestions take them to be."""
     data = Dataset(spark, data_dir)
     zoned = data.zones().annotate(last_messages(data.events()))
     return zoned.select("user_id", "date", "lat", "lon", "zone_id", "city")

@@ -97,24 +97,24 @@ def find_relocations(events: DataFrame, zones: ZoneMap, min_days: int = 28) -> D
 
 
 def city_travel_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly origin and destination table of moves between cities."""
+    """Demand for travel between every two zones by month, with the distance that it covers."""
     data = Dataset(spark, data_dir)
     return count_travel_flows(data.events(), data.zones())
 
 
 def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's round trips from their usual city."""
+    """Each absence from a sender's base zone, with its dates and stops, for studying trip lengths."""
     data = Dataset(spark, data_dir)
     return cut_round_trips(data.events(), data.zones())
 
 
 def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes through three to five cities that more than one traveller takes."""
+    """Itineraries of three to five stops that several people followed, as material for route suggestions."""
     data = Dataset(spark, data_dir)
     return find_frequent_routes(data.events(), data.zones())
 
 
 def relocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who settled in another city for four weeks or more."""
+    """Changes of residence, told from trips by at least four weeks spent at both ends."""
     data = Dataset(spark, data_dir)
     return find_relocations(data.events(), data.zones())

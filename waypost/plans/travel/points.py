@@ -98,16 +98,16 @@ def fill_locations(events: DataFrame, zones: ZoneMap, max_gap_seconds: int = DAY
 
 
 def user_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far and how widely each user moves."""
+    """Distance covered and radius of gyration per user, two inputs for telling homebodies from nomads."""
     return measure_mobility(Dataset(spark, data_dir).events())
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jumps that are too fast to be real, a sign of false positions or shared accounts."""
+    """Hops that no aircraft could make, which point to spoofed locations or one login on several devices."""
     return find_impossible_hops(Dataset(spark, data_dir).events())
 
 
 def fill_missing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unlocated events with the position of the same user's event nearest in time, within a day."""
+    """Best guesses for events without a position, borrowed from the same user within a day."""
     data = Dataset(spark, data_dir)
     return fill_locations(data.events(), data.zones())

@@ -51,6 +51,6 @@ def write_snapshots(events: DataFrame, zones: ZoneMap, path: str, month: dt.date
 
 
 def user_city_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's zone and number of moves as they stood at every month end."""
+    """A monthly record of where each sender was and how often they had moved, for point-in-time joins."""
     data = Dataset(spark, data_dir)
     return write_snapshots(data.events(), data.zones(), scratch_path(spark, "user-city-snapshots"))

@@ -78,17 +78,17 @@ def build_density_grid(events: DataFrame, zoom_levels: Sequence[int] = (0, 3, 6)
 
 
 def zone_activity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's daily volume scored against its previous four weeks."""
+    """How unusual each day's traffic was for its zone, for alerting on bursts and on silence."""
     data = Dataset(spark, data_dir)
     return score_daily_volume(data.events(), data.zones())
 
 
 def locality_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly activity per locality, each event counting for the locality nearest to it."""
+    """Traffic and audience per locality and month, for questions that whole cities are too coarse for."""
     data = Dataset(spark, data_dir)
     return count_locality_activity(data.events(), data.localities())
 
 
 def event_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A heat map of events and users with 1, 8 and 64 cells per degree."""
+    """Map cells of 1, 1/8 and 1/64 degree with their events and users, ready to be drawn as tiles."""
     return build_density_grid(Dataset(spark, data_dir).events())

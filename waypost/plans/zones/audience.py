@@ -85,18 +85,18 @@ def split_residents_and_visitors(events: DataFrame, zones: ZoneMap) -> DataFrame
 
 
 def zone_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, 7-day and 28-day active users per zone."""
+    """Exact audiences of each zone over the last day, week and four weeks, to track engagement."""
     data = Dataset(spark, data_dir)
     return count_active_users(data.events(), data.zones())
 
 
 def zone_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly cohorts of new senders per zone: how many still write, and how many still write there."""
+    """How well each zone keeps the senders who start there, week after week, anywhere and locally."""
     data = Dataset(spark, data_dir)
     return follow_cohorts(data.events(), data.zones())
 
 
 def zone_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's monthly senders as residents and visitors, and where most visitors come from."""
+    """How much of a zone's monthly audience lives elsewhere, and which zone sends it the most guests."""
     data = Dataset(spark, data_dir)
     return split_residents_and_visitors(data.events(), data.zones())

@@ -102,13 +102,13 @@ def count_commuters(events: DataFrame, zones: ZoneMap) -> DataFrame:
 
 
 def user_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's last activity in the local time of the city where it happened."""
+    """What the local clock showed when each sender last wrote, for contacting people at a decent hour."""
     data = Dataset(spark, data_dir)
     return last_local_times(data.events(), data.zones_with_timezones())
 
 
 def event_timezones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's time zone and local time, from its coordinates and the time zone borders."""
+    """Local time of each event by the polygon it lies in, which stays right far from any listed city."""
     data = Dataset(spark, data_dir)
     return locate_in_timezones(data.events(), data.timezone_areas())
 
@@ -120,12 +120,12 @@ def timezone_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_local_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's activity by local weekday and hour."""
+    """The weekly rhythm of each zone on its own clock, for planning campaigns and maintenance."""
     data = Dataset(spark, data_dir)
     return profile_local_hours(data.events(), data.zones_with_timezones())
 
 
 def commuter_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users counted by the zone where they spend nights and the zone where they spend working hours."""
+    """Where the people who sleep in one zone are on working days, which shows the zones that belong together."""
     data = Dataset(spark, data_dir)
     return count_commuters(data.events(), data.zones_with_timezones())

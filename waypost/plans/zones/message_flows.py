@@ -40,6 +40,6 @@ def _timelines(sent: DataFrame) -> DataFrame:
 
 
 def zone_message_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly messages between zones, with each recipient where they were last seen before."""
+    """Which zones talk to which, by month, with recipients placed as of the moment of each message."""
     data = Dataset(spark, data_dir)
     return count_message_flows(data.events(), data.zones())

@@ -66,19 +66,19 @@ def find_heavy_senders(events: DataFrame, zones: ZoneMap, min_share: float = 0.0
 
 
 def zone_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users per zone and week, month and all time, from stored daily summaries."""
+    """Audience sizes for any period from stored daily sketches, without going back to the events."""
     data = Dataset(spark, data_dir)
     stored = overwrite(daily_user_sketches(data.events(), data.zones()), scratch_path(spark, "daily-user-sketches"))
     return estimate_period_users(stored)
 
 
 def zone_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far events lie from their city's centre, which shows where the city list is too coarse."""
+    """Typical and extreme distances to each zone's centre; large ones call for another city in the list."""
     data = Dataset(spark, data_dir)
     return estimate_distance_quantiles(data.events(), data.zones())
 
 
 def zone_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that dominate a zone's monthly message count."""
+    """Senders with an outsize share of a zone's month, often bots that inflate the zone mart."""
     data = Dataset(spark, data_dir)
     return find_heavy_senders(data.events(), data.zones())

@@ -121,13 +121,13 @@ class JoinSuggestions(StreamJob):
 
 
 def stream_reaction_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's reactions matched to their messages: how fast and how far away each was answered."""
+    """Delay and distance between a message and each reaction to it, as the deliveries come in."""
     feed = Dataset(spark, data_dir).nested_feed()
     return ReactionReach(spark, scratch_path(spark, "reaction-reach")).drain(replay_feed(feed))
 
 
 def stream_friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearby members of a channel, suggested to each user who joins it in the feed."""
+    """A welcome for each newcomer to a channel: its members nearby whom they do not know yet."""
     data = Dataset(spark, data_dir)
     job = JoinSuggestions(spark, scratch_path(spark, "suggestions"), data.events())
     return job.drain(replay_feed(data.nested_feed()))

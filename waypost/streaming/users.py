@@ -141,18 +141,18 @@ class UserSessions(StreamJob):
 
 
 def stream_last_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's last known position and city, kept current from the feed."""
+    """A live table of where everyone last wrote from, for features that cannot wait for the refresh."""
     data = Dataset(spark, data_dir)
     return LastLocations(spark, scratch_path(spark, "locations"), data.zones()).drain(replay_feed(data.nested_feed()))
 
 
 def stream_travel_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's travel log, kept current from the feed and corrected when messages come out of order."""
+    """A live travel log per sender, in which a late message still lands in its proper place."""
     data = Dataset(spark, data_dir)
     return TravelLogs(spark, scratch_path(spark, "travel-logs"), data.zones()).drain(replay_feed(data.nested_feed()))
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's events grouped into sessions of one user in one zone."""
+    """Spells of activity per user and zone, split by half an hour of silence, to measure time spent."""
     data = Dataset(spark, data_dir)
     return UserSessions(spark, scratch_path(spark, "sessions"), data.zones()).drain(replay_feed(data.nested_feed()))

@@ -75,13 +75,13 @@ class ZoneCounts(StreamJob):
 
 
 def stream_zone_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed ingested as a stream: every distinct located event once, with its zone."""
+    """The streaming way into the lake: redeliveries are dropped and every event is stored with its zone."""
     data = Dataset(spark, data_dir)
     job = ZoneEventIngest(spark, scratch_path(spark, "zone-events"), data.zones())
     return job.drain(replay_feed(data.nested_feed()))
 
 
 def stream_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily counts of messages, reactions and subscriptions per zone, kept live from the feed."""
+    """Running totals per zone and day for live dashboards, leaving stragglers to the batch jobs."""
     data = Dataset(spark, data_dir)
     return ZoneCounts(spark, scratch_path(spark, "zone-counts"), data.zones()).drain(replay_feed(data.nested_feed()))
