@@ -92,9 +92,9 @@ def test_place_files_can_come_again_and_out_of_order(spark, tmp_path):
 def test_applying_the_same_pair_changes_twice_is_harmless(spark, tmp_path):
     rows = [message(user, user) for user in (1, 2, 3)] + [join(1, 9), join(2, 9)]
     facts, table = UserFacts.of(events_frame(spark, rows)), published_pairs(spark, str(tmp_path))
-    table.replace(0, facts.suggested_pairs())
-    later = facts.plus(events_frame(spark, [message(4, 1, 2, to=2), join(3, 9)]))
-    changes = materialize(find_changes(table.read(), later), "changes")
+    table.replace(0, facts.neighbourhood().suggested_pairs())
+    later = events_frame(spark, [message(4, 1, 2, to=2), join(3, 9)])
+    changes = materialize(find_changes(table.read(), facts, later), "changes")
     assert rows_of(changes) == [(1, 2, "removed", "wrote"), (1, 3, "added", None), (2, 3, "added", None)]
     for _ in range(2):
         apply_changes(table, changes)

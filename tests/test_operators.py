@@ -48,6 +48,15 @@ def test_a_dominant_key_is_scanned_by_many_tasks_with_the_result_of_one_window(s
     assert rows_of(found.drop("slice")) == rows_of(expected)
 
 
+def test_the_most_cuts_that_a_cluster_can_need_are_still_cheap_to_plan_and_search(spark):
+    rows = spark.range(130_000).selectExpr("int(id < 0) AS key", "id AS n")
+    cuts = spark.sql("SELECT 0 AS key, transform(sequence(2L, 129998L, 2L), n -> struct(n)) AS cuts")
+    order = Sequences("key", ("n",), cuts=cuts, hot_keys=(0,), most_cuts=64_999)
+    attached = order.attach(order.spread(rows), spark.sql("SELECT 0 AS key, 1 AS step"))
+    counted = order.scan(attached, running={"place": "step"})
+    assert counted.selectExpr("count_if(place = n + 1 AND slice = n DIV 2)").first()[0] == 130_000
+
+
 def test_a_crowded_key_is_joined_by_all_tasks(spark):
     keys = [0] * 150 + [1, 2, 2, None]
     left = frame(spark, [(key, n) for n, key in enumerate(keys)], "key int, a int")

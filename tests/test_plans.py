@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from tests.tables import frame
 from waypost.dataset import Dataset
 from waypost.plans.ingest.staging import stage_events
 from waypost.plans.marts.friends import build_friend_mart
 from waypost.plans.marts.users import build_user_mart
 from waypost.plans.marts.zones import build_zone_mart
+from waypost.settings import INLINE_PLACES
 from waypost.sources.events import flatten
 
 
@@ -41,9 +43,10 @@ def test_the_user_mart_reads_the_message_partition_once_and_shuffles_twice(lake,
     assert re.findall("Exchange|FileScan", explain(mart)) == ["Exchange", "Exchange", "FileScan"]
 
 
-def test_matching_zones_is_one_generated_stage_that_the_jvm_can_compile(lake, explain):
-    events, zones = lake
-    matched = zones.match(events).select("zone_id", "distance")
+def test_the_longest_inline_list_is_one_generated_stage_that_the_jvm_can_compile(spark, lake, explain):
+    places = [(str(n), n + 0.5, 2.0 * n) for n in range(INLINE_PLACES.default)]
+    zones = ZoneMap(frame(spark, places, "id string, lat double, lon double"))
+    matched = zones.match(lake[0]).select("zone_id", "distance")
     assert not re.findall("Exchange|Join", explain(matched))
     (method_size,) = re.findall(r"maxMethodCodeSize:(\d+)", explain(matched, "codegen"))
     assert int(method_size) < 8000

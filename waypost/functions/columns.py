@@ -17,5 +17,5 @@ def sided(rows: DataFrame, side: str, shared: Sequence[str] = ()) -> DataFrame:
 
 
 def once(value: Column) -> Column:
-    """A costly value that a later filter uses. Exploding it keeps the optimiser from computing it there again."""
+    """Keep the optimiser from copying a costly expression into later filters, joins and lambdas, by exploding it."""
     return F.explode(F.array(value))

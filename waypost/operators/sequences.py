@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.functions.columns import named
+from waypost.functions.columns import named, once
 from waypost.session import estimated_bytes, shuffle_partitions
 from waypost.settings import KEY_ROWS, SMALL_INPUT_BYTES
 from waypost.storage.scratch import materialize, materialize_counted
@@ -136,7 +136,7 @@ class Sequences:
                 stride = 2**power
                 bisected = f"if(get(cuts, slice + {stride - 1}) <= {position}, slice + {stride}, slice)"
                 rows = rows.withColumn("slice", F.expr(bisected))
-            rows = rows.drop("cuts")
+            rows = rows.drop("cuts").withColumn("slice", once(F.col("slice")))
         return rows if self.copies_pile_up else rows.repartition(*self.parts)
 
     def spread_counted(self, rows: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Which friend suggestions to publish and which to withdraw when new events arrive."""
+"""Which friend suggestions to publish and which to withdraw when new events arrive.
+
+A pair can only change if one of its users wrote or joined something, so just those users look for partners again.
+"""
 
 from dataclasses import dataclass
 
@@ -6,10 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
+from waypost.functions.columns import named
 from waypost.operators.extremes import last_per_key
-from waypost.plans.social import PAIR, RECENCY, Neighbourhood, last_messages, memberships, pairs_in_touch
+from waypost.operators.joins import broadcast_if_small
+from waypost.plans.selections import sent_messages
+from waypost.plans.social import (
+    PAIR,
+    RECENCY,
+    Neighbourhood,
+    both_ways,
+    joins,
+    last_messages,
+    memberships,
+    pairs_in_touch,
+)
 from waypost.storage.keyed_table import KeyedTable
-from waypost.storage.scratch import materialize, scratch_path
+from waypost.storage.scratch import materialize, materialize_counted, scratch_path
+
+_REASON = """CASE
+    WHEN NOT is_published THEN NULL
+    WHEN wrote THEN 'wrote'
+    WHEN lost_left OR lost_right THEN 'unlocated'
+    ELSE 'moved'
+END"""
 
 
 @dataclass(frozen=True)
@@ -37,10 +59,11 @@ class UserFacts:
             self.in_touch.union(pairs_in_touch(events)).distinct(),
         )
 
-    def suggested_pairs(self) -> DataFrame:
+    def neighbourhood(self) -> Neighbourhood:
+        """What suggestions are made from, with every membership counted once."""
         positioned = self.last_messages.where("lat IS NOT NULL").select("user_id", "lat", "lon")
         members = self.memberships.join(positioned, "user_id").withColumn("times_joined", F.lit(1))
-        return Neighbourhood(materialize(members, "members"), self.in_touch).suggested_pairs().select(*PAIR)
+        return Neighbourhood(materialize(members, "members"), self.in_touch)
 
 
 def published_pairs(spark: SparkSession, path: str) -> KeyedTable:
@@ -48,26 +71,36 @@ def published_pairs(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, "user_left bigint, user_right bigint", PAIR)
 
 
-def find_changes(published: DataFrame, facts: UserFacts) -> DataFrame:
-    """The pairs to be 'added' to or 'removed' from `published` so that it fits the facts.
+def find_changes(published: DataFrame, facts: UserFacts, new_events: DataFrame) -> DataFrame:
+    """The pairs that `new_events` have 'added' to or 'removed' from those `published` from `facts`.
 
     A removal's `reason` is 'wrote', else 'unlocated' if a user has lost their position, else 'moved'.
     """
-    sides = published.withColumn("side", F.lit(-1)).union(facts.suggested_pairs().withColumn("side", F.lit(1)))
-    changes = sides.groupBy(*PAIR).agg(F.expr("sum(side) AS side")).where("side != 0")
-    unlocated = facts.last_messages.where("lat IS NULL").selectExpr("user_id", "true")
-    explained = (
-        changes.join(facts.in_touch.withColumn("wrote", F.lit(True)), PAIR, "left")
+    now = facts.plus(new_events)
+    unlocated = now.last_messages.where("lat IS NULL").selectExpr("user_id", "true")
+    return (
+        _pairs_to_review(published, now.neighbourhood(), new_events)
+        .join(now.in_touch.withColumn("wrote", F.lit(True)), PAIR, "left")
+        .where("is_published != (is_near AND wrote IS NULL)")
         .join(unlocated.toDF("user_left", "lost_left"), "user_left", "left")
         .join(unlocated.toDF("user_right", "lost_right"), "user_right", "left")
+        .selectExpr(*PAIR, "if(is_published, 'removed', 'added') AS change", f"{_REASON} AS reason")
+    )
+
+
+def _pairs_to_review(published: DataFrame, neighbourhood: Neighbourhood, new_events: DataFrame) -> DataFrame:
+    """The pairs of the users behind the new events: whether each `is_published`, and `is_near` in a shared channel."""
+    users = sent_messages(new_events).select("user_id").union(joins(new_events).select("user_id")).distinct()
+    users = broadcast_if_small(*materialize_counted(users, "active-users"))
+    before = both_ways(published).join(users.toDF("user_left"), "user_left", "left_semi")
+    near = neighbourhood.fellow_members(neighbourhood.members.join(users, "user_id", "left_semi"))
+    return (
+        before.selectExpr("user_left AS one", "user_right AS other", "true AS is_old")
+        .union(near.selectExpr("user_id_left", "user_id_right", "false"))
+        .where("one != other")
+        .groupBy(*named(user_left="least(one, other)", user_right="greatest(one, other)"))
+        .agg(*named(is_published="bool_or(is_old)", is_near="bool_or(NOT is_old)"))
     )
-    reason = """CASE
-        WHEN side > 0 THEN NULL
-        WHEN wrote THEN 'wrote'
-        WHEN lost_left OR lost_right THEN 'unlocated'
-        ELSE 'moved'
-    END"""
-    return explained.selectExpr(*PAIR, "if(side > 0, 'added', 'removed') AS change", f"{reason} AS reason")
 
 
 def apply_changes(table: KeyedTable, changes: DataFrame) -> None:
@@ -79,7 +112,7 @@ def friend_mart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the feed changes the published suggestions, so that only the difference is sent downstream."""
     data = Dataset(spark, data_dir)
     facts, table = UserFacts.of(data.events()), published_pairs(spark, scratch_path(spark, "published-pairs"))
-    table.replace(0, facts.suggested_pairs())
-    changes = materialize(find_changes(table.read(), facts.plus(data.feed())), "pair-changes")
+    table.replace(0, facts.neighbourhood().suggested_pairs())
+    changes = materialize(find_changes(table.read(), facts, data.feed()), "pair-changes")
     apply_changes(table, changes)
     return changes
