@@ -70,7 +70,7 @@ class ZoneMap:
             # Columns that cannot be null need no checks, which halves the generated code.
             .selectExpr("* EXCEPT (x, y, z)", *[f"coalesce({axis}, 0D) AS {axis}" for axis in "xyz"])
             .selectExpr("*", *products)
-            .selectExpr("*", f"greatest({', '.join([*scores, '-2D', '-2D'])}) - {_ROUNDING}D AS best")
+            .selectExpr("*", f"array_max(array({', '.join([*scores, '-2D'])})) - {_ROUNDING}D AS best")
             .withColumn("place_index", once(F.expr(f"CASE WHEN lat IS NULL THEN -1 {choices} END")))
             .withColumn("place", F.get(self._literal(self._short_list), "place_index"))
         )
