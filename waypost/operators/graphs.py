@@ -9,14 +9,12 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.columns import named
 from waypost.operators.extremes import commonest
-from waypost.operators.joins import broadcast_if_small
+from waypost.operators.joins import broadcast_if_small, look_up
 from waypost.operators.sets import shared_items
 from waypost.session import shuffle_partitions
 from waypost.settings import KEY_ROWS
@@ -65,45 +63,34 @@ def messenger(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for each end of an undirected edge; the component is named by one of its vertices.
 
-    Each step merges every vertex into the neighbour with the lowest hash. That shrinks even a long
-    chain by a constant factor, so the number of steps is logarithmic in the number of vertices.
-    Once the edges left over have been counted to fit one task, that task merges the rest.
+    Each step merges every vertex into the vertex with the lowest hash within two hops. A star
+    collapses at once and a long chain shrinks by a constant factor, so the number of steps is
+    logarithmic in the number of vertices. The steps go on until no edge is left.
     """
     mergers = []
     for step in itertools.count():
-        ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (id, other)")
-        choices = ends.selectExpr("id", f"if(xxhash64({step}, id) < xxhash64({step}, other), id, other) AS choice")
-        merger = choices.groupBy("id").agg(F.expr(f"min_by(choice, xxhash64({step}, choice)) AS component"))
-        merger = materialize(merger, "mergers")
-        mergers.append(merger)
-        merged = edges.join(merger.toDF("src", "a"), "src").join(merger.toDF("dst", "b"), "dst").where("a != b")
+        ends = symmetric(edges)
+        nearest, size = _lowest_offers(ends.selectExpr("dst AS id", "explode(array(src, dst)) AS offer"), step)
+        offers = look_up(ends, nearest.toDF("src", "offer"), ["src"], size=size)
+        merger, _ = _lowest_offers(offers.selectExpr("dst AS id", "offer"), step)
+        mergers.append((merger, size))
+        merged = look_up(edges, merger.toDF("src", "a"), ["src"], size=size)
+        merged = look_up(merged, merger.toDF("dst", "b"), ["dst"], size=size).where("a != b")
         edges = merged.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct()
         edges, remaining = materialize_counted(edges, "edges")
-        if remaining <= KEY_ROWS.of(edges.sparkSession):
+        if not remaining:
             break
-    if remaining:
-        mergers.append(_merge_remainder(edges))
-    components = mergers.pop()
-    for merger in reversed(mergers):
-        followed = merger.join(components.toDF("component", "merged_into"), "component", "left")
-        components = followed.selectExpr("id", "coalesce(merged_into, component) AS component")
+    components, size = mergers.pop()
+    for merger, _ in reversed(mergers):
+        followed = look_up(merger, components.toDF("component", "merged_into"), ["component"], "left", size)
+        components, size = followed.selectExpr("id", "coalesce(merged_into, component) AS component"), None
     return components
 
 
-def _merge_remainder(edges: DataFrame) -> DataFrame:
-    """The components of a graph that is known to be small, by hooking trees together and flattening them."""
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        ids, indices = np.unique(np.concatenate([end.to_numpy() for end in table.columns]), return_inverse=True)
-        ends, roots = indices.reshape(2, -1), np.arange(len(ids))
-        while (roots[ends[0]] != roots[ends[1]]).any():
-            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-        yield pa.record_batch([ids, ids[roots]], ["id", "component"])
-
-    return edges.coalesce(1).mapInArrow(solve, "id bigint, component bigint")
+def _lowest_offers(offers: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """Store and count (id, component): each id with its `offer` of the lowest hash."""
+    lowest = F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS component")
+    return materialize_counted(offers.groupBy("id").agg(lowest), "mergers")
 
 
 def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:

@@ -32,28 +32,32 @@ def drop_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> Data
     return _filter_by_keys(rows, unwanted, keys, "left_anti")
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join rows, any share of which may have one key, to a table with few rows per key.
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
+    """Join rows, any share of which may have one key, to a table with few rows per key.
 
-    The table is computed once and counted. It is broadcast if it is small, and else joined in blocks.
+    The table is computed once and counted, unless it is stored already and its `size` is given.
+    It is broadcast if it is small, and else joined in blocks.
     """
-    stored, size = materialize_counted(table, "lookup")
+    if size is None:
+        table, size = materialize_counted(table, "lookup")
     if size <= BROADCAST_ROWS.of(rows.sparkSession):
-        return rows.join(F.broadcast(stored), list(keys))
-    return balanced_join(rows, stored, keys)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return balanced_join(rows, table, keys, how)
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner equi-join in which no task gets more than one block of a crowded key at a time.
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left equi-join in which no task gets more than one block of a crowded key at a time.
 
     Adaptive execution judges skew by input bytes, so it misses a key whose few megabytes multiply
     into billions of pairs. Here a sample finds such keys. Each side of one is hashed into blocks,
-    and every combination of two blocks becomes a join key of its own. Both inputs are read twice,
-    so pass tables that are cheap to scan.
+    and every combination of two blocks becomes a join key of its own. In a left, semi or anti join
+    only the left side is cut. Both inputs are read twice, so pass tables that are cheap to scan.
     """
-    crowded = _crowded_keys(left, right, keys)
+    crowded = _crowded_keys(left, right if how == "inner" else right.limit(0), keys)
     if crowded.isEmpty():
-        return left.join(right, list(keys))
+        return left.join(right, list(keys), how)
     crowded, measured = materialize_measured(crowded, "crowded-keys", work="sum(work)")
     # A key with a negligible share of the work needs no splitting, and the others are few enough to broadcast.
     crowded = F.broadcast(crowded.where(F.col("work") >= (measured["work"] or 0) / _MAX_SPLIT_KEYS).drop("work"))
@@ -68,7 +72,7 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
         )
         return blocked.repartition(shuffle_partitions(rows.sparkSession), *block_keys)
 
-    joined = in_blocks(left, "left", "right").join(in_blocks(right, "right", "left").hint("merge"), block_keys)
+    joined = in_blocks(left, "left", "right").join(in_blocks(right, "right", "left").hint("merge"), block_keys, how)
     return joined.drop("left_block", "right_block")
 
 
