@@ -30,6 +30,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files of a freshly written folder the suffix of their format, which Spark's writers cannot."""
+    for name in child_names(spark, folder):
+        if name.endswith(old):
+            file_system, source = _locate(spark, f"{folder}/{name}")
+            if not file_system.rename(source, _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")[1]):
+                raise OSError(f"Could not rename {folder}/{name}.")
+
+
 class TemporaryFolder:
     """A new folder with a random name in `parent`. It goes on `remove`, or when the application ends."""
 

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -17,6 +18,7 @@ from waypost.storage.files import TemporaryFolder
 
 # Nobody else reads these tables, so they are written for speed.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _Folders = dict[tuple[str, str], TemporaryFolder]
 
@@ -32,8 +34,7 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="waypost-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -58,12 +59,23 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each query in the block when it ends, not when the driver next collects garbage.
+
+    That suits a sequence of heavy steps whose results are all stored.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, label))
 
 
 def materialize_measured(rows: DataFrame, label: str, /, **measures: str) -> tuple[DataFrame, dict]:
@@ -77,3 +89,24 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Like `materialize`, and count the rows in the same pass."""
     table, measured = materialize_measured(rows, label, size="count(*)")
     return table, measured["size"]
+
+
+class Succession:
+    """The scratch tables of a loop, of which only the newest is needed."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._root = scratch_path(spark, label)
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, and then remove the table stored before, which `rows` may read."""
+        previous, self._folder = self._folder, TemporaryFolder(rows.sparkSession, self._root)
+        table = _store(rows, f"{self._folder.path}/rows")
+        if previous:
+            previous.remove()
+        return table
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
