@@ -49,7 +49,7 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def link_tiles(members: pa.Table, threshold: Fraction, every_link: bool) -> Iterator[tuple[int, int, float]]:
-    """(label, label, similarity) for similar pairs of a left and a right member of each tile.
+    """(lower label, higher label, similarity) for similar pairs of a left and a right member of each tile.
 
     `members` is sorted by `tile`. Unless `every_link` is set, members count as one once they have the
     same `label` or have been linked, so a tile of n near copies costs n comparisons and gives n - 1 links.
@@ -74,7 +74,7 @@ def link_tiles(members: pa.Table, threshold: Fraction, every_link: bool) -> Iter
                     continue
                 overlap = _intersection_size(own, shingles[bounds[right] : bounds[right + 1]])
                 if overlap >= needed[right]:
-                    yield labels[left], labels[right], overlap / (sizes[left] + sizes[right] - overlap)
+                    yield *sorted(labels[[left, right]]), overlap / (sizes[left] + sizes[right] - overlap)
                     if not every_link:
                         groups[groups == groups[right]] = groups[left]
 
