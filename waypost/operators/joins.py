@@ -10,6 +10,9 @@ from waypost.session import shuffle_partitions
 from waypost.settings import BLOCK_ROWS, BROADCAST_ROWS
 from waypost.storage.scratch import materialize_counted, materialize_measured
 
+# A column with this flag in its metadata is not hashed to spread rows, so that it can still be pruned from the scan.
+BULKY = "bulky"
+
 _SAMPLES_PER_BLOCK = 16
 _MAX_BLOCKS_PER_SIDE = 4_096
 _MAX_SPLIT_KEYS = 200_000
@@ -60,13 +63,16 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
         return left.join(right, list(keys), how)
     crowded, measured = materialize_measured(crowded, "crowded-keys", work="sum(work)")
     # A key with a negligible share of the work needs no splitting, and the others are few enough to broadcast.
-    crowded = F.broadcast(crowded.where(F.col("work") >= (measured["work"] or 0) / _MAX_SPLIT_KEYS).drop("work"))
+    crowded = crowded.where(F.col("work") >= (measured["work"] or 0) / _MAX_SPLIT_KEYS).drop("work")
+    crowded = F.broadcast(crowded.withColumnsRenamed({key: f"crowded_{key}" for key in keys}))
+    is_same_key = F.expr(" AND ".join(f"{key} <=> crowded_{key}" for key in keys))
     block_keys = [*keys, "left_block", "right_block"]
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        content = ", ".join(f"`{name}`" for name in rows.columns)
-        blocked = rows.join(crowded, list(keys), "left").selectExpr(
-            *rows.columns,
+        columns = [f"`{name}`" for name in rows.columns]
+        content = ", ".join(f"`{field.name}`" for field in rows.schema if not field.metadata.get(BULKY))
+        blocked = rows.join(crowded, is_same_key, "left").selectExpr(
+            *columns,
             f"int(pmod(xxhash64({content}), coalesce({own}_blocks, 1))) AS {own}_block",
             f"explode(sequence(0, coalesce({other}_blocks, 1) - 1)) AS {other}_block",
         )

@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waypost.functions.columns import once
-from waypost.functions.geo import cartesian, haversine_km, is_located, unit_vector
-from waypost.operators.nearest import with_nearest_place
+from waypost.functions.geo import EARTH_RADIUS_KM, cartesian, haversine_km, is_located, unit_vector
+from waypost.operators.joins import BULKY, look_up
+from waypost.operators.nearest import TIE_KM, with_nearest_place
 from waypost.settings import INLINE_PLACES
 from waypost.storage.scratch import materialize
 
-# Dot products of unit vectors that differ by less than this differ by rounding alone.
-_ROUNDING = 1e-15
-
 
 class ZoneMap:
     """The zones around a list of places: a position lies in the zone of its nearest place.
 
     `places` has the columns id, lat and lon. Matched rows gain `zone_id`, `distance` (km to the
-    centre) and every further column of the list, such as `city`. Ties go to the lowest id as text.
+    centre) and every further column of the list, such as `city`. Centres whose straight-line
+    distances agree to within `TIE_KM` are tied, and ties go to the lowest id as text.
 
     A short list is compiled into one arithmetic expression, so matching needs no join and no
     shuffle and works on streams. A longer one is searched with a spatial join.
@@ -60,17 +59,19 @@ class ZoneMap:
     def _with_place(self, rows: DataFrame) -> DataFrame:
         if self._short_list is None:
             return self._with_searched_place(rows)
-        # The nearest centre is the one whose unit vector has the greatest dot product with the row's.
+        # Squared differences stay precise next to a centre, where dot products are all close to 1.
         vectors = [unit_vector(place.lat, place.lon) for place in self._short_list]
-        scores = [f"score_{index}" for index in range(len(vectors))]
-        products = [f"x * {x!r}D + y * {y!r}D + z * {z!r}D AS {name}" for name, (x, y, z) in zip(scores, vectors)]
-        choices = " ".join(f"WHEN {name} >= best THEN {index}" for index, name in enumerate(scores))
+        names = [f"square_{index}" for index in range(len(vectors))]
+        squares = [" + ".join(f"pow({a} - {value!r}D, 2D)" for a, value in zip("xyz", vector)) for vector in vectors]
+        least = f"array_min(array({', '.join([*squares, '4D'])}))"
+        tied = f"pow(sqrt({least}) + {TIE_KM / EARTH_RADIUS_KM!r}D, 2D)"
+        choices = " ".join(f"WHEN {name} <= tied THEN {index}" for index, name in enumerate(names))
         return (
             rows.select("*", *cartesian())
             # Columns that cannot be null need no checks, which halves the generated code.
             .selectExpr("* EXCEPT (x, y, z)", *[f"coalesce({axis}, 0D) AS {axis}" for axis in "xyz"])
-            .selectExpr("*", *products)
-            .selectExpr("*", f"array_max(array({', '.join([*scores, '-2D'])})) - {_ROUNDING}D AS best")
+            # Used twice in one projection, each square is compiled once, into a small method of its own.
+            .selectExpr("*", *[f"{square} AS {name}" for name, square in zip(names, squares)], f"{tied} AS tied")
             .withColumn("place_index", once(F.expr(f"CASE WHEN lat IS NULL THEN -1 {choices} END")))
             .withColumn("place", F.get(self._literal(self._short_list), "place_index"))
         )
@@ -79,7 +80,9 @@ class ZoneMap:
         positions = materialize(rows.where("lat IS NOT NULL").select("lat", "lon").distinct(), "positions")
         places = self.places.selectExpr("id AS place_id", "struct(*) AS place")
         nearest = with_nearest_place(positions, self.places).join(places, "place_id").select("lat", "lon", "place")
-        return rows.join(materialize(nearest, "nearest-places"), ["lat", "lon"], "left")
+        for name in (name for name, kind in rows.dtypes if kind == "string"):
+            rows = rows.withMetadata(name, {BULKY: True})
+        return look_up(rows, nearest, ["lat", "lon"], "left")
 
     def _literal(self, places: list[T.Row]) -> Column:
         text = json.dumps([place.asDict(recursive=True) for place in places], default=str)
