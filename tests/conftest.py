@@ -9,13 +9,14 @@ from waypost.session import build_session
 # Thresholds so low that a few thousand rows take the paths meant for skewed, very large inputs.
 AS_IF_HUGE = {
     settings.KEY_ROWS.key: 20,
-    settings.SMALL_INPUT_BYTES.key: 0,
+    settings.CROWD_POINTS.key: 3,
     settings.TILE_TARGETS.key: 25,
     settings.BLOCK_ROWS.key: 6,
     settings.BROADCAST_ROWS.key: 0,
     settings.CELL_COST.key: 1,
     settings.COMPACT_AFTER.key: 1,
     settings.SMALL_SET.key: 7,
+    settings.HUB_DEGREE.key: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.session.timeZone": "America/St_Johns",
 }

@@ -32,6 +32,8 @@ SIZE_DEPENDENT = [
     "user_hotspots",
     "repeated_encounters",
     "friend_candidate_funnel",
+    "friend_top_suggestions",
+    "friend_backtest",
     "channel_overlap",
     "similar_subscribers",
     "contact_communities",

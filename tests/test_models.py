@@ -9,11 +9,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.compare import great_circle_km, rows_of, sql_rows
+from tests.compare import assert_same_rows, great_circle_km, rows_of, sql_rows
 from tests.tables import ALBA, BRAE, CORA, day, events_frame, frame, join, message, three_zones
 from waypost.dataset import Dataset
 from waypost.operators.zone_map import ZoneMap
-from waypost.plans.models.channels import channel_recommendations
+from waypost.plans.models.channels import channel_recommendations, recommend_channels
 from waypost.plans.models.forecast import forecast_daily_users, zone_activity_forecast
 from waypost.plans.models.friend_links import friend_link_model, training_examples
 from waypost.plans.models.next_zone import next_zone_model
@@ -48,6 +48,21 @@ def test_each_member_is_offered_five_channels_they_lack(spark, awkward_data):
         assert all(row.joined_later == (row.channel_id in later[user]) for row in rows)
 
 
+def test_a_channel_that_is_far_down_every_list_wins_by_its_sum(spark):
+    # User 0 is in channels 1 to 4. Each of these has 20 closer channels than 99, but only 99 is close to all four.
+    rows = [join(0, own) for own in range(1, 5)]
+    for own, place in itertools.product(range(1, 5), range(21)):
+        user = 100 * own + place
+        rows += [join(user, own), join(user, user if place else 99)]
+    best = recommend_channels(events_frame(spark, rows)).where("user_id = 0 AND rank = 1").first()
+    assert (best.channel_id, best.score) == (99, pytest.approx(4 / 25, abs=1e-5))
+
+
+def test_the_first_depth_changes_no_recommendation(spark, awkward_data):
+    events = Dataset(spark, awkward_data).events()
+    assert_same_rows(*(rows_of(recommend_channels(events, first_depth=depth)) for depth in (2, 100_000)))
+
+
 def test_recommended_channels_beat_the_largest_ones(spark, large_data):
     joined, later = channels_by_user(large_data, "stored"), channels_by_user(large_data, "feed")
     sizes = Counter(itertools.chain(*joined.values()))

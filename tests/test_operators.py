@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, great_circle_km, rows_of
 from tests.tables import frame
+from waypost.operators import graphs
 from waypost.operators.graphs import connected_components, hops_between, page_rank, symmetric
 from waypost.operators.joins import balanced_join, look_up, repeat_rows
 from waypost.operators.nearest import nearest_others, with_nearest_place
@@ -18,7 +20,8 @@ from waypost.operators.proximity import pairs_within
 from waypost.operators.sequences import Sequences
 from waypost.operators.tile_search import Ranking, rank_tile
 from waypost.operators.zone_map import ZoneMap
-from waypost.settings import INLINE_PLACES
+from waypost.settings import BLOCK_ROWS, BROADCAST_ROWS, HUB_DEGREE, INLINE_PLACES
+from waypost.storage.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -72,6 +75,15 @@ def test_a_lookup_table_too_large_to_broadcast_gives_the_same_rows(spark):
     assert rows_of(look_up(rows, table, ["key"])) == rows_of(rows.join(table, "key"))
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_outer_lookups_spread_a_crowded_key_and_a_crowded_null(spark, how):
+    rows = spark.range(1_500).selectExpr("nullif(id % 3, 2) AS key", "id")
+    table = frame(spark, [(0, "a"), (0, "b"), (None, "c")], "key bigint, v string")
+    found = look_up(rows, table, ["key"], how)
+    assert rows_of(found) == rows_of(rows.join(table, "key", how))
+    assert largest_share(found) < 0.25
+
+
 @pytest.mark.parametrize("growth", [1, 10**6])
 def test_rows_are_repeated_exactly(spark, growth):
     times = {1: 1, 2: 10_000, 3: 10_001, 4: 250_000}
@@ -136,6 +148,22 @@ def test_a_position_midway_between_places_goes_to_the_lowest_id_as_text(spark, c
     assert dict(ZoneMap(places).match(points).select("id", "zone_id").collect()) == {1: "10", 2: "10", 3: "10", 4: "9"}
 
 
+@pytest.mark.parametrize("inline_places", [64, 0])
+def test_the_nearer_of_two_centres_a_few_centimetres_apart_wins(spark, configure, inline_places):
+    configure({INLINE_PLACES.key: inline_places})
+    places = frame(spark, [("1", -33.0, 151.0), ("2", -33.000002, 151.0)], "id string, lat double, lon double")
+    points = frame(spark, [(1, -33.000002, 151.0), (2, -33.00000101, 151.0), (3, -33.00000099, 151.0)], POINTS)
+    assert dict(ZoneMap(places).match(points).select("id", "zone_id").collect()) == {1: "2", 2: "2", 3: "1"}
+
+
+def test_unlocated_rows_and_one_fixed_point_spread_over_tasks_with_a_long_place_list(spark, configure):
+    configure({INLINE_PLACES.key: 0})
+    rows = spark.range(1_200).selectExpr("id", "if(id < 600, NULL, 1D) AS lat", "2D AS lon", "'text' AS message")
+    zoned = ZoneMap(frame(spark, [("1", 0.0, 0.0)], "id string, lat double, lon double")).annotate(rows)
+    assert dict(zoned.groupBy("zone_id").count().collect()) == {None: 600, "1": 600}
+    assert largest_share(zoned) < 0.25
+
+
 def test_long_chains_and_a_star_are_separate_components(spark):
     ids = random.Random(4).sample(range(-10**6, 10**6), 600)
     groups = [ids[:300], ids[300:302], ids[302:]]
@@ -169,3 +197,29 @@ def test_hops_through_and_around_a_hub(spark):
         expected += [(start, end, count) for end, count in hops.items() if start < end]
     pairs = frame(spark, list(itertools.combinations(range(120), 2)), EDGES)
     assert_same_rows(rows_of(hops_between(pairs, symmetric(frame(spark, edges, EDGES)), 4)), expected)
+
+
+def test_the_neighbours_of_a_modest_hub_never_get_its_whole_neighbourhood(spark, configure, monkeypatch):
+    # The hub's 300 neighbours are fewer than the square root of the number of vertices.
+    configure({setting.key: setting.default for setting in (HUB_DEGREE, BROADCAST_ROWS, BLOCK_ROWS)})
+    star = spark.range(1, 301).selectExpr("0L AS src", "id AS dst")
+    leaves = spark.range(1, 301).selectExpr("id", "id + 1000")
+    others = spark.range(2_000, 102_000, 2).selectExpr("id", "id + 1")
+    sizes = []
+
+    def counting(rows, label):
+        stored = materialize(rows, label)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(graphs, "materialize", counting)
+    pairs = spark.range(1, 300).selectExpr("id AS src", "id + 1001 AS dst")
+    found = hops_between(pairs, symmetric(star.union(leaves).union(others)), 4)
+    assert rows_of(found.groupBy("hops").count()) == [(3, 299)]
+    assert max(sizes) < 5_000
+
+
+def test_page_rank_keeps_only_its_latest_step(spark):
+    scores = page_rank(frame(spark, [(1, 2), (2, 3)], EDGES), 4, 0.85)
+    steps = Path(scores.inputFiles()[0].removeprefix("file://")).parents[2]
+    assert len(list(steps.iterdir())) == 1

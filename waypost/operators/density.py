@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from waypost.functions.geo import chord_km
 from waypost.operators.graphs import connected_components
 from waypost.operators.grid import FINEST_SIDE_KM, SLACK_KM, CellSearch, cell_id, with_xyz
+from waypost.operators.joins import look_up
 from waypost.operators.proximity import only_within, pairs_within
 from waypost.storage.scratch import materialize
 
@@ -28,7 +29,8 @@ def density_clusters(points: DataFrame, radius_km: float, min_weight: int) -> Da
         raise ValueError(f"a radius of {radius_km} km is finer than the grid")
     gridded = with_xyz(points).selectExpr("*", f"{cell_id(side_km)} AS clique")
     full_cells = gridded.groupBy("clique").agg(F.expr("sum(weight) AS total")).where(f"total >= {min_weight}")
-    loose = materialize(gridded.join(full_cells, "clique", "left_anti").select("id", "lat", "lon"), "loose-points")
+    loose = look_up(gridded, full_cells, ["clique"], "left_anti")
+    loose = materialize(loose.select("id", "lat", "lon"), "loose-points")
 
     # Each cell holds few loose points, so every point is the neighbour of only a few of them.
     near = pairs_within(loose, points, radius_km).select("id_left", "id_right", "weight_right")
@@ -38,10 +40,10 @@ def density_clusters(points: DataFrame, radius_km: float, min_weight: int) -> Da
     core = materialize(gridded.join(lonely, "id", "left_anti"), "core-points")
 
     components = connected_components(_linked_cells(core, radius_km, side_km)).toDF("clique", "component")
-    grouped = core.join(components, "clique", "left").selectExpr("id", "coalesce(component, clique) AS component")
+    grouped = look_up(core, components, ["clique"], "left").selectExpr("id", "coalesce(component, clique) AS component")
     grouped = materialize(grouped, "core-components")
-    names = materialize(grouped.groupBy("component").agg(F.expr("min(id) AS cluster")), "cluster-names")
-    clustered = grouped.join(names, "component").select("id", "cluster")
+    names = grouped.groupBy("component").agg(F.expr("min(id) AS cluster"))
+    clustered = look_up(grouped, names, ["component"]).select("id", "cluster")
     border = (
         near.join(lonely.toDF("id_left"), "id_left")
         .join(clustered.toDF("id_right", "cluster"), "id_right")

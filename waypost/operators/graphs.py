@@ -8,18 +8,20 @@ import itertools
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.columns import named
 from waypost.operators.extremes import commonest
-from waypost.operators.joins import broadcast_if_small, look_up
+from waypost.operators.joins import balanced_join, broadcast_if_small, look_up
 from waypost.operators.sets import shared_items
 from waypost.session import shuffle_partitions
-from waypost.settings import KEY_ROWS
+from waypost.settings import HUB_DEGREE, KEY_ROWS
 from waypost.storage.folders import overwrite
-from waypost.storage.scratch import materialize, materialize_counted, materialize_measured, scratch_path
+from waypost.storage.scratch import Succession, materialize, materialize_counted, scratch_path
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -103,13 +105,14 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     vertices, size = materialize_counted(degrees, "vertices")
     size = max(size, 1)
     scores = vertices.withColumn("score", F.lit(1 / size))
+    tables = Succession(edges.sparkSession, "scores")
     with messenger(edges) as send:
         for _ in range(steps):
             sent = send(scores.where("out_degree > 0").selectExpr("id", f"{damping}D * score / out_degree AS share"))
             inbox = vertices.selectExpr("*", "0D AS share").union(sent.selectExpr("id", "0L", "0L", "share"))
             totals = named(out_degree="sum(out_degree)", in_degree="sum(in_degree)", received="sum(share)")
             received = inbox.groupBy("id").agg(*totals)
-            received, measured = materialize_measured(received, "scores", passed="sum(received)")
+            received, measured = tables.store_measured(received, passed="sum(received)")
             # Whatever did not travel along an edge is what everyone shares.
             base = (1 - (measured["passed"] or 0)) / size
             scores = received.selectExpr("id", "out_degree", "in_degree", f"received + {base!r}D AS score")
@@ -123,12 +126,12 @@ def propagate_labels(edges: DataFrame, steps: int) -> DataFrame:
     their neighbours, the lowest on a tie.
     """
     vertices = edges.select("src").distinct()
-    labels = vertices.selectExpr("src AS id", "src AS label")
+    labels, tables = vertices.selectExpr("src AS id", "src AS label"), Succession(edges.sparkSession, "labels")
     with messenger(edges.union(vertices.selectExpr("src", "src AS dst"))) as send:
         for step in range(1, steps + 1):
             labels = commonest(send(labels), ["id"], "label").drop("votes")
             if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
-                labels = materialize(labels, "labels")
+                labels = tables.store(labels)
     return labels
 
 
@@ -139,12 +142,13 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     lowest on a tie, and keeps it. Seeds have step 0 and no votes; vertices never reached have no row.
     """
     folder = scratch_path(edges.sparkSession, "frontiers")
-    open_edges = materialize(edges.join(seeds.selectExpr("id AS dst"), "dst", "left_anti"), "open-edges")
+    size = seeds.count()
+    open_edges = materialize(look_up(edges, seeds.selectExpr("id AS dst"), ["dst"], "left_anti", size), "open-edges")
     frontier = recent = seeds.select("id", "label")
     for step in itertools.count(1):
-        offers = open_edges.join(frontier.toDF("src", "label"), "src").selectExpr("dst AS id", "label")
+        offers = look_up(open_edges, frontier.toDF("src", "label"), ["src"], size=size).selectExpr("dst AS id", "label")
         reached = overwrite(commonest(offers, ["id"], "label").join(recent, "id", "left_anti"), f"{folder}/step={step}")
-        if reached.isEmpty():
+        if not (size := reached.count()):
             break
         # A frontier's labelled neighbours all lie in that frontier or in the one before it.
         frontier, recent = reached.drop("votes"), reached.drop("votes").union(frontier)
@@ -155,31 +159,61 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 def hops_between(pairs: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
     """(src, dst, hops) for the stored `pairs` that at most `max_hops` symmetric edges connect.
 
-    Both ends search half way and meet in the middle. Searching through a hub would hand its whole
-    neighbourhood to each of its neighbours, so these searches avoid hubs, and each hub searches the
-    full distance once instead. That is cheaper when its degree squared exceeds the number of vertices.
+    Both ends search one hop and meet in the middle. Only the pairs that are left search two hops each, and so on.
     """
-    degrees, measured = materialize_measured(
-        edges.groupBy("src").count(), "degrees", size="count(*)", most="coalesce(max(count), 0)"
-    )
-    hub_degree = math.isqrt(measured["size"])
-    hubs = degrees.where(f"count > {hub_degree}").select("src")
-    ends = pairs.selectExpr("explode(array(src, dst)) AS src").distinct()
-    byways = edges.join(hubs, "src", "left_anti").join(hubs.toDF("dst"), "dst", "left_anti")
-    landmarks = _within_hops(ends, byways, math.ceil(max_hops / 2)).selectExpr("origin AS owner", "id AS item", "hops")
-    if measured["most"] > hub_degree:
-        from_hubs = _within_hops(hubs, edges, max_hops).join(ends.toDF("id"), "id", "left_semi")
-        landmarks = landmarks.union(from_hubs.where("hops > 0").select("id", "origin", "hops"))
-    meetings = shared_items(pairs, ["src", "dst"], materialize(landmarks, "landmarks"))
-    shortest = meetings.groupBy("src", "dst").agg(F.expr("min(hops_small + hops_large) AS hops"))
-    return shortest.where(f"hops <= {max_hops}")
-
-
-def _within_hops(origins: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
-    """(origin, id, hops) for every vertex at most `max_hops` from one of `origins` (src), itself included."""
-    reached = origins.selectExpr("src AS origin", "src AS id", "0 AS hops")
-    for hops in range(max_hops):
-        reached = materialize(reached, "reached") if hops else reached
-        onward = reached.where(f"hops = {hops}").join(edges, F.expr("id = src")).selectExpr("origin", "dst", "hops + 1")
-        reached = reached.union(onward).groupBy("origin", "id").agg(F.expr("min(hops) AS hops"))
-    return reached
+    hubs = edges.groupBy("src").count().where(f"count > {HUB_DEGREE.of(edges.sparkSession)}")
+    search = _HubAvoidingSearch(edges, *materialize_counted(hubs.selectExpr("src AS id"), "hubs"))
+    solved = []
+    for radius in range(1, math.ceil(max_hops / 2) + 1):
+        if solved:
+            pairs = materialize(pairs.join(solved[-1], ["src", "dst"], "left_anti"), "open-pairs")
+        found = search.meet(pairs, radius).where(f"hops <= {min(2 * radius, max_hops)}")
+        solved.append(materialize(found, "hops"))
+    return reduce(DataFrame.union, solved)
+
+
+@dataclass(frozen=True)
+class _HubAvoidingSearch:
+    """Searches that stop at hubs, since going on would hand a hub's whole neighbourhood to each of its neighbours.
+
+    A hub near an end *stands in* for that end instead, with one search of its own.
+    """
+
+    edges: DataFrame
+    hubs: DataFrame
+    hub_count: int
+
+    def meet(self, pairs: DataFrame, radius: int) -> DataFrame:
+        """(src, dst, hops), which is the true distance wherever that is at most twice `radius`."""
+        origins = pairs.selectExpr("explode(array(src, dst)) AS origin").distinct()
+        legs = pairs.selectExpr("src", "dst", "src AS near_src", "dst AS near_dst", "0 AS hops")
+        if self.hub_count and radius > 1:
+            stand_ins = materialize(self._stand_ins(origins, radius - 1), "stand-ins")
+            legs = balanced_join(pairs, stand_ins.toDF("src", "near_src", "src_hops"), ["src"])
+            legs = balanced_join(legs, stand_ins.toDF("dst", "near_dst", "dst_hops"), ["dst"])
+            legs = materialize(legs.withColumn("hops", F.expr("src_hops + dst_hops")), "legs")
+            origins = stand_ins.selectExpr("id AS origin").distinct()
+        ends = ["near_src", "near_dst"]
+        reached = materialize(self._within(origins, radius).toDF("owner", "item", "hops"), "reached")
+        middles = shared_items(legs.select(*ends).distinct(), ends, reached).groupBy(*ends)
+        paths = look_up(legs, middles.agg(F.expr("min(hops_small + hops_large) AS middle")), ends)
+        return paths.groupBy("src", "dst").agg(F.expr("min(hops + middle) AS hops"))
+
+    def _stand_ins(self, origins: DataFrame, radius: int) -> DataFrame:
+        """(origin, id, hops) for each origin itself and for the hubs at most `radius` hops from it."""
+        reached = replace(self, hub_count=0)._within(origins, radius)
+        hubs = look_up(reached.where("hops > 0"), self.hubs, ["id"], "left_semi", self.hub_count)
+        return origins.selectExpr("origin", "origin AS id", "0 AS hops").unionByName(hubs)
+
+    def _within(self, origins: DataFrame, radius: int) -> DataFrame:
+        """(origin, id, hops) for the vertices that an origin reaches in `radius` hops without passing a hub."""
+        reached = origins.selectExpr("origin", "origin AS id", "0 AS hops")
+        for hops in range(radius):
+            reached = materialize(reached, "reached")
+            frontier = reached.where(f"hops = {hops}")
+            if hops and self.hub_count:
+                frontier = look_up(frontier, self.hubs, ["id"], "left_anti", self.hub_count)
+            onward = balanced_join(frontier, self.edges.selectExpr("src AS id", "dst"), ["id"])
+            reached = reached.union(onward.selectExpr("origin", "dst", "hops + 1")).groupBy("origin", "id")
+            reached = reached.agg(F.expr("min(hops) AS hops"))
+        return reached

@@ -11,7 +11,7 @@ grid that suits them.
 
 import itertools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -89,11 +89,11 @@ class CellSearch:
     `_right`) the `cell`, the first-level cell that holds it (`root`), its number of `points` and
     their total `weight`. `gap` and `span` bound the straight-line distance between the two sides.
     `is_divisible` says that the grid can get finer, and `pays_to_split` that this is cheaper than
-    comparing the pair's points.
+    comparing the pair's points. Points meet only if they agree in the columns `on`.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame, side_km: float):
-        self.left, self.right, self.side_km = left, right, side_km
+    def __init__(self, left: DataFrame, right: DataFrame, side_km: float, on: Sequence[str] = ()):
+        self.left, self.right, self.side_km, self.on = left, right, side_km, on
         self._settled_levels: list[int] = []
 
     def neighbouring_pairs(self, reach_km: float) -> DataFrame:
@@ -106,7 +106,8 @@ class CellSearch:
             self._cells(self.left, 0), lambda a: (f"{a}0 - {reach_km}D", f"{a}1 + {reach_km}D"), district_km, "district"
         )
         right = self._cells(self.right, 0).selectExpr("*", f"{cell_id(district_km, corner='0')} AS district")
-        pairs = sided(left, "left", ["district"]).join(sided(right, "right", ["district"]), "district")
+        keys = [*self.on, "district"]
+        pairs = sided(left, "left", keys).join(sided(right, "right", keys), keys)
         return self._measure(pairs, 0).where(f"gap <= {reach_km}D")
 
     def descend(self, pairs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -133,7 +134,7 @@ class CellSearch:
 
     def members(self, points: DataFrame) -> DataFrame:
         """Points with their `cell` on each `level` at which `descend` settled pairs."""
-        cells = ", ".join(f"struct({level}, {cell_id(self._side(level))})" for level in self._settled_levels)
+        cells = ", ".join(f"struct({level}, {self._cell(level)})" for level in self._settled_levels)
         return points.selectExpr("*", f"inline(array({cells})) AS (level, cell)")
 
     def point_pairs(self, pairs: DataFrame) -> DataFrame:
@@ -146,8 +147,12 @@ class CellSearch:
     def _side(self, level: int) -> float:
         return self.side_km / _SPLIT**level
 
+    def _cell(self, level: int) -> str:
+        cube = cell_id(self._side(level))
+        return f"struct({', '.join(self.on)}, {cube} AS cube_id)" if self.on else cube
+
     def _cells(self, points: DataFrame, level: int) -> DataFrame:
-        ids = named(cell=cell_id(self._side(level)), parent=cell_id(self._side(level - 1)), root=cell_id(self.side_km))
+        ids = [*self.on, *named(cell=self._cell(level), parent=self._cell(level - 1), root=self._cell(0))]
         box = {f"{a}{end}": f"{extreme}({a})" for a in AXES for end, extreme in enumerate(("min", "max"))}
         return points.groupBy(*ids).agg(*named(points="count(*)", weight="sum(weight)", **box))
 

@@ -6,6 +6,7 @@ many queries is dealt out in blocks. Each task then searches its own tile.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -27,7 +28,8 @@ cloudpickle.register_pickle_by_value(tile_search)
 # Distances to places that are closer than this are a tie.
 TIE_KM = 1e-9
 
-_METRE_KM = 0.001
+METRE_KM = 0.001
+
 _POSITION = ["lat", "lon"]
 
 # The surface crosses about 1,200 cells of this size, few enough to consider any two of them.
@@ -49,21 +51,26 @@ def with_nearest_place(rows: DataFrame, places: DataFrame) -> DataFrame:
     return found.selectExpr(*own_columns, "id_right AS place_id", "distance_km")
 
 
-def nearest_others(points: DataFrame, count: int) -> DataFrame:
-    """(id, rank, other_id, distance_km) for the `count` nearest others of the stored `points` (id, lat, lon).
+def nearest_others(
+    points: DataFrame, count: int, on: Sequence[str] = (), seekers: DataFrame | None = None
+) -> DataFrame:
+    """(*on, id, rank, other_id, distance_km) for the `count` nearest others of the stored `points` (id, lat, lon).
 
+    Only points that agree in the columns `on` count. With stored `seekers`, the search is around those.
     Ranks go by whole metres and then by id, so of a crowd on one spot only the lowest ids can be chosen.
     """
-    contenders = materialize(top_per_key(points, _POSITION, "id", count + 1).drop("rank"), "contenders")
-    found = _search(points, contenders, Ranking(count, _METRE_KM, _METRE_KM, skip_own_id=True))
-    return found.selectExpr("id_left AS id", "rank", "id_right AS other_id", "distance_km")
+    contenders = materialize(top_per_key(points, [*on, *_POSITION], "id", count + 1).drop("rank"), "contenders")
+    ranking = Ranking(count, METRE_KM, METRE_KM, skip_own_id=True)
+    found = _search(points if seekers is None else seekers, contenders, ranking, on)
+    own = [f"{name}_left AS {name}" for name in (*on, "id")]
+    return found.selectExpr(*own, "rank", "id_right AS other_id", "distance_km")
 
 
-def _search(queries: DataFrame, targets: DataFrame, ranking: Ranking) -> DataFrame:
+def _search(queries: DataFrame, targets: DataFrame, ranking: Ranking, on: Sequence[str] = ()) -> DataFrame:
     """Queries (columns `_left`) beside their nearest targets (columns `_right`), with `rank` and `distance_km`."""
     schema = T.StructType([*sided(queries, "left").schema, *sided(targets, "right").schema]).add("rank", "integer")
     left, right = (with_xyz(points).withColumn("weight", F.lit(1)) for points in (queries, targets))
-    search = CellSearch(left, right, _FIRST_SIDE_KM)
+    search = CellSearch(left, right, _FIRST_SIDE_KM, on)
     tiles = _cut_tiles(search, ranking)
 
     # Exact copies of a query are told apart by the partition that they come from, which a retry does not change.

@@ -20,31 +20,44 @@ def pairs_within(left: DataFrame, right: DataFrame, radius_km: float, on: Sequen
     Other columns get the suffix `_left` or `_right`, and `distance_km` is added. Each left row
     probes the grid cells that its circle touches, which are under three on average.
     """
-    side_km = max(_RADII_PER_CELL * chord_km(radius_km), FINEST_SIDE_KM)
-    probes = touched_cells(with_xyz(left), side_km, chord_km(radius_km))
-    homes = with_xyz(right).selectExpr("*", f"{cell_id(side_km)} AS cell")
+    probes, homes = probed_cells(left, radius_km), home_cells(right, radius_km)
     keys = [*on, "cell"]
     pairs = balanced_join(sided(probes, "left", keys), sided(homes, "right", keys), keys)
     helpers = [f"{axis}_{side}" for axis in AXES for side in ("left", "right")]
     return only_within(pairs, radius_km).withColumn("distance_km", _distance_km()).drop("cell", *helpers)
 
 
-def weight_within(points: DataFrame, keys: Sequence[str], radius_km: float) -> DataFrame:
+def home_cells(rows: DataFrame, radius_km: float) -> DataFrame:
+    """Add x, y, z and the `cell` that holds each row, on the grid for searches within `radius_km`."""
+    return with_xyz(rows).selectExpr("*", f"{cell_id(_side_km(radius_km))} AS cell")
+
+
+def probed_cells(rows: DataFrame, radius_km: float) -> DataFrame:
+    """Like `home_cells`, with a row for every `cell` that the circle around the row touches."""
+    return touched_cells(with_xyz(rows), _side_km(radius_km), chord_km(radius_km))
+
+
+def weight_within(
+    points: DataFrame, keys: Sequence[str], radius_km: float, on: Sequence[str] = (), seekers: DataFrame | None = None
+) -> DataFrame:
     """For each point, the total weight at most `radius_km` away, its own included: (*keys, nearby).
 
-    `points` is a stored point table with lat, lon, x, y, z and `weight`. A cell that lies wholly
-    inside the circle adds its weight in one step, so only points near the rim are ever compared.
+    `points` is a stored point table with lat, lon, x, y, z and `weight`. Only points that agree in
+    the columns `on` count. With `seekers`, a table of the same kind, the totals are taken around
+    those. A cell that lies wholly inside the circle adds its weight in one step, so only points
+    near the rim are ever compared.
     """
+    seekers = points if seekers is None else seekers
     chord = chord_km(radius_km)
 
     def judge(pairs: DataFrame) -> DataFrame:
         possible = pairs.where(f"gap <= {chord + SLACK_KM}D").selectExpr("*", f"span < {chord - SLACK_KM}D AS whole")
         return possible.selectExpr("*", "NOT whole AND pays_to_split AS split")
 
-    search = CellSearch(points, points, max(chord, FINEST_SIDE_KM) + SLACK_KM)
+    search = CellSearch(seekers, points, max(chord, FINEST_SIDE_KM) + SLACK_KM, on)
     settled = search.descend(search.neighbouring_pairs(chord + SLACK_KM), judge)
     whole_cells = settled.where("whole").groupBy("level", F.expr("cell_left AS cell"))
-    inside = search.members(points).join(whole_cells.agg(F.expr("sum(weight_right) AS nearby")), ["level", "cell"])
+    inside = search.members(seekers).join(whole_cells.agg(F.expr("sum(weight_right) AS nearby")), ["level", "cell"])
     rim = only_within(search.point_pairs(settled.where("NOT whole")), radius_km)
     parts = inside.select(*keys, "nearby").union(rim.select(*[f"{key}_left" for key in keys], "weight_right"))
     return parts.groupBy(*keys).agg(F.expr("sum(nearby) AS nearby"))
@@ -57,5 +70,9 @@ def only_within(pairs: DataFrame, radius_km: float) -> DataFrame:
     return pairs.where(possibly & (surely | (_distance_km() <= radius_km)))
 
 
+def _side_km(radius_km: float) -> float:
+    return max(_RADII_PER_CELL * chord_km(radius_km), FINEST_SIDE_KM)
+
+
 def _distance_km() -> Column:
     return haversine_km("lat_left", "lon_left", "lat_right", "lon_right")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.columns import named, once
-from waypost.session import estimated_bytes, shuffle_partitions
-from waypost.settings import KEY_ROWS, SMALL_INPUT_BYTES
+from waypost.session import shuffle_partitions
+from waypost.settings import KEY_ROWS
 from waypost.storage.scratch import materialize, materialize_counted
 
 # The sample, the cuts and the carried values are all bounded by the number of slices.
@@ -82,11 +82,11 @@ class Sequences:
         """Choose cuts from a sample of `rows`, which need only resemble the rows to be scanned."""
         spark, uncut = rows.sparkSession, cls(key, tuple(order))
         positions = rows.selectExpr(key, f"struct({', '.join(order)}) AS position")
-        if estimated_bytes(positions) <= SMALL_INPUT_BYTES.of(spark):
-            return uncut
         slice_rows = max(KEY_ROWS.of(spark) // _FEWEST_CUTS, 1)
         step = min(_SAMPLES_PER_SLICE, slice_rows)
         sample, drawn = materialize_counted(positions.sample(step / slice_rows, _SEED), "sample")
+        if drawn < step * _FEWEST_CUTS:
+            return uncut
         most_slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
         cuts = materialize(
             sample.sample(min(1.0, step * most_slices / max(drawn, 1)), _SEED)

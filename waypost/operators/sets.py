@@ -7,12 +7,12 @@ blows up. All results are exact.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.columns import sided
 from waypost.operators.extremes import top_per_key
-from waypost.operators.joins import balanced_join
+from waypost.operators.joins import balanced_join, look_up
 from waypost.operators.sequences import Sequences
 from waypost.settings import SMALL_SET
 from waypost.storage.scratch import materialize, materialize_counted, materialize_measured
@@ -27,15 +27,12 @@ def shared_items(pairs: DataFrame, ends: Sequence[str], sets: DataFrame) -> Data
     come twice, with the suffixes `_small` and `_large`.
     """
     first, second = ends
-    sizes = materialize(sets.groupBy("owner").count(), "set-sizes")
-    ordered = (
-        pairs.join(sizes.toDF(first, "first_size"), first)
-        .join(sizes.toDF(second, "second_size"), second)
-        .selectExpr(
-            *pairs.columns,
-            f"if(first_size <= second_size, {first}, {second}) AS owner_small",
-            f"if(first_size <= second_size, {second}, {first}) AS owner_large",
-        )
+    sizes, owners = materialize_counted(sets.groupBy("owner").count(), "set-sizes")
+    sized = look_up(pairs, sizes.toDF(first, "first_size"), [first], size=owners)
+    ordered = look_up(sized, sizes.toDF(second, "second_size"), [second], size=owners).selectExpr(
+        *pairs.columns,
+        f"if(first_size <= second_size, {first}, {second}) AS owner_small",
+        f"if(first_size <= second_size, {second}, {first}) AS owner_large",
     )
     listed = ordered.join(sided(sets, "small", ["item"]), "owner_small")
     return listed.join(sided(sets, "large", ["item"]), ["owner_large", "item"]).drop("owner_small", "owner_large")
@@ -52,9 +49,9 @@ def similar_sets(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
         raise ValueError("threshold and min_size must require at least two shared items")
     limit = SMALL_SET.of(sets.sparkSession)
     sizes = sets.groupBy("owner").agg(F.expr("count(*) AS size")).where(f"size >= {min_size}")
-    sizes, measured = materialize_measured(sizes, "set-sizes", most="max(size)")
-    popularity = materialize(sets.groupBy("item").agg(F.expr("count(*) AS popularity")), "popularity")
-    ranked = sets.join(popularity, "item").join(sizes, "owner")
+    sizes, measured = materialize_measured(sizes, "set-sizes", most="max(size)", owners="count(*)")
+    popularity = sets.groupBy("item").agg(F.expr("count(*) AS popularity"))
+    ranked = look_up(look_up(sets, popularity, ["item"]), sizes, ["owner"], size=measured["owners"])
 
     # How many items a set may lack from the intersection, as the larger or as the smaller of a similar pair.
     share = threshold / (1 + threshold)
@@ -111,55 +108,74 @@ def item_pairs(rows: DataFrame, items: str) -> DataFrame:
     )
 
 
-def best_overlaps(sets: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """For each item, the `count` other items whose owners overlap most with its own.
+class Overlaps:
+    """How many owners any two items of the stored `sets` have in common.
 
-    Returns (item, rank, other, shared, jaccard) for pairs with at least `min_shared` owners in
-    common, ranked by Jaccard similarity, then by `shared`, then by the lower `other`.
+    Small sets are expanded into pairs of items. The owners of large sets, the *hoarders*, are not:
+    items held by exactly the same hoarders form a *kind*, and hoarders are counted per pair of kinds.
     """
-    limit = SMALL_SET.of(sets.sparkSession)
-    hoarders = sets.groupBy("owner").count().where(f"count > {limit}").select("owner")
-    hoarders, hoarder_count = materialize_counted(hoarders, "hoarders")
-    audiences = materialize(sets.groupBy("item").agg(F.expr("count(*) AS owners")), "audiences")
-    arrays = sets.join(hoarders, "owner", "left_anti").groupBy("owner").agg(F.expr("collect_list(item) AS items"))
-    together = item_pairs(arrays, "sort_array(items)").groupBy("item", "other").agg(F.expr("count(*) AS shared"))
-    pairs = together.selectExpr("stack(2, item, other, other, item) AS (item, other)", "shared")
-    if hoarder_count:
-        pairs = _add_hoarders(pairs, sets.join(hoarders, "owner", "left_semi"), audiences, count, min_shared)
-    scored = (
-        pairs.where(f"shared >= {min_shared}")
-        .join(audiences.toDF("other", "other_owners"), "other")
-        .join(audiences, "item")
-        .selectExpr("item", "other", "shared", "shared / (owners + other_owners - shared) AS jaccard")
-    )
-    best = top_per_key(scored, ["item"], "jaccard DESC, shared DESC, other", count)
-    return best.select("item", "rank", "other", "shared", "jaccard")
-
-
-def _add_hoarders(pairs: DataFrame, hoarded: DataFrame, audiences: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Add what the owners of large sets contribute, without pairing up all their items.
 
-    Items held by exactly the same hoarders form a *kind*, and shared hoarders are counted per pair
-    of kinds. Of the items of one kind that no small set links to a given item, those with the
-    fewest owners score best, so only that many can reach its top list.
-    """
-    digest = "struct(bit_xor(xxhash64(1, owner)), bit_xor(xxhash64(2, owner))) AS kind"
-    kinds = materialize(hoarded.groupBy("item").agg(F.expr(digest)), "item-kinds")
-    held = materialize(hoarded.join(kinds, "item").select("owner", "kind").distinct(), "held-kinds")
-    kind_pairs = balanced_join(held, held.toDF("owner", "other_kind"), ["owner"]).groupBy("kind", "other_kind")
-    kind_pairs = materialize(kind_pairs.agg(F.expr("count(*) AS hoarders")), "kind-pairs")
-
-    contenders = top_per_key(kinds.join(audiences, "item"), ["kind"], "owners, item", count + 1)
-    offers = kind_pairs.where(f"hoarders >= {min_shared}").join(
-        contenders.selectExpr("kind AS other_kind", "item AS other"), "other_kind"
-    )
-    offered = balanced_join(kinds, materialize(offers.select("kind", "other"), "offers"), ["kind"])
-    return (
-        pairs.union(offered.where("item != other").selectExpr("item", "other", "0L"))
-        .groupBy("item", "other")
-        .agg(F.expr("sum(shared) AS shared"))
-        .join(kinds, "item", "left")
-        .join(kinds.toDF("other", "other_kind"), "other", "left")
-        .join(kind_pairs, ["kind", "other_kind"], "left")
-        .selectExpr("item", "other", "shared + coalesce(hoarders, 0) AS shared")
-    )
+    def __init__(self, sets: DataFrame):
+        hoarders = sets.groupBy("owner").count().where(f"count > {SMALL_SET.of(sets.sparkSession)}").select("owner")
+        hoarders, hoarder_count = materialize_counted(hoarders, "hoarders")
+        audiences = sets.groupBy("item").agg(F.expr("count(*) AS owners"))
+        self._audiences, self.item_count = materialize_counted(audiences, "audiences")
+        small = look_up(sets, hoarders, ["owner"], "left_anti", hoarder_count)
+        arrays = small.groupBy("owner").agg(F.expr("collect_list(item) AS items"))
+        together = item_pairs(arrays, "sort_array(items)").groupBy("item", "other").agg(F.expr("count(*) AS shared"))
+        together = materialize(together, "item-pairs")
+        self._pairs = together.selectExpr("stack(2, item, other, other, item) AS (item, other)", "shared")
+        self._kinds = self._kind_pairs = None
+        if hoarder_count:
+            self._count_hoarders(look_up(sets, hoarders, ["owner"], "left_semi", hoarder_count))
+
+    def best(self, count: int, min_shared: int) -> DataFrame:
+        """For each item, the `count` other items whose owners overlap most with its own.
+
+        Returns (item, rank, other, shared, jaccard) for pairs with at least `min_shared` owners in
+        common, ranked by Jaccard similarity, then by `shared`, then by the lower `other`.
+        """
+        pairs = self._pairs
+        if self._kinds is not None:
+            pairs = pairs.union(self._hoarded_contenders(count, min_shared)).groupBy("item", "other")
+            pairs = pairs.agg(F.expr("sum(shared) AS shared"))
+        scored = self._score(pairs).where(f"shared >= {min_shared}")
+        best = top_per_key(scored, ["item"], "jaccard DESC, shared DESC, other", count)
+        return best.select("item", "rank", "other", "shared", "jaccard")
+
+    def measure(self, pairs: DataFrame) -> DataFrame:
+        """(item, other, shared, jaccard) for the given distinct pairs (item, other)."""
+        return self._score(pairs.join(self._pairs, ["item", "other"], "left").fillna(0, "shared"))
+
+    def _count_hoarders(self, hoarded: DataFrame) -> None:
+        self._kinds = materialize(hoarded.groupBy("item").agg(set_digest("owner").alias("kind")), "item-kinds")
+        held = materialize(hoarded.join(self._kinds, "item").select("owner", "kind").distinct(), "held-kinds")
+        kind_pairs = balanced_join(held, held.toDF("owner", "other_kind"), ["owner"]).groupBy("kind", "other_kind")
+        self._kind_pairs = materialize(kind_pairs.agg(F.expr("count(*) AS hoarders")), "kind-pairs")
+
+    def _hoarded_contenders(self, count: int, min_shared: int) -> DataFrame:
+        """Pairs that hoarders alone could put on a top list. Within a kind, items with fewer owners score better."""
+        contenders = top_per_key(self._kinds.join(self._audiences, "item"), ["kind"], "owners, item", count + 1)
+        offers = self._kind_pairs.where(f"hoarders >= {min_shared}").join(
+            contenders.selectExpr("kind AS other_kind", "item AS other"), "other_kind"
+        )
+        offered = balanced_join(self._kinds, materialize(offers.select("kind", "other"), "offers"), ["kind"])
+        return offered.where("item != other").selectExpr("item", "other", "0L")
+
+    def _score(self, pairs: DataFrame) -> DataFrame:
+        """Add the hoarders to the `shared` small sets of each pair, and compute the similarity."""
+        if self._kinds is not None:
+            pairs = (
+                pairs.join(self._kinds, "item", "left")
+                .join(self._kinds.toDF("other", "other_kind"), "other", "left")
+                .join(self._kind_pairs, ["kind", "other_kind"], "left")
+                .selectExpr("item", "other", "shared + coalesce(hoarders, 0) AS shared")
+            )
+        for end, owners in (("other", "other_owners"), ("item", "owners")):
+            pairs = look_up(pairs, self._audiences.toDF(end, owners), [end], size=self.item_count)
+        return pairs.selectExpr("item", "other", "shared", "shared / (owners + other_owners - shared) AS jaccard")
+
+
+def set_digest(column: str) -> Column:
+    """An aggregate that names a set of distinct values by 128 bits, whatever their order."""
+    return F.expr(f"struct(bit_xor(xxhash64(1, {column})) AS high, bit_xor(xxhash64(2, {column})) AS low)")

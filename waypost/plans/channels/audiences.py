@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
 from waypost.operators.extremes import top_per_key
-from waypost.operators.joins import look_up
-from waypost.operators.sets import best_overlaps, similar_sets
+from waypost.operators.joins import balanced_join, look_up
+from waypost.operators.sets import Overlaps, set_digest, similar_sets
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.social import memberships, positions
 from waypost.storage.scratch import materialize, materialize_measured
@@ -15,8 +15,8 @@ from waypost.storage.scratch import materialize, materialize_measured
 # 2**13 HyperLogLog buckets give a standard error of 1.2%; small channels take only 4 bytes per member.
 _AUDIENCE_SKETCH_BITS = 13
 
-# Where a user's channels together are at most this much larger than the largest one, the midpoint will do.
-_TIGHT_BOUNDS = 1.04
+# The sketches of this many of the largest channels, at most 32 MiB, are broadcast instead of being shuffled.
+_BROADCAST_SKETCHES = 4_000
 
 
 def _channel_sets(events: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def rank_zone_channels(events: DataFrame, zones: ZoneMap, count: int = 10) -> Da
 
 def find_overlapping_channels(events: DataFrame, count: int = 10, min_shared: int = 2) -> DataFrame:
     """For each channel, the `count` others with the most similar audience by Jaccard similarity."""
-    overlaps = best_overlaps(_channel_sets(events), count, min_shared)
+    overlaps = Overlaps(_channel_sets(events)).best(count, min_shared)
     return overlaps.toDF("channel_id", "rank", "other_channel", "shared_members", "jaccard")
 
 
@@ -60,27 +60,29 @@ def find_similar_subscribers(events: DataFrame, threshold: float = 0.5, min_chan
 def estimate_reach(events: DataFrame) -> DataFrame:
     """Per member: their channels, and an estimate of the other users who are in at least one of them.
 
-    The union of a user's channels lies between the largest of them and their sum. Where these bounds
-    nearly meet, as for most members of a giant channel, they are the answer. For everyone else the
-    channels' HyperLogLog sketches are merged. No pair of users is ever formed.
+    The channels' HyperLogLog sketches are merged once per distinct set of channels, and the estimate
+    is kept between the largest channel and their sum. No pair of users is ever formed.
     """
     members = materialize(memberships(events), "memberships")
-    summary = named(size="count(*)", sketch=f"hll_sketch_agg(user_id, {_AUDIENCE_SKETCH_BITS})")
-    channels = materialize(members.groupBy("channel_id").agg(*summary), "channel-sketches")
-    bounds = materialize(
-        look_up(members, channels.drop("sketch"), ["channel_id"])
-        .groupBy("user_id")
-        .agg(*named(channels="count(*)", at_least="max(size)", at_most="sum(size)")),
-        "reach-bounds",
+    summary = f"struct(count(*) AS size, hll_sketch_agg(user_id, {_AUDIENCE_SKETCH_BITS}) AS sketch) AS summary"
+    channels = materialize(members.groupBy("channel_id").agg(F.expr(summary)), "channel-sketches")
+    large = materialize(channels.orderBy(F.desc("summary.size")).limit(_BROADCAST_SKETCHES), "large-sketches")
+    small = channels.join(F.broadcast(large.select("channel_id")), "channel_id", "left_anti")
+
+    users = members.groupBy("user_id").agg(F.expr("count(*) AS channels"), set_digest("channel_id").alias("kind"))
+    users = materialize(users, "channel-sets")
+    examples = users.groupBy("kind").agg(F.expr("min(user_id) AS user_id"))
+    sets = look_up(members, examples, ["user_id"]).drop("user_id")
+    audience = "least(greatest(hll_sketch_estimate(hll_union_agg(sketch)), max(size)), sum(size))"
+    reaches = (
+        balanced_join(sets, small, ["channel_id"], "left")
+        .repartition("kind")
+        .join(F.broadcast(large.toDF("channel_id", "large_summary")), "channel_id", "left")
+        .selectExpr("kind", "inline(array(coalesce(summary, large_summary)))")
+        .groupBy("kind")
+        .agg(*named(reach=f"{audience} - 1"))
     )
-    undecided = members.join(bounds.where(f"at_most > {_TIGHT_BOUNDS} * at_least"), "user_id", "left_semi")
-    estimates = (
-        undecided.join(channels, "channel_id")
-        .groupBy("user_id")
-        .agg(F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS estimate"))
-    )
-    audience = "least(greatest(coalesce(estimate, (at_least + at_most) DIV 2), at_least), at_most)"
-    return bounds.join(estimates, "user_id", "left").selectExpr("user_id", "channels", f"{audience} - 1 AS reach")
+    return look_up(users, reaches, ["kind"]).select("user_id", "channels", "reach")
 
 
 def zone_top_channels(spark: SparkSession, data_dir: str) -> DataFrame:

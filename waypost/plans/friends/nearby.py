@@ -4,7 +4,7 @@ Users with exactly the same last position are merged into one weighted *spot* be
 so a default position shared by millions costs as much as one user.
 """
 
-import json
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +20,11 @@ from waypost.operators.nearest import nearest_others
 from waypost.operators.proximity import pairs_within, weight_within
 from waypost.plans.selections import timed, with_actor
 from waypost.plans.social import PAIR, SUGGESTION_RADIUS_KM, mark_in_touch, pairs_in_touch, positions
-from waypost.settings import KEY_ROWS
-from waypost.storage.scratch import materialize, materialize_measured
+from waypost.settings import BLOCK_ROWS
+from waypost.storage.scratch import materialize
 
 _POSITION = ["lat", "lon"]
 
-# The busiest accounts are picked from a sketch with this many counters, and this many can get a lane.
-_LEADER_COUNTERS = 300
-_MAX_LANES = 16
-
 
 def _users_and_spots(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Positioned users, and their distinct positions with the lowest user `id` and the `weight` in users."""
@@ -70,7 +66,7 @@ def find_hotspots(events: DataFrame, radius_km: float = 0.5, min_neighbours: int
     clustered = materialize(spots.join(clusters, "id"), "clustered-spots")
     sizes = clustered.groupBy("cluster").agg(F.expr("sum(weight) AS hotspot_size"))
     role = "CASE WHEN is_core THEN 'core' WHEN NOT is_core THEN 'border' ELSE 'noise' END AS role"
-    labelled = users.join(look_up(clustered, sizes, ["cluster"]), _POSITION, "left")
+    labelled = look_up(users, look_up(clustered, sizes, ["cluster"]), _POSITION, "left")
     return labelled.selectExpr("user_id", role, "cluster AS hotspot_id", "hotspot_size")
 
 
@@ -79,29 +75,49 @@ def find_repeated_encounters(events: DataFrame, radius_km: float = 0.5, min_days
     sightings = timed(with_actor(events).where(is_located())).selectExpr(
         "user_id", f"floor(moment / {HOUR}) AS hour", "lat", "lon"
     )
-    pairs = (
-        _meetings(sightings.distinct(), radius_km)
-        .groupBy(*PAIR, F.expr("floor(hour / 24) AS day"))
-        .agg(*named(hours="bit_or(shiftleft(1, int(pmod(hour, 24))))", closest_km="min(distance_km)"))
-        .groupBy(*PAIR)
-        .agg(*named(days_met="count(*)", hours_met="sum(bit_count(hours))", closest_km="min(closest_km)"))
+    met = _meetings(materialize(sightings.distinct(), "sightings"), radius_km, min_days).groupBy(*PAIR)
+    pairs = met.agg(*named(hours="collect_set(hour)", closest_km="min(distance_km)")).selectExpr(
+        *PAIR,
+        "bigint(size(array_distinct(transform(hours, hour -> floor(hour / 24))))) AS days_met",
+        "bigint(size(hours)) AS hours_met",
+        "closest_km",
     )
     return mark_in_touch(pairs.where(f"days_met >= {min_days}"), events, "wrote")
 
 
-def _meetings(sightings: DataFrame, radius_km: float) -> DataFrame:
+def _numbered_hours(sightings: DataFrame, min_days: int) -> DataFrame:
+    """The hours of the users seen on at least `min_days` days: (user_id, hour, number, busy_users).
+
+    The `busy_users` of an hour, those seen very often in it, have a `number` from 1. All others have 0.
+    """
+    is_busy = f"count > {math.isqrt(BLOCK_ROWS.of(sightings.sparkSession))}"
+    days = "size(collect_set(floor(hour / 24)) OVER (PARTITION BY user_id)) AS days"
+    hours = sightings.groupBy("user_id", "hour").count().selectExpr("*", days).where(f"days >= {min_days}")
+    busy = hours.where(is_busy).selectExpr(
+        "user_id",
+        "hour",
+        "row_number() OVER (PARTITION BY hour ORDER BY user_id) AS number",
+        "count(*) OVER (PARTITION BY hour) AS busy_users",
+    )
+    return busy.union(hours.where(f"NOT {is_busy}").selectExpr("user_id", "hour", "0", "0L"))
+
+
+def _meetings(sightings: DataFrame, radius_km: float, min_days: int) -> DataFrame:
     """(user_left, user_right, hour, distance_km) for every two sightings of different users that are near.
 
-    A busy account's sightings would mostly be compared with each other. So each such account gets a
-    numbered lane and looks only into the lanes below it. Everyone else shares lane 0.
+    A busy account's sightings would mostly be compared with each other, so sightings meet in *lanes*.
+    Ordinary users are in lane 0, into which everyone looks. Two busy users meet in the lane of the
+    first bit in which their numbers differ, so each has as many lanes as a number has bits.
     """
-    leaders = f"to_json(approx_top_k(user_id, {_MAX_LANES}, {_LEADER_COUNTERS}))"
-    sightings, measured = materialize_measured(sightings, "sightings", leaders=leaders)
-    limit = KEY_ROWS.of(sightings.sparkSession)
-    busy = [leader["item"] for leader in json.loads(measured["leaders"]) if leader["count"] > limit]
-    homes = sightings.withColumn("lane", F.array_position(F.lit(busy).cast("array<bigint>"), F.col("user_id")))
-    seekers = homes.selectExpr(
-        *sightings.columns, "lane > 0 AS is_busy", "explode(sequence(0L, greatest(lane - 1, 0))) AS lane"
+
+    def lanes(bit: int) -> str:
+        prefixes = "transform(sequence(0, length(bin(busy_users)) - 1), at -> 32L * shiftright(number, at) + at)"
+        return f"transform(filter({prefixes}, prefix -> getbit(prefix, 5) = {bit}), prefix -> prefix | 32)"
+
+    numbered = look_up(sightings, _numbered_hours(sightings, min_days), ["user_id", "hour"])
+    homes = numbered.selectExpr(*sightings.columns, f"explode(if(number = 0, array(0L), {lanes(0)})) AS lane")
+    seekers = numbered.selectExpr(
+        *sightings.columns, "number > 0 AS is_busy", f"explode(array_append({lanes(1)}, 0L)) AS lane"
     )
     near = pairs_within(seekers, homes, radius_km, on=["hour", "lane"])
     return near.where("is_busy_left OR user_id_left < user_id_right").selectExpr(

@@ -1,5 +1,6 @@
 """Explain, rank and evaluate the suggested pairs."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
 from waypost.functions.geo import haversine_km
+from waypost.operators.crowds import Crowds
 from waypost.operators.extremes import top_per_key
 from waypost.operators.joins import look_up
 from waypost.operators.proximity import pairs_within
@@ -19,18 +21,21 @@ from waypost.plans.social import (
     Neighbourhood,
     both_ways,
     counted_memberships,
-    mark_in_touch,
     pairs_in_touch,
     positions,
 )
 from waypost.storage.scratch import materialize
 
+# Rounding both coordinates to two decimals moves a position by less than this.
+_PATCH_KM = 0.8
+
 
 def build_candidate_funnel(events: DataFrame) -> DataFrame:
     """Per member: pairs of join events with other users, those never in touch, and of these the ones nearby.
 
-    A channel's pairs are never listed. Its members, and those of them nearby, are only totalled;
-    then the pairs that are in touch are subtracted, of which there are no more than messages.
+    A channel's members are only totalled, and so are its crowds nearby; just the few members in thinly
+    filled grid cells nearby are met one by one. Then the pairs that are in touch are subtracted, of
+    which there are no more than messages.
     """
     joined = materialize(counted_memberships(events).join(positions(events), "user_id", "left"), "memberships")
     parts = [_pairs_in_channel(joined), _pairs_nearby(joined), _pairs_in_touch(joined, pairs_in_touch(events))]
@@ -47,12 +52,15 @@ def _pairs_in_channel(joined: DataFrame) -> DataFrame:
 
 
 def _pairs_nearby(joined: DataFrame) -> DataFrame:
-    """(user_id, nearby): the same within the radius. Members of a channel on one spot are met as one."""
+    """(user_id, nearby): the same within the radius."""
     positioned = joined.where("lat IS NOT NULL")
-    spots = positioned.groupBy("channel_id", "lat", "lon").agg(F.expr("sum(times_joined) AS size"))
-    near = pairs_within(positioned, materialize(spots, "channel-spots"), SUGGESTION_RADIUS_KM, on=["channel_id"])
-    own = "if(lat_left = lat_right AND lon_left = lon_right, times_joined_left, 0)"
-    return near.selectExpr("user_id_left AS user_id", f"times_joined_left * (size_right - {own}) AS nearby")
+    around = _crowds(positioned, "times_joined").weights().selectExpr("id AS user_id", "weight * nearby AS nearby")
+    return around.union(positioned.selectExpr("user_id", "-times_joined * times_joined"))
+
+
+def _crowds(members: DataFrame, weight: str = "1L", on: Sequence[str] = ("channel_id",)) -> Crowds:
+    points = members.selectExpr(*on, "user_id AS id", "lat", "lon", f"{weight} AS weight")
+    return Crowds.of(points, SUGGESTION_RADIUS_KM, on)
 
 
 def _pairs_in_touch(joined: DataFrame, in_touch: DataFrame) -> DataFrame:
@@ -66,8 +74,15 @@ def _pairs_in_touch(joined: DataFrame, in_touch: DataFrame) -> DataFrame:
 
 
 def rank_suggestions(events: DataFrame, count: int = 5) -> DataFrame:
-    """Each user's best `count` partners: most shared channels first, then nearest in whole metres."""
-    pairs = both_ways(Neighbourhood.of(events).suggested_pairs().select(*PAIR, "shared_channels", "distance_km"))
+    """Each user's best `count` partners: most shared channels first, then nearest in whole metres.
+
+    Partners with one shared channel differ only in distance, so the nearest few of each channel suffice.
+    """
+    neighbourhood = Neighbourhood.of(events).stored()
+    several = both_ways(neighbourhood.pairs_sharing_several().join(neighbourhood.in_touch, PAIR, "left_anti"))
+    nearest = _crowds(neighbourhood.members).nearest(count, both_ways(neighbourhood.in_touch).toDF("id", "other_id"))
+    pairs = several.union(nearest.selectExpr("id", "other_id", "1L", "distance_km")).groupBy(*PAIR)
+    pairs = pairs.agg(*named(shared_channels="max(shared_channels)", distance_km="min(distance_km)"))
     order = "shared_channels DESC, floor(distance_km * 1000 + 0.5D), user_right"
     best = top_per_key(pairs, ["user_left"], order, count)
     return best.select("user_left", "rank", "user_right", "shared_channels", "distance_km")
@@ -81,8 +96,8 @@ def with_mutual_contacts(pairs: DataFrame, in_touch: DataFrame) -> DataFrame:
     """
     contacts = both_ways(in_touch).toDF("owner", "item")
     weights = contacts.groupBy("item").count().where("count > 1").selectExpr("item", "1 / ln(count) AS weight")
-    mutual = shared_items(pairs.select(*PAIR), PAIR, contacts).join(materialize(weights, "contact-weights"), "item")
-    scores = mutual.groupBy(*PAIR).agg(*named(mutual_count="count(*)", score="sum(weight)"))
+    mutual = shared_items(pairs.select(*PAIR), PAIR, materialize(look_up(contacts, weights, ["item"]), "contacts"))
+    scores = mutual.groupBy(*PAIR).agg(*named(mutual_count="count(*)", score="sum(weight_small)"))
     return pairs.join(scores, PAIR, "left").fillna(0, ["mutual_count", "score"])
 
 
@@ -94,13 +109,51 @@ def score_by_mutual_contacts(events: DataFrame) -> DataFrame:
 
 
 def backtest_suggestions(events: DataFrame, later_events: DataFrame, zones: ZoneMap) -> DataFrame:
-    """Per zone of the lower user and number of shared channels: the pairs suggested and those that wrote later."""
-    pairs = Neighbourhood.of(events).suggested_pairs()
-    outcomes = mark_in_touch(
-        pairs.selectExpr(*PAIR, "shared_channels", "lat_left AS lat", "lon_left AS lon"), later_events, "converted"
+    """Per zone of the lower user and number of shared channels: the pairs suggested and those that wrote later.
+
+    Near pairs are first counted channel by channel, as if all were strangers with one shared channel
+    who never wrote. Only the exceptions are listed, and moved from that count to where they belong.
+    """
+    neighbourhood = Neighbourhood.of(events, zones=zones)
+    members = neighbourhood.members.select("user_id", "channel_id", "lat", "lon", "zone_id")
+    homes = members.selectExpr("user_id AS user_left", "zone_id").distinct()
+    corrections = look_up(_exceptional_pairs(neighbourhood, later_events), homes, ["user_left"]).selectExpr(
+        "zone_id",
+        "stack(2, 1L, -shared_channels, 0L, shared_channels, bigint(NOT wrote), bigint(wrote_later AND NOT wrote))",
+    )
+    counts = _channel_pairs_by_zone(members).selectExpr("zone_id", "1L AS shared_channels", "pairs", "0L AS converted")
+    totals = counts.union(corrections).groupBy("zone_id", "shared_channels")
+    totals = totals.agg(*named(suggested_pairs="sum(pairs)", converted_pairs="sum(converted)"))
+    return totals.where("suggested_pairs > 0").selectExpr("*", "converted_pairs / suggested_pairs AS conversion")
+
+
+def _channel_pairs_by_zone(members: DataFrame) -> DataFrame:
+    """Rows (zone_id, pairs) that count each near pair once per shared channel, in its lower user's zone."""
+    around = _crowds(members, on=["channel_id", "zone_id"]).weights().select("zone_id", "nearby")
+    inside = around.union(members.selectExpr("zone_id", "-1L")).groupBy("zone_id")
+
+    # Across a border it matters who is lower, so users near another zone's members are paired with those.
+    users = materialize(members.drop("channel_id").distinct(), "zoned-users")
+    patches = users.selectExpr("zone_id", "round(lat, 2) AS lat", "round(lon, 2) AS lon").distinct()
+    borders = pairs_within(users, patches, SUGGESTION_RADIUS_KM + _PATCH_KM).where("zone_id_left != zone_id_right")
+    borders = borders.selectExpr("user_id_left AS user_id", "zone_id_right AS zone_id").distinct()
+    visitors = look_up(members.withColumnRenamed("zone_id", "home"), borders, ["user_id"])
+    across = pairs_within(visitors, members, SUGGESTION_RADIUS_KM, on=["channel_id", "zone_id"])
+    across = across.where("user_id_left < user_id_right").groupBy("home_left").count()
+    return inside.agg(F.expr("sum(nearby) DIV 2 AS pairs")).union(across)
+
+
+def _exceptional_pairs(neighbourhood: Neighbourhood, later_events: DataFrame) -> DataFrame:
+    """Near pairs with their `shared_channels`, if these are several, or if the pair `wrote` or `wrote_later`."""
+    written = neighbourhood.in_touch.withColumn("is_later", F.lit(False))
+    written = written.union(pairs_in_touch(later_events).withColumn("is_later", F.lit(True)))
+    sets = neighbourhood.members.selectExpr("user_id AS owner", "channel_id AS item", "lat", "lon")
+    is_near = haversine_km("lat_small", "lon_small", "lat_large", "lon_large") <= neighbourhood.radius_km
+    written = shared_items(written, PAIR, sets).where(is_near).groupBy(*PAIR, "is_later").count()
+    listed = written.union(neighbourhood.pairs_sharing_several().selectExpr(*PAIR, "NULL", "shared_channels"))
+    return listed.groupBy(*PAIR).agg(
+        *named(shared_channels="max(count)", wrote="count_if(NOT is_later) > 0", wrote_later="count_if(is_later) > 0")
     )
-    rates = named(suggested_pairs="count(*)", converted_pairs="count_if(converted)", conversion="avg(int(converted))")
-    return zones.match(outcomes).groupBy("zone_id", "shared_channels").agg(*rates)
 
 
 def friend_candidate_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,12 +50,10 @@ def find_communities(events: DataFrame, steps: int = 10) -> DataFrame:
     contacts = graphs.symmetric(contact_pairs(events))
     labels = graphs.propagate_labels(contacts, steps)
     sizes = labels.groupBy("label").agg(F.expr("count(*) AS community_size"))
-    inside = (
-        contacts.join(labels.toDF("src", "label"), "src")
-        .join(labels.toDF("dst", "label"), ["dst", "label"], "left_semi")
-        .groupBy(F.expr("src AS id"))
-        .count()
-    )
+    size = labels.count()
+    labelled = look_up(contacts, labels.toDF("src", "label"), ["src"], size=size)
+    inside = look_up(labelled, labels.toDF("dst", "label"), ["dst", "label"], "left_semi", size)
+    inside = inside.groupBy(F.expr("src AS id")).count()
     members = look_up(labels, sizes, ["label"]).join(inside, "id", "left")
     return members.selectExpr(
         "id AS user_id", "label AS community_id", "community_size", "coalesce(count, 0) AS inside_contacts"

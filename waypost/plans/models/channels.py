@@ -1,40 +1,67 @@
 """Recommend channels from co-subscriptions, with an item-based nearest-neighbour model."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
 from waypost.operators.extremes import top_per_key
-from waypost.operators.joins import look_up
+from waypost.operators.joins import balanced_join, look_up
 from waypost.operators.sequences import Sequences
-from waypost.operators.sets import best_overlaps
+from waypost.operators.sets import Overlaps
 from waypost.plans.social import memberships
 from waypost.session import shuffle_partitions
-from waypost.storage.scratch import materialize
+from waypost.storage.scratch import materialize, materialize_counted, materialize_measured
 
 # The most that popularity adds to a score. It breaks ties and fills short lists.
 _POPULARITY_WEIGHT = 1e-6
 
+_DEEPENING = 8
+
 
-def recommend_channels(events: DataFrame, count: int = 5, neighbours: int = 20) -> DataFrame:
+def recommend_channels(events: DataFrame, count: int = 5, first_depth: int = 20) -> DataFrame:
     """For each member, the `count` best channels that they have not joined: (user_id, rank, channel_id, score).
 
-    The model keeps each channel's `neighbours` most similar channels. A channel's score for a user is
-    its summed similarity to the channels they are in. The largest channels fill what stays open.
+    A channel's score for a user is its summed similarity to all channels that they are in, and the
+    largest channels fill what stays open. The best are found by Fagin's threshold algorithm: each of
+    the user's channels offers its `first_depth` most similar ones, and the lists are read deeper for
+    as long as a channel further down could still make the user's top. The result is exact.
     """
     members = materialize(memberships(events).toDF("owner", "item"), "memberships")
-    model = best_overlaps(members, neighbours, min_shared=1).select("item", "other", "jaccard")
+    overlaps, popular = Overlaps(members), materialize(_popular_offers(members, count), "popular-offers")
+    settled, depth, undecided = [], first_depth, True
+    while undecided:
+        best = _best_of_depth(members, overlaps, popular, count, depth)
+        best, measured = materialize_measured(best, "recommendations", undecided="count_if(NOT is_final)")
+        settled.append(best.where("is_final"))
+        if undecided := measured["undecided"]:
+            users = best.where("NOT is_final").select("owner").distinct()
+            members, popular = (materialize(look_up(rows, users, ["owner"]), "open") for rows in (members, popular))
+            depth *= _DEEPENING
+    return reduce(DataFrame.union, settled).selectExpr("owner AS user_id", "rank", "other AS channel_id", "score")
+
+
+def _best_of_depth(members: DataFrame, overlaps: Overlaps, popular: DataFrame, count: int, depth: int) -> DataFrame:
+    """Each user's best among the channels offered down to `depth`, and whether that `is_final`."""
+    lists, size = materialize_counted(overlaps.best(depth + 1, min_shared=1), "similar-channels")
     # Each membership grows into many offers, so even a few files of them are worth spreading out.
     spread = members.repartition(shuffle_partitions(members.sparkSession), "owner", "item")
-    similar = look_up(spread, model, ["item"]).selectExpr("owner", "other AS item", "jaccard AS score")
-    scores = (
-        similar.union(_popular_offers(members, count))
-        .groupBy("owner", "item")
-        .agg(F.expr("round(sum(score), 12) AS score"))
-        .join(members, ["owner", "item"], "left_anti")
-    )
-    best = top_per_key(scores, ["owner"], "score DESC, item", count)
-    return best.selectExpr("owner AS user_id", "rank", "item AS channel_id", "score")
+    offers = look_up(spread, lists.where(f"rank <= {depth}"), ["item"], size=size).selectExpr("owner", "other", "0D")
+    offers = popular.toDF("owner", "other", "bonus").union(offers).groupBy("owner", "other")
+    offers = offers.agg(F.expr("max(bonus) AS bonus")).join(members.toDF("owner", "other"), ["owner", "other"], "anti")
+
+    terms = balanced_join(materialize(offers, "offers"), spread, ["owner"])
+    similarities = overlaps.measure(terms.select("item", "other").distinct()).where("shared > 0").drop("shared")
+    scores = look_up(terms, similarities, ["item", "other"], "left").groupBy("owner", "other")
+    scores = scores.agg(F.expr("round(coalesce(sum(jaccard), 0) + max(bonus), 12) AS score"))
+
+    floors = look_up(members, lists.where(f"rank > {depth}"), ["item"], size=size)
+    unseen = floors.groupBy("owner").agg(F.expr("round(sum(jaccard), 12) AS most_unseen"))
+    whole = "OVER (PARTITION BY owner)"
+    is_final = f"most_unseen IS NULL OR (count(*) {whole} = {count} AND min(score) {whole} > most_unseen)"
+    best = top_per_key(scores, ["owner"], "score DESC, other", count)
+    return best.join(unseen, "owner", "left").withColumn("is_final", F.expr(is_final))
 
 
 def _popular_offers(members: DataFrame, count: int) -> DataFrame:

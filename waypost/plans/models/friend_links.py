@@ -6,6 +6,7 @@ went on to write. The same description of today's pairs is then scored.
 """
 
 import datetime as dt
+import logging
 from dataclasses import replace
 
 from pyspark.ml.classification import LogisticRegression
@@ -21,7 +22,10 @@ from waypost.plans.selections import with_actor
 from waypost.plans.social import PAIR, Neighbourhood, mark_in_touch
 from waypost.storage.scratch import materialize, materialize_measured
 
+log = logging.getLogger(__name__)
+
 _RECENT_DAYS = 28
+_MAX_ITERATIONS = 50
 
 # The cut leaves this share of the events as history. "Today" is a quantile too, so stray dates cannot move it.
 _HISTORY_SHARE = 0.8
@@ -87,7 +91,11 @@ def fit_link_model(examples: DataFrame) -> Column:
         return F.lit((counts["wrote"] + 1) / (counts["total"] + 2))
     labelled = examples.select(F.expr("double(wrote) AS label"), array_to_vector(F.array(*_FEATURES)).alias("features"))
     # The penalty weighs as much as a few dozen examples, so it steadies small fits and fades on large ones.
-    model = LogisticRegression(regParam=30 / counts["total"], maxIter=50, tol=1e-5).fit(labelled)
+    model = LogisticRegression(regParam=30 / counts["total"], maxIter=_MAX_ITERATIONS, tol=1e-5).fit(labelled)
+    if model.summary.totalIterations < _MAX_ITERATIONS:
+        log.info("The link model converged after %d iterations", model.summary.totalIterations)
+    else:
+        log.warning("The link model had not converged after %d iterations", _MAX_ITERATIONS)
     terms = [f"{float(weight)!r}D * {name}" for name, weight in zip(_FEATURES, model.coefficients.toArray())]
     return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")
 

@@ -1,5 +1,6 @@
 """Learn zone centres from where users are, as a candidate replacement for the hand-kept city list."""
 
+import logging
 import math
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from waypost.plans.social import positions
 from waypost.sources.places import CSV_DECIMALS, write_places_csv
 from waypost.storage.scratch import materialize, materialize_counted, scratch_path
 
+log = logging.getLogger(__name__)
+
 # Training ends when no centre moves farther than this.
 _TOLERANCE_KM = 0.05
 _MAX_ITERATIONS = 100
@@ -48,7 +51,12 @@ def learn_centres(
 def _k_means(points: DataFrame, count: int, seed: int) -> list[tuple[float, float]]:
     vectors = with_xyz(points).select(array_to_vector(F.array(*AXES)).alias("features"))
     learner = KMeans(k=count, seed=seed, initSteps=_SEEDING_STEPS, tol=_TOLERANCE_KM, maxIter=_MAX_ITERATIONS)
-    angles = [(math.atan2(z, math.hypot(x, y)), math.atan2(y, x)) for x, y, z in learner.fit(vectors).clusterCenters()]
+    model = learner.fit(vectors)
+    if model.summary.numIter < _MAX_ITERATIONS:
+        log.info("The centres settled after %d iterations", model.summary.numIter)
+    else:
+        log.warning("The centres had not settled after %d iterations", _MAX_ITERATIONS)
+    angles = [(math.atan2(z, math.hypot(x, y)), math.atan2(y, x)) for x, y, z in model.clusterCenters()]
     return sorted(tuple(round(math.degrees(angle), CSV_DECIMALS) for angle in position) for position in angles)
 
 

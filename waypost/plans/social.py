@@ -1,5 +1,6 @@
 """What the events say about users: where they are, what they joined, whom they wrote to, whom to suggest."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
 from waypost.operators.extremes import last_per_key
+from waypost.operators.joins import look_up
 from waypost.operators.proximity import pairs_within
-from waypost.operators.zone_map import blank_unlocated
+from waypost.operators.sets import item_pairs
+from waypost.operators.zone_map import ZoneMap, blank_unlocated
 from waypost.plans.selections import messages, sent_messages
-from waypost.storage.scratch import materialize, materialize_measured
+from waypost.settings import SMALL_SET
+from waypost.storage.scratch import materialize, materialize_counted, materialize_measured
 
 # Users are suggested to each other only if they were last seen at most this far apart.
 SUGGESTION_RADIUS_KM = 1.0
@@ -88,8 +92,12 @@ class Neighbourhood:
     most_joins: int = 1
 
     @classmethod
-    def of(cls, events: DataFrame, radius_km: float = SUGGESTION_RADIUS_KM) -> "Neighbourhood":
-        members = counted_memberships(events).join(positions(events), "user_id")
+    def of(
+        cls, events: DataFrame, radius_km: float = SUGGESTION_RADIUS_KM, zones: ZoneMap | None = None
+    ) -> "Neighbourhood":
+        """With `zones`, the members also have the columns of their zone."""
+        users = positions(events) if zones is None else zones.match(positions(events)).drop("distance")
+        members = counted_memberships(events).join(users, "user_id")
         members, measured = materialize_measured(members, "members", most_joins="coalesce(max(times_joined), 1)")
         return cls(members, pairs_in_touch(events), radius_km, measured["most_joins"])
 
@@ -104,21 +112,47 @@ class Neighbourhood:
         """
         return pairs_within(seekers, self.members, self.radius_km, on=["channel_id"])
 
-    def suggested_pairs(self, **totals: str) -> DataFrame:
+    def suggested_pairs(self, details: Sequence[str] = (), **totals: str) -> DataFrame:
         """Users who share a channel, are near each other and never wrote to each other.
 
-        One row per pair, with user_left < user_right, both positions, `distance_km`, the number of
-        `shared_channels`, and `join_pairs`, which counts a channel once per pair of join events.
+        One row per pair, with user_left < user_right, `distance_km`, the number of `shared_channels`,
+        and `join_pairs`, which counts a channel once per pair of join events.
+        `details` names columns of `members` that describe a user, to be kept for both sides.
         `totals` names further SQL aggregates over the two users' rows of `members` in those channels.
         """
         near = self.fellow_members(self.members).where("user_id_left < user_id_right")
-        geometry = ("lat_left", "lon_left", "lat_right", "lon_right", "distance_km")
-        pairs = near.groupBy(*named(user_left="user_id_left", user_right="user_id_right")).agg(
+        described = [f"{name}_{side}" for name in details for side in ("left", "right")]
+        pairs = near.groupBy(*named(user_left="user_id_left", user_right="user_id_right"), *described).agg(
             *named(shared_channels="count(*)", join_pairs="sum(times_joined_left * times_joined_right)"),
-            *named(**{name: f"min({name})" for name in geometry}, **totals),
+            *named(distance_km="min(distance_km)", **totals),
         )
         return pairs.join(self.in_touch, PAIR, "left_anti")
 
+    def pairs_sharing_several(self) -> DataFrame:
+        """Near pairs with two or more `shared_channels`, with user_left < user_right and `distance_km`.
+
+        Users meet on two channels at once, so a crowd that shares just one is never paired up. Only
+        users with too many channels for that look into each of their channels.
+        """
+        sizes = self.members.groupBy("user_id").count()
+        hoarders = sizes.where(f"count > {SMALL_SET.of(sizes.sparkSession)}").select("user_id")
+        hoarders, hoarder_count = materialize_counted(hoarders, "hoarders")
+        ends = named(user_left="user_id_left", user_right="user_id_right")
+
+        ordinary = look_up(self.members, hoarders, ["user_id"], "left_anti", hoarder_count)
+        lists = ordinary.groupBy("user_id", "lat", "lon").agg(F.expr("collect_list(channel_id) AS channels"))
+        twos = item_pairs(materialize(lists, "channel-lists"), "sort_array(channels)").drop("channels")
+        near = pairs_within(twos, twos, self.radius_km, on=["item", "other"]).where("user_id_left < user_id_right")
+        # n shared channels give n * (n - 1) / 2 meetings.
+        shared = "bigint(round((1 + sqrt(1 + 8 * count(*))) / 2))"
+        pairs = near.groupBy(*ends).agg(*named(shared_channels=shared, distance_km="min(distance_km)"))
+        if not hoarder_count:
+            return pairs
+        near = self.fellow_members(look_up(self.members, hoarders, ["user_id"], "left_semi", hoarder_count))
+        counted = near.groupBy(*ends).agg(*named(shared_channels="count(*)", distance_km="min(distance_km)"))
+        several = both_ways(counted.where("shared_channels > 1")).where("user_left < user_right")
+        return pairs.union(several.dropDuplicates(PAIR))
+
 
 def build_correspondents(events: DataFrame) -> DataFrame:
     """Both directions of every pair with a message between them: messages `sent` left to right, and the last date."""

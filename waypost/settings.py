@@ -25,8 +25,8 @@ BROADCAST_ROWS = Setting("spark.waypost.broadcastRows", 500_000)
 # Most rows of one key, such as an account's events or a hub's edges, that are left to a single task.
 KEY_ROWS = Setting("spark.waypost.keyRows", 250_000)
 
-# An input of at most this estimated size fits one task, so it is not searched for large keys.
-SMALL_INPUT_BYTES = Setting("spark.waypost.smallInputBytes", 8 * 2**20)
+# Most points of one grid cell that are paired with their neighbours one by one; fuller cells are crowds.
+CROWD_POINTS = Setting("spark.waypost.crowdPoints", 100)
 
 # Most targets that one task of a nearest-neighbour search holds before its part of the map is split.
 TILE_TARGETS = Setting("spark.waypost.tileTargets", 50_000)
@@ -42,3 +42,6 @@ COMPACT_AFTER = Setting("spark.waypost.compactAfter", 16)
 
 # Largest set, such as one user's channels, that is handled as an array and expanded into pairs.
 SMALL_SET = Setting("spark.waypost.smallSet", 100)
+
+# Most edges of a vertex that a path search passes through; one with more gets a search of its own.
+HUB_DEGREE = Setting("spark.waypost.hubDegree", 200)

@@ -106,6 +106,11 @@ class Succession:
             previous.remove()
         return table
 
+    def store_measured(self, rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:
+        """Like `store`, and evaluate aggregates over the rows in the same pass."""
+        observation = Observation()
+        return self.store(rows.observe(observation, *named(**measures))), observation.get
+
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.options(**_WRITE_OPTIONS).parquet(path)
