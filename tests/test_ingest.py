@@ -10,7 +10,7 @@ from tests.compare import rows_of
 from tests.tables import frame, message, nested_frame, write_table
 from waypost.dataset import Dataset
 from waypost.plans.ingest.flat_layer import write_flat_layer
-from waypost.plans.ingest.place_files import write_places
+from waypost.plans.ingest.place_files import review_city_list, write_places
 from waypost.plans.ingest.staging import stage_event_sample, stage_events, stage_roundtrip
 from waypost.sources.events import SchemaMismatch, read_nested_events
 from waypost.sources.places import read_places, write_places_csv
@@ -81,7 +81,16 @@ def test_bad_place_records_keep_their_raw_text(spark, tmp_path):
 
 
 def test_a_written_place_list_reads_back(spark, tmp_path):
-    places = [("1", "L'Île; Nord", -0.000001, 179.5), ("2", "Alba", 90.0, -3.25)]
+    places = [("1", "L'Île \"Nord\"", -0.000001, 179.5), ("2", "Alba", 90.0, -3.25), ("3", "A;B\nC", 1.0, 2.0)]
     write_places_csv(frame(spark, places, "id string, city string, lat double, lon double"), str(tmp_path / "list"))
-    assert rows_of(read_places(spark, str(tmp_path / "list"))) == places
+    assert rows_of(read_places(spark, str(tmp_path / "list"))) == [*places[:2], ("3", "A,B C", 1.0, 2.0)]
     assert next((tmp_path / "list").glob("*.csv")).read_bytes().startswith(b"id;city;lat;lng\r")
+
+
+def test_a_csv_city_list_knows_no_quotes_and_no_surplus_fields(spark, tmp_path):
+    # The list is made up. It starts with a byte order mark, and its last city has semicolons for commas.
+    path = tmp_path / "cities.csv"
+    path.write_bytes('\ufeffid;city;lat;lng\r1;"Old Town;1,0;2,0\r2; B ;3;4\n3;C;-33;86;151;2\r\n'.encode())
+    assert rows_of(read_places(spark, str(path))) == [("1", '"Old Town', 1.0, 2.0), ("2", "B", 3.0, 4.0)]
+    reviewed = review_city_list(spark, str(path)).select("id", "status")
+    assert rows_of(reviewed) == [("1", "ok"), ("2", "ok"), (None, "field_count")]

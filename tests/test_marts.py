@@ -29,9 +29,17 @@ from waypost.dataset import Dataset
 from waypost.operators.sequences import Sequences
 from waypost.plans.marts.audit import audit_friend_mart, audit_user_mart, audit_zone_mart, mart_audit
 from waypost.plans.marts.friends import build_friend_mart
-from waypost.plans.marts.refresh import MARTS, refresh, refresh_marts
-from waypost.plans.marts.users import build_user_mart, kept_messages, user_profiles, write_user_mart
+from waypost.plans.marts.refresh import MARTS, publish_mart_files, refresh, refresh_marts
+from waypost.plans.marts.users import (
+    act_city,
+    build_user_mart,
+    home_city,
+    kept_messages,
+    user_profiles,
+    write_user_mart,
+)
 from waypost.plans.marts.zones import build_all_events_zone_mart, build_zone_mart
+from waypost.sources.events import SchemaMismatch
 
 # Each history is a sender's (day, position) in order, and leads to (act_city, home_city, travel_array).
 HISTORIES = {
@@ -88,6 +96,11 @@ def test_every_short_history_wherever_it_is_cut(spark, all_short_histories, cut_
     assert_matches_definition(user_profiles(kept, order), "user_mart", all_short_histories)
 
 
+@pytest.mark.parametrize("query", [act_city, home_city])
+def test_single_columns_on_every_short_history(spark, all_short_histories, query):
+    assert_matches_definition(query(spark, all_short_histories), query.__name__, all_short_histories)
+
+
 def test_a_sender_who_moves_with_every_message_keeps_the_whole_log(spark):
     template = events_frame(spark, [message(0, 1)]).drop("message_id", "lon")
     restless = template.selectExpr("*", "explode(sequence(0L, 150000L)) AS message_id")
@@ -159,6 +172,31 @@ def test_a_job_reads_the_lake_layout_and_overwrites_its_folder(spark, lake):
     assert rows_of(write_user_mart(spark, *lake).select("user_id", "act_city")) == [(1, "Brae"), (2, "Brae")]
 
 
+@pytest.mark.parametrize("mart", MARTS, ids=lambda mart: mart.name)
+def test_inputs_of_the_wrong_kind_leave_the_old_mart_intact(spark, lake, tmp_path, mart):
+    events, cities, output = lake
+    spark.range(5).write.parquet(output)
+    (tmp_path / "commas.csv").write_text("id,city,lat,lng\n1,Alba,0.0,10.0\n")
+    for inputs in ((events, str(tmp_path / "commas.csv")), (output, cities), (events, output)):
+        with pytest.raises(SchemaMismatch):
+            mart.write(spark, *inputs, output)
+    assert spark.read.parquet(output).count() == 5
+
+
+def test_an_event_folder_without_files_is_an_empty_table(spark, lake, tmp_path):
+    (tmp_path / "nothing").mkdir()
+    assert write_user_mart(spark, str(tmp_path / "nothing"), *lake[1:], file_count=4).isEmpty()
+
+
+def test_published_marts_have_their_number_of_even_files(spark, medium_data):
+    listed = publish_mart_files(spark, medium_data).collect()
+    for mart in MARTS:
+        own = sorted(row[1:] for row in listed if row.mart == mart.name)
+        numbers, rows, sizes, totals = zip(*own)
+        assert numbers == tuple(range(1, mart.file_count + 1)) and min(sizes) > 0
+        assert set(totals) == {sum(rows)} and max(rows) - min(rows) <= 1
+
+
 def test_refresh_of_nothing_gives_zeros(spark, empty_data):
     assert rows_of(refresh_marts(spark, empty_data)) == [("friends", 3, 0, 0), ("users", 1, 0, 0), ("zones", 2, 0, 0)]
 

@@ -9,7 +9,7 @@ from waypost.dataset import Dataset
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.ingest.staging import stage_events
 from waypost.plans.marts.friends import build_friend_mart
-from waypost.plans.marts.users import build_user_mart
+from waypost.plans.marts.users import build_act_cities, build_home_cities, build_last_activity, build_user_mart
 from waypost.plans.marts.zones import build_zone_mart
 from waypost.settings import INLINE_PLACES
 from waypost.sources.events import flatten
@@ -44,6 +44,11 @@ def test_the_user_mart_reads_the_message_partition_once_and_shuffles_twice(lake,
     assert re.findall("Exchange|FileScan", explain(mart)) == ["Exchange", "Exchange", "FileScan"]
 
 
+@pytest.mark.parametrize("build", [build_act_cities, build_home_cities, build_last_activity])
+def test_single_columns_of_the_user_mart_gather_no_history(lake, explain, build):
+    assert "collect_list" not in explain(build(*lake))
+
+
 def test_the_longest_inline_list_is_one_generated_stage_that_the_jvm_can_compile(spark, lake, explain):
     places = [(str(n), n + 0.5, 2.0 * n) for n in range(INLINE_PLACES.default)]
     zones = ZoneMap(frame(spark, places, "id string, lat double, lon double"))

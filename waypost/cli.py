@@ -11,6 +11,7 @@ from waypost.plans.incremental.event_store import merge_deliveries
 from waypost.plans.incremental.user_mart import StoredUserMart
 from waypost.plans.incremental.zone_mart import StoredZoneMart
 from waypost.plans.ingest.flat_layer import write_flat_layer
+from waypost.plans.ingest.place_files import bad_records
 from waypost.plans.ingest.staging import SAMPLE_FRACTION, stage_events
 from waypost.plans.marts.audit import audit_marts
 from waypost.plans.marts.friends import write_friend_mart
@@ -21,7 +22,7 @@ from waypost.queries import QUERIES
 from waypost.session import build_session
 from waypost.sources.events import read_events, read_nested_events
 from waypost.sources.feed import read_feed_stream
-from waypost.sources.places import read_places
+from waypost.sources.places import read_place_records, read_places
 from waypost.streaming.social import JoinSuggestions, ReactionReach
 from waypost.streaming.users import LastLocations, TravelLogs, UserSessions
 from waypost.streaming.zones import ZoneCounts, ZoneEventIngest
@@ -104,6 +105,10 @@ def _refresh(spark: SparkSession, events_path: str, cities_path: str, root: str)
     refresh(spark, events_path, cities_path, root).show()
 
 
+def _cities(spark: SparkSession, cities_path: str) -> None:
+    bad_records(read_place_records(spark, cities_path)).orderBy("file_name", "line_no").show(1_000, truncate=False)
+
+
 def _audit(spark: SparkSession, root: str) -> None:
     broken = audit_marts(spark, root).where("violations > 0").collect()
     if broken:
@@ -131,9 +136,11 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     inputs = ("events_path", "cities_path")
-    add("user-mart", write_user_mart, "overwrite the user mart", *inputs, "output_path")
-    add("zone-mart", write_zone_mart, "overwrite the zone mart", *inputs, "output_path")
-    add("friend-mart", write_friend_mart, "overwrite the friend mart", *inputs, "output_path")
+    for name, job in (("user", write_user_mart), ("zone", write_zone_mart), ("friend", write_friend_mart)):
+        mart = add(f"{name}-mart", job, f"overwrite the {name} mart", *inputs, "output_path")
+        mart.add_argument("--file-count", type=int, help="write this many files, or more if they would be too large")
+        mart.add_argument("--target-bytes", type=int, help="the size of file to aim at")
+    add("cities", _cities, "show the lines of a CSV city list that the marts cannot use", "cities_path")
     add("refresh", _refresh, "overwrite all three marts, going on after a stop", *inputs, "root")
     add("audit", _audit, "check the written marts, and fail if they break a rule", "root")
 

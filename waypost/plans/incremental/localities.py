@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from waypost.dataset import Dataset
 from waypost.operators.changes import label_changes
 from waypost.operators.extremes import last_per_key
-from waypost.plans.ingest.place_files import bad_records, parse_place_files
+from waypost.plans.ingest.place_files import bad_records
+from waypost.sources.places import parse_place_files
 from waypost.storage.keyed_table import KeyedTable
 from waypost.storage.scratch import materialize, scratch_path, scratch_scope
 

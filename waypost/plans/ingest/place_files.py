@@ -4,43 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
-from waypost.functions.geo import is_located, parse_degrees
-from waypost.sources.places import FIELD_SEPARATOR, PLACE_FIELDS
+from waypost.sources.places import parse_place_files, read_place_records
 from waypost.storage.folders import overwrite
 from waypost.storage.scratch import materialize, scratch_path
 
-_ANY_LINE_END = r"\r\n|\r|\n"
 
-_STATUS = """CASE
-    WHEN NOT is_complete THEN 'field_count'
-    WHEN id IS NULL THEN 'no_id'
-    WHEN lat IS NULL OR lng IS NULL THEN 'bad_number'
-    WHEN NOT in_range THEN 'out_of_range'
-    ELSE 'ok'
-END"""
-
-
-def parse_place_files(place_files: DataFrame) -> DataFrame:
-    """One row per record: file_name, line_no, raw_line, id, city, lat, lng (degrees) and status.
-
-    The header and empty lines are skipped but counted. The status is 'ok' or names the first fault.
-    Lines are redistributed before they are parsed, so one long file does not hold up the job.
-    """
-    lines = place_files.select("file_name", F.posexplode(F.split("content", _ANY_LINE_END)).alias("index", "raw_line"))
-    fields = [
-        f"if(is_complete, nullif(trim(get(fields, {index})), ''), NULL) AS {name}"
-        for index, name in enumerate(PLACE_FIELDS)
-    ]
-    return (
-        lines.where("index > 0 AND raw_line != ''")
-        .hint("rebalance")
-        .selectExpr("*", f"split(raw_line, '{FIELD_SEPARATOR}') AS fields")
-        .selectExpr("*", f"size(fields) = {len(PLACE_FIELDS)} AS is_complete")
-        .selectExpr("*", *fields)
-        .withColumns({"lat": parse_degrees("lat"), "lng": parse_degrees("lng")})
-        .withColumn("in_range", is_located("lat", "lng"))
-        .selectExpr("file_name", "index + 1 AS line_no", "raw_line", *PLACE_FIELDS, f"{_STATUS} AS status")
-    )
+def review_city_list(spark: SparkSession, cities_path: str) -> DataFrame:
+    """Every line of a CSV city list with its `status`. Those that are 'ok' are the cities that the marts use."""
+    radians = [f"if(status = 'ok', radians({name}), NULL) AS {name}_rad" for name in ("lat", "lng")]
+    return read_place_records(spark, cities_path).selectExpr("id", "city", *radians, "status")
 
 
 def bad_records(records: DataFrame) -> DataFrame:

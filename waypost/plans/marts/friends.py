@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from waypost.dataset import Dataset
 from waypost.operators.joins import repeat_rows
 from waypost.operators.zone_map import ZoneMap
+from waypost.plans.marts.job import MartJob
 from waypost.plans.social import PAIR, Neighbourhood, both_ways
-from waypost.sources.events import read_events
-from waypost.sources.places import read_places
-from waypost.storage.folders import overwrite
-from waypost.storage.scratch import scratch_path, scratch_scope
+from waypost.storage.scratch import scratch_path
 
 FOLDER = "mart_friends"
 
@@ -25,20 +23,15 @@ def build_friend_mart(
     A pair comes once for every two join events that put its users in one channel, or only once
     with `unique_pairs`. `processed_dttm` is `as_of`, by default the time of the run.
     """
-    neighbourhood = Neighbourhood.of(events)
-    pairs = both_ways(neighbourhood.suggested_pairs().drop("shared_channels", "distance_km"))
-    pairs = zones.match(pairs.withColumnsRenamed({"lat_left": "lat", "lon_left": "lon"}))
-    pairs = pairs.select(*PAIR, "city", "join_pairs")
+    neighbourhood = Neighbourhood.of(events, zones=zones)
+    pairs = neighbourhood.suggested_pairs(details=["city"]).select(*PAIR, "city_left", "city_right", "join_pairs")
+    pairs = both_ways(pairs).selectExpr(*PAIR, "city_left AS city", "join_pairs")
     rows = pairs if unique_pairs else repeat_rows(pairs, "join_pairs", neighbourhood.most_joins**2)
     processed = F.current_timestamp() if as_of is None else F.lit(as_of)
     return rows.select(*PAIR, processed.alias("processed_dttm"), F.expr("city AS zone_id"))
 
 
-@scratch_scope()
-def write_friend_mart(spark: SparkSession, events_path: str, cities_path: str, output_path: str) -> DataFrame:
-    """Build the friend mart, overwrite `output_path` with it and return what was written."""
-    zones = ZoneMap(read_places(spark, cities_path))
-    return overwrite(build_friend_mart(read_events(spark, events_path), zones), output_path)
+write_friend_mart = MartJob(build_friend_mart)
 
 
 def friend_mart(spark: SparkSession, data_dir: str) -> DataFrame:

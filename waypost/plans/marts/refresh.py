@@ -6,14 +6,15 @@ mart. The marts' own folders cannot tell this: a complete one may be left from a
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.dataset import Dataset
 from waypost.plans.marts import friends, users, zones
 from waypost.storage import files
+from waypost.storage.folders import TARGET_FILE_BYTES
 from waypost.storage.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -21,18 +22,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart's name, its folder under the root, the column that it is about, and its job."""
+    """A mart's name, its folder under the root, the column that it is about, its job and its usual files."""
 
     name: str
     folder: str
     subject: str
-    write: Callable[[SparkSession, str, str, str], DataFrame]
+    write: Callable[..., DataFrame]
+    file_count: int
 
 
 MARTS = (
-    Mart("users", users.FOLDER, "user_id", users.write_user_mart),
-    Mart("zones", zones.FOLDER, "zone_id", zones.write_zone_mart),
-    Mart("friends", friends.FOLDER, "user_left", friends.write_friend_mart),
+    Mart("users", users.FOLDER, "user_id", users.write_user_mart, 4),
+    Mart("zones", zones.FOLDER, "zone_id", zones.write_zone_mart, 1),
+    Mart("friends", friends.FOLDER, "user_left", friends.write_friend_mart, 4),
 )
 
 
@@ -70,6 +72,36 @@ def summarize_marts(spark: SparkSession, root: str, marts: Sequence[Mart] = MART
     return reduce(DataFrame.union, summaries)
 
 
+def publish_marts(
+    spark: SparkSession,
+    events_path: str,
+    cities_path: str,
+    root: str,
+    marts: Sequence[Mart] = MARTS,
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Refresh the marts, each into its `file_count` files or more if `target_bytes` demands it, and list the files."""
+    laid_out = [
+        replace(mart, write=partial(mart.write, file_count=mart.file_count, target_bytes=target_bytes))
+        for mart in marts
+    ]
+    refresh(spark, events_path, cities_path, root, laid_out)
+    scans = [
+        spark.read.parquet(f"{root}/{mart.folder}").selectExpr(
+            f"'{mart.name}' AS mart", "_metadata.file_name", "_metadata.file_size"
+        )
+        for mart in marts
+    ]
+    listed = reduce(DataFrame.union, scans).groupBy("mart", "file_name", "file_size").count()
+    return listed.selectExpr(
+        "mart",
+        "row_number() OVER (PARTITION BY mart ORDER BY file_name) AS file_no",
+        "count AS row_count",
+        "file_size AS size_bytes",
+        "sum(count) OVER (PARTITION BY mart) AS mart_rows",
+    )
+
+
 def _inputs_digest(spark: SparkSession, *paths: str) -> str:
     """A digest of the input files' names, sizes and times of change. Their content is not read."""
     listing = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
@@ -92,3 +124,9 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled rebuild of all three marts, reporting the size of each so that an empty one stands out."""
     data = Dataset(spark, data_dir)
     return refresh(spark, data.events_path, data.cities_path, scratch_path(spark, "marts"))
+
+
+def publish_mart_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three marts in a few evenly filled files each, listed so that their consumers know what to fetch."""
+    data = Dataset(spark, data_dir)
+    return publish_marts(spark, data.events_path, data.cities_path, scratch_path(spark, "marts"))

@@ -1,19 +1,17 @@
 """The user mart: where each sender is now, where they live, where they went and when they last wrote."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
 from waypost.functions.columns import named, once
 from waypost.functions.times import parse_moment
-from waypost.operators.extremes import first_per_key
+from waypost.operators.extremes import first_per_key, last_per_key
 from waypost.operators.sequences import Sequences
 from waypost.operators.zone_map import ZoneMap
+from waypost.plans.marts.job import MartJob
 from waypost.plans.selections import sent_messages
-from waypost.sources.events import read_events
-from waypost.sources.places import read_places
-from waypost.storage.folders import overwrite
-from waypost.storage.scratch import scratch_path, scratch_scope
+from waypost.storage.scratch import scratch_path
 
 FOLDER = "mart_users"
 
@@ -54,8 +52,7 @@ def user_profiles(kept: DataFrame, order: Sequences, timezone_prefix: str = TIME
         "home_city",
         F.expr("nullif(bigint(size(moves)), 0) AS travel_count"),
         F.expr("if(size(moves) > 0, moves, NULL) AS travel_array"),
-        F.timestamp_seconds(parse_moment("latest.datetime")).alias("time"),
-        F.concat(F.lit(timezone_prefix), "latest.city").alias("timezone"),
+        *_activity(timezone_prefix),
     )
 
 
@@ -149,11 +146,31 @@ def build_city_stays(events: DataFrame, zones: ZoneMap) -> DataFrame:
     )
 
 
-@scratch_scope()
-def write_user_mart(spark: SparkSession, events_path: str, cities_path: str, output_path: str) -> DataFrame:
-    """Build the user mart, overwrite `output_path` with it and return what was written."""
-    zones = ZoneMap(read_places(spark, cities_path))
-    return overwrite(build_user_mart(read_events(spark, events_path), zones), output_path)
+def build_act_cities(events: DataFrame, zones: ZoneMap) -> DataFrame:
+    """The mart's `act_city` alone, as one running maximum per sender."""
+    latest = last_per_key(kept_messages(events, zones), ["user_id"], ["date", "message_id", "city"])
+    return latest.selectExpr("user_id", "city AS act_city")
+
+
+def build_home_cities(events: DataFrame, zones: ZoneMap) -> DataFrame:
+    """The mart's `home_city` alone, for the senders who have one."""
+    long_stays = build_city_stays(events, zones).where("days_in_city >= 1")
+    return last_per_key(long_stays, ["user_id"], ["stay_no", "city"]).selectExpr("user_id", "city AS home_city")
+
+
+def build_last_activity(events: DataFrame, zones: ZoneMap, timezone_prefix: str = TIMEZONE_PREFIX) -> DataFrame:
+    """The mart's `time` and `timezone` alone, for the senders with a device time."""
+    clocked = kept_messages(events, zones).where("datetime IS NOT NULL").groupBy("user_id")
+    latest = clocked.agg(F.expr("max(struct(datetime, message_id, city)) AS latest"))
+    return latest.select("user_id", *_activity(timezone_prefix))
+
+
+def _activity(timezone_prefix: str) -> list[Column]:
+    time = F.timestamp_seconds(parse_moment("latest.datetime"))
+    return [time.alias("time"), F.concat(F.lit(timezone_prefix), "latest.city").alias("timezone")]
+
+
+write_user_mart = MartJob(build_user_mart)
 
 
 def user_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,25 +194,23 @@ def city_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def act_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city of each sender's last message."""
-    return _profile_columns(spark, data_dir, "act_city")
+    data = Dataset(spark, data_dir)
+    return build_act_cities(data.events(), data.zones())
 
 
 def home_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home city of each sender who has one."""
-    return _profile_columns(spark, data_dir, "home_city")
+    data = Dataset(spark, data_dir)
+    return build_home_cities(data.events(), data.zones())
 
 
 def travel_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that each travelling sender moved to, in order."""
-    return _profile_columns(spark, data_dir, "travel_count", "travel_array")
+    data = Dataset(spark, data_dir)
+    return build_user_mart(data.events(), data.zones()).select("user_id", "travel_count", "travel_array").dropna()
 
 
 def last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last device time of each sender who sent one, and the time zone name of that message."""
-    return _profile_columns(spark, data_dir, "time", "timezone")
-
-
-def _profile_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Part of the mart, for senders who have that part. Spark prunes the work for the other columns."""
     data = Dataset(spark, data_dir)
-    return build_user_mart(data.events(), data.zones()).select("user_id", *columns).dropna("all", subset=columns)
+    return build_last_activity(data.events(), data.zones())

@@ -12,11 +12,9 @@ from waypost.functions.columns import named
 from waypost.functions.times import month_of, week_of
 from waypost.operators.extremes import first_per_key, last_per_key
 from waypost.operators.zone_map import ZoneMap
+from waypost.plans.marts.job import MartJob
 from waypost.plans.selections import dated, sent_messages
-from waypost.sources.events import read_events
-from waypost.sources.places import read_places
-from waypost.storage.folders import overwrite
-from waypost.storage.scratch import scratch_path, scratch_scope
+from waypost.storage.scratch import scratch_path
 
 FOLDER = "mart_zones"
 
@@ -94,18 +92,8 @@ def build_all_events_zone_mart(events: DataFrame, zones: ZoneMap) -> DataFrame:
     return period_totals(tally_cells(zoned, registrations))
 
 
-@scratch_scope()
-def write_zone_mart(spark: SparkSession, events_path: str, cities_path: str, output_path: str) -> DataFrame:
-    """Build the zone mart, overwrite `output_path` with it and return what was written."""
-    zones = ZoneMap(read_places(spark, cities_path))
-    return overwrite(build_zone_mart(read_events(spark, events_path), zones), output_path)
-
-
-@scratch_scope()
-def write_all_events_zone_mart(spark: SparkSession, events_path: str, cities_path: str, output_path: str) -> DataFrame:
-    """Build the mart of all events, overwrite `output_path` with it and return what was written."""
-    zones = ZoneMap(read_places(spark, cities_path))
-    return overwrite(build_all_events_zone_mart(read_events(spark, events_path), zones), output_path)
+write_zone_mart = MartJob(build_zone_mart)
+write_all_events_zone_mart = MartJob(build_all_events_zone_mart)
 
 
 def zone_mart(spark: SparkSession, data_dir: str) -> DataFrame:

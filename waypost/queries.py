@@ -31,7 +31,7 @@ from waypost.plans.ingest.quality import event_quality_report, feed_lateness, me
 from waypost.plans.ingest.staging import stage_event_sample, stage_roundtrip
 from waypost.plans.marts.audit import mart_audit
 from waypost.plans.marts.friends import friend_mart, near_pairs
-from waypost.plans.marts.refresh import refresh_marts
+from waypost.plans.marts.refresh import publish_mart_files, refresh_marts
 from waypost.plans.marts.users import (
     act_city,
     city_stays,
@@ -94,6 +94,7 @@ _ALL = (
     friend_mart,
     near_pairs,
     refresh_marts,
+    publish_mart_files,
     mart_audit,
     correspondents,
     last_locations,

@@ -1,5 +1,6 @@
 """The event store and the feed of newly delivered events."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,9 +74,19 @@ def fingerprint(payload: str = "") -> Column:
 
 def require_event_schema(spark: SparkSession, path: str) -> None:
     """Fail early if the files at `path` do not have the declared schema. Extra columns are fine."""
-    problems = _differences(EVENT_SCHEMA, spark.read.parquet(path).schema)
-    if problems:
-        raise SchemaMismatch(f"{path} does not hold events: {'; '.join(problems)}")
+    require_schema(spark, path, EVENT_SCHEMA, "events")
+
+
+def require_schema(spark: SparkSession, path: str, declared: T.StructType, content: str) -> None:
+    """Fail if the Parquet files at `path` lack a declared column or type. A folder without files is an empty table."""
+    try:
+        found = spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    if problems := _differences(declared, found):
+        raise SchemaMismatch(f"{path} does not hold {content}: {'; '.join(problems)}")
 
 
 def _differences(declared: T.StructType, found: T.StructType, prefix: str = "") -> list[str]:

@@ -1,26 +1,64 @@
 """Place lists: the cities that define the zones, and the finer localities."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waypost.functions.geo import is_located, parse_degrees
+from waypost.sources.events import SchemaMismatch, require_schema
 
-# The hand-kept CSV dialect: a header, semicolons, decimal commas and lines ended by CR.
+# The hand-kept CSV dialect: a header, semicolons, no quoting, decimal commas and lines ended by CR.
 PLACE_FIELDS = ("id", "city", "lat", "lng")
 FIELD_SEPARATOR = ";"
+HEADER = FIELD_SEPARATOR.join(PLACE_FIELDS)
 LINE_END = "\r"
 
 # Decimals of the coordinates in a written list, which is about a tenth of a millimetre.
 CSV_DECIMALS = 9
 
 _RAW_SCHEMA = ", ".join(f"{name} string" for name in PLACE_FIELDS)
+_ANY_LINE_END = r"\r\n|\r|\n"
 
+_STATUS = """CASE
+    WHEN NOT is_complete THEN 'field_count'
+    WHEN id IS NULL THEN 'no_id'
+    WHEN lat IS NULL OR lng IS NULL THEN 'bad_number'
+    WHEN NOT in_range THEN 'out_of_range'
+    ELSE 'ok'
+END"""
+
+
+def parse_place_files(place_files: DataFrame) -> DataFrame:
+    """One row per record of CSV files (file_name, content): file_name, line_no, raw_line, id, city, lat, lng, status.
+
+    The header and empty lines are skipped but counted. The status is 'ok' or names the first fault.
+    Lines are redistributed before they are parsed, so one long file does not hold up the job.
+    """
+    lines = place_files.select("file_name", F.posexplode(F.split("content", _ANY_LINE_END)).alias("index", "raw_line"))
+    fields = [
+        f"if(is_complete, nullif(trim(get(fields, {index})), ''), NULL) AS {name}"
+        for index, name in enumerate(PLACE_FIELDS)
+    ]
+    return (
+        lines.where("index > 0 AND raw_line != ''")
+        .hint("rebalance")
+        .selectExpr("*", f"split(raw_line, '{FIELD_SEPARATOR}') AS fields")
+        .selectExpr("*", f"size(fields) = {len(PLACE_FIELDS)} AS is_complete")
+        .selectExpr("*", *fields)
+        .withColumns({"lat": parse_degrees("lat"), "lng": parse_degrees("lng")})
+        .withColumn("in_range", is_located("lat", "lng"))
+        .selectExpr("file_name", "index + 1 AS line_no", "raw_line", *PLACE_FIELDS, f"{_STATUS} AS status")
+    )
 
-def read_raw_places(spark: SparkSession, path: str) -> DataFrame:
-    """A place list with all four fields as text, from Parquet or else from CSV with any line ends."""
-    as_parquet = spark.read.schema(_RAW_SCHEMA).parquet(path)
-    if path.rstrip("/").endswith(".parquet") or any(name.endswith(".parquet") for name in as_parquet.inputFiles()):
-        return as_parquet
-    return spark.read.csv(path, schema=_RAW_SCHEMA, header=True, sep=FIELD_SEPARATOR)
+
+def read_place_records(spark: SparkSession, path: str) -> DataFrame:
+    """`parse_place_files` on a CSV file or a folder of them. Fails if a file starts with another header."""
+    texts = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_name", "value AS content")
+    first_line = F.regexp_extract("content", r"\A\ufeff?([^\r\n]{0,200})", 1)
+    headers = texts.select("file_name", F.lower(F.replace(first_line, F.lit(" "))).alias("header"))
+    if wrong := headers.where(F.col("header") != HEADER).first():
+        raise SchemaMismatch(f"{wrong.file_name} starts with {wrong.header!r}, not with {HEADER!r}")
+    return parse_place_files(texts)
 
 
 def usable_places(raw: DataFrame) -> DataFrame:
@@ -30,16 +68,27 @@ def usable_places(raw: DataFrame) -> DataFrame:
 
 
 def read_places(spark: SparkSession, path: str) -> DataFrame:
-    """The usable places of a list. Malformed records are skipped and never fail a job."""
-    return usable_places(read_raw_places(spark, path))
+    """The usable places of a list in Parquet or CSV.
+
+    Malformed records are skipped and never fail a job, but a file that is no place list does.
+    """
+    as_parquet = spark.read.schema(_RAW_SCHEMA).parquet(path)
+    if path.rstrip("/").endswith(".parquet") or any(name.endswith(".parquet") for name in as_parquet.inputFiles()):
+        require_schema(spark, path, StructType.fromDDL(_RAW_SCHEMA), "places")
+        return usable_places(as_parquet)
+    return read_place_records(spark, path).where("status = 'ok'").selectExpr("id", "city", "lat", "lng AS lon")
 
 
 def write_places_csv(places: DataFrame, path: str) -> None:
-    """Write (id, city, lat, lon) as a folder of CSV files in the dialect that `read_places` takes."""
+    """Write (id, city, lat, lon) as a folder of CSV files in the dialect that `read_places` takes.
+
+    The dialect cannot quote, so in a name a semicolon becomes a comma and a line break a space.
+    """
     as_text = places.selectExpr(
         "string(id) AS id",
-        "city",
+        rf"translate(city, '{FIELD_SEPARATOR}\r\n', ',  ') AS city",
         f"replace(format_string('%.{CSV_DECIMALS}f', lat), '.', ',') AS lat",
         f"replace(format_string('%.{CSV_DECIMALS}f', lon), '.', ',') AS lng",
     )
-    as_text.write.csv(path, mode="overwrite", header=True, sep=FIELD_SEPARATOR, lineSep=LINE_END)
+    writer = as_text.write.options(sep=FIELD_SEPARATOR, lineSep=LINE_END, escapeQuotes=False, emptyValue="")
+    writer.csv(path, mode="overwrite", header=True)

@@ -39,15 +39,30 @@ def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> Non
                 raise OSError(f"Could not rename {folder}/{name}.")
 
 
-class TemporaryFolder:
-    """A new folder with a random name in `parent`. It goes on `remove`, or when the application ends."""
+def data_file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The sizes in bytes of the files directly inside a folder, apart from Spark's hidden ones."""
+    file_system, location = _locate(spark, folder)
+    return [file.getLen() for file in file_system.listStatus(location) if file.getPath().getName()[0] not in "._"]
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/waypost-{uuid.uuid4().hex}"
-        self._file_system, self._location = _locate(spark, self.path)
+
+class NewFolder:
+    """A folder that did not exist before, which its maker may therefore remove."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder with a random name in `parent`. It goes on `remove`, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/waypost-{uuid.uuid4().hex}")
+        self._file_system.deleteOnExit(self._location)

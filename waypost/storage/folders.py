@@ -1,11 +1,25 @@
 """Parquet folders that consumers read directly."""
 
+import datetime as dt
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waypost.storage import files
+from waypost.storage.scratch import scratch_path
+
+TARGET_FILE_BYTES = 128 * 2**20
+
+# Spark's folder name for the partition of null values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_ID_CELLS = 1_024
+_MAX_ID_RANGES = 32
+_MAX_LAYOUT_ATTEMPTS = 4
 
 
 def evenly_sized(rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
@@ -25,6 +39,30 @@ def read_existing(spark: SparkSession, schema: str, paths: Sequence[str], **opti
     return spark.read.schema(schema).options(**options).parquet(*found).selectExpr(*StructType.fromDDL(schema).names)
 
 
+def in_id_ranges(column: str, spans: DataFrame) -> Column:
+    """A condition that holds for null and at least for the ids in `spans`, whose two columns are inclusive ends.
+
+    It is a few ranges that leave out the widest gaps, so Parquet's statistics can skip the rest of sorted files.
+    """
+    spans = spans.toDF("low", "high").dropna()
+    lowest, highest = spans.selectExpr("coalesce(min(low), 0)", "coalesce(max(low), 0)").first()
+    cells = spans.groupBy(F.expr(f"low DIV {(highest - lowest) // _ID_CELLS + 1}L"))
+    gaps, reach = [], lowest
+    for _, low, high in sorted(cells.agg(F.min("low"), F.max("high")).collect()):
+        if low > reach + 1:
+            gaps.append((reach, low))
+        reach = max(reach, high)
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_ID_RANGES - 1])
+    ends = [lowest, *(end for gap in widest for end in gap), reach]
+    ranges = [f"{column} >= {low} AND {column} <= {high}" for low, high in zip(ends[::2], ends[1::2])]
+    return F.expr(" OR ".join([f"{column} IS NULL", *ranges]))
+
+
+def distinct_dates(rows: DataFrame) -> list[dt.date | None]:
+    """The values of `date`, which the calendar bounds."""
+    return [row.date for row in rows.select("date").distinct().collect()]
+
+
 def read_like(rows: DataFrame, path: str) -> DataFrame:
     """Read a folder with the columns, types and column order of `rows`, even if it holds no file."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
@@ -40,3 +78,45 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]
     """Replace the partitions that occur in `rows`, and leave all others as they are."""
     writer = evenly_sized(rows, partition_by).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, "overwrite", list(partition_by))
+
+
+def publish(rows: DataFrame, path: str, file_count: int | None = None, target_bytes: int | None = None) -> DataFrame:
+    """Like `overwrite`, with evenly filled files: `file_count` of them, or more if they would pass `target_bytes`.
+
+    Without either, Spark's advisory partition size decides. With them, the rows are stored first and
+    dealt out by their measured size, so the number of files never narrows the work that makes the rows.
+    """
+    if file_count is None and target_bytes is None:
+        return overwrite(evenly_sized(rows), path)
+    if any(value is not None and value < 1 for value in (file_count, target_bytes)):
+        raise ValueError("The file count and the target size must be positive.")
+    spark, fewest, target_bytes = rows.sparkSession, file_count or 1, target_bytes or TARGET_FILE_BYTES
+    staging_path = scratch_path(spark, "unpublished")
+    staged = overwrite(evenly_sized(rows), staging_path)
+    sizes, row_count = files.data_file_sizes(spark, staging_path), staged.count()
+    # Dealing rows out anew changes how well they compress, so the written files are measured again.
+    for _ in range(_MAX_LAYOUT_ATTEMPTS):
+        count = max(fewest, min(math.ceil(sum(sizes) / target_bytes), row_count))
+        written = overwrite(staged.repartition(count), path)
+        sizes = files.data_file_sizes(spark, path)
+        if max(sizes) <= 2 * target_bytes and (count == fewest or 4 * sum(sizes) >= count * target_bytes):
+            break
+    return written
+
+
+@dataclass(frozen=True)
+class DailyLog:
+    """Rows that batches add to a folder by `date`, so that a later batch reads only the dates that it needs."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def put(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch's rows. Putting the same batch again changes nothing."""
+        overwrite_partitions(rows.withColumn("batch", F.lit(batch)), self.path, ["date", "batch"])
+
+    def read(self, dates: Sequence[dt.date | None]) -> DataFrame:
+        """The rows of some dates, each with the `batch` that brought it."""
+        paths = [f"{self.path}/date={date or NULL_PARTITION}" for date in dates]
+        return read_existing(self.spark, f"{self.schema}, batch bigint", paths, basePath=self.path)
