@@ -91,7 +91,8 @@ def test_place_files_can_come_again_and_out_of_order(spark, tmp_path):
 
 def test_applying_the_same_pair_changes_twice_is_harmless(spark, tmp_path):
     rows = [message(user, user) for user in (1, 2, 3)] + [join(1, 9), join(2, 9)]
-    facts, table = UserFacts.of(events_frame(spark, rows)), published_pairs(spark, str(tmp_path))
+    facts = UserFacts.of(events_frame(spark, rows), str(tmp_path / "facts"))
+    table = published_pairs(spark, str(tmp_path / "pairs"))
     table.replace(0, facts.neighbourhood().suggested_pairs())
     later = events_frame(spark, [message(4, 1, 2, to=2), join(3, 9)])
     changes = materialize(find_changes(table.read(), facts, later), "changes")

@@ -5,6 +5,7 @@ import pytest
 from tests.compare import rows_of
 from tests.tables import frame
 from waypost.settings import COMPACT_AFTER
+from waypost.storage.folders import in_id_ranges, publish
 from waypost.storage.keyed_table import KeyedTable
 from waypost.storage.scratch import materialize, materialize_measured, scratch_scope
 
@@ -52,6 +53,31 @@ def test_an_unfinished_version_is_invisible_and_can_be_redone(spark, tmp_path):
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
 
 
+def test_a_writer_expires_its_own_old_versions_and_only_lists_those_of_earlier_runs(spark, tmp_path, configure):
+    configure({COMPACT_AFTER.key: 1})
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]).replace(0, frame(spark, [(0, "a")], SCHEMA))
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    for version in range(1, 9):
+        table.upsert(version, frame(spark, [(version, "a")], SCHEMA))
+        assert len(list(tmp_path.iterdir())) <= 5
+    assert table.read().count() == 9
+    assert table.superseded() == [f"{tmp_path}/000000000000-full"]
+
+
+def test_id_ranges_cover_all_spans_and_leave_out_wide_gaps(spark):
+    spans = [(n, n + 2) for n in range(0, 400, 4)] + [(5_000, 5_100), (5_010, 5_020), (9_000, 9_000), (None, None)]
+    kept = spark.range(10_000).where(in_id_ranges("id", frame(spark, spans, "low bigint, high bigint")))
+    wanted = {n for low, high in spans[:-1] for n in range(low, high + 1)}
+    assert wanted <= {row.id for row in kept.collect()} <= wanted | set(range(400))
+
+
+def test_a_target_size_adds_files_beyond_the_wanted_count(spark, tmp_path):
+    rows = spark.range(60_000).selectExpr("id", "xxhash64(id DIV 3) AS value")
+    assert publish(rows, str(tmp_path), file_count=2, target_bytes=50_000).count() == 60_000
+    sizes = [path.stat().st_size for path in tmp_path.glob("*.parquet")]
+    assert len(sizes) > 2 and 12_500 <= min(sizes) <= max(sizes) <= 100_000
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark, tmp_path, configure):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     (tmp_path / "someone-elses").touch()

@@ -1,21 +1,26 @@
 """Merge deliveries into the event store without storing an event twice."""
 
+import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
-from waypost.operators.joins import broadcast_if_small, drop_keys, keep_keys
+from waypost.operators.joins import broadcast_if_small, drop_keys
 from waypost.sources.events import EVENT_SCHEMA, fingerprint, read_nested_events
 from waypost.sources.feed import split_by_arrival
-from waypost.storage.folders import evenly_sized
-from waypost.storage.scratch import scratch_path
+from waypost.storage.folders import distinct_dates, evenly_sized
+from waypost.storage.scratch import materialize_counted, scratch_path, scratch_scope
 
 _STORED_TYPE = "nullif(event_type, '') AS event_type"
+_MAX_RANGES = 100
 
 
+@scratch_scope()
 def merge_deliveries(store_path: str, deliveries: DataFrame) -> None:
     """Append once each delivered event that the store, a folder partitioned by event_type, lacks.
 
@@ -23,21 +28,35 @@ def merge_deliveries(store_path: str, deliveries: DataFrame) -> None:
     and repeating one that stopped half way adds exactly the rest.
     """
     events = deliveries.selectExpr("event", _STORED_TYPE, "date", "lat", "lon")
-    events = events.withColumn("digest", fingerprint("event."))
-    extent = events.selectExpr("count(*)", "min(date)", "max(date)", "count_if(date IS NULL) > 0")
-    size, first, last, has_undated = extent.first()
+    events, size = materialize_counted(events.select("*", fingerprint("event.").alias("digest"), _outline()), "batch")
+    outlines = broadcast_if_small(events.select("outline").distinct(), size)
 
-    # Only stored events of the batch's dates can be repeats, and Parquet's statistics skip the others.
-    stored = read_nested_events(deliveries.sparkSession, store_path)
-    stored = stored.where(F.col("date").between(first, last) | (F.isnull("date") & F.lit(has_undated)))
-    digests = stored.select(fingerprint("event.").alias("digest"))
-    delivered = broadcast_if_small(events.select("digest").distinct(), size)
-    known = keep_keys(digests, delivered, ["digest"]).distinct()
+    # Parquet's statistics skip the other dates. Texts are read only for the dates on which narrow
+    # columns show a possible repeat, and hashed only for those rows.
+    stored = read_nested_events(deliveries.sparkSession, store_path).select("*", _outline())
+    suspects = stored.join(outlines, "outline", "left_semi")
+    suspect_dates = distinct_dates(suspects.where(_is_on(distinct_dates(events))))
+    known = suspects.where(_is_on(suspect_dates)).select(fingerprint("event.").alias("digest")).distinct()
 
     new = drop_keys(events.dropDuplicates(["digest"]), known, ["digest"]).select(*EVENT_SCHEMA.names)
     evenly_sized(new, ["event_type"], ["date"]).write.parquet(store_path, "append", "event_type")
 
 
+def _outline() -> Column:
+    """A hash of an event's narrow columns, in which equal events agree."""
+    ids = "event.message_id, event.message_from, event.user, event.subscription_channel"
+    return F.expr(f"xxhash64(event_type, date, {ids}) AS outline")
+
+
+def _is_on(dates: Sequence[dt.date | None]) -> Column:
+    """Whether `date` is one of `dates`, with a range per month, as Spark pushes a long list down as one range."""
+    months = [list(days) for _, days in groupby(sorted(filter(None, dates)), key=lambda date: date.replace(day=1))]
+    ranges = [f"date >= DATE'{days[0]}' AND date <= DATE'{days[-1]}'" for days in months]
+    in_list = F.col("date").isin([day for days in months for day in days])
+    in_ranges = F.expr(" OR ".join(["false", *ranges])) if len(ranges) <= _MAX_RANGES else F.lit(True)
+    return (in_ranges & in_list) | (F.isnull("date") & F.lit(None in dates))
+
+
 def reconcile(before: DataFrame, deliveries: DataFrame, after: DataFrame) -> DataFrame:
     """Per event type and date: the rows stored before, added, skipped as repeats, and stored now."""
     stages = {"before": before, "delivered": deliveries, "after": after}
@@ -57,7 +76,7 @@ def merge_feed_into_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed to a copy of the store in two batches, and reconcile the counts to prove none is lost."""
     data, store_path = Dataset(spark, data_dir), scratch_path(spark, "event-store")
     stored, feed = read_nested_events(spark, data.events_path), data.nested_feed()
-    stored.write.parquet(store_path, partitionBy="event_type")
+    evenly_sized(stored, ["event_type"], ["date"]).write.parquet(store_path, partitionBy="event_type")
     for batch in split_by_arrival(feed, 2):
         merge_deliveries(store_path, batch)
     return reconcile(stored, feed, read_nested_events(spark, store_path))

@@ -3,19 +3,18 @@
 A pair can only change if one of its users wrote or joined something, so just those users look for partners again.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
-from waypost.operators.extremes import last_per_key
-from waypost.operators.joins import broadcast_if_small
+from waypost.operators.joins import broadcast_if_small, look_up
+from waypost.operators.proximity import home_cells, probed_cells
 from waypost.plans.selections import sent_messages
 from waypost.plans.social import (
     PAIR,
     RECENCY,
+    SUGGESTION_RADIUS_KM,
     Neighbourhood,
     both_ways,
     joins,
@@ -24,7 +23,9 @@ from waypost.plans.social import (
     pairs_in_touch,
 )
 from waypost.storage.keyed_table import KeyedTable
-from waypost.storage.scratch import materialize, materialize_counted, scratch_path
+from waypost.storage.scratch import materialize, materialize_counted, scratch_path, scratch_scope
+
+_MEMBERSHIP = ["user_id", "channel_id"]
 
 _REASON = """CASE
     WHEN NOT is_published THEN NULL
@@ -34,36 +35,53 @@ _REASON = """CASE
 END"""
 
 
-@dataclass(frozen=True)
 class UserFacts:
-    """Summaries of events that can be combined, so that old events need not be read again."""
+    """Stored summaries of events under `root`, which new events update without old events being read again."""
 
-    last_messages: DataFrame
-    memberships: DataFrame
-    in_touch: DataFrame
+    def __init__(self, spark: SparkSession, root: str):
+        message = "user_id bigint, date date, message_id bigint, lat double, lon double"
+        self.last_messages = KeyedTable(spark, f"{root}/last_messages", message, ["user_id"])
+        self.memberships = KeyedTable(spark, f"{root}/memberships", "user_id bigint, channel_id bigint", _MEMBERSHIP)
+        self.in_touch = published_pairs(spark, f"{root}/in_touch")
 
     @classmethod
-    def of(cls, events: DataFrame) -> "UserFacts":
-        return cls(
-            materialize(last_messages(events), "last-messages"),
-            materialize(memberships(events), "memberships"),
-            materialize(pairs_in_touch(events), "in-touch"),
-        )
-
-    def plus(self, events: DataFrame) -> "UserFacts":
-        """The facts after further events."""
-        latest = last_per_key(self.last_messages.union(last_messages(events)), ["user_id"], RECENCY)
-        return UserFacts(
-            materialize(latest, "last-messages"),
-            self.memberships.union(memberships(events)).distinct(),
-            self.in_touch.union(pairs_in_touch(events)).distinct(),
-        )
-
-    def neighbourhood(self) -> Neighbourhood:
-        """What suggestions are made from, with every membership counted once."""
-        positioned = self.last_messages.where("lat IS NOT NULL").select("user_id", "lat", "lon")
-        members = self.memberships.join(positioned, "user_id").withColumn("times_joined", F.lit(1))
-        return Neighbourhood(materialize(members, "members"), self.in_touch)
+    def of(cls, events: DataFrame, root: str) -> "UserFacts":
+        """Store the facts of the first events, unless that has happened."""
+        facts = cls(events.sparkSession, root)
+        facts.last_messages.replace(0, last_messages(events))
+        facts.memberships.replace(0, memberships(events))
+        facts.in_touch.replace(0, pairs_in_touch(events))
+        return facts
+
+    @scratch_scope()
+    def absorb(self, events: DataFrame) -> None:
+        """Store what further events change, and nothing else. Events that came before change nothing."""
+        latest, size = materialize_counted(last_messages(events), "last-messages")
+        recency = f"struct({', '.join(RECENCY)})"
+        stored = self.last_messages.read(among=broadcast_if_small(latest.select("user_id"), size))
+        compared = latest.join(stored.selectExpr("user_id", f"{recency} AS stored"), "user_id", "left")
+        newer = compared.where(f"stored IS NULL OR {recency} > stored")
+        self.last_messages.upsert(self.last_messages.next_version(), newer)
+        for table, rows in ((self.memberships, memberships(events)), (self.in_touch, pairs_in_touch(events))):
+            rows, size = materialize_counted(rows, "facts")
+            new = rows.join(table.read(among=broadcast_if_small(rows, size)), table.keys, "left_anti")
+            table.upsert(table.next_version(), new.withColumn("is_new", F.lit(True)))
+
+    def neighbourhood(self, around: DataFrame | None = None) -> Neighbourhood:
+        """What suggestions are made from, with every membership counted once.
+
+        With `around` (user_id), the members are only those who could be partners of these users.
+        """
+        positioned = self.last_messages.read().where("lat IS NOT NULL").select("user_id", "lat", "lon")
+        members = self.memberships.read()
+        if around is not None:
+            seekers = self.last_messages.read(among=around).where("lat IS NOT NULL")
+            cells = probed_cells(seekers, SUGGESTION_RADIUS_KM).select("cell").distinct()
+            nearby = look_up(home_cells(positioned, SUGGESTION_RADIUS_KM), cells, ["cell"], "left_semi")
+            channels = self.memberships.read(among=around).select("channel_id").distinct()
+            positioned, members = nearby.select(*positioned.columns), look_up(members, channels, ["channel_id"])
+        members = look_up(members, positioned, ["user_id"]).withColumn("times_joined", F.lit(1))
+        return Neighbourhood(materialize(members, "members"), self.in_touch.read())
 
 
 def published_pairs(spark: SparkSession, path: str) -> KeyedTable:
@@ -72,15 +90,18 @@ def published_pairs(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def find_changes(published: DataFrame, facts: UserFacts, new_events: DataFrame) -> DataFrame:
-    """The pairs that `new_events` have 'added' to or 'removed' from those `published` from `facts`.
+    """Take `new_events` into `facts`, and list the pairs that this has 'added' to or 'removed' from those `published`.
 
     A removal's `reason` is 'wrote', else 'unlocated' if a user has lost their position, else 'moved'.
     """
-    now = facts.plus(new_events)
-    unlocated = now.last_messages.where("lat IS NULL").selectExpr("user_id", "true")
+    facts.absorb(new_events)
+    users = sent_messages(new_events).select("user_id").union(joins(new_events).select("user_id")).distinct()
+    users = broadcast_if_small(*materialize_counted(users, "active-users"))
+    reviewed, size = materialize_counted(_pairs_to_review(published, facts.neighbourhood(users), users), "reviewed")
+    in_touch = facts.in_touch.read(among=broadcast_if_small(reviewed.select(*PAIR), size))
+    unlocated = facts.last_messages.read(among=users).where("lat IS NULL").selectExpr("user_id", "true")
     return (
-        _pairs_to_review(published, now.neighbourhood(), new_events)
-        .join(now.in_touch.withColumn("wrote", F.lit(True)), PAIR, "left")
+        reviewed.join(in_touch.withColumn("wrote", F.lit(True)), PAIR, "left")
         .where("is_published != (is_near AND wrote IS NULL)")
         .join(unlocated.toDF("user_left", "lost_left"), "user_left", "left")
         .join(unlocated.toDF("user_right", "lost_right"), "user_right", "left")
@@ -88,10 +109,8 @@ def find_changes(published: DataFrame, facts: UserFacts, new_events: DataFrame)
     )
 
 
-def _pairs_to_review(published: DataFrame, neighbourhood: Neighbourhood, new_events: DataFrame) -> DataFrame:
-    """The pairs of the users behind the new events: whether each `is_published`, and `is_near` in a shared channel."""
-    users = sent_messages(new_events).select("user_id").union(joins(new_events).select("user_id")).distinct()
-    users = broadcast_if_small(*materialize_counted(users, "active-users"))
+def _pairs_to_review(published: DataFrame, neighbourhood: Neighbourhood, users: DataFrame) -> DataFrame:
+    """The pairs of some `users`: whether each `is_published`, and `is_near` in a shared channel."""
     before = both_ways(published).join(users.toDF("user_left"), "user_left", "left_semi")
     near = neighbourhood.fellow_members(neighbourhood.members.join(users, "user_id", "left_semi"))
     return (
@@ -111,7 +130,8 @@ def apply_changes(table: KeyedTable, changes: DataFrame) -> None:
 def friend_mart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the feed changes the published suggestions, so that only the difference is sent downstream."""
     data = Dataset(spark, data_dir)
-    facts, table = UserFacts.of(data.events()), published_pairs(spark, scratch_path(spark, "published-pairs"))
+    facts = UserFacts.of(data.events(), scratch_path(spark, "user-facts"))
+    table = published_pairs(spark, scratch_path(spark, "published-pairs"))
     table.replace(0, facts.neighbourhood().suggested_pairs())
     changes = materialize(find_changes(table.read(), facts, data.feed()), "pair-changes")
     apply_changes(table, changes)

@@ -2,17 +2,19 @@
 
 The user and the zone mart both keep one row per message id, and a late delivery can displace a
 row that was counted long ago. The ledger remembers each choice and what it displaced, so a mart
-can correct itself without going back to the events.
+can correct itself without going back to the events. It is sorted by id, and ids rise with time,
+so a batch reads only the stretches of the ledger around its own messages.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.operators.joins import broadcast_if_small
+from waypost.operators.joins import broadcast_if_small, drop_keys, keep_keys
+from waypost.storage.folders import in_id_ranges
 from waypost.storage.keyed_table import KeyedTable
-from waypost.storage.scratch import materialize_counted, scratch_scope
+from waypost.storage.scratch import materialize, materialize_counted, scratch_scope
 
 
 class MessageLedger:
@@ -46,10 +48,53 @@ class MessageLedger:
         winners = contests.where(f"displaced IS NULL OR {self._row} < displaced")
         self._table.upsert(version, winners.selectExpr("*", f"{version}L AS since", "displaced IS NULL AS is_new"))
 
-    def rows(self, version: int | None = None) -> DataFrame:
-        """The rows that stand as of a version, by default the latest."""
-        return self._table.read(version)
+    def rows(self, id_spans: DataFrame | None = None) -> DataFrame:
+        """The rows that stand. With `id_spans` (lowest, highest), most rows of other ids are not read."""
+        return self._table.read(where=None if id_spans is None else in_id_ranges("message_id", id_spans))
 
     def changes(self, version: int) -> DataFrame:
         """The rows that a version brought, each with the row it `displaced`, if any."""
         return self._table.written_in(version).where(f"since = {version}")
+
+
+class SenderDays:
+    """A stored summary of each sender's ledger rows of each date, so that a batch redoes only the days it touches.
+
+    `summarize` turns ledger rows into one row per (`sender`, date) with the DDL columns `summary`,
+    and with `first_id` and `last_id`, which tell where in the ledger the day's rows lie.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        ledger: MessageLedger,
+        sender: str,
+        summary: str,
+        summarize: Callable[[DataFrame], DataFrame],
+    ):
+        self._ledger, self._sender, self._summarize = ledger, sender, summarize
+        schema = f"{sender} bigint, date date, first_id bigint, last_id bigint, {summary}"
+        self.table = KeyedTable(spark, path, schema, [sender, "date"])
+
+    def start(self) -> DataFrame:
+        """Summarise the ledger's first version, unless that has happened, and return the summaries."""
+        if not self.table.has(0):
+            self.table.replace(0, self._summarize(self._ledger.rows().dropna(subset=self._sender)))
+        return self.table.read()
+
+    def follow(self, version: int) -> DataFrame:
+        """Catch up with the ledger's latest `version`, and return the senders whom that version affects."""
+        keys = self.table.keys
+        both = f"stack(2, {self._sender}, date, displaced.{self._sender}, displaced.date) AS ({', '.join(keys)})"
+        touched = self._ledger.changes(version).selectExpr(both).dropna(subset=self._sender).distinct()
+        touched, size = materialize_counted(touched, "touched-days")
+        if not self.table.has(version):
+            wanted = broadcast_if_small(touched, size)
+            spans = self.table.read(among=wanted).select("first_id", "last_id")
+            spans = materialize(spans.union(self._ledger.changes(version).select("message_id", "message_id")), "spans")
+            redone = materialize(self._summarize(keep_keys(self._ledger.rows(spans), wanted, keys)), "redone-days")
+            emptied = drop_keys(touched, redone, keys).withColumn("is_deleted", F.lit(True))
+            changes = redone.withColumn("is_deleted", F.lit(False)).unionByName(emptied, allowMissingColumns=True)
+            self.table.upsert(version, changes)
+        return broadcast_if_small(touched.select(self._sender).distinct(), size)

@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
+from waypost.functions.columns import named
 from waypost.operators.changes import label_changes
-from waypost.operators.joins import broadcast_if_small
 from waypost.operators.zone_map import ZoneMap
-from waypost.plans.incremental.ledger import MessageLedger
+from waypost.plans.incremental.ledger import MessageLedger, SenderDays
 from waypost.plans.marts import users
 from waypost.sources.feed import split_by_arrival
+from waypost.storage import files
+from waypost.storage.folders import overwrite, overwrite_partitions, read_existing
 from waypost.storage.keyed_table import KeyedTable
-from waypost.storage.scratch import materialize_counted, scratch_path, scratch_scope
+from waypost.storage.scratch import materialize, scratch_path, scratch_scope
 
+BUCKETS = 32
+
+_DAY_SCHEMA = "messages array<struct<datetime string, message_id bigint, city string>>"
 _MART_SCHEMA = (
     "user_id bigint, act_city string, home_city string, travel_count bigint, travel_array array<string>,"
     " time timestamp, timezone string"
@@ -22,14 +27,18 @@ _MART_SCHEMA = (
 class StoredUserMart:
     """The user mart under `root`, always equal to a full build over all events applied so far.
 
-    A batch first goes into the ledger, and the mart then catches up with the ledger. After a stop
-    between the two, the next call catches up first, whichever batch it brings.
+    A batch goes into the ledger, the days that it touches are summarised again, and their senders'
+    profiles are rebuilt from summaries. The folder `mart_users` is plain Parquet, partitioned by one
+    of `buckets` hashes of the user, and only changed buckets are rewritten; keep that number for
+    the life of the mart. After a stop between two steps the next call catches up first.
     """
 
-    def __init__(self, spark: SparkSession, root: str, zones: ZoneMap):
-        self.zones = zones
+    def __init__(self, spark: SparkSession, root: str, zones: ZoneMap, buckets: int = BUCKETS):
+        self.spark, self.zones, self.path = spark, zones, f"{root}/{users.FOLDER}"
         self.ledger = MessageLedger(spark, f"{root}/message_ledger", users.PRECEDENCE)
-        self.mart = KeyedTable(spark, f"{root}/{users.FOLDER}", _MART_SCHEMA, ["user_id"])
+        self.days = SenderDays(spark, f"{root}/user_days", self.ledger, "user_id", _DAY_SCHEMA, _deciding_messages)
+        self.mart = KeyedTable(spark, f"{root}/user_profiles", _MART_SCHEMA, ["user_id"])
+        self._bucket = F.expr(f"int(pmod(xxhash64(user_id), {buckets}))")
 
     def start(self, events: DataFrame) -> None:
         """Write the starting mart, unless that has happened."""
@@ -43,23 +52,50 @@ class StoredUserMart:
         self._catch_up()
 
     def read(self) -> DataFrame:
-        """The mart's current rows."""
-        return self.mart.read()
+        """What the mart's folder holds."""
+        return read_existing(self.spark, _MART_SCHEMA, [self.path])
 
     @scratch_scope()
     def _catch_up(self) -> None:
         version = self.ledger.version()
-        if self.mart.has(version):
-            return
-        kept = self.ledger.rows()
-        if version == 0:
-            self.mart.replace(version, users.user_profiles(kept, users.message_order(kept)))
-            return
+        if version == 0 and not self.mart.has(version):
+            self.mart.replace(version, _profiles(self.days.start()))
+        elif not self.mart.has(version):
+            affected = self.days.follow(version)
+            days = materialize(self.days.table.read(among=affected), "affected-days")
+            profiles = _profiles(days).withColumn("is_deleted", F.lit(False))
+            self.mart.upsert(version, affected.join(profiles, "user_id", "left").fillna(True, "is_deleted"))
+        marker = f"{self.mart.newest_path()}/_PUBLISHED"
+        if not files.exists(self.spark, marker):
+            self._publish(version)
+            files.touch(self.spark, marker)
+
+    def _publish(self, version: int) -> None:
+        """Rewrite the buckets of the users whom a version of the ledger affects."""
         owners = self.ledger.changes(version).selectExpr("explode(array(user_id, displaced.user_id)) AS user_id")
-        affected, size = materialize_counted(owners.dropna().distinct(), "affected-users")
-        history = kept.join(broadcast_if_small(affected, size), "user_id", "left_semi")
-        profiles = users.user_profiles(history, users.message_order(history)).withColumn("is_deleted", F.lit(False))
-        self.mart.upsert(version, affected.join(profiles, "user_id", "left").fillna(True, "is_deleted"))
+        changed = owners.dropna().agg(F.collect_set(self._bucket)).first()[0]
+        rows = self.mart.read(where=self._bucket.isin(changed)).withColumn("bucket", self._bucket)
+        rows = materialize(rows, "changed-buckets")
+        overwrite_partitions(rows, self.path, ["bucket"])
+        for bucket in set(changed) - set(rows.agg(F.collect_set("bucket")).first()[0]):
+            overwrite(rows.drop("bucket").where("false"), f"{self.path}/bucket={bucket}")
+
+
+def _deciding_messages(kept: DataFrame) -> DataFrame:
+    """Per sender and date, the messages that a profile depends on: the ends of each run in a city, and the latest."""
+    order = users.message_order(kept)
+    stop, message = "struct(date, city)", "struct(datetime, message_id, city)"
+    is_inner = " AND ".join(f"{stop} <=> {shift}({stop}) OVER ({order.window})" for shift in ("lag", "lead"))
+    marked = order.spread(kept.select("user_id", "date", "message_id", "city", "datetime"))
+    marked = marked.selectExpr("*", f"{is_inner} AS is_inner").groupBy("user_id", "date")
+    ends, latest = f"collect_list({message}) FILTER (WHERE NOT is_inner)", f"max({message}) FILTER (WHERE is_inner)"
+    messages = f"array_compact(array_append({ends}, {latest}))"
+    return marked.agg(*named(first_id="min(message_id)", last_id="max(message_id)", messages=messages))
+
+
+def _profiles(days: DataFrame) -> DataFrame:
+    messages = days.selectExpr("user_id", "date", "inline(messages)")
+    return users.user_profiles(messages, users.message_order(messages))
 
 
 def user_mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

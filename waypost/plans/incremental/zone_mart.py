@@ -7,21 +7,17 @@ from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
-from waypost.operators.joins import broadcast_if_small
 from waypost.operators.zone_map import ZoneMap
-from waypost.plans.incremental.ledger import MessageLedger
+from waypost.plans.incremental.ledger import MessageLedger, SenderDays
 from waypost.plans.marts import zones as mart
 from waypost.sources.feed import split_by_arrival
 from waypost.storage import files
-from waypost.storage.folders import overwrite, overwrite_partitions, read_like
+from waypost.storage.folders import NULL_PARTITION, overwrite, overwrite_partitions, read_like
 from waypost.storage.keyed_table import KeyedTable
-from waypost.storage.scratch import materialize_counted, scratch_path, scratch_scope
+from waypost.storage.scratch import scratch_path, scratch_scope
 
 _CELLS_SCHEMA = "month date, week date, zone_id string, " + ", ".join(f"{name} bigint" for name in mart.TALLIES)
 
-# Spark's folder name for the partition of null values.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class StoredZoneMart:
     """The zone mart under `root`, partitioned by month, always equal to a full build over all events applied.
@@ -33,6 +29,8 @@ class StoredZoneMart:
     def __init__(self, spark: SparkSession, root: str, zones: ZoneMap):
         self.spark, self.zones, self.path = spark, zones, f"{root}/{mart.FOLDER}"
         self.ledger = MessageLedger(spark, f"{root}/event_ledger", mart.PRECEDENCE)
+        summary = "message_id bigint, zone_id string"
+        self.days = SenderDays(spark, f"{root}/sender_days", self.ledger, "message_from", summary, _last_of_each_day)
         self.cells = KeyedTable(spark, f"{root}/zone_cells", _CELLS_SCHEMA, mart.CELL)
 
     def start(self, events: DataFrame) -> None:
@@ -61,8 +59,7 @@ class StoredZoneMart:
         if self.cells.has(version):
             return
         if version == 0:
-            kept = self.ledger.rows()
-            self.cells.replace(version, mart.tally_cells(kept, mart.last_sightings(kept)))
+            self.cells.replace(version, mart.tally_cells(self.ledger.rows(), mart.last_sightings(self.days.start())))
             return
         totals = self.cells.read().union(self._corrections(version)).groupBy(*mart.CELL)
         totals = totals.agg(*named(**{name: f"sum({name})" for name in mart.TALLIES}))
@@ -70,23 +67,16 @@ class StoredZoneMart:
 
     def _corrections(self, version: int) -> DataFrame:
         """What one version of the ledger adds to each cell; displaced events and outdated sightings count -1."""
-        latest = "max(struct(date, message_id, zone_id)) FILTER (WHERE {})".format
         signed = self.ledger.changes(version).selectExpr(
             "message_id", f"stack(2, struct({', '.join(mart.PRECEDENCE)}), 1, displaced, -1) AS (entry, sign)"
         )
         changed = signed.where("entry IS NOT NULL").selectExpr("message_id", "entry.*", "sign")
-        senders = changed.select("message_from").dropna().distinct()
-        senders = broadcast_if_small(*materialize_counted(senders, "affected-senders"))
-        untouched = self.ledger.rows().where(f"since < {version}").join(senders, "message_from", "left_semi")
-        sightings = (
-            changed.unionByName(untouched.selectExpr("message_id", *mart.PRECEDENCE, "0 AS sign"))
-            .where("message_from IS NOT NULL")
-            .groupBy("message_from")
-            .agg(*named(now=latest("sign >= 0"), before=latest("sign <= 0")))
-            .selectExpr("stack(2, now, 1, before, -1) AS (seen, sign)")
-            .where("seen IS NOT NULL")
+        senders = self.days.follow(version)
+        now, before = (
+            mart.last_sightings(self.days.table.read(as_of, among=senders)).withColumn("sign", F.lit(sign))
+            for as_of, sign in ((version, 1), (version - 1, -1))
         )
-        return mart.tally_cells(changed, sightings.selectExpr("seen.*", "sign"), weight="sign")
+        return mart.tally_cells(changed, now.union(before), weight="sign")
 
     def _publish(self) -> set[dt.date | None]:
         """Rewrite the months in which the folder differs from the tallies."""
@@ -101,16 +91,21 @@ class StoredZoneMart:
             .where("differs")
             .collect()
         )
-        refilled = [str(row.month or _NULL_PARTITION) for row in months if row.has_rows]
+        refilled = [str(row.month or NULL_PARTITION) for row in months if row.has_rows]
         if refilled:
-            partition = F.expr(f"coalesce(string(month), '{_NULL_PARTITION}')")
+            partition = F.expr(f"coalesce(string(month), '{NULL_PARTITION}')")
             overwrite_partitions(wanted.where(partition.isin(refilled)), self.path, ["month"])
         for row in months:
             if not row.has_rows:
-                overwrite(wanted.drop("month").where("false"), f"{self.path}/month={row.month or _NULL_PARTITION}")
+                overwrite(wanted.drop("month").where("false"), f"{self.path}/month={row.month or NULL_PARTITION}")
         return {row.month for row in months}
 
 
+def _last_of_each_day(kept: DataFrame) -> DataFrame:
+    ids = named(first_id="min(message_id)", last_id="max(message_id)", message_id="max(message_id)")
+    return kept.groupBy("message_from", "date").agg(*ids, *named(zone_id="max(struct(message_id, zone_id)).zone_id"))
+
+
 def zone_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone mart after the feed was applied in two batches, each rewriting only the months it changed."""
     data = Dataset(spark, data_dir)

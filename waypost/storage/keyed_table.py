@@ -3,22 +3,25 @@
 Each update is one new subfolder, `<version>-changes`, with just the rows that changed; now and
 then one holds all rows, `<version>-full`. A subfolder counts once Spark has put `_SUCCESS` in it.
 So an update costs as much as its changes, a stopped one leaves the table as it was, and a finished
-version is never touched again. Subfolders before the newest full one are left to the lake's
-retention policy.
+version is never changed. Files are sorted by key, so a read of a few id ranges skips the others.
+
+A writer removes the versions that it wrote itself once two newer full ones exist. Versions of
+earlier runs are never removed: `superseded` lists them for the lake's retention policy.
 """
 
+import itertools
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from waypost.operators.extremes import top_per_key
 from waypost.operators.joins import drop_keys, keep_keys
 from waypost.settings import COMPACT_AFTER
 from waypost.storage import files
-from waypost.storage.folders import read_existing
+from waypost.storage.folders import in_id_ranges, read_existing
 
 _SUBFOLDER = re.compile(r"(\d+)-(full|changes)")
 
@@ -36,12 +39,17 @@ class KeyedTable:
         self.spark, self.path, self.keys = spark, path, list(keys)
         self._schema = schema
         self.columns = T.StructType.fromDDL(schema).names
+        self._written: dict[str, files.NewFolder] = {}
 
     def version(self) -> int | None:
         """The number of the latest finished version; None for a table that was never written."""
         live = self._live_versions()
         return live[0].number if live else None
 
+    def newest_path(self) -> str:
+        """The subfolder of the latest finished version."""
+        return next(self._finished()).path
+
     def next_version(self) -> int:
         """The lowest number that a new version can have."""
         latest = self.version()
@@ -51,18 +59,24 @@ class KeyedTable:
         """Whether the table has reached a version."""
         return version < self.next_version()
 
-    def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, version: int | None = None, among: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The rows as of a version, by default the latest.
 
-        `among` holds some of the key columns and limits the rows to those, before any are merged.
+        `among` holds the leading key columns, the first an integer, and limits the rows to those.
+        `where` is a condition on key columns. Both reach the scan, before any rows are merged.
         """
         live = self._live_versions(version)
         changes = [step.path for step in live if not step.is_full]
         full = read_existing(self.spark, self._schema, [step.path for step in live if step.is_full])
         inserted, replacing = (self._scan_changes(changes, is_new) for is_new in ("true", "false"))
         rows = full.union(inserted.selectExpr(*self.columns))
-        if among is not None:
-            rows, replacing = (keep_keys(part, among, among.columns) for part in (rows, replacing))
+        if where is not None:
+            rows, replacing = rows.where(where), replacing.where(where)
+        if among is not None and live:
+            nearby = in_id_ranges(self.keys[0], among.select(self.keys[0], self.keys[0]))
+            rows, replacing = (keep_keys(part.where(nearby), among, among.columns) for part in (rows, replacing))
         latest = top_per_key(replacing, self.keys, "version DESC", 1) if len(changes) > 1 else replacing
         return self._apply(rows, latest)
 
@@ -75,7 +89,14 @@ class KeyedTable:
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make `rows` the whole table. Does nothing if the table has already reached `version`."""
         if not self.has(version):
-            self._write(rows.selectExpr(*self.columns), f"{version:012d}-full")
+            self._write(rows.selectExpr(*self.columns).orderBy(*self.keys), f"{version:012d}-full")
+            for path in self._written.keys() & set(self.superseded()):
+                self._written.pop(path).remove()
+
+    def superseded(self) -> list[str]:
+        """The subfolders before the last full version but one, which no reader needs any longer."""
+        full = [step.number for step in itertools.islice(filter(lambda step: step.is_full, self._finished()), 2)]
+        return [step.path for step in self._subfolders() if len(full) == 2 and step.number < full[1]]
 
     def upsert(self, version: int, changes: DataFrame) -> None:
         """Merge rows, at most one per key. Does nothing if the table has already reached `version`.
@@ -91,7 +112,7 @@ class KeyedTable:
         if sum(not step.is_full for step in live) >= COMPACT_AFTER.of(self.spark):
             self.replace(version, self._apply(self.read(), changes))
         else:
-            self._write(changes, f"{version:012d}-changes", partition_by="is_new")
+            self._write(changes.sortWithinPartitions("is_new", *self.keys), f"{version:012d}-changes", "is_new")
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return changes.where("NOT is_deleted").selectExpr(*self.columns).union(drop_keys(rows, changes, self.keys))
@@ -101,18 +122,26 @@ class KeyedTable:
         return read_existing(self.spark, f"{self._schema}, is_deleted boolean, version bigint", paths)
 
     def _write(self, rows: DataFrame, subfolder: str, partition_by: str | None = None) -> None:
+        path = f"{self.path}/{subfolder}"
+        if not files.exists(self.spark, path):
+            self._written[path] = files.NewFolder(self.spark, path)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{subfolder}", mode="overwrite", partitionBy=partition_by)
+        writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+
+    def _subfolders(self) -> list[_Version]:
+        """All versions, newest first."""
+        matches = filter(None, map(_SUBFOLDER.fullmatch, reversed(files.child_names(self.spark, self.path))))
+        return [_Version(int(match[1]), match[2] == "full", f"{self.path}/{match[0]}") for match in matches]
+
+    def _finished(self) -> Iterator[_Version]:
+        return (step for step in self._subfolders() if files.exists(self.spark, f"{step.path}/_SUCCESS"))
 
     def _live_versions(self, up_to: int | None = None) -> list[_Version]:
         """The finished versions that make up the table, newest first, back to the last full one."""
         live = []
-        for name in reversed(files.child_names(self.spark, self.path)):
-            match = _SUBFOLDER.fullmatch(name)
-            if not match or (up_to is not None and int(match[1]) > up_to):
-                continue
-            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                live.append(_Version(int(match[1]), match[2] == "full", f"{self.path}/{name}"))
-                if live[-1].is_full:
+        for step in self._finished():
+            if up_to is None or step.number <= up_to:
+                live.append(step)
+                if step.is_full:
                     break
         return live

@@ -7,13 +7,15 @@ from waypost.dataset import Dataset
 from waypost.functions.columns import named
 from waypost.functions.geo import haversine_km
 from waypost.functions.times import DAY
-from waypost.operators.joins import balanced_join, broadcast_if_small
+from waypost.operators.joins import balanced_join, broadcast_if_small, look_up
+from waypost.operators.proximity import home_cells, pairs_within, probed_cells
 from waypost.operators.zone_map import blank_unlocated
 from waypost.plans.selections import timed
-from waypost.plans.social import PAIR, Neighbourhood, both_ways, counted_memberships, joins, pairs_in_touch, positions
+from waypost.plans.social import PAIR, SUGGESTION_RADIUS_KM, both_ways, joins, memberships, pairs_in_touch, positions
 from waypost.sources.feed import replay_feed
 from waypost.storage.folders import overwrite, overwrite_partitions, read_existing
-from waypost.storage.scratch import materialize, scratch_path
+from waypost.storage.keyed_table import KeyedTable
+from waypost.storage.scratch import materialize, materialize_counted, scratch_path
 from waypost.streaming.job import StreamJob
 
 # A reaction belongs to a message if it follows it by at most this long.
@@ -89,29 +91,43 @@ class JoinSuggestions(StreamJob):
     """Appends to `suggestions` the nearby strangers in a channel as soon as a user first joins it.
 
     Members, positions and earlier messages come from `background`, the stored events, which are
-    summarised once when the job is made.
+    summarised once under the root. A batch reads these tables only for its own users and channels,
+    and `joined` remembers every membership seen, so the stream needs no state.
     """
 
-    has_state = True
-
     def __init__(self, spark: SparkSession, root: str, background: DataFrame):
         super().__init__(spark, root)
-        self.positions = materialize(positions(background), "positions")
-        members = materialize(counted_memberships(background).join(self.positions, "user_id"), "members")
-        self.neighbourhood = Neighbourhood(members, pairs_in_touch(background)).stored()
+        user, channel, position = "user_id bigint", "channel_id bigint", "lat double, lon double"
+        self.positions = KeyedTable(spark, f"{root}/positions", f"{user}, {position}", ["user_id"])
+        self.joined = KeyedTable(spark, f"{root}/joined", f"{user}, {channel}", ["user_id", "channel_id"])
+        self.acquainted = KeyedTable(spark, f"{root}/acquainted", "user_left bigint, user_right bigint", PAIR)
+        member = f"{channel}, cell bigint, {user}, {position}"
+        self.members = KeyedTable(spark, f"{root}/members", member, ["channel_id", "cell", "user_id"])
+
+        self.positions.replace(0, positions(background))
+        self.joined.replace(0, memberships(background))
+        self.acquainted.replace(0, both_ways(pairs_in_touch(background)))
+        members = self.joined.read().join(self.positions.read(), "user_id")
+        self.members.replace(0, home_cells(members, SUGGESTION_RADIUS_KM))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return joins(stream).select("user_id", "channel_id").dropDuplicates()
+        return joins(stream).select("user_id", "channel_id")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        # The background is narrowed to the batch's users before anything is shuffled.
-        joined = broadcast_if_small(batch, batch.count())
-        known = self.neighbourhood.members.join(joined, batch.columns, "left_semi")
-        joiners = joined.selectExpr("user_id AS user_left")
-        acquainted = both_ways(self.neighbourhood.in_touch).join(joiners, "user_left", "left_semi")
-
-        newcomers = self.positions.join(joined, "user_id").join(known, batch.columns, "left_anti")
-        near = self.neighbourhood.fellow_members(materialize(newcomers, "newcomers"))
+        if self.joined.has(number + 1):
+            return
+        delivered, size = materialize_counted(batch.distinct(), "joins")
+        known = self.joined.read(among=broadcast_if_small(delivered, size))
+        first_joins = materialize(delivered.join(known, self.joined.keys, "left_anti"), "first-joins")
+        self._suggest(first_joins, broadcast_if_small(first_joins.select("user_id"), size), number)
+        self.joined.upsert(number + 1, first_joins.withColumn("is_new", F.lit(True)))
+
+    def _suggest(self, first_joins: DataFrame, joiners: DataFrame, number: int) -> None:
+        newcomers = materialize(look_up(first_joins, self.positions.read(among=joiners), ["user_id"]), "newcomers")
+        cells = probed_cells(newcomers, SUGGESTION_RADIUS_KM).select("channel_id", "cell").distinct()
+        members = self.members.read(among=broadcast_if_small(*materialize_counted(cells, "cells"))).drop("cell")
+        near = pairs_within(newcomers, materialize(members, "members"), SUGGESTION_RADIUS_KM, on=["channel_id"])
+        acquainted = self.acquainted.read(among=joiners.toDF("user_left"))
         pairs = near.selectExpr("user_id_left AS user_left", "channel_id", "user_id_right AS user_right", "distance_km")
         overwrite(pairs.join(acquainted, PAIR, "left_anti"), f"{self.root}/suggestions/batch={number}")
 

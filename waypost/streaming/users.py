@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
-from waypost.functions.columns import named
+from waypost.functions.columns import named, once
 from waypost.functions.geo import is_located
 from waypost.functions.times import MINUTE
 from waypost.operators.extremes import last_per_key
@@ -14,7 +14,7 @@ from waypost.operators.zone_map import ZoneMap
 from waypost.plans.selections import dated, sent_messages, timed, with_actor
 from waypost.plans.social import RECENCY
 from waypost.sources.feed import replay_feed
-from waypost.storage.folders import overwrite
+from waypost.storage.folders import DailyLog, distinct_dates
 from waypost.storage.keyed_table import KeyedTable
 from waypost.storage.scratch import materialize_counted, scratch_path
 from waypost.streaming.job import StreamJob
@@ -51,16 +51,18 @@ class LastLocations(StreamJob):
 class TravelLogs(StreamJob):
     """Keeps the moves of each sender who has any in `travel_logs`.
 
-    A late message can fall anywhere in a sender's history, so all their messages' cities are kept
-    in `visits`, and the logs of a batch's senders are derived again from there. A table suits this
-    better than stream state, where one busy sender's history would be a single value in one task.
+    A late message can fall anywhere in a sender's history, so all messages' cities are filed by date
+    in `visits`. A batch sorts only the days that it touches into `day_routes`, and strings its senders'
+    routes together. Tables suit this better than stream state, where one busy sender's history would
+    be a single value in one task.
     """
 
-    _VISITS = "user_id bigint, date date, message_id bigint, city string"
-
     def __init__(self, spark: SparkSession, root: str, zones: ZoneMap):
         super().__init__(spark, root)
         self.zones = zones
+        day = "user_id bigint, date date"
+        self.visits = DailyLog(spark, f"{root}/visits", f"{day}, message_id bigint, city string")
+        self.routes = KeyedTable(spark, f"{root}/day_routes", f"{day}, route array<string>", ["user_id", "date"])
         schema = "user_id bigint, travel_count bigint, travel_array array<string>, last_move_on date"
         self.table = KeyedTable(spark, f"{root}/travel_logs", schema, ["user_id"])
 
@@ -68,18 +70,33 @@ class TravelLogs(StreamJob):
         return dated(sent_messages(stream)).select("user_id", "date", "message_id", "lat", "lon")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        new_visits = self.zones.match(batch).select("user_id", "date", "message_id", "city")
-        senders = overwrite(new_visits, f"{self.root}/visits/batch={number}").select("user_id").distinct()
-        senders = broadcast_if_small(*materialize_counted(senders, "senders"))
-        visits = self._read_folder("visits", self._VISITS).join(senders, "user_id", "left_semi")
+        visits = self.zones.match(batch).select("user_id", "date", "message_id", "city")
+        self.visits.put(visits, number)
+        days, size = materialize_counted(visits.select(*self.routes.keys).distinct(), "touched-days")
+        of_days = self.visits.read(distinct_dates(days)).join(broadcast_if_small(days, size), self.routes.keys)
+        self.routes.upsert(number, self._day_routes(of_days.drop("batch")))
+        senders = broadcast_if_small(days.select("user_id").distinct(), size)
+        self.table.upsert(number, self._logs(self.routes.read(among=senders)))
+
+    @staticmethod
+    def _day_routes(visits: DataFrame) -> DataFrame:
         order = Sequences.fit(visits, "user_id", ["date", "message_id"]).then_by("city")
-        moves = order.scan(order.run_ends(visits, "city"), previous={"from_city": "city"}).where("city != from_city")
-        log = named(
-            travel_count="count(*)",
-            travel_array="sort_array(collect_list(struct(date, message_id, city))).city",
-            last_move_on="max(date)",
+        is_entry = f"NOT struct(date, city) <=> lag(struct(date, city)) OVER ({order.window}) AS is_entry"
+        entries = order.spread_counted(visits).selectExpr("*", is_entry).where("is_entry").groupBy("user_id", "date")
+        return entries.agg(*named(route="sort_array(collect_list(struct(message_id, city))).city"))
+
+    @staticmethod
+    def _logs(routes: DataFrame) -> DataFrame:
+        days = "sort_array(collect_list(struct(date, route)))"
+        stop = "named_struct('date', day.date, 'city', city)"
+        stops = f"flatten(transform({days}, day -> transform(day.route, city -> {stop})))"
+        joined = routes.groupBy("user_id").agg(*named(stops=stops)).withColumn("stops", once(F.col("stops")))
+        moves = once(F.expr("filter(stops, (stop, index) -> stop.city != get(stops, index - 1).city)"))
+        moved = joined.select("user_id", moves.alias("moves")).where("size(moves) > 0")
+        return moved.select(
+            "user_id",
+            *named(travel_count="bigint(size(moves))", travel_array="moves.city", last_move_on="array_max(moves.date)"),
         )
-        self.table.upsert(number, moves.groupBy("user_id").agg(*log))
 
     def read(self) -> DataFrame:
         return self.table.read()

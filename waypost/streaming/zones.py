@@ -11,9 +11,9 @@ from waypost.operators.zone_map import ZoneMap
 from waypost.plans.marts.zones import COUNTED_TYPES
 from waypost.sources.events import fingerprint
 from waypost.sources.feed import replay_feed
-from waypost.storage.folders import evenly_sized, overwrite, overwrite_partitions
+from waypost.storage.folders import DailyLog, distinct_dates, evenly_sized, overwrite, overwrite_partitions
 from waypost.storage.keyed_table import KeyedTable
-from waypost.storage.scratch import scratch_path
+from waypost.storage.scratch import materialize, scratch_path
 from waypost.streaming.job import StreamJob
 
 # A delivery is on time if it arrives at most this long after its device time, and not before it.
@@ -23,20 +23,24 @@ ON_TIME_SECONDS = 48 * HOUR
 class ZoneEventIngest(StreamJob):
     """Stores each distinct event once: in `events`, by type and with its zone, or else in `unlocated`.
 
-    The state holds one 16-byte digest per event, so a repeat is recognised however late it comes.
+    A repeat has the date of its original, so `digests` files 16 bytes per event by date. A batch merges
+    its own copies and is compared with its dates alone, however late it comes. The stream has no state.
     """
 
-    has_state = True
-
     def __init__(self, spark: SparkSession, root: str, zones: ZoneMap):
         super().__init__(spark, root)
         self.zones = zones
+        self.digests = DailyLog(spark, f"{root}/digests", "date date, digest struct<high bigint, low bigint>")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        distinct = stream.drop("feed_id", "arrived_at").withColumn("digest", fingerprint()).dropDuplicates(["digest"])
-        return distinct.drop("digest").withColumnRenamed("actor", "user_id")
+        events = stream.drop("feed_id", "arrived_at").withColumn("digest", fingerprint())
+        return events.withColumnRenamed("actor", "user_id")
 
     def store(self, batch: DataFrame, number: int) -> None:
+        known = self.digests.read(distinct_dates(batch)).where(f"batch < {number}")
+        new = materialize(batch.dropDuplicates(["digest"]).join(known, "digest", "left_anti"), "new-events")
+        self.digests.put(new.select("date", "digest"), number)
+        batch = new.drop("digest")
         zoned = self.zones.match(batch).withColumn("batch", F.lit(number))
         overwrite_partitions(zoned, f"{self.root}/events", ["event_type", "batch"])
         overwrite(evenly_sized(batch.where(~is_located())), f"{self.root}/unlocated/batch={number}")
