@@ -15,7 +15,7 @@ ODD_ROWS = [
     (9001, None),
     (9002, ""),
     (9003, " \t\r\n \x0b"),
-    (9004, "\x00nul\x00 ﻿mark 𝔘𝔫𝔦 👩‍👩‍👧 İstanbul ÉCOLE école glued line"),
+    (9004, "\x00nul\x00 \ufeffmark 𝔘𝔫𝔦 👩\u200d👩\u200d👧 İstanbul ÉCOLE école\u00a0glued\u2028line"),
     (None, "a row without an id"),
     (9005, "a repeated row"),
     (9005, "a repeated row"),

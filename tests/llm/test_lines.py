@@ -26,13 +26,13 @@ def lined_rows(seed):
     chance = random.Random(seed)
 
     def line():
-        words = chance.choice(["Menu", "", "ÉÉ", "éé", " menu", f"line {int(chance.paretovariate(0.3))}"])
+        words = chance.choice(["Menu", "", "ÉÉ", "éé", "\u00a0menu", f"line {int(chance.paretovariate(0.3))}"])
         return chance.choice(["", " ", "\t"]) + chance.choice([words, words.upper()]) + chance.choice(["", "\r"])
 
     return [(number, "\n".join(line() for _ in range(chance.randrange(1, 20)))) for number in range(400)]
 
 
-@pytest.mark.parametrize(("min_documents", "min_length", "shard_bytes"), [(10, 1, 2**20), (2, 3, 40_000), (3, 0, 2**20)])
+@pytest.mark.parametrize(("min_documents", "min_length", "shard_bytes"), [(10, 1, 2**20), (2, 3, 2**15), (3, 0, 2**20)])
 def test_dropped_lines_equal_brute_force(spark, min_documents, min_length, shard_bytes):
     rows = [*lined_rows(0), *ODD_ROWS, (1_000, "only here\n" * 50), (1_001, "\n".join(map(str, range(100_000))))]
     rows += [(2_000 + number, "in ten\n" + ("in nine" if number else "")) for number in range(10)]

@@ -95,8 +95,8 @@ def test_very_long_runs_neither_stall_nor_overflow_the_stack(spark):
 
 
 def test_redaction_handles_overlaps_and_wide_characters(spark):
-    rows = [(1, f"﻿🙂 a@b.cd﻿, root@10.0.0.1 é {CARD}"), *ODD_ROWS]
-    expected = [(1, "﻿🙂 <email>﻿, <email> é <card>"), *ODD_ROWS]
+    rows = [(1, f"\ufeff🙂 a@b.cd\ufeff, root@10.0.0.1 é {CARD}"), *ODD_ROWS]
+    expected = [(1, "\ufeff🙂 <email>\ufeff, <email> é <card>"), *ODD_ROWS]
     assert_same_rows(rows_of(redact(documents(spark, rows))), expected)
 
 

@@ -4,7 +4,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, prose
-from waypost.llm.tokenization import PieceTokenizer
+from waypost.llm.piece_model import PieceTokenizer
 
 EXTRAS = ["score", "n_lines", "shard", "digest", "spans", "document"]
 
@@ -15,7 +15,8 @@ def write_folder(folder, rows, labels, items):
         pq.write_table(table, folder / f"{name}.parquet")
 
     docs = [(doc_id, text, None if text is None else len(text), *EXTRAS) for doc_id, text in rows]
-    write("documents", docs, doc_id=pa.int64(), text=pa.string(), n_chars=pa.int64(), **dict.fromkeys(EXTRAS, pa.string()))
+    extras = dict.fromkeys(EXTRAS, pa.string())
+    write("documents", docs, doc_id=pa.int64(), text=pa.string(), n_chars=pa.int64(), **extras)
     write("labels", labels, doc_id=pa.int64(), quality=pa.int32())
     write("benchmark", items, item_id=pa.int64(), text=pa.string())
     return str(folder)
@@ -27,6 +28,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     item = prose(999, 20)
     rows = [(number, text + "\nAccept cookies" * (number < 12)) for number, text in clean.items()]
     rows += [*junk.items(), (200, clean[20]), (201, clean[21] + " more"), (202, f"{prose(202, 40)} {item}")]
+    rows += [(300 + number, prose(300, 60)) for number in range(10)]
     labels = [(number, int(number in clean)) for number in [*clean, *junk]]
     found = corpus_pipeline.run(spark, write_folder(tmp_path, rows, labels, [(1, item)]))
 

@@ -52,7 +52,8 @@ def test_a_conjunction_is_learnt_as_few_rules_and_compiled(spark):
 
 def test_odd_documents_and_labels(spark):
     rows = [(number, prose(number, 50) if number % 2 else "BUY!! " * (20 + number)) for number in range(80)]
-    marks = [(number, number % 2) for number in range(60)] + [(1, 1), (2, None), (None, 1), (3, 7), (9_005, 1), (777, 0)]
+    marks = [(number, number % 2) for number in range(60)]
+    marks += [(1, 1), (2, None), (None, 1), (3, 7), (9_005, 1), (777, 0)]
     docs = documents(spark, [*rows, *ODD_ROWS, (81, prose(0, 200_000, 10**9))])
     docs = docs.withColumns({"score": F.lit("x"), "quality": F.lit("y"), "words": F.lit("z")})
     model = train_quality_rules(docs, table_of(spark, marks, LABELS))

@@ -8,9 +8,20 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, table_of
-from waypost.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
+from waypost.llm.piece_codec import PieceCodec
+from waypost.llm.piece_model import (
+    BPE,
+    BYTE,
+    CONTROL,
+    NORMAL,
+    UNIGRAM,
+    UNKNOWN,
+    USER_DEFINED,
+    PieceModel,
+    PieceTokenizer,
+)
 from waypost.llm.queries import piece_tokens
-from waypost.llm.tokenization import PieceTokenizer, decode, encode, verify_parity
+from waypost.llm.tokenization import decode, encode, verify_parity
 
 FRAGMENTS = ["a", "b", "ab", "the", " ", " ", "   ", " " * 17, "\n", "\t", "é", "日本", "🙂", "<s>", "<unk>", "[X]", "12"]
 
@@ -36,25 +47,27 @@ def field(number, value):
     return varint(number << 3 | 2) + varint(len(value)) + value
 
 
-def handmade_model(algorithm, byte_fallback=True, adds_prefix=True, squeezes_spaces=True, start=b""):
+def handmade_model(algorithm, byte_fallback=True, adds_prefix=True, squeezes_spaces=True, start=b"", last="ta"):
     """A model file with a tiny vocabulary and scores that are made up for the test."""
     chance = random.Random(1)
-    texts = ["▁", "a", "b", "t", "h", "e", "é", "f", "i", "ab", "ba", "▁a", "th", "the", "▁the", "abab", "▁▁"]
+    texts = ["▁", "a", "b", "t", "h", "e", "é", "f", "i", "ab", "ba", "▁a", "th", "the", "▁the", "abab", "▁▁", last]
     pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), ("[X]", 0.0, USER_DEFINED)]
     pieces += [(f"<0x{code:02X}>", 0.0, BYTE) for code in range(256) if byte_fallback]
     pieces += [(text, -chance.uniform(2, 9), NORMAL) for text in texts if algorithm == BPE or text != "▁▁"]
-    listed = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
+    messages = [field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces]
+    listed = b"".join(field(1, message) for message in messages)
     trainer = field(2, field(3, algorithm) + field(35, byte_fallback))
     return start + listed + trainer + field(3, field(3, adds_prefix) + field(4, squeezes_spaces) + field(5, True))
 
 
 def assert_parity(serialized, texts):
     expected = SentencePieceProcessor(model_proto=serialized)
-    rebuilt = Tokenizer.from_str(PieceTokenizer.from_bytes(serialized).rebuilt)
-    for text in texts:
-        ids = rebuilt.encode(text, add_special_tokens=False).ids
-        assert ids == expected.encode(text), repr(text)
-        assert rebuilt.decode(ids, skip_special_tokens=False) == expected.decode(ids), repr(text)
+    model = PieceTokenizer.from_bytes(serialized)
+    rebuilt, codec = Tokenizer.from_str(model.rebuilt), PieceCodec(model, threads=2)
+    token_ids = codec.encode(texts)
+    for text, ids, decoded in zip(texts, token_ids.to_pylist(), codec.decode(token_ids), strict=True):
+        assert ids == expected.encode(text) == rebuilt.encode(text, add_special_tokens=False).ids, repr(text)
+        assert decoded == expected.decode(ids), repr(text)
 
 
 def test_public_model_agrees_with_sentencepiece_on_awkward_strings(model):
@@ -62,7 +75,9 @@ def test_public_model_agrees_with_sentencepiece_on_awkward_strings(model):
 
 
 @pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
-@pytest.mark.parametrize("options", [{}, {"byte_fallback": False}, {"adds_prefix": False, "squeezes_spaces": False}])
+@pytest.mark.parametrize(
+    "options", [{}, {"byte_fallback": False}, {"adds_prefix": False, "squeezes_spaces": False}, {"last": "b▁a"}]
+)
 def test_model_options_are_rebuilt(algorithm, options):
     assert_parity(handmade_model(algorithm, **options), random_texts(FRAGMENTS))
 
@@ -71,7 +86,7 @@ def test_character_map_of_the_normaliser_is_rebuilt():
     rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
     serialized = handmade_model(UNIGRAM, start=rules)
     assert PieceModel.parse(serialized).character_map
-    assert_parity(serialized, random_texts(["ﬁ", "ａ", "①", "é", " ", "\t", " ", "the", "™"]))
+    assert_parity(serialized, random_texts(["ﬁ", "ａ", "①", "é", "\u00a0", "\t", " ", "the", "™"]))
 
 
 @pytest.mark.parametrize("serialized", [b"", b"not a model \xff\xff", handmade_model(3)])
@@ -96,7 +111,7 @@ def test_decoding_ids_that_spell_nothing_and_noticing_wrong_ids(spark, model):
     rows = [("hello", [1, *hello, None, -5, 10**6, 2]), ("hello", None), ("hello", [3 + 0xFF])]
     table = table_of(spark, rows, pa.schema([("text", pa.string()), ("token_ids", pa.list_(pa.int64()))]))
     found = verify_parity(decode(table, model), model).collect()
-    assert [(row.decoded, row.parity) for row in found] == [("hello", False), ("", False), ("�", False)]
+    assert [(row.decoded, row.parity) for row in found] == [("hello", False), ("", False), ("\ufffd", False)]
 
 
 def test_empty_table(spark, model):

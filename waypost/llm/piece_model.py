@@ -1,8 +1,10 @@
 """A SentencePiece model file, read from its protobuf and rebuilt for the `tokenizers` library."""
 
+import os
 import struct
 from collections import defaultdict
 from dataclasses import dataclass
+from pathlib import Path
 from typing import NamedTuple
 
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
@@ -14,6 +16,7 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 
 _FIXED_WIDTHS = {1: 8, 5: 4}
+_MAX_MODEL_BYTES = 64 * 2**20
 
 
 class Piece(NamedTuple):
@@ -57,25 +60,29 @@ class PieceModel:
             squeezes_spaces=bool(_last(normalizer[4], 1)),
         )
 
-    def normalizer(self) -> normalizers.Normalizer:
-        """The model's character rules and its treatment of surplus spaces."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
-        if self.squeezes_spaces:
-            steps.append(normalizers.Replace(Regex(" {2,}"), " "))
-            steps.append(normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), ""))
-        return normalizers.Sequence(steps)
-
     def tokenizer(self) -> Tokenizer:
-        """The whole model as one tokenizer. Names of control pieces, such as `<s>`, are ordinary text to it."""
+        """The whole model as one tokenizer. Names of control pieces, such as `<s>`, are ordinary text to it.
+
+        One more piece follows the model's own: a space. Normalised text has none, so it can keep
+        separate words apart when they are encoded in one line.
+        """
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
-        prefix = [normalizers.Prepend(MARKER)] if self.adds_prefix else []
-        tokenizer.normalizer = normalizers.Sequence([self.normalizer(), *prefix, normalizers.Replace(" ", MARKER)])
+        tokenizer.normalizer = self._normalizer()
         if symbols := sorted(self._texts(USER_DEFINED), key=len, reverse=True):
             spelled = ("".join(rf"\x{{{ord(letter):x}}}" for letter in symbol) for symbol in symbols)
             tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("|".join(spelled)), "isolated")
         tokenizer.decoder = self._decoder()
         return tokenizer
 
+    def _normalizer(self) -> normalizers.Normalizer:
+        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+        if self.squeezes_spaces:
+            steps.append(normalizers.Replace(Regex(" {2,}"), " "))
+            steps.append(normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), ""))
+        if self.adds_prefix:
+            steps.append(normalizers.Prepend(MARKER))
+        return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
+
     def _decoder(self) -> decoders.Decoder:
         steps = [decoders.ByteFallback(), decoders.Fuse()]
         steps += [decoders.Replace(self._name(piece), "") for piece in self.pieces if piece.kind == CONTROL]
@@ -85,7 +92,7 @@ class PieceModel:
         return decoders.Sequence(steps)
 
     def _unigram(self) -> models.Unigram:
-        scored = [(self._name(piece), piece.score) for piece in self.pieces]
+        scored = [(self._name(piece), piece.score) for piece in self.pieces] + [(" ", 0.0)]
         unknown_id = [piece.kind for piece in self.pieces].index(UNKNOWN)
         return models.Unigram(scored, unknown_id, self.byte_fallback)
 
@@ -103,7 +110,7 @@ class PieceModel:
             if piece.text[:cut] in normal and piece.text[cut:] in normal
         )
         return models.BPE(
-            {self._name(piece): number for number, piece in enumerate(self.pieces)},
+            {self._name(piece): number for number, piece in enumerate(self.pieces)} | {" ": len(self.pieces)},
             [merge[2:] for merge in merges],
             unk_token=self._unknown_name,
             fuse_unk=True,
@@ -121,8 +128,40 @@ class PieceModel:
 
     @staticmethod
     def _name(piece: Piece) -> str:
-        """Pieces that no text may produce get a space in their name, since normalised text has none."""
-        return f" {piece.text}" if piece.kind in (UNKNOWN, CONTROL, UNUSED) else piece.text
+        """Pieces that no text may produce get spaces in their name, since normalised text has none."""
+        return f"  {piece.text}" if piece.kind in (UNKNOWN, CONTROL, UNUSED) else piece.text
+
+
+@dataclass(frozen=True)
+class PieceTokenizer:
+    """A model that is ready to be sent to executors: its file, and the same in the JSON of `tokenizers`."""
+
+    serialized: bytes
+    rebuilt: str
+    rewrites_text: bool
+    adds_prefix: bool
+    keeps_words_apart: bool
+
+    @classmethod
+    def from_bytes(cls, serialized: bytes) -> "PieceTokenizer":
+        if len(serialized) > _MAX_MODEL_BYTES:
+            raise ValueError(f"A model of more than {_MAX_MODEL_BYTES} bytes is too large to broadcast.")
+        model = PieceModel.parse(serialized)
+        return cls(
+            serialized,
+            model.tokenizer().to_str(),
+            rewrites_text=bool(model.character_map) or model.squeezes_spaces,
+            adds_prefix=model.adds_prefix,
+            keeps_words_apart=not any(MARKER in piece.text.lstrip(MARKER) for piece in model.pieces),
+        )
+
+    @classmethod
+    def load(cls, name: str = "piece_bpe_32k.model", folder: str | None = None) -> "PieceTokenizer":
+        """Read a model from a local folder, by default the one that `TOKENIZER_DIR` names."""
+        folder = folder or os.environ.get("TOKENIZER_DIR")
+        if not folder:
+            raise ValueError("Pass the folder of the tokenizer, or name it in TOKENIZER_DIR.")
+        return cls.from_bytes(Path(folder, name).read_bytes())
 
 
 def _fields(message: bytes) -> dict[int, list]:

@@ -12,10 +12,11 @@ from waypost.llm.jaccard import similarity_groups
 from waypost.llm.licences import scan_licences, train_licence_model
 from waypost.llm.lines import drop_frequent_lines
 from waypost.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
+from waypost.llm.piece_model import PieceTokenizer
 from waypost.llm.quality import score_quality, train_quality_rules
 from waypost.llm.repeats import remove_repeats
 from waypost.llm.tables import is_held_out, read_table, training_labels
-from waypost.llm.tokenization import PieceTokenizer, decode, encode, verify_parity
+from waypost.llm.tokenization import encode
 from waypost.llm.top_k import quantize, top_k
 from waypost.llm.warc import read_archives, resolve_revisits, write_archives
 from waypost.storage.scratch import scratch_path
@@ -27,9 +28,7 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, whether they decode to its text, and whether `sentencepiece` gives the same."""
-    model = PieceTokenizer.load()
-    checked = decode(verify_parity(encode(_texts(spark, data_dir), model), model), model)
-    return checked.selectExpr("doc_id", "token_ids", "n_tokens", "decoded = coalesce(text, '') AS round_trip", "parity")
+    return encode(_texts(spark, data_dir), PieceTokenizer.load(), verify=True).drop("text")
 
 
 BENCHMARK_CONTAMINATION_SQL = r"""

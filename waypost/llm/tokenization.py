@@ -1,68 +1,43 @@
 """Encode and decode texts with a SentencePiece model, through the `tokenizers` library.
 
 The model is rebuilt once on the driver and broadcast, so executors need no access to its file.
-Tasks encode whole batches on several threads. Nothing is shuffled, `doc_id` is not read, and
-repeated rows each get their result.
+Tasks encode whole batches on `threads` threads: by default their `spark.task.cpus`, and at least two.
+Nothing is shuffled, `doc_id` is not read, and repeated rows each get their result.
 """
 
-import os
-from collections.abc import Callable
-from dataclasses import dataclass
-from pathlib import Path
+from collections.abc import Callable, Sequence
+from dataclasses import astuple
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from waypost.llm.batches import Describe, annotate
-from waypost.llm.piece_model import PieceModel
+from waypost.llm.batches import annotate
+from waypost.llm.piece_codec import PieceCodec
+from waypost.llm.piece_model import PieceTokenizer
 
-_MAX_MODEL_BYTES = 64 * 2**20
-_BATCH_SIZE = 2**19
-_TOKEN_IDS = pa.list_(pa.int32())
+_BATCH_SIZE = 8 * 2**20
 
 
-@dataclass(frozen=True)
-class PieceTokenizer:
-    """A model file's bytes, and the same model in the JSON of the `tokenizers` library."""
-
-    serialized: bytes
-    rebuilt: str
-
-    @classmethod
-    def from_bytes(cls, serialized: bytes) -> "PieceTokenizer":
-        if len(serialized) > _MAX_MODEL_BYTES:
-            raise ValueError(f"A model of more than {_MAX_MODEL_BYTES} bytes is too large to broadcast.")
-        return cls(serialized, PieceModel.parse(serialized).tokenizer().to_str())
-
-    @classmethod
-    def load(cls, name: str = "piece_bpe_32k.model", folder: str | None = None) -> "PieceTokenizer":
-        """Read a model from a folder on the driver, by default the one that `TOKENIZER_DIR` names."""
-        folder = folder or os.environ.get("TOKENIZER_DIR")
-        if not folder:
-            raise ValueError("Pass the folder of the tokenizer, or name it in TOKENIZER_DIR.")
-        return cls.from_bytes(Path(folder, name).read_bytes())
-
-
-def encode(docs: DataFrame, model: PieceTokenizer, threads: int | None = None) -> DataFrame:
+def encode(docs: DataFrame, model: PieceTokenizer, verify: bool = False, threads: int | None = None) -> DataFrame:
     """Add each whole text's `token_ids` and their number, `n_tokens`. A null or empty text has none.
 
-    A task uses `threads` threads: by default its `spark.task.cpus`, and at least two.
+    With `verify`, two more columns tell whether the `sentencepiece` library gives the same ids
+    (`parity`), and whether the ids decode to exactly the text (`round_trip`). The latter is false
+    where the model's normal form loses something, as for a text that holds the marker ▁ itself.
     """
-    backend = _backend(docs, model, threads)
-
-    def start() -> Describe:
-        tokenizer = backend()
-
-        def describe(batch: pa.RecordBatch) -> list[pa.Array]:
-            encodings = tokenizer.encode_batch_fast(_texts(batch), add_special_tokens=False)
-            token_ids = pa.array([encoding.ids for encoding in encodings], _TOKEN_IDS)
-            return [token_ids, token_ids.value_lengths().cast(pa.int64())]
 
-        return describe
+    def describe(codec: PieceCodec, batch: pa.RecordBatch) -> list[pa.Array]:
+        texts = _texts(batch)
+        token_ids = codec.encode(texts)
+        columns = [token_ids, token_ids.value_lengths().cast(pa.int64())]
+        if verify:
+            restored = [text == decoded for text, decoded in zip(texts, codec.decode(token_ids))]
+            columns += [codec.parity(texts, token_ids), pa.array(restored, pa.bool_())]
+        return columns
 
-    return annotate(docs, "token_ids array<int>, n_tokens bigint", start, "text", _BATCH_SIZE)
+    added = "token_ids array<int>, n_tokens bigint" + (", parity boolean, round_trip boolean" if verify else "")
+    return _with_codec(docs, model, threads, describe, added, "text")
 
 
 def decode(rows: DataFrame, model: PieceTokenizer, threads: int | None = None) -> DataFrame:
@@ -71,53 +46,38 @@ def decode(rows: DataFrame, model: PieceTokenizer, threads: int | None = None) -
     A null list spells the empty text. Control pieces, null ids and ids outside the vocabulary spell
     nothing, and byte pieces that are no valid UTF-8 spell U+FFFD.
     """
-    backend = _backend(rows, model, threads)
 
-    def start() -> Describe:
-        tokenizer = backend()
-        size = tokenizer.get_vocab_size()
+    def describe(codec: PieceCodec, batch: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array(codec.decode(batch["token_ids"]), pa.string())]
 
-        def describe(batch: pa.RecordBatch) -> list[pa.Array]:
-            lists = (ids.values.to_numpy(zero_copy_only=False) for ids in batch["token_ids"].fill_null([]))
-            known = [ids[(ids >= 0) & (ids < size)].astype(int).tolist() for ids in lists]
-            return [pa.array(tokenizer.decode_batch(known, skip_special_tokens=False), pa.string())]
-
-        return describe
-
-    return annotate(rows, "decoded string", start, "token_ids", _BATCH_SIZE)
+    return _with_codec(rows, model, threads, describe, "decoded string", "token_ids")
 
 
 def verify_parity(encoded: DataFrame, model: PieceTokenizer, threads: int | None = None) -> DataFrame:
-    """Add `parity`: whether the `sentencepiece` library gives exactly `token_ids` for the whole `text`."""
-    serialized = encoded.sparkSession.sparkContext.broadcast(model.serialized)
-    threads = _thread_count(encoded, threads)
-
-    def start() -> Describe:
-        processor = SentencePieceProcessor(model_proto=serialized.value)
-
-        def describe(batch: pa.RecordBatch) -> list[pa.Array]:
-            expected = pa.array(processor.encode(_texts(batch), num_threads=threads), batch["token_ids"].type)
-            return [pa.array([found == wanted for found, wanted in zip(batch["token_ids"], expected)], pa.bool_())]
-
-        return describe
-
-    return annotate(encoded, "parity boolean", start, "text", _BATCH_SIZE)
+    """Add `parity` to rows encoded earlier: whether the `sentencepiece` library gives `token_ids` for `text`."""
 
+    def describe(codec: PieceCodec, batch: pa.RecordBatch) -> list[pa.Array]:
+        return [codec.parity(_texts(batch), batch["token_ids"])]
 
-def _thread_count(rows: DataFrame, threads: int | None) -> int:
-    return threads or max(int(rows.sparkSession.conf.get("spark.task.cpus", "1")), 2)
+    return _with_codec(encoded, model, threads, describe, "parity boolean", "text")
 
 
-def _backend(rows: DataFrame, model: PieceTokenizer, threads: int | None) -> Callable[[], Tokenizer]:
-    """A function that opens the rebuilt tokenizer inside a task."""
-    rebuilt, threads = rows.sparkSession.sparkContext.broadcast(model.rebuilt), _thread_count(rows, threads)
+def _with_codec(
+    rows: DataFrame,
+    model: PieceTokenizer,
+    threads: int | None,
+    describe: Callable[[PieceCodec, pa.RecordBatch], Sequence[pa.Array]],
+    added: str,
+    sized_by: str,
+) -> DataFrame:
+    spark = rows.sparkSession
+    shared = spark.sparkContext.broadcast(astuple(model))
+    threads = threads or max(int(spark.conf.get("spark.task.cpus", "1")), 2)
 
-    def open_tokenizer() -> Tokenizer:
-        # The library sizes its thread pool from the environment when a worker process first uses it.
-        os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
-        return Tokenizer.from_str(rebuilt.value)
+    def start() -> Callable[[pa.RecordBatch], Sequence[pa.Array]]:
+        return partial(describe, PieceCodec(PieceTokenizer(*shared.value), threads))
 
-    return open_tokenizer
+    return annotate(rows, added, start, sized_by, _BATCH_SIZE)
 
 
 def _texts(batch: pa.RecordBatch) -> list[str]:
