@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from waypost.llm.decontamination import decontaminate
 from waypost.llm.jaccard import drop_near_duplicates
 from waypost.llm.lines import drop_frequent_lines
+from waypost.llm.piece_model import PieceTokenizer
 from waypost.llm.quality import keep_good_documents, train_quality_rules
 from waypost.llm.tables import read_table, training_labels
-from waypost.llm.tokenization import PieceTokenizer, encode
+from waypost.llm.tokenization import encode
 from waypost.session import build_session
 from waypost.storage.scratch import Succession, scratch_scope
 
@@ -28,9 +29,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents have. Every document stays, even if it is left empty."""
+    """Remove the lines that ten or more documents have, and the documents that consisted of nothing else."""
     others = F.struct("*").withField("text", F.lit("")).alias("document")
     stripped = drop_frequent_lines(docs.select("doc_id", "text", others))
+    stripped = stripped.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     restored = stripped.select(F.col("document").withField("text", F.col("text")).alias("document"))
     return _recount(restored.select("document.*"))
 
