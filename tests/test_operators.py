@@ -28,6 +28,9 @@ pytestmark = pytest.mark.usefixtures("as_if_huge")
 POINTS = "id bigint, lat double, lon double"
 EDGES = "src bigint, dst bigint"
 
+# Spark would merge the partitions of a few hundred rows into one, however they are spread.
+UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def largest_share(rows):
     """The share of the rows that the busiest task holds."""
@@ -76,7 +79,8 @@ def test_a_lookup_table_too_large_to_broadcast_gives_the_same_rows(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
-def test_outer_lookups_spread_a_crowded_key_and_a_crowded_null(spark, how):
+def test_outer_lookups_spread_a_crowded_key_and_a_crowded_null(spark, configure, how):
+    configure(UNMERGED_PARTITIONS)
     rows = spark.range(1_500).selectExpr("nullif(id % 3, 2) AS key", "id")
     table = frame(spark, [(0, "a"), (0, "b"), (None, "c")], "key bigint, v string")
     found = look_up(rows, table, ["key"], how)
@@ -157,7 +161,7 @@ def test_the_nearer_of_two_centres_a_few_centimetres_apart_wins(spark, configure
 
 
 def test_unlocated_rows_and_one_fixed_point_spread_over_tasks_with_a_long_place_list(spark, configure):
-    configure({INLINE_PLACES.key: 0})
+    configure({INLINE_PLACES.key: 0, **UNMERGED_PARTITIONS})
     rows = spark.range(1_200).selectExpr("id", "if(id < 600, NULL, 1D) AS lat", "2D AS lon", "'text' AS message")
     zoned = ZoneMap(frame(spark, [("1", 0.0, 0.0)], "id string, lat double, lon double")).annotate(rows)
     assert dict(zoned.groupBy("zone_id").count().collect()) == {None: 600, "1": 600}

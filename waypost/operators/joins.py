@@ -76,7 +76,8 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
             f"int(pmod(xxhash64({content}), coalesce({own}_blocks, 1))) AS {own}_block",
             f"explode(sequence(0, coalesce({other}_blocks, 1) - 1)) AS {other}_block",
         )
-        return blocked.repartition(shuffle_partitions(rows.sparkSession), *block_keys)
+        # Only an inner join can multiply its input, so only there must small partitions stay apart.
+        return blocked.repartition(shuffle_partitions(rows.sparkSession), *block_keys) if how == "inner" else blocked
 
     joined = in_blocks(left, "left", "right").join(in_blocks(right, "right", "left").hint("merge"), block_keys, how)
     return joined.drop("left_block", "right_block")
