@@ -12,6 +12,7 @@ from tests.llm.corpus import ODD_ROWS, documents, physical_plan, prose, stored_r
 from waypost.llm.quality import keep_good_documents, score_quality, text_statistics, train_quality_rules
 from waypost.llm.queries import quality_scores
 from waypost.llm.rule_ensemble import RuleEnsemble
+from waypost.llm.samples import bounded_sample
 
 LABELS = pa.schema([("doc_id", pa.int64()), ("quality", pa.int32())])
 
@@ -50,6 +51,11 @@ def test_a_conjunction_is_learnt_as_few_rules_and_compiled(spark):
     assert [round(row[0]) for row in points.select(model.probability(F.struct("*"))).collect()] == [1, 0, 0]
 
 
+def test_a_training_sample_has_its_size_whatever_the_partitioning(spark):
+    first, second = (rows_of(bounded_sample(spark.range(0, 9_000, 1, parts), "id", 100, 0)) for parts in (1, 7))
+    assert first == second and len(set(first)) == 100
+
+
 def test_odd_documents_and_labels(spark):
     rows = [(number, prose(number, 50) if number % 2 else "BUY!! " * (20 + number)) for number in range(80)]
     marks = [(number, number % 2) for number in range(60)]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from waypost.llm.columns import let, whole_text, with_fields
 from waypost.llm.licence_notices import LOOKALIKES, NOTICES
 from waypost.llm.logistic import SparseIndicators, fit_lasso, softmax
+from waypost.llm.samples import bounded_sample
 
 UNKNOWN = "unknown"
 
@@ -173,8 +174,7 @@ def _ngrams(words: Sequence[str]) -> set[str]:
 
 def _background(docs: DataFrame, count: int, seed: int) -> list[list[str]]:
     """The words of one ordinary paragraph from each of at most `count` documents, chosen by hash."""
-    lot = F.xxhash64(F.lit(seed), "text")
-    sample = docs.select(whole_text().alias("text")).orderBy(lot).limit(count)
+    sample = bounded_sample(docs.select(whole_text().alias("text")), "text", count, seed)
     ordinary = F.filter(
         _paragraphs(F.col("text")),
         lambda paragraph: (F.length(paragraph) <= _LONGEST_EXAMPLE) & ~paragraph.rlike(_MAY_BE_A_NOTICE),

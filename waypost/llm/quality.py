@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from waypost.llm.columns import let, whole_text, with_fields
 from waypost.llm.rule_ensemble import RuleEnsemble
+from waypost.llm.samples import bounded_sample
 
 
 def text_statistics(text: Column) -> Column:
@@ -63,16 +64,15 @@ def train_quality_rules(docs: DataFrame, labels: DataFrame, max_rows: int = 20_0
     """Fit rules to the documents that `labels` (doc_id, quality) marks as 0 or 1.
 
     At most `max_rows` labels take part, chosen by a hash of the id, and only the statistics of their
-    documents reach the driver. Other and null labels, and null ids, are ignored. A label that is
-    repeated counts once, and a document with both labels counts once for each.
+    documents reach the driver. Other and null labels, and null ids, are ignored. Repeated labels and
+    repeated documents count once, and a document with both labels counts once for each.
     """
-    lot = F.xxhash64(F.lit(seed), "doc_id")
     usable = labels.select("doc_id", F.col("quality").cast("int")).where("doc_id IS NOT NULL AND quality IN (0, 1)")
-    present = usable.distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = F.broadcast(present.orderBy(lot, "quality").limit(max_rows))
+    present = usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    sample = F.broadcast(bounded_sample(present, "doc_id", max_rows, seed))
     examples = docs.select("doc_id", "text").join(sample, "doc_id")
-    measured = examples.select("doc_id", "quality", F.inline(F.array(text_statistics(whole_text()))))
-    table = measured.orderBy(lot, *measured.columns).limit(max_rows).drop("doc_id").toArrow()
+    measured = examples.select("doc_id", "quality", F.inline(F.array(text_statistics(whole_text())))).distinct()
+    table = measured.orderBy(F.xxhash64(*measured.columns)).limit(max_rows).drop("doc_id").toArrow()
     features = {name: table[name].to_numpy() for name in table.column_names if name != "quality"}
     return RuleEnsemble.fit(features, table["quality"].to_numpy().astype(np.int64), seed=seed)
 
