@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, great_circle_km, rows_of
 from tests.tables import events_frame, join, message, three_zones
 from waypost.operators import grid, proximity
 from waypost.operators.joins import balanced_join
+from waypost.plans.friends.nearby import find_repeated_encounters
 from waypost.plans.friends.suggestions import backtest_suggestions, build_candidate_funnel, rank_suggestions
 
 
@@ -52,17 +53,33 @@ def test_a_crowd_on_a_zone_border_against_brute_force(spark):
     assert_same_rows(rows_of(backtest_suggestions(events, feed, three_zones(spark))), expected)
 
 
-@pytest.mark.parametrize("report", ["ranking", "backtest", "funnel"])
-def test_a_crowd_of_two_million_pairs_gives_no_large_join(spark, monkeypatch, report):
-    joined = []
+@pytest.fixture
+def joined(monkeypatch):
+    """The number of rows that each spatial join gives, before any of them is filtered out."""
+    sizes = []
 
     def counting_join(*arguments):
         result = balanced_join(*arguments)
-        joined.append(result.count())
+        sizes.append(result.count())
         return result
 
     for module in (grid, proximity):
         monkeypatch.setattr(module, "balanced_join", counting_join)
+    return sizes
+
+
+def test_none_of_many_busy_accounts_is_compared_with_itself(spark, joined):
+    rows = [
+        message(None, user, at=(0.001, 10 + step / 1e6), datetime=f"2024-01-0{on} 10:00:00")
+        for user, step, on in itertools.product(range(20), range(40), (1, 2))
+    ]
+    encounters = find_repeated_encounters(events_frame(spark, rows))
+    assert sorted(rows_of(encounters)) == [(*pair, 2, 2, 0.0, False) for pair in itertools.combinations(range(20), 2)]
+    assert joined == [2 * 190 * 40 * 40]
+
+
+@pytest.mark.parametrize("report", ["ranking", "backtest", "funnel"])
+def test_a_crowd_of_two_million_pairs_gives_no_large_join(spark, joined, report):
     events = events_of(spark, crowd(2_000, 10.0, 0.002), lambda _: [1])
     if report == "ranking":
         assert rank_suggestions(events).count() == 5 * 2_000

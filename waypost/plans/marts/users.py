@@ -59,35 +59,39 @@ def user_profiles(kept: DataFrame, order: Sequences, timezone_prefix: str = TIME
 def _itineraries(kept: DataFrame, order: Sequences) -> DataFrame:
     """Reduce each sender's messages to the few that decide their row.
 
-    These are the messages on both sides of a change of city, and the last one before the final date.
-    `route` lists their cities in order and `visits` their (date, city). Both grow with the sender's
-    moves, which the mart lists anyway, and not with their messages. `latest` is the message with
-    the greatest device time.
+    These are the moves, and the first message overall, with a date, and of each of the last two dates.
+    `route` lists their cities in order, which the mart needs anyway. `visits` lists their distinct
+    (date, city), which the calendar bounds. `latest` is the message with the greatest device time.
     """
     in_order = f"OVER ({order.window})"
     overall = f"OVER ({order.window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     marked = order.spread(kept.select("user_id", "date", "message_id", "city", "datetime")).selectExpr(
         "*",
-        f"NOT (city <=> lag(city) {in_order} AND city <=> lead(city) {in_order}) AS is_turn",
-        f"date < max(date) {overall} AND lead(date) {in_order} = max(date) {overall} AS is_eve",
+        f"NOT city <=> lag(city) {in_order} AS is_move",
+        f"lag(date) {in_order} AS date_before",
         f"datetime = max(datetime) {overall} AS is_latest",
     )
+    opens_date = "NOT date <=> date_before"
+    is_stop = f"is_move OR ({opens_date} AND (date_before IS NULL OR date >= max(date_before) {overall})) AS is_stop"
     collected = named(
-        stops="sort_array(collect_list(struct(date, message_id, city)) FILTER (WHERE is_turn OR is_eve))",
+        stops="sort_array(collect_list(struct(date, message_id, city)) FILTER (WHERE is_stop))",
         latest="max(struct(datetime, message_id, city)) FILTER (WHERE is_latest)",
     )
+    visits = "array_distinct(arrays_zip(stops.date, stops.city)) AS visits"
     pieces = (
-        marked.where("is_turn OR is_eve OR is_latest")
+        marked.where(f"is_move OR {opens_date} OR is_latest")
+        .selectExpr("*", is_stop)
+        .where("is_stop OR is_latest")
         .groupBy(*order.parts)
         .agg(*collected)
-        .selectExpr(*order.parts, "stops.city AS route", "arrays_zip(stops.date, stops.city) AS visits", "latest")
+        .selectExpr(*order.parts, "stops.city AS route", visits, "latest")
     )
     if not order.hot_keys:
         return pieces
     return pieces.groupBy("user_id").agg(
         *named(
             route="flatten(sort_array(collect_list(struct(slice, route))).route)",
-            visits="flatten(sort_array(collect_list(struct(slice, array_distinct(visits) AS visits))).visits)",
+            visits="flatten(sort_array(collect_list(struct(slice, visits))).visits)",
             latest="max(latest)",
         )
     )
