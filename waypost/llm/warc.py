@@ -39,20 +39,20 @@ _COMPRESSION_LEVEL = 3
 def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """Decide for each page (page_id, url, html) whether it is stored or refers to another.
 
-    Returns `page_id`, `url`, `payload`, `sha1`, `copy` (which numbers rows with the same id and payload)
-    and `original`: null for a response, and the (page_id, url) of the response for a revisit.
+    Returns `page_id`, `url`, `payload`, `sha1`, `copy` (which numbers repeated rows)
+    and `original`: null for a response, and the (page_id, url, sha1) of the response for a revisit.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     captures = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
-    captures = captures.withColumn("sha1", F.sha1("payload")).withColumn("capture", F.concat_ws(":", "sha1", "page_id"))
-    headers = materialize(captures.where(F.length("payload") >= min_bytes).drop("payload"), "warc-headers")
-    originals = headers.groupBy("sha1").agg(*named(original="max(struct(page_id, url))", records="count(*)"))
+    captures = captures.withColumn("sha1", F.sha1("payload")).withColumn("capture", F.struct("page_id", "url", "sha1"))
+    headers = materialize(captures.where(F.length("payload") >= min_bytes).select("sha1", "capture"), "warc-headers")
+    originals = headers.groupBy("sha1").agg(*named(original="max(capture)", records="count(*)"))
     originals = materialize(originals.where("records > 1").drop("records"), "warc-originals")
-    references = balanced_join(headers.select("sha1", "capture").distinct(), originals, ["sha1"]).drop("sha1")
+    references = balanced_join(headers.distinct(), originals, ["sha1"]).drop("sha1")
 
     spread = captures.repartition(shuffle_partitions(pages.sparkSession), "capture")
-    numbered = spread.withColumn("copy", F.expr("row_number() OVER (PARTITION BY capture ORDER BY url DESC)"))
-    original = F.expr("if(copy = 1 AND page_id <=> original.page_id, NULL, original)")
+    numbered = spread.withColumn("copy", F.expr("row_number() OVER (PARTITION BY capture ORDER BY page_id)"))
+    original = F.expr("if(copy = 1 AND capture = original, NULL, original)")
     return numbered.join(references, "capture", "left").withColumn("original", original).drop("capture")
 
 
@@ -130,13 +130,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def _page_record(page: dict, run: uuid.UUID, date: str) -> bytes:
-    def record_id(page_id: int | None, copy: int) -> str:
-        return f"<{uuid.uuid5(run, f'{page_id}/{copy}/' + page['sha1']).urn}>"
+    def record_id(capture: dict, copy: int) -> str:
+        name = repr((capture["page_id"], capture["url"], capture["sha1"], copy))
+        return f"<{uuid.uuid5(run, name).urn}>"
 
     original, payload = page["original"], page["payload"]
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": record_id(page["page_id"], page["copy"]),
+        "WARC-Record-ID": record_id(page, page["copy"]),
         "WARC-Date": date,
         "WARC-Target-URI": _header_uri(page["url"]),
         "WARC-Payload-Digest": f"sha1:{digest(payload)}",
@@ -146,7 +147,7 @@ def _page_record(page: dict, run: uuid.UUID, date: str) -> bytes:
     if original:
         fields |= {
             "WARC-Profile": IDENTICAL_PAYLOAD_PROFILE,
-            "WARC-Refers-To": record_id(original["page_id"], 1),
+            "WARC-Refers-To": record_id(original, 1),
             "WARC-Refers-To-Target-URI": _header_uri(original["url"]),
             "WARC-Refers-To-Date": date,
         }
