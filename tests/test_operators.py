@@ -74,7 +74,7 @@ def test_a_crowded_key_is_joined_by_all_tasks(spark):
 
 def test_a_lookup_table_too_large_to_broadcast_gives_the_same_rows(spark):
     rows = spark.range(400).selectExpr("id DIV 300 AS key", "id")
-    table = spark.range(3).selectExpr("id AS key", "7 AS v")
+    table = spark.range(3).selectExpr("id AS key", "7 AS v", "8 AS left_blocks", "9 AS right_block")
     assert rows_of(look_up(rows, table, ["key"])) == rows_of(rows.join(table, "key"))
 
 

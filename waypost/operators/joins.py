@@ -64,23 +64,23 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     crowded, measured = materialize_measured(crowded, "crowded-keys", work="sum(work)")
     # A key with a negligible share of the work needs no splitting, and the others are few enough to broadcast.
     crowded = crowded.where(F.col("work") >= (measured["work"] or 0) / _MAX_SPLIT_KEYS).drop("work")
-    crowded = F.broadcast(crowded.withColumnsRenamed({key: f"crowded_{key}" for key in keys}))
-    is_same_key = F.expr(" AND ".join(f"{key} <=> crowded_{key}" for key in keys))
-    block_keys = [*keys, "left_block", "right_block"]
+    crowded = F.broadcast(crowded.withColumnsRenamed({key: f"__{key}" for key in keys}))
+    is_same_key = F.expr(" AND ".join(f"{key} <=> __{key}" for key in keys))
+    block_keys = [*keys, "__left_block", "__right_block"]
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
         columns = [f"`{name}`" for name in rows.columns]
         content = ", ".join(f"`{field.name}`" for field in rows.schema if not field.metadata.get(BULKY))
         blocked = rows.join(crowded, is_same_key, "left").selectExpr(
             *columns,
-            f"int(pmod(xxhash64({content}), coalesce({own}_blocks, 1))) AS {own}_block",
-            f"explode(sequence(0, coalesce({other}_blocks, 1) - 1)) AS {other}_block",
+            f"int(pmod(xxhash64({content}), coalesce(__{own}_blocks, 1))) AS __{own}_block",
+            f"explode(sequence(0, coalesce(__{other}_blocks, 1) - 1)) AS __{other}_block",
         )
         # Only an inner join can multiply its input, so only there must small partitions stay apart.
         return blocked.repartition(shuffle_partitions(rows.sparkSession), *block_keys) if how == "inner" else blocked
 
     joined = in_blocks(left, "left", "right").join(in_blocks(right, "right", "left").hint("merge"), block_keys, how)
-    return joined.drop("left_block", "right_block")
+    return joined.drop("__left_block", "__right_block")
 
 
 def repeat_rows(rows: DataFrame, times: str, growth: int) -> DataFrame:
@@ -113,7 +113,7 @@ def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
         .agg(*named(left_seen="greatest(count_if(is_left), 1)", right_seen="greatest(count_if(NOT is_left), 1)"))
     )
     blocks = [
-        f"int(least(ceil({side}_seen / {per_block}), {_MAX_BLOCKS_PER_SIDE})) AS {side}_blocks"
+        f"int(least(ceil({side}_seen / {per_block}), {_MAX_BLOCKS_PER_SIDE})) AS __{side}_blocks"
         for side in ("left", "right")
     ]
     return sizes.selectExpr(*keys, *blocks, "double(left_seen) * right_seen AS work").where(f"work > {per_block**2}")
