@@ -113,9 +113,9 @@ def test_all_pairs_within_a_radius_are_found_once(spark, radius_km):
     assert sorted(rows_of(pairs_within(table, table, radius_km).select("id_left", "id_right"))) == expected
 
 
-@pytest.mark.parametrize("count", [2, 150])
-def test_nearest_others_are_found_at_any_distance(spark, count):
-    points, expected = scattered(count, 3.0), []
+@pytest.mark.parametrize(("count", "degrees"), [(2, 3.0), (150, 3.0), (400, 0.00003)])
+def test_nearest_others_are_found_at_any_distance_and_density(spark, count, degrees):
+    points, expected = scattered(count, degrees), []
     for own, position in points.items():
         distances = {other: great_circle_km(position, points[other]) for other in points if other != own}
         nearest = sorted(distances, key=lambda other: (round(distances[other] * 1000), other))[:3]

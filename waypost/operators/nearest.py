@@ -2,18 +2,20 @@
 
 Spark cuts space into *tiles*: a grid cell of queries together with every target that could be
 among the nearest of one of them. Cells are split until a tile's targets fit a task, and a tile with
-many queries is dealt out in blocks. Each task then searches its own tile.
+many queries is dealt out in blocks. Each task then searches its own tile. Where a crowd is too dense
+for the finest cells, its targets are dealt out in parts too, and the best of all parts are ranked again.
 """
 
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waypost.functions.columns import sided
+from waypost.functions.columns import named, sided
 from waypost.functions.geo import EARTH_RADIUS_KM, haversine_km
 from waypost.operators import tile_search
 from waypost.operators.extremes import top_per_key
@@ -78,21 +80,35 @@ def _search(queries: DataFrame, targets: DataFrame, ranking: Ranking, on: Sequen
     asking = (
         sided(search.members(left.drop("weight")), "left", ["level"])
         .selectExpr("*", "xxhash64(spark_partition_id(), *) AS lot")
-        .join(tiles.select(*tile, "blocks").distinct(), tile)
-        .selectExpr("* EXCEPT (lot, blocks)", "pmod(lot, blocks) AS block")
+        .join(tiles.select(*tile, "blocks", "parts").distinct(), tile)
+        .select("*", *named(block="pmod(lot, blocks)", part="explode(sequence(0L, parts - 1))"))
+        .drop("lot", "blocks", "parts")
     )
     offered = (
         sided(search.members(right.drop("weight")), "right", ["level"])
         .join(tiles, ["level", "cell_right"])
-        .selectExpr("* EXCEPT (cell_right, blocks)", "explode(sequence(0L, blocks - 1)) AS block")
+        .select("*", *named(block="explode(sequence(0L, blocks - 1))", part="pmod(xxhash64(id_right), parts)"))
+        .drop("cell_right", "blocks", "parts")
     )
-    blocks = asking.groupBy(*tile, "block").cogroup(offered.groupBy(*tile, "block"))
-    found = blocks.applyInArrow(lambda asked, near: rank_tile(asked, near, ranking).select(schema.names), schema)
-    return found.withColumn("distance_km", haversine_km("lat_left", "lon_left", "lat_right", "lon_right"))
+
+    def search_tile(asked: pa.Table, near: pa.Table) -> pa.Table:
+        return rank_tile(asked if len(near) else asked[:0], near, ranking).select(schema.names)
+
+    task = [*tile, "block", "part"]
+    found = asking.groupBy(*task).cogroup(offered.groupBy(*task)).applyInArrow(search_tile, schema)
+    found = found.withColumn("distance_km", haversine_km("lat_left", "lon_left", "lat_right", "lon_right"))
+    if not ranking.skip_own_id or tiles.where("parts > 1").isEmpty():
+        return found
+    order = f"floor(distance_km / {ranking.step_km}D + 0.5D), id_right"
+    return top_per_key(found, [f"{name}_left" for name in (*on, "id")], order, ranking.count)
 
 
 def _cut_tiles(search: CellSearch, ranking: Ranking) -> DataFrame:
-    """(level, cell_left, cell_right, blocks): each cell of queries with the cells of targets that it needs."""
+    """(level, cell_left, cell_right, blocks, parts): each cell of queries with the cells of targets that it needs.
+
+    Only queries with an id of their own can be searched in parts, as their results must be brought together again.
+    """
+    targets = "sum(points_right) OVER (PARTITION BY cell_left)"
     limit = TILE_TARGETS.of(search.left.sparkSession)
 
     def judge(pairs: DataFrame) -> DataFrame:
@@ -109,7 +125,8 @@ def _cut_tiles(search: CellSearch, ranking: Ranking) -> DataFrame:
                 "cell_left",
                 "cell_right",
                 f"ceil(points_left / {_QUERIES_PER_TARGET * limit}) AS blocks",
-                f"is_divisible AND sum(points_right) OVER (PARTITION BY cell_left) > {limit} AS split",
+                f"if({ranking.skip_own_id}, ceil({targets} / {limit}), 1L) AS parts",
+                f"is_divisible AND {targets} > {limit} AS split",
             )
         )
 
