@@ -62,6 +62,8 @@ def test_a_writer_expires_its_own_old_versions_and_only_lists_those_of_earlier_r
         assert len(list(tmp_path.iterdir())) <= 5
     assert table.read().count() == 9
     assert table.superseded() == [f"{tmp_path}/000000000000-full"]
+    with pytest.raises(ValueError, match="superseded"):
+        table.read(3)
 
 
 def test_id_ranges_cover_all_spans_and_leave_out_wide_gaps(spark):

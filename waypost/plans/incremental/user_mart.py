@@ -103,6 +103,7 @@ def user_mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     stored = StoredUserMart(spark, scratch_path(spark, "stored-user-mart"), data.zones())
     stored.start(data.events())
+    before = materialize(stored.mart.read(), "starting-mart")
     for batch in split_by_arrival(data.feed(), 2):
         stored.apply(batch)
-    return label_changes(stored.read(), stored.mart.read(0), "user_id", stored.mart.columns)
+    return label_changes(stored.read(), before, "user_id", stored.mart.columns)

@@ -67,6 +67,8 @@ class KeyedTable:
         `among` holds the leading key columns, the first an integer, and limits the rows to those.
         `where` is a condition on key columns. Both reach the scan, before any rows are merged.
         """
+        if version is not None and version < self._oldest_kept():
+            raise ValueError(f"Version {version} of {self.path} is superseded.")
         live = self._live_versions(version)
         changes = [step.path for step in live if not step.is_full]
         full = read_existing(self.spark, self._schema, [step.path for step in live if step.is_full])
@@ -95,8 +97,8 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """The subfolders before the last full version but one, which no reader needs any longer."""
-        full = [step.number for step in itertools.islice(filter(lambda step: step.is_full, self._finished()), 2)]
-        return [step.path for step in self._subfolders() if len(full) == 2 and step.number < full[1]]
+        oldest = self._oldest_kept()
+        return [step.path for step in self._subfolders() if step.number < oldest]
 
     def upsert(self, version: int, changes: DataFrame) -> None:
         """Merge rows, at most one per key. Does nothing if the table has already reached `version`.
@@ -136,6 +138,10 @@ class KeyedTable:
     def _finished(self) -> Iterator[_Version]:
         return (step for step in self._subfolders() if files.exists(self.spark, f"{step.path}/_SUCCESS"))
 
+    def _oldest_kept(self) -> int:
+        full = (step.number for step in self._finished() if step.is_full)
+        return next(itertools.islice(full, 1, None), 0)
+
     def _live_versions(self, up_to: int | None = None) -> list[_Version]:
         """The finished versions that make up the table, newest first, back to the last full one."""
         live = []
