@@ -91,8 +91,13 @@ def _numbered_hours(sightings: DataFrame, min_days: int) -> DataFrame:
     The `busy_users` of an hour, those seen very often in it, have a `number` from 1. All others have 0.
     """
     is_busy = f"count > {math.isqrt(BLOCK_ROWS.of(sightings.sparkSession))}"
-    days = "size(collect_set(floor(hour / 24)) OVER (PARTITION BY user_id)) AS days"
-    hours = sightings.groupBy("user_id", "hour").count().selectExpr("*", days).where(f"days >= {min_days}")
+    hours = (
+        sightings.groupBy("user_id", "hour")
+        .count()
+        .selectExpr("*", "dense_rank() OVER (PARTITION BY user_id ORDER BY floor(hour / 24)) AS day_no")
+        .selectExpr("*", "max(day_no) OVER (PARTITION BY user_id) AS days")
+        .where(f"days >= {min_days}")
+    )
     busy = hours.where(is_busy).selectExpr(
         "user_id",
         "hour",
