@@ -48,6 +48,10 @@ HISTORIES = {
     "the latest home wins": ([(1, ALBA), (9, BRAE), (10, BRAE)], ("Brae", "Brae", ["Brae"])),
     "just arrived": ([(1, ALBA), (9, BRAE)], ("Brae", "Alba", ["Brae"])),
     "same-day return": ([(1, ALBA), (1, BRAE), (1, ALBA), (2, CORA)], ("Cora", "Brae", ["Brae", "Alba", "Cora"])),
+    "a quiet day between two with moves": (
+        [(1, ALBA), (1, BRAE), (1, ALBA), (2, ALBA), (3, ALBA), (3, CORA)],
+        ("Cora", "Alba", ["Brae", "Alba", "Cora"]),
+    ),
     "unlocated last": ([(1, CORA), (3, NOWHERE)], ("Alba", "Cora", ["Alba"])),
     "undated start": ([(None, BRAE), (1, BRAE), (4, BRAE)], ("Brae", None, None)),
 }

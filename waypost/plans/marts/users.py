@@ -72,7 +72,8 @@ def _itineraries(kept: DataFrame, order: Sequences) -> DataFrame:
         f"datetime = max(datetime) {overall} AS is_latest",
     )
     opens_date = "NOT date <=> date_before"
-    is_stop = f"is_move OR ({opens_date} AND (date_before IS NULL OR date >= max(date_before) {overall})) AS is_stop"
+    eve = f"max(if({opens_date}, date_before, NULL)) {overall}"
+    is_stop = f"is_move OR ({opens_date} AND (date_before IS NULL OR date >= {eve})) AS is_stop"
     collected = named(
         stops="sort_array(collect_list(struct(date, message_id, city)) FILTER (WHERE is_stop))",
         latest="max(struct(datetime, message_id, city)) FILTER (WHERE is_latest)",
