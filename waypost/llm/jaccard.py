@@ -49,6 +49,9 @@ _LINKS = "src bigint, dst bigint, similarity double"
 _SKETCH_SHINGLES = 8
 _WEIGHT_OF_A_SET = 256
 
+# One more tile around a leader costs only a copy of the leader, so these tiles are small and spread evenly.
+_FOLLOWERS_PER_TILE = 32
+
 
 def similarity_groups(
     docs: DataFrame,
@@ -158,8 +161,9 @@ class _SimilarityJoin:
     def _around_leaders(self) -> DataFrame:
         """Seats that put each set opposite its leader: the most typical set under most of its lowest hashes."""
         entries = self._candidates.selectExpr("set_id", "weight", "typicality", "explode(sketch) AS shingle")
+        blocks = f"greatest({self._blocks('sum(weight)')}, ceil(count(*) / {_FOLLOWERS_PER_TILE}))"
         leaders = entries.groupBy("shingle").agg(
-            *named(best="max(struct(typicality, set_id))", blocks=self._blocks("sum(weight)"), sets="count(*)")
+            *named(best="max(struct(typicality, set_id))", blocks=blocks, sets="count(*)")
         )
         offers = look_up(entries.select("set_id", "shingle"), leaders.where("sets > 1").drop("sets"), ["shingle"])
         votes = offers.repartition("set_id").groupBy("set_id", "best")
@@ -246,8 +250,8 @@ class _SimilarityJoin:
                 yield pa.record_batch([links[field].copy() for field in links.dtype.names], schema)
 
         roles = named(is_left="max(is_left)", is_right="max(NOT is_left)", is_home="max(is_home)")
-        seats = seats.groupBy("tile", "set_id", "label").agg(*roles)
-        members = seats.join(self._candidates.select("set_id", "size", "shingles"), "set_id")
+        seats = materialize(seats.groupBy("tile", "set_id", "label").agg(*roles), "seats")
+        members = balanced_join(seats, self._candidates.select("set_id", "size", "shingles"), ["set_id"], "left")
         by_tile = members.repartition(shuffle_partitions(seats.sparkSession), "tile")
         return by_tile.sortWithinPartitions("tile", "set_id").mapInArrow(link, _LINKS)
 
