@@ -56,7 +56,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(pending)
 
 
-def driver_blocks(queries: DataFrame, weight: str, block_weight: int) -> Iterator[pa.Table]:
+def query_blocks(queries: DataFrame, weight: str, block_weight: int) -> Iterator[pa.Table]:
     """Fetch the distinct rows of a query set one block at a time; an empty set is one empty block.
 
     The SQL expression `weight` is summed first, and the rows are hashed into as many blocks as

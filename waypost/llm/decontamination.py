@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm.arrays import bounds_of, merge_spans, owners_of, spread, struct_lists, unpack
-from waypost.llm.batches import Describe, annotate, driver_blocks
+from waypost.llm.batches import Describe, annotate, query_blocks
 from waypost.llm.columns import replace_spans, whole_text
 from waypost.llm.fm_index import FmIndex
 from waypost.llm.words import ASCII_NON_ALPHANUMERICS, Words, split_words
@@ -51,7 +51,7 @@ def find_contamination(
         {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
     )
     passes = Succession(docs.sparkSession, "contamination")
-    for number, block in enumerate(driver_blocks(items, "octet_length(text) + 64", block_bytes)):
+    for number, block in enumerate(query_blocks(items, "octet_length(text) + 64", block_bytes)):
         found = _search_block(passes.store(found) if number else found, block, window)
     return found.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent:d} * n_words"))
 

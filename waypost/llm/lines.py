@@ -3,7 +3,7 @@
 The line index holds no text and no keys. Each of its shards is a minimal perfect hash over the
 distinct line hashes of one hash range, with a fingerprint and a document count per slot: about six
 bytes per distinct line. A shard of documents probes these arrays with its distinct hashes, so lines
-are never joined, no part of the index passes through the driver, and a line that a third of the
+are never joined, no part of the index is collected or broadcast, and a line that a third of the
 corpus has costs one probe per shard.
 """
 

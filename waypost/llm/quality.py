@@ -64,7 +64,7 @@ def train_quality_rules(docs: DataFrame, labels: DataFrame, max_rows: int = 20_0
     """Fit rules to the documents that `labels` (doc_id, quality) marks as 0 or 1.
 
     At most `max_rows` labels take part, chosen by a hash of the id, and only the statistics of their
-    documents reach the driver. Other and null labels, and null ids, are ignored. Repeated labels and
+    documents are collected. Other and null labels, and null ids, are ignored. Repeated labels and
     repeated documents count once, and a document with both labels counts once for each.
     """
     usable = labels.select("doc_id", F.col("quality").cast("int")).where("doc_id IS NOT NULL AND quality IN (0, 1)")
@@ -87,8 +87,8 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = 0.3)
 
     Every row is scored by its text alone, including null and empty texts and repeated rows.
     """
-    verdict = let(quality_score(model), lambda score: F.struct(score, (score >= threshold).cast("int")))
-    return with_fields(docs, verdict, ["score", "predicted"])
+    decision = let(quality_score(model), lambda score: F.struct(score, (score >= threshold).cast("int")))
+    return with_fields(docs, decision, ["score", "predicted"])
 
 
 def keep_good_documents(docs: DataFrame, model: RuleEnsemble, threshold: float = 0.3) -> DataFrame:

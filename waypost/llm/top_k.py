@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypost.llm.batches import driver_blocks
+from waypost.llm.batches import query_blocks
 from waypost.operators.extremes import top_per_key
 from waypost.storage.scratch import scratch_path
 
@@ -55,7 +55,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, block_bytes: in
     candidates, folder = _usable(candidates, "vec_id"), scratch_path(spark, "neighbours")
     squared_length = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
     longest = candidates.selectExpr(f"sqrt(coalesce(max({squared_length}), 0))").first()[0]
-    for block in driver_blocks(_usable(queries, "query_id"), f"8 * (size(vector) + {_BINS})", block_bytes):
+    for block in query_blocks(_usable(queries, "query_id"), f"8 * (size(vector) + {_BINS})", block_bytes):
         vectors = _matrix(block["vector"].combine_chunks())
         # By Cauchy and Schwarz, no score and no partial sum of one is larger than this.
         bound = math.ceil(1.000001 * longest * np.linalg.norm(vectors.astype(float), axis=1).max(initial=0))
