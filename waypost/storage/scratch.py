@@ -61,7 +61,7 @@ def scratch_scope() -> Iterator[None]:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of each query in the block when it ends, not when the driver next collects garbage.
+    """Free the shuffle files of each query in the block when it ends, not at the next garbage collection.
 
     That suits a sequence of heavy steps whose results are all stored.
     """
