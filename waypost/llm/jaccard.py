@@ -43,7 +43,7 @@ TILE_SHINGLES = 500_000
 # The last six are null for a set that has too few shingles in common with the corpus to be similar to any.
 _SETS = (
     "digest binary, set_id bigint, size bigint, "
-    "weight bigint, typicality double, sketch array<bigint>, prefix array<bigint>, indexed int, shingles binary"
+    "shared bigint, typicality double, sketch array<bigint>, prefix array<bigint>, indexed int, shingles binary"
 )
 _LINKS = "src bigint, dst bigint, similarity double"
 _SKETCH_SHINGLES = 8
@@ -110,7 +110,7 @@ class _SimilarityJoin:
         self._rows = materialize(docs.select("doc_id", _digest()), "text-digests")
         with releasing_shuffles(docs.sparkSession):
             self._sets = materialize(_distinct_sets(docs, width, self._threshold, shard_bytes), "shingle-sets")
-        self._candidates = self._sets.where("weight IS NOT NULL")
+        self._candidates = self._sets.where("shared > 0").withColumn("weight", F.col("shared") + _WEIGHT_OF_A_SET)
 
     def groups(self) -> DataFrame:
         """Every row's component, with its text's `digest` and whether it `is_first` in the component."""
@@ -146,7 +146,7 @@ class _SimilarityJoin:
         return copies.join(self._sets.select("digest", "set_id", "size"), "digest")
 
     def _prefixes(self) -> DataFrame:
-        return self._candidates.selectExpr("set_id", "set_id AS label", "size", "weight", "prefix", "indexed")
+        return self._candidates.selectExpr("set_id", "set_id AS label", "size", "shared", "weight", "prefix", "indexed")
 
     def _merges(self, seats: DataFrame) -> tuple[DataFrame, int] | None:
         """The stored and counted (label, merged_into) for the labels that the links in some tiles connect."""
@@ -181,10 +181,11 @@ class _SimilarityJoin:
 
         Of two similar sets, the smaller has a shingle of the other's prefix among the first `indexed`
         of its own. It is *at home* around that shingle's hub, in the band of its size. The larger set
-        comes to that band, which is its own or a lower one.
+        comes to that band, which is its own or a lower one. It stays away if its shingles from this one
+        on are too few to match even the smallest set that is at home under the shingle.
         """
         postings = prefixes.selectExpr("*", "posexplode(prefix) AS (place, shingle)")
-        postings = postings.selectExpr("shingle", "set_id", "label", "size", "weight", "place < indexed AS is_indexed")
+        postings = postings.drop("prefix").withColumn("is_indexed", F.expr("place < indexed"))
         hubs = postings.groupBy("shingle").agg(
             *named(
                 hub="min(if(is_indexed, set_id, NULL))",
@@ -193,9 +194,11 @@ class _SimilarityJoin:
                 is_mixed="min(label) != max(label)",
             )
         )
-        least_partner = f"((size * {self._threshold.numerator} - 1) DIV {self._threshold.denominator} + 1)"
+        part, whole = self._threshold.as_integer_ratio()
+        least_partner = f"((size * {part} - 1) DIV {whole} + 1)"
+        has_enough_left = f"(shared - place) * {part + whole} >= (size + smallest) * {part}"
         around = look_up(postings, hubs.where("hub IS NOT NULL AND is_mixed").drop("is_mixed"), ["shingle"])
-        around = around.where(f"size >= smallest AND {least_partner} <= largest")
+        around = around.where(f"size >= smallest AND {least_partner} <= largest AND {has_enough_left}")
         around = around.groupBy("hub", "set_id", "label", "size", "weight").agg(*named(is_indexed="max(is_indexed)"))
         banded = around.selectExpr("*", f"explode(sequence(length(bin({least_partner})), length(bin(size)))) AS band")
         is_home = "is_indexed AND band = length(bin(size)) AS is_home"
@@ -298,7 +301,7 @@ def _describe_sets(
         shingles, counts = all_shingles[start:stop][is_shared], all_counts[start:stop][is_shared]
         rarest_first = shingles[np.argsort(counts, kind="stable")]
         rows[-1] |= {
-            "weight": shared + _WEIGHT_OF_A_SET,
+            "shared": shared,
             # An original has no shingles that are much rarer than its others, while an edited copy does.
             "typicality": np.count_nonzero(2 * counts > np.median(counts)) / size,
             "sketch": shingles[:_SKETCH_SHINGLES].view(np.int64),
