@@ -1,5 +1,7 @@
+import json
 import random
 import struct
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_ROWS, documents, prose, table_of
+from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, table_of
 from waypost.llm.piece_codec import PieceCodec
 from waypost.llm.piece_model import (
     BPE,
@@ -63,8 +65,9 @@ def handmade_model(algorithm, byte_fallback=True, adds_prefix=True, squeezes_spa
 def assert_parity(serialized, texts):
     expected = SentencePieceProcessor(model_proto=serialized)
     model = PieceTokenizer.from_bytes(serialized)
-    rebuilt, codec = Tokenizer.from_str(model.rebuilt), PieceCodec(model, threads=2)
-    token_ids = codec.encode(texts)
+    rebuilt, codec = Tokenizer.from_str(model.rebuilt), PieceCodec(model, threads=2, verify=True)
+    token_ids, parity = codec.encode(texts)
+    assert all(parity.to_pylist()) and codec.encode(texts) == (token_ids, parity)
     for text, ids, decoded in zip(texts, token_ids.to_pylist(), codec.decode(token_ids), strict=True):
         assert ids == expected.encode(text) == rebuilt.encode(text, add_special_tokens=False).ids, repr(text)
         assert decoded == expected.decode(ids), repr(text)
@@ -89,6 +92,15 @@ def test_character_map_of_the_normaliser_is_rebuilt():
     assert_parity(serialized, random_texts(["ﬁ", "ａ", "①", "é", "\u00a0", "\t", " ", "the", "™"]))
 
 
+def test_verifying_notices_a_wrongly_rebuilt_model(model):
+    # The rebuilt model is corrupted on purpose: it loses the merges that make the piece for "the".
+    rebuilt = json.loads(model.rebuilt)
+    rebuilt["model"]["merges"] = [merge for merge in rebuilt["model"]["merges"] if "".join(merge) != "▁the"]
+    codec = PieceCodec(replace(model, rebuilt=json.dumps(rebuilt)), threads=2, verify=True)
+    for _ in range(2):
+        assert codec.encode(["a cat", "on the mat", ""]).parity.to_pylist() == [True, False, True]
+
+
 @pytest.mark.parametrize("serialized", [b"", b"not a model \xff\xff", handmade_model(3)])
 def test_other_files_are_refused(serialized):
     with pytest.raises(ValueError):
@@ -118,5 +130,8 @@ def test_empty_table(spark, model):
     assert encode(documents(spark, []), model).count() == 0
 
 
-def test_every_stored_document_has_parity(spark, small_data):
-    assert piece_tokens(spark, small_data).selectExpr("every(parity AND round_trip AND n_tokens > 0)").first()[0]
+def test_every_stored_document_has_parity(spark, model, small_data):
+    expected = SentencePieceProcessor(model_proto=model.serialized)
+    texts = dict(stored_rows(small_data, "documents", "doc_id", "text"))
+    found = {row.doc_id: (row.token_ids, *row[-2:]) for row in piece_tokens(spark, small_data).collect()}
+    assert found == {doc_id: (expected.encode(text), True, True) for doc_id, text in texts.items()}

@@ -1,6 +1,6 @@
 """Encode and decode texts with a SentencePiece model, through the `tokenizers` library.
 
-The model is rebuilt once on the driver and broadcast, so executors need no access to its file.
+The model is rebuilt once and broadcast, so executors need no access to its file.
 Tasks encode whole batches on `threads` threads: by default their `spark.task.cpus`, and at least two.
 Nothing is shuffled, `doc_id` is not read, and repeated rows each get their result.
 """
@@ -16,28 +16,29 @@ from waypost.llm.batches import annotate
 from waypost.llm.piece_codec import PieceCodec
 from waypost.llm.piece_model import PieceTokenizer
 
-_BATCH_SIZE = 8 * 2**20
+_BATCH_SIZE = 2**19
 
 
 def encode(docs: DataFrame, model: PieceTokenizer, verify: bool = False, threads: int | None = None) -> DataFrame:
     """Add each whole text's `token_ids` and their number, `n_tokens`. A null or empty text has none.
 
-    With `verify`, two more columns tell whether the `sentencepiece` library gives the same ids
-    (`parity`), and whether the ids decode to exactly the text (`round_trip`). The latter is false
-    where the model's normal form loses something, as for a text that holds the marker ▁ itself.
+    With `verify`, two more columns tell whether the `sentencepiece` library normalises the text
+    alike and gives the same ids for every word (`parity`), and whether the ids decode to exactly the
+    text (`round_trip`). The latter is false where the model's normal form loses something, as for a
+    text that holds the marker ▁ itself.
     """
 
     def describe(codec: PieceCodec, batch: pa.RecordBatch) -> list[pa.Array]:
         texts = _texts(batch)
-        token_ids = codec.encode(texts)
+        token_ids, parity = codec.encode(texts)
         columns = [token_ids, token_ids.value_lengths().cast(pa.int64())]
         if verify:
             restored = [text == decoded for text, decoded in zip(texts, codec.decode(token_ids))]
-            columns += [codec.parity(texts, token_ids), pa.array(restored, pa.bool_())]
+            columns += [parity, pa.array(restored, pa.bool_())]
         return columns
 
     added = "token_ids array<int>, n_tokens bigint" + (", parity boolean, round_trip boolean" if verify else "")
-    return _with_codec(docs, model, threads, describe, added, "text")
+    return _with_codec(docs, model, threads, describe, added, "text", verify)
 
 
 def decode(rows: DataFrame, model: PieceTokenizer, threads: int | None = None) -> DataFrame:
@@ -69,13 +70,14 @@ def _with_codec(
     describe: Callable[[PieceCodec, pa.RecordBatch], Sequence[pa.Array]],
     added: str,
     sized_by: str,
+    verify: bool = False,
 ) -> DataFrame:
     spark = rows.sparkSession
     shared = spark.sparkContext.broadcast(astuple(model))
     threads = threads or max(int(spark.conf.get("spark.task.cpus", "1")), 2)
 
     def start() -> Callable[[pa.RecordBatch], Sequence[pa.Array]]:
-        return partial(describe, PieceCodec(PieceTokenizer(*shared.value), threads))
+        return partial(describe, PieceCodec(PieceTokenizer(*shared.value), threads, verify))
 
     return annotate(rows, added, start, sized_by, _BATCH_SIZE)
 
