@@ -45,7 +45,8 @@ def patchwork(count):
     ("length", "options"),
     [(100, {}), (100, {"shard_bytes": 5_000, "merge_runs": 5}), (1, {}), (7, {"merge_runs": 50}), (300, {})],
 )
-def test_removed_bytes_equal_brute_force(spark, length, options):
+def test_removed_bytes_equal_brute_force(spark, configure, length, options):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     rows = [*patchwork(200), *ODD_ROWS, (500, prose(1, 80)), (500, prose(1, 80)), (501, prose(1, 80))]
     assert_same_rows(results(remove_repeats(documents(spark, rows), length, **options)), brute_force(rows, length))
 

@@ -35,7 +35,6 @@ from waypost.llm.arrays import (
     struct_lists,
     unpack,
 )
-from waypost.llm.batches import whole_groups
 from waypost.llm.shards import COUNT_PACKETS, Census, DocumentShards, to_packets
 from waypost.llm.suffix_array import common_prefixes, suffix_array
 from waypost.session import shuffle_partitions
@@ -74,9 +73,8 @@ def remove_repeats(
         return census.ask(shard, _anchors(*unpack(documents["text"]), length).hashes)
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, "route"):
-            yield from rows.filter(rows["text"].is_null()).select(["shard", "starts", "stops"]).to_batches()
-            yield from _merge_across_shards(rows.filter(rows["text"].is_valid()), length).to_batches()
+        for repeats in _merge_across_shards(batches, length):
+            yield from repeats.to_batches()
 
     counts = census.answer(shards.scan(report_anchors, COUNT_PACKETS))
     runs = shards.meet(counts, partial(_sort_shard, census, length, merge_runs), _RUNS)
@@ -160,8 +158,9 @@ def _sort_shard(
     run_keys, order = stable_sort(anchor_at[windows] * most_splits + parts)
     windows, firsts = windows[order], np.flatnonzero(opens_run(run_keys))
     anchor, part = np.divmod(run_keys[firsts], most_splits)
-    starts, stops = anchors.starts[anchor], anchors.stops[anchor] + length - 1
-    offsets = (windows - anchor_starts[anchor_at[windows]]).astype(np.min_scalar_type(length))
+    run_bounds = np.append(firsts, len(windows))
+    starts, stops = np.minimum.reduceat(origin[windows], firsts), np.maximum.reduceat(origin[windows], firsts) + length
+    offsets = (origin[windows] - starts[owners_of(run_bounds)]).astype(np.min_scalar_type(length))
     doc_ids = pc.fill_null(documents["doc_id"].cast(pa.int64()), np.iinfo(np.int64).max).to_numpy()
     runs = {
         "route": mix(anchors.hashes[anchor] + part.astype(np.uint64)).view(np.int64),
@@ -169,7 +168,7 @@ def _sort_shard(
         "shard": np.full(len(starts), shard, np.int32),
         "start": starts,
         "text": pack(data[spread(starts, stops)], bounds_of(stops - starts)),
-        "offsets": pack(offsets, np.append(firsts, len(windows))),
+        "offsets": pack(offsets, run_bounds),
     }
     return pa.concat_tables([pa.table(runs), own_repeats], promote_options="default")
 
@@ -182,28 +181,49 @@ def _first_occurrences(text: np.ndarray, is_window: np.ndarray, length: int) ->
     return np.minimum.reduceat(order[places], np.flatnonzero(opens_run(strings[places])))
 
 
-def _merge_across_shards(runs: pa.Table, length: int) -> pa.Table:
-    """The repeats among runs that are sorted by route, and within a route from earliest to latest."""
-    text, text_bounds = unpack(runs["text"])
-    offsets, window_bounds = unpack(runs["offsets"], np.min_scalar_type(length))
-    run_of, routes = owners_of(window_bounds), runs["route"].to_numpy()
-
-    # A run that equals an earlier one is repeated as a whole, and takes no part in the merge.
-    contents = [pack(routes, np.arange(len(runs) + 1)), pack(text, text_bounds), pack(offsets, window_bounds)]
-    sizes = pack(np.diff(text_bounds), np.arange(len(runs) + 1))
-    content_numbers = pc.binary_join_element_wise(sizes, *contents, b"").dictionary_encode().indices.to_numpy()
-    distinct = np.flatnonzero(opens_run(np.maximum.accumulate(content_numbers)))
-    is_repeat = np.ones(len(offsets), bool)
-    windows = spread(window_bounds[distinct], window_bounds[distinct + 1])
-    positions = text_bounds[run_of[windows]] + offsets[windows]
-    merged_runs = owners_of(bounds_of(np.diff(window_bounds)[distinct]))
-    is_repeat[windows] = _merge_runs(text, positions, merged_runs, routes[distinct], length)
-
-    shards, order = stable_sort(runs["shard"].to_numpy()[run_of[is_repeat]])
-    return _repeat_packets(shards, (runs["start"].to_numpy()[run_of] + offsets)[is_repeat][order], length)
+def _merge_across_shards(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Table]:
+    """The repeats among runs that are sorted by route, and within a route from earliest to latest.
 
-
-def _merge_runs(text: np.ndarray, positions: np.ndarray, run_of: np.ndarray, routes: np.ndarray, length: int):
+    A copy of an earlier run is repeated as a whole and is let go at once. So a passage that every
+    shard has takes no more memory than one that two have.
+    """
+    waiting = []
+    for batch in batches:
+        rows = pa.table(batch)
+        yield rows.filter(rows["text"].is_null()).select(["shard", "starts", "stops"])
+        runs = pa.concat_tables([*waiting, rows.filter(rows["text"].is_valid())])
+        is_copy = _is_copy(runs)
+        yield _repeats_in(runs.filter(is_copy), length, are_copies=True)
+        runs = runs.filter(~is_copy).combine_chunks()
+        last_route = np.flatnonzero(opens_run(runs["route"].to_numpy())).max(initial=0)
+        yield _repeats_in(runs[:last_route], length)
+        waiting = [runs[last_route:]]
+    for runs in waiting:
+        yield _repeats_in(runs, length)
+
+
+def _is_copy(runs: pa.Table) -> np.ndarray:
+    labels = np.column_stack([runs["route"].to_numpy(), pc.binary_length(runs["text"]).to_numpy()])
+    parts = [pack(labels.ravel(), 2 * np.arange(len(runs) + 1)), runs["text"], runs["offsets"]]
+    numbers = pc.binary_join_element_wise(*parts, b"").combine_chunks().dictionary_encode().indices.to_numpy()
+    return ~opens_run(np.maximum.accumulate(numbers))
+
+
+def _repeats_in(runs: pa.Table, length: int, are_copies: bool = False) -> pa.Table:
+    """The windows that merging whole routes shows to be repeats, or all windows if the runs `are_copies`."""
+    text, text_bounds = unpack(runs["text"])
+    offsets, run_bounds = unpack(runs["offsets"], np.min_scalar_type(length))
+    run_of = owners_of(run_bounds)
+    if not are_copies:
+        is_repeat = _merge_runs(text, text_bounds[run_of] + offsets, run_of, runs["route"].to_numpy(), length)
+        run_of, offsets = run_of[is_repeat], offsets[is_repeat]
+    shards, order = stable_sort(runs["shard"].to_numpy()[run_of])
+    return _repeat_packets(shards, (runs["start"].to_numpy()[run_of] + offsets)[order], length)
+
+
+def _merge_runs(
+    text: np.ndarray, positions: np.ndarray, run_of: np.ndarray, routes: np.ndarray, length: int
+) -> np.ndarray:
     """Merge the sorted runs of each route pairwise until one is left; tell which windows met an earlier equal.
 
     Windows are prefixed with the number of their pair of runs, so one binary search serves all pairs.
