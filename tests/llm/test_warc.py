@@ -10,9 +10,9 @@ from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import prose, stored_rows, table_of
+from tests.llm.corpus import physical_plan, prose, stored_rows, table_of
 from waypost.llm.queries import archived_pages
-from waypost.llm.warc import read_archives, resolve_revisits, write_archives
+from waypost.llm.warc import mark_revisits, read_archives, resolve_revisits, write_archives
 from waypost.llm.warc_format import parse_records
 
 # These pages, including the one that imitates a record, are made up for the test.
@@ -89,6 +89,12 @@ def test_a_crowded_payload_small_files_and_a_huge_page(spark, tmp_path, as_if_hu
     assert len(archives) > 20 and all(b"warcinfo" in next(gzip_members(path)) for path in archives)
 
 
+def test_payloads_are_shuffled_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    page_side = physical_plan(mark_revisits(pages(spark, PAGES))).partition("LocalTableScan")[0]
+    assert page_side.count("Exchange") == 1
+
+
 def test_a_plain_archive_with_an_orphaned_revisit(spark, tmp_path):
     (tmp_path / "other.warc").write_bytes(
         b"WARC/1.0\r\nwarc-type: revisit\r\nWARC-Target-URI: http://b.example/\r\n"

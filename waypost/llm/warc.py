@@ -44,15 +44,17 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     captures = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
-    captures = captures.withColumn("sha1", F.sha1("payload")).withColumn("capture", F.struct("page_id", "url", "sha1"))
-    headers = materialize(captures.where(F.length("payload") >= min_bytes).select("sha1", "capture"), "warc-headers")
-    originals = headers.groupBy("sha1").agg(*named(original="max(capture)", records="count(*)"))
+    # As a join key, a struct can be cast for its nullability, which would shuffle the payloads a second time.
+    identity = "struct(page_id, url, sha1)"
+    captures = captures.withColumn("sha1", F.sha1("payload")).withColumn("capture", F.expr(f"to_json({identity})"))
+    headers = materialize(captures.where(F.length("payload") >= min_bytes).drop("payload"), "warc-headers")
+    originals = headers.groupBy("sha1").agg(*named(original=f"max({identity})", records="count(*)"))
     originals = materialize(originals.where("records > 1").drop("records"), "warc-originals")
-    references = balanced_join(headers.distinct(), originals, ["sha1"]).drop("sha1")
+    references = balanced_join(headers.select("sha1", "capture").distinct(), originals, ["sha1"]).drop("sha1")
 
     spread = captures.repartition(shuffle_partitions(pages.sparkSession), "capture")
     numbered = spread.withColumn("copy", F.expr("row_number() OVER (PARTITION BY capture ORDER BY page_id)"))
-    original = F.expr("if(copy = 1 AND capture = original, NULL, original)")
+    original = F.expr(f"if(copy = 1 AND {identity} = original, NULL, original)")
     return numbered.join(references, "capture", "left").withColumn("original", original).drop("capture")
 
 
