@@ -81,8 +81,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     groups = _SimilarityJoin(docs, width, threshold, SHARD_BYTES, TILE_SHINGLES).groups()
     firsts = groups.where("is_first").select(F.struct("doc_id", "digest").alias("identity"))
     rows = docs.select(F.struct("doc_id", _digest()).alias("identity"), F.struct("*").alias("document"))
-    spread = rows.repartition(shuffle_partitions(docs.sparkSession), "identity")
-    return spread.join(firsts, "identity", "left_semi").dropDuplicates(["identity"]).select("document.*")
+    # Repeated rows merge inside each task, and the join reuses the shuffle that merges the rest.
+    return rows.dropDuplicates(["identity"]).join(firsts, "identity", "left_semi").select("document.*")
 
 
 def similar_pairs(

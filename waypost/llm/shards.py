@@ -13,12 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm.arrays import opens_run, pack, stable_sort, unpack
 from waypost.llm.batches import widened
+from waypost.operators.joins import broadcast_if_small
 from waypost.session import shuffle_partitions
+from waypost.storage.scratch import materialize, materialize_counted
 
 COUNT_PACKETS = "shard int, key_range int, keys binary, counts binary"
 
@@ -27,7 +29,7 @@ _ROW_OVERHEAD_BYTES = 64
 
 def shard_count(docs: DataFrame, shard_bytes: int) -> int:
     """How many shards hold about `shard_bytes` of text each; at least one per shuffle partition."""
-    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    total = docs.agg(F.sum(_row_bytes())).first()[0] or 0
     return max(math.ceil(total / shard_bytes), shuffle_partitions(docs.sparkSession))
 
 
@@ -37,6 +39,9 @@ class DocumentShards:
 
     Every pass sees a shard's documents in the same order: by `doc_id` with nulls last, then by that
     hash. Shard numbers rise with the hash, so (doc_id, shard, place in the shard) orders the corpus.
+
+    Rows with the same id and text have the same hash. Where their repeats outweigh a shard, one row
+    keeps its place and the others are dealt over further shards, which come after all ordinary ones.
     """
 
     rows: DataFrame
@@ -44,10 +49,17 @@ class DocumentShards:
 
     @classmethod
     def of(cls, docs: DataFrame, shard_bytes: int) -> "DocumentShards":
-        count = shard_count(docs, shard_bytes)
-        hashed = docs.select(F.xxhash64("doc_id", "text").alias("row_hash"), F.struct("*").alias("document"))
+        row_hash, size = F.xxhash64("doc_id", "text").alias("row_hash"), _row_bytes()
+        sizes = docs.groupBy(row_hash).agg(F.sum(size).alias("bytes"), (F.sum(size) - F.max(size)).alias("repeated"))
+        is_crowd = F.col("repeated") > shard_bytes
+        sums = sizes.agg(F.sum("bytes"), F.sum(F.when(is_crowd, F.col("repeated")))).first()
+        total, surplus = (value or 0 for value in sums)
+        count = max(math.ceil((total - surplus) / shard_bytes), shuffle_partitions(docs.sparkSession))
+        further = range(count, count + math.ceil(surplus / shard_bytes))
+
         shard = F.shiftright((F.shiftright("row_hash", 32) + 2**31) * count, 32).cast("int")
-        return cls(hashed.withColumn("shard", shard), count)
+        rows = docs.select(row_hash, F.struct("*").alias("document")).withColumn("shard", shard)
+        return cls(_move_repeats(rows, sizes.where(is_crowd), further) if further else rows, further.stop)
 
     def scan(self, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows of `function(shard, documents)` for every shard."""
@@ -123,6 +135,23 @@ class Census:
         return np.append(unpack(answers["counts"], np.uint32)[0], 1)[places.to_numpy()]
 
 
+def _row_bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_OVERHEAD_BYTES
+
+
+def _move_repeats(rows: DataFrame, crowds: DataFrame, shards: range) -> DataFrame:
+    """Deal all rows but one of each `row_hash` in `crowds` over `shards`."""
+    crowds = broadcast_if_small(*materialize_counted(crowds.select("row_hash"), "crowds"))
+    # Only their position tells equal rows apart. It is stored, so that a task that runs again deals them alike.
+    numbered = rows.join(crowds, "row_hash", "left_semi").withColumn("number", F.monotonically_increasing_id())
+    numbered = materialize(numbered, "repeated-rows")
+    firsts = numbered.groupBy("row_hash").agg(F.min("number").alias("number")).selectExpr("number", "true AS stays")
+    elsewhere = (shards.start + F.pmod(F.xxhash64("number"), len(shards))).cast("int")
+    shard = F.when(F.col("stays"), F.col("shard")).otherwise(elsewhere).alias("shard")
+    moved = numbered.join(firsts, "number", "left").select("row_hash", "document", shard)
+    return rows.join(crowds, "row_hash", "left_anti").unionByName(moved)
+
+
 def _total_up(key: tuple, asked: pa.Table) -> pa.Table:
     keys, bounds = unpack(asked["keys"], np.uint32)
     ordered, order = stable_sort(keys)
