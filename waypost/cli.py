@@ -1,6 +1,7 @@
 """Run Waypost's jobs from the command line."""
 
 import argparse
+import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 
@@ -8,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.incremental.event_store import merge_deliveries
+from waypost.plans.incremental.retention import purge_store
 from waypost.plans.incremental.user_mart import StoredUserMart
 from waypost.plans.incremental.zone_mart import StoredZoneMart
 from waypost.plans.ingest.flat_layer import write_flat_layer
@@ -57,6 +59,11 @@ def _merge(spark: SparkSession, store_path: str, deliveries_path: str) -> None:
     merge_deliveries(store_path, read_nested_events(spark, deliveries_path))
 
 
+def _purge(spark: SparkSession, store_path: str, deliveries_path: str, target_path: str, cutoff: dt.date) -> None:
+    purge_store(spark, store_path, deliveries_path, target_path, cutoff).groupBy("event_type").sum().show()
+    print(f"{store_path} still holds the erased values. Delete it once its readers use {target_path}.")
+
+
 def _update(
     spark: SparkSession,
     mart: str,
@@ -149,6 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--seed", type=int, help="makes the sample repeatable")
     add("flatten", write_flat_layer, "write the validated flat layer", "events_path", "layer_path", "quarantine_path")
     add("merge", _merge, "add deliveries to the event store, each once", "store_path", "deliveries_path")
+    summary = "write the event store anew, without its dormant users"
+    purge = add("purge", _purge, summary, "store_path", "deliveries_path", "target_path")
+    purge.add_argument("--cutoff", type=dt.date.fromisoformat, required=True, help="users active since this day stay")
     summary = "apply deliveries to a stored mart, first building it from the events if it is missing"
     paths = ("events_path", "deliveries_path", "cities_path", "root")
     update = add("update", _update, summary, *paths, mart=list(_STORED_MARTS))

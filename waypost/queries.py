@@ -23,6 +23,7 @@ from waypost.plans.graph.contacts import (
 from waypost.plans.incremental.event_store import merge_feed_into_events
 from waypost.plans.incremental.friend_pairs import friend_mart_changes
 from waypost.plans.incremental.localities import upsert_localities
+from waypost.plans.incremental.retention import purge_dormant_users
 from waypost.plans.incremental.user_mart import user_mart_upsert
 from waypost.plans.incremental.zone_mart import zone_mart_incremental
 from waypost.plans.ingest.flat_layer import flat_event_layer, flat_events, located_events, message_scan
@@ -114,6 +115,7 @@ _ALL = (
     stage_roundtrip,
     # Incremental updates
     merge_feed_into_events,
+    purge_dormant_users,
     friend_mart_changes,
     upsert_localities,
     user_mart_upsert,
