@@ -1,5 +1,7 @@
 """One row, repeated until it is a third of the corpus, must neither fill one task nor change a result."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from waypost.llm.jaccard import drop_near_duplicates
 from waypost.llm.lines import drop_frequent_lines
 from waypost.llm.repeats import remove_repeats
 from waypost.llm.shards import DocumentShards
+from waypost.llm.warc import read_archives, resolve_revisits, write_archives
 
 SHARD_BYTES = 16_000
 
@@ -47,3 +50,16 @@ def test_repeated_rows_merge_before_the_only_shuffle_of_the_kept_documents(spark
     before_merging, merging, _ = physical_plan(kept).partition("partial_first(document")
     assert merging and before_merging.count("Exchange") == 1
     assert_same_rows(rows_of(kept), set(crowded_rows()))
+
+
+@pytest.mark.parametrize(("min_bytes", "revisits"), [(0, 599), (100, 0)])
+def test_a_much_repeated_page_is_archived_by_many_tasks(spark, as_if_huge, configure, tmp_path, min_bytes, revisits):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [*[(7, "<p>again</p>")] * 600, (8, "<p>once</p>")]
+    pages = documents(spark, rows).selectExpr("doc_id AS page_id", "NULL AS url", "text AS html")
+    write_archives(pages, str(tmp_path / "archives"), min_bytes)
+    records = resolve_revisits(read_archives(spark, str(tmp_path / "archives"))).collect()
+    assert Counter((record.page_id, record.payload.decode()) for record in records) == Counter(rows)
+    assert [record.refers_to for record in records if record.record_type == "revisit"] == [7] * revisits
+    assert len({record.record_id for record in records}) == len(rows)
+    assert max(Counter(record.archive for record in records).values()) < 200

@@ -55,11 +55,15 @@ class DocumentShards:
         sums = sizes.agg(F.sum("bytes"), F.sum(F.when(is_crowd, F.col("repeated")))).first()
         total, surplus = (value or 0 for value in sums)
         count = max(math.ceil((total - surplus) / shard_bytes), shuffle_partitions(docs.sparkSession))
-        further = range(count, count + math.ceil(surplus / shard_bytes))
+        further = math.ceil(surplus / shard_bytes)
 
         shard = F.shiftright((F.shiftright("row_hash", 32) + 2**31) * count, 32).cast("int")
         rows = docs.select(row_hash, F.struct("*").alias("document")).withColumn("shard", shard)
-        return cls(_move_repeats(rows, sizes.where(is_crowd), further) if further else rows, further.stop)
+        if further:
+            rows, repeats = set_repeats_apart(rows, sizes.where(is_crowd), "row_hash")
+            elsewhere = (count + F.pmod(F.xxhash64("number"), further)).cast("int")
+            rows = rows.unionByName(repeats.withColumn("shard", elsewhere).drop("number"))
+        return cls(rows, count + further)
 
     def scan(self, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows of `function(shard, documents)` for every shard."""
@@ -89,6 +93,17 @@ class DocumentShards:
         return self.meet(packets, run, schema)
 
 
+def set_repeats_apart(rows: DataFrame, crowds: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows with just one left of each `key` in `crowds`, and those taken out, each with a `number` of its own."""
+    crowds = broadcast_if_small(*materialize_counted(crowds.select(key), "crowds"))
+    # Only their position tells equal rows apart. It is stored, so that a task that runs again finds the same numbers.
+    numbered = rows.join(crowds, key, "left_semi").withColumn("number", F.monotonically_increasing_id())
+    numbered = materialize(numbered, "repeated-rows")
+    firsts = numbered.groupBy(key).agg(F.min("number").alias("number")).select("number")
+    staying = numbered.join(firsts, "number", "left_semi").drop("number")
+    return rows.join(crowds, key, "left_anti").unionByName(staying), numbered.join(firsts, "number", "left_anti")
+
+
 def to_packets(shard, key_range, **columns: np.ndarray) -> pa.Table:
     """One row per run of entries with the same shard and key range, either of which may be one number."""
     size = len(next(iter(columns.values())))
@@ -139,19 +154,6 @@ def _row_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_OVERHEAD_BYTES
 
 
-def _move_repeats(rows: DataFrame, crowds: DataFrame, shards: range) -> DataFrame:
-    """Deal all rows but one of each `row_hash` in `crowds` over `shards`."""
-    crowds = broadcast_if_small(*materialize_counted(crowds.select("row_hash"), "crowds"))
-    # Only their position tells equal rows apart. It is stored, so that a task that runs again deals them alike.
-    numbered = rows.join(crowds, "row_hash", "left_semi").withColumn("number", F.monotonically_increasing_id())
-    numbered = materialize(numbered, "repeated-rows")
-    firsts = numbered.groupBy("row_hash").agg(F.min("number").alias("number")).selectExpr("number", "true AS stays")
-    elsewhere = (shards.start + F.pmod(F.xxhash64("number"), len(shards))).cast("int")
-    shard = F.when(F.col("stays"), F.col("shard")).otherwise(elsewhere).alias("shard")
-    moved = numbered.join(firsts, "number", "left").select("row_hash", "document", shard)
-    return rows.join(crowds, "row_hash", "left_anti").unionByName(moved)
-
-
 def _total_up(key: tuple, asked: pa.Table) -> pa.Table:
     keys, bounds = unpack(asked["keys"], np.uint32)
     ordered, order = stable_sort(keys)

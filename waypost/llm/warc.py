@@ -20,9 +20,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from waypost.functions.columns import named
+from waypost.llm.shards import set_repeats_apart
 from waypost.llm.warc_format import IDENTICAL_PAYLOAD_PROFILE, digest, format_record, parse_records, payload_of
 from waypost.operators.joins import balanced_join
 from waypost.session import shuffle_partitions
+from waypost.settings import KEY_ROWS
 from waypost.storage import files
 from waypost.storage.scratch import materialize
 
@@ -39,7 +41,7 @@ _COMPRESSION_LEVEL = 3
 def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """Decide for each page (page_id, url, html) whether it is stored or refers to another.
 
-    Returns `page_id`, `url`, `payload`, `sha1`, `copy` (which numbers repeated rows)
+    Returns `page_id`, `url`, `payload`, `sha1`, `copy` (which tells repeated rows apart)
     and `original`: null for a response, and the (page_id, url, sha1) of the response for a revisit.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
@@ -47,15 +49,26 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     # As a join key, a struct can be cast for its nullability, which would shuffle the payloads a second time.
     identity = "struct(page_id, url, sha1)"
     captures = captures.withColumn("sha1", F.sha1("payload")).withColumn("capture", F.expr(f"to_json({identity})"))
-    headers = materialize(captures.where(F.length("payload") >= min_bytes).drop("payload"), "warc-headers")
-    originals = headers.groupBy("sha1").agg(*named(original=f"max({identity})", records="count(*)"))
+    headers = materialize(captures.withColumn("size", F.length("payload")).drop("payload"), "warc-headers")
+    by_digest = headers.where(F.col("size") >= min_bytes).groupBy("sha1")
+    originals = by_digest.agg(*named(original=f"max({identity})", records="count(*)"))
     originals = materialize(originals.where("records > 1").drop("records"), "warc-originals")
     references = balanced_join(headers.select("sha1", "capture").distinct(), originals, ["sha1"]).drop("sha1")
 
-    spread = captures.repartition(shuffle_partitions(pages.sparkSession), "capture")
-    numbered = spread.withColumn("copy", F.expr("row_number() OVER (PARTITION BY capture ORDER BY page_id)"))
+    def refer(rows: DataFrame) -> DataFrame:
+        spread = rows.repartition(shuffle_partitions(pages.sparkSession), "capture")
+        copy = F.expr("bigint(row_number() OVER (PARTITION BY capture ORDER BY page_id))")
+        return spread.withColumn("copy", copy).join(references, "capture", "left")
+
+    crowds = headers.groupBy("capture").count().where(F.col("count") > KEY_ROWS.of(pages.sparkSession))
+    if crowds.isEmpty():
+        marked = refer(captures)
+    else:
+        captures, repeats = set_repeats_apart(captures, crowds, "capture")
+        repeats = repeats.withColumn("copy", F.col("number") + 2).drop("number")
+        marked = refer(captures).unionByName(balanced_join(repeats, references, ["capture"], "left"))
     original = F.expr(f"if(copy = 1 AND {identity} = original, NULL, original)")
-    return numbered.join(references, "capture", "left").withColumn("original", original).drop("capture")
+    return marked.withColumn("original", original).drop("capture")
 
 
 def write_archives(
