@@ -4,6 +4,7 @@ import bisect
 import datetime as dt
 import itertools
 import math
+import random
 import statistics
 from collections import Counter, defaultdict
 
@@ -12,6 +13,7 @@ import pytest
 from tests.compare import assert_same_rows, great_circle_km, rows_of, sql_rows
 from tests.tables import ALBA, BRAE, CORA, day, events_frame, frame, join, message, three_zones
 from waypost.dataset import Dataset
+from waypost.operators.sets import Overlaps
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.models.channels import channel_recommendations, recommend_channels
 from waypost.plans.models.forecast import forecast_daily_users, zone_activity_forecast
@@ -63,6 +65,44 @@ def test_the_first_depth_changes_no_recommendation(spark, awkward_data):
     assert_same_rows(*(rows_of(recommend_channels(events, first_depth=depth)) for depth in (2, 100_000)))
 
 
+def test_offers_that_the_lists_rule_out_are_not_scored(spark, monkeypatch):
+    # User 0 is in ten channels with twelve neighbours each. Only channels 100 to 104 are close to all ten.
+    rows = [join(0, own) for own in range(1, 11)]
+    for own, place in itertools.product(range(1, 11), range(12)):
+        user = 1_000 * own + place
+        rows += [join(user, own), join(user, 100 + place if place < 5 else user)]
+    measured, measure = [], Overlaps.measure
+
+    def recording(overlaps, pairs):
+        measured.extend(pairs.collect())
+        return measure(overlaps, pairs)
+
+    monkeypatch.setattr(Overlaps, "measure", recording)
+    found = recommend_channels(events_frame(spark, rows)).where("user_id = 0")
+    assert rows_of(found.select("rank", "channel_id")) == [(rank, 99 + rank) for rank in range(1, 6)]
+    assert measured and not [pair for pair in measured if pair.item <= 10 and pair.other // 1_000 > pair.item]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_recommendations_equal_scoring_every_channel_for_every_user(spark):
+    draw = random.Random(5)
+    joined = {user: draw.sample(range(30), draw.randint(1, 6) if user else 20) for user in range(60)}
+    members = {channel: {user for user in joined if channel in joined[user]} for channel in range(30)}
+    chart = sorted(members, key=lambda channel: (-len(members[channel]), channel))
+
+    def score(own, other):
+        similarity = sum(len(members[one] & members[other]) / len(members[one] | members[other]) for one in own)
+        place = chart.index(other) + 1
+        return round(similarity + (1e-6 / place if place <= len(own) + 5 else 0), 12)
+
+    expected = []
+    for user, own in joined.items():
+        best = sorted((-score(own, other), other) for other in members if other not in own)[:5]
+        expected += [(user, rank, other, pytest.approx(-low, abs=1e-11)) for rank, (low, other) in enumerate(best, 1)]
+    events = events_frame(spark, [join(user, channel) for user, own in joined.items() for channel in own])
+    assert sorted(map(tuple, recommend_channels(events, first_depth=4).collect())) == expected
+
+
 def test_recommended_channels_beat_the_largest_ones(spark, large_data):
     joined, later = channels_by_user(large_data, "stored"), channels_by_user(large_data, "feed")
     sizes = Counter(itertools.chain(*joined.values()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.dataset import Dataset
+from waypost.functions.columns import named
 from waypost.operators.extremes import top_per_key
 from waypost.operators.joins import balanced_join, look_up
 from waypost.operators.sequences import Sequences
@@ -19,6 +20,9 @@ _POPULARITY_WEIGHT = 1e-6
 
 _DEEPENING = 8
 
+# Bounds are compared with this much room, so that rounding never puts out an offer that ties.
+_SLACK = 1e-9
+
 
 def recommend_channels(events: DataFrame, count: int = 5, first_depth: int = 20) -> DataFrame:
     """For each member, the `count` best channels that they have not joined: (user_id, rank, channel_id, score).
@@ -26,7 +30,8 @@ def recommend_channels(events: DataFrame, count: int = 5, first_depth: int = 20)
     A channel's score for a user is its summed similarity to all channels that they are in, and the
     largest channels fill what stays open. The best are found by Fagin's threshold algorithm: each of
     the user's channels offers its `first_depth` most similar ones, and the lists are read deeper for
-    as long as a channel further down could still make the user's top. The result is exact.
+    as long as a channel further down could still make the user's top. Only offers that the lists do
+    not already rule out are scored against all of the user's channels. The result is exact.
     """
     members = materialize(memberships(events).toDF("owner", "item"), "memberships")
     overlaps, popular = Overlaps(members), materialize(_popular_offers(members, count), "popular-offers")
@@ -44,24 +49,54 @@ def recommend_channels(events: DataFrame, count: int = 5, first_depth: int = 20)
 
 def _best_of_depth(members: DataFrame, overlaps: Overlaps, popular: DataFrame, count: int, depth: int) -> DataFrame:
     """Each user's best among the channels offered down to `depth`, and whether that `is_final`."""
-    lists, size = materialize_counted(overlaps.best(depth + 1, min_shared=1), "similar-channels")
+    # No channel beyond the end of a list is more similar than its `cutoff`, which is null for a complete list.
+    cutoff = f"max(if(rank > {depth}, jaccard, NULL)) OVER (PARTITION BY item) AS cutoff"
+    lists = overlaps.best(depth + 1, min_shared=1).selectExpr("item", "rank", "other", "jaccard", cutoff)
+    lists, size = materialize_counted(lists.where(f"rank <= {depth}"), "similar-channels")
+    cutoffs = lists.where("rank = 1").select("item", "cutoff")
+    unseen = look_up(members, cutoffs, ["item"], "left", overlaps.item_count).groupBy("owner")
+    unseen = materialize(unseen.agg(F.expr("round(sum(cutoff), 12) AS most_unseen")), "unseen")
+
     # Each membership grows into many offers, so even a few files of them are worth spreading out.
     spread = members.repartition(shuffle_partitions(members.sparkSession), "owner", "item")
-    offers = look_up(spread, lists.where(f"rank <= {depth}"), ["item"], size=size).selectExpr("owner", "other", "0D")
-    offers = popular.toDF("owner", "other", "bonus").union(offers).groupBy("owner", "other")
-    offers = offers.agg(F.expr("max(bonus) AS bonus")).join(members.toDF("owner", "other"), ["owner", "other"], "anti")
+    similar = look_up(spread, lists.drop("rank"), ["item"], size=size)
+    contenders = materialize(_contenders(similar, popular, members, unseen, count), "contenders")
 
-    terms = balanced_join(materialize(offers, "offers"), spread, ["owner"])
-    similarities = overlaps.measure(terms.select("item", "other").distinct()).where("shared > 0").drop("shared")
-    scores = look_up(terms, similarities, ["item", "other"], "left").groupBy("owner", "other")
-    scores = scores.agg(F.expr("round(coalesce(sum(jaccard), 0) + max(bonus), 12) AS score"))
-
-    floors = look_up(members, lists.where(f"rank > {depth}"), ["item"], size=size)
-    unseen = floors.groupBy("owner").agg(F.expr("round(sum(jaccard), 12) AS most_unseen"))
     whole = "OVER (PARTITION BY owner)"
     is_final = f"most_unseen IS NULL OR (count(*) {whole} = {count} AND min(score) {whole} > most_unseen)"
-    best = top_per_key(scores, ["owner"], "score DESC, other", count)
-    return best.join(unseen, "owner", "left").withColumn("is_final", F.expr(is_final))
+    best = top_per_key(_scores(contenders, members, overlaps), ["owner"], "score DESC, other", count)
+    return best.join(unseen, "owner").withColumn("is_final", F.expr(is_final))
+
+
+def _contenders(similar: DataFrame, popular: DataFrame, members: DataFrame, unseen: DataFrame, count: int) -> DataFrame:
+    """The offers (owner, other, bonus) that could be among a user's `count` best, judged by the lists alone.
+
+    An offer scores at least its sum over the lists that show it, and at most that plus the cutoffs of
+    the user's other lists. It is out if even the latter is below what `count` other offers are sure of.
+    Where a user's offers are cut into slices, each slice sets its own bar, which only lets more pass.
+    """
+    excess = "jaccard - coalesce(cutoff, 0) AS excess"
+    offers = (
+        similar.selectExpr("owner", "other", "jaccard", excess, "0D AS bonus", "false AS is_joined")
+        .union(popular.selectExpr("owner", "item", "0D", "0D", "score", "false"))
+        .union(members.selectExpr("owner", "item", "0D", "0D", "0D", "true"))
+    )
+    order = Sequences.fit(offers, "owner", ["other"])
+    sums = named(sure="sum(jaccard + bonus)", excess="sum(excess)", bonus="max(bonus)", is_joined="bool_or(is_joined)")
+    bounded = order.spread(offers).groupBy(*order.parts, "other").agg(*sums).where("NOT is_joined")
+    surest_first = f"PARTITION BY {', '.join(order.parts)} ORDER BY sure DESC ROWS UNBOUNDED PRECEDING"
+    barred = bounded.selectExpr("*", f"nth_value(sure, {count}) OVER ({surest_first}) AS bar")
+    may_pass = f"bar IS NULL OR coalesce(most_unseen, 0) + excess + bonus >= bar - {_SLACK}D * (1 + bar)"
+    return order.attach(barred, unseen).where(may_pass).select("owner", "other", "bonus")
+
+
+def _scores(offers: DataFrame, members: DataFrame, overlaps: Overlaps) -> DataFrame:
+    """The exact `score` of each offer, from all channels of its user."""
+    terms = materialize(balanced_join(offers.select("owner", "other"), members, ["owner"]), "terms")
+    similarities = overlaps.measure(terms.select("item", "other").distinct()).where("shared > 0").drop("shared")
+    found = balanced_join(terms, materialize(similarities, "similarities"), ["item", "other"])
+    parts = found.selectExpr("owner", "other", "0D AS bonus", "jaccard").union(offers.selectExpr("*", "0D"))
+    return parts.groupBy("owner", "other").agg(F.expr("round(sum(jaccard) + max(bonus), 12) AS score"))
 
 
 def _popular_offers(members: DataFrame, count: int) -> DataFrame:
