@@ -75,6 +75,14 @@ def test_a_mart_update_skips_old_messages_and_leaves_plain_parquet(spark, tmp_pa
     assert rows_of(spark.read.parquet(stored.path).select(*expected.columns)) == rows_of(expected)
 
 
+def test_a_batch_of_new_days_leaves_no_summaries_to_merge(spark, tmp_path):
+    stored = StoredUserMart(spark, str(tmp_path), three_zones(spark))
+    stored.start(events_frame(spark, OLD))
+    stored.apply(events_frame(spark, RECENT))
+    assert rows_of(spark.read.parquet(stored.days.table.newest_path()).selectExpr("boolean(is_new)")) == [(True,)]
+    assert rows_of(stored.read()) == rows_of(build_user_mart(events_frame(spark, OLD + RECENT), three_zones(spark)))
+
+
 def test_merging_skips_the_dates_between_those_of_the_batch(spark, tmp_path):
     nested_frame(spark, [*OLD, message(50, 1, 30), *RECENT]).write.parquet(str(tmp_path), "append", "event_type")
     spoil(tmp_path, lambda row: row["date"] == day(30))

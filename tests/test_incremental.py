@@ -46,6 +46,15 @@ def test_the_stored_user_mart_equals_a_full_build_even_after_a_stop(spark, tmp_p
         assert rows_of(resumed.mart.read()) == expected
 
 
+def test_a_day_that_lost_all_its_messages_can_fill_again(spark, tmp_path):
+    zones, refill = three_zones(spark), [message(6, 2, 40, BRAE), message(None, 2, None, ALBA)]
+    stored = StoredUserMart(spark, str(tmp_path), zones)
+    stored.start(events_frame(spark, STORED))
+    for batch in (BATCH, refill):
+        stored.apply(events_frame(spark, batch))
+    assert rows_of(stored.read()) == rows_of(build_user_mart(events_frame(spark, STORED + BATCH + refill), zones))
+
+
 def test_the_stored_zone_mart_rewrites_only_changed_months_even_after_a_stop(spark, tmp_path, monkeypatch):
     zones, batch, april = three_zones(spark), events_frame(spark, BATCH), tmp_path / "mart_zones/month=2024-04-01"
     stopped = StoredZoneMart(spark, str(tmp_path), zones)

@@ -1,10 +1,11 @@
 """Keyed tables and the scratch space."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.tables import frame
-from waypost.settings import COMPACT_AFTER
+from waypost.settings import BROADCAST_ROWS, COMPACT_AFTER
 from waypost.storage.folders import in_id_ranges, publish
 from waypost.storage.keyed_table import KeyedTable
 from waypost.storage.scratch import materialize, materialize_measured, scratch_scope
@@ -33,6 +34,36 @@ def test_a_row_inserted_as_new_can_be_replaced_later(spark, tmp_path):
     assert rows_of(table.written_in(1)) == [(1, "c"), (3, "d")]
 
 
+def test_a_deleted_key_can_come_back_as_new(spark, tmp_path):
+    table, flagged = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]), f"{SCHEMA}, is_deleted boolean, is_new boolean"
+    table.replace(0, frame(spark, [(1, "a"), (None, "b")], SCHEMA))
+    table.upsert(1, frame(spark, [(1, None, True, False), (None, None, True, False)], flagged))
+    table.upsert(2, frame(spark, [(1, "c", False, True), (None, "d", False, True)], flagged))
+    table.upsert(3, frame(spark, [(1, "e", False, False)], flagged))
+    assert [rows_of(table.read(n)) for n in (1, 2, 3)] == [[], [(1, "c"), (None, "d")], [(1, "e"), (None, "d")]]
+
+
+def test_a_table_without_key_ranges_is_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+    rows = spark.range(50, numPartitions=2).withColumn("value", F.udf(lambda key: computed.add(1))("id"))
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.replace(0, rows, by_range=False)
+    assert computed.value == table.read().count() == 50
+
+
+def test_a_read_among_too_many_keys_to_broadcast_finds_exactly_those(spark, tmp_path, configure):
+    configure({BROADCAST_ROWS.key: 10})
+    table, wanted = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]), [*range(-500, 500, 7), None]
+    table.replace(0, frame(spark, [(key, "a") for key in [*range(-500, 500), None]], SCHEMA))
+    found = table.read(among=frame(spark, [(key,) for key in wanted], "id int"), size=len(wanted))
+    assert sorted((row.id for row in found.collect()), key=str) == sorted(wanted, key=str)
+
+
+def test_dense_ids_make_one_range(spark):
+    spans = spark.range(0, 30_000, 3).select("id", "id")
+    assert spark.range(30_000).where(in_id_ranges("id", spans)).count() == 29_998
+
+
 def test_a_finished_version_is_never_written_again(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.upsert(0, frame(spark, [(1, "a")], SCHEMA))

@@ -25,8 +25,16 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(table) if row_count <= BROADCAST_ROWS.of(table.sparkSession) else table
 
 
-def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `wanted`. Null matches null."""
+def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
+    """The rows whose key occurs in `wanted`. Null matches null.
+
+    If `wanted` is stored and its `size` is given, it is broadcast if it is small. Else a Bloom
+    filter of it is, so that most of the other rows are dropped before the shuffle.
+    """
+    if size is not None and size <= BROADCAST_ROWS.of(rows.sparkSession):
+        wanted = F.broadcast(wanted)
+    elif size is not None:
+        rows = _sift(rows, wanted, keys)
     return _filter_by_keys(rows, wanted, keys, "left_semi")
 
 
@@ -102,6 +110,15 @@ def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(probes, F.expr(" AND ".join(f"{key} <=> probe_{key}" for key in keys)), how)
 
 
+def _sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `wanted`, and a few others. Each key sets three bits in one word of a filter."""
+    digest = f"xxhash64({', '.join(f'cast({key} AS {rows.schema[key].dataType.simpleString()})' for key in keys)})"
+    word = f"pmod(shiftright({digest}, 18), {max(BROADCAST_ROWS.of(rows.sparkSession), 1)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
+    words = wanted.groupBy(*named(__word=word)).agg(*named(__bits=f"bit_or({bits})"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = __word AND (({bits}) & ~__bits) = 0"), "left_semi")
+
+
 def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that give more pairs than one block of each side, with the blocks that each side needs."""
     block_rows = BLOCK_ROWS.of(left.sparkSession)

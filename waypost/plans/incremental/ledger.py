@@ -11,7 +11,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.operators.joins import broadcast_if_small, drop_keys, keep_keys
+from waypost.functions.columns import sided
+from waypost.operators.joins import broadcast_if_small, keep_keys
 from waypost.storage.folders import in_id_ranges
 from waypost.storage.keyed_table import KeyedTable
 from waypost.storage.scratch import materialize, materialize_counted, scratch_scope
@@ -35,14 +36,15 @@ class MessageLedger:
 
     def start(self, kept: DataFrame) -> None:
         """Store the first rows, one per message id, unless that has happened."""
-        self._table.replace(0, kept.selectExpr("*", f"cast(NULL AS {self._row_type}) AS displaced", "0L AS since"))
+        rows = kept.selectExpr("*", f"cast(NULL AS {self._row_type}) AS displaced", "0L AS since")
+        self._table.replace(0, rows, by_range=False)
 
     @scratch_scope()
     def absorb(self, kept: DataFrame) -> None:
         """Store those of the rows, one per message id, that are new or beat the stored one."""
         version = self.version() + 1
         kept, size = materialize_counted(kept, "delivered")
-        rivals = self._table.read(among=broadcast_if_small(kept.select("message_id"), size))
+        rivals = self._table.read(among=kept.select("message_id"), size=size)
         rivals = rivals.selectExpr("message_id AS rival_id", f"{self._row} AS displaced")
         contests = kept.join(rivals, F.expr("message_id <=> rival_id"), "left")
         winners = contests.where(f"displaced IS NULL OR {self._row} < displaced")
@@ -80,7 +82,7 @@ class SenderDays:
     def start(self) -> DataFrame:
         """Summarise the ledger's first version, unless that has happened, and return the summaries."""
         if not self.table.has(0):
-            self.table.replace(0, self._summarize(self._ledger.rows().dropna(subset=self._sender)))
+            self.table.replace(0, self._summarize(self._ledger.rows().dropna(subset=self._sender)), by_range=False)
         return self.table.read()
 
     def follow(self, version: int) -> DataFrame:
@@ -90,11 +92,18 @@ class SenderDays:
         touched = self._ledger.changes(version).selectExpr(both).dropna(subset=self._sender).distinct()
         touched, size = materialize_counted(touched, "touched-days")
         if not self.table.has(version):
-            wanted = broadcast_if_small(touched, size)
-            spans = self.table.read(among=wanted).select("first_id", "last_id")
-            spans = materialize(spans.union(self._ledger.changes(version).select("message_id", "message_id")), "spans")
-            redone = materialize(self._summarize(keep_keys(self._ledger.rows(spans), wanted, keys)), "redone-days")
-            emptied = drop_keys(touched, redone, keys).withColumn("is_deleted", F.lit(True))
-            changes = redone.withColumn("is_deleted", F.lit(False)).unionByName(emptied, allowMissingColumns=True)
-            self.table.upsert(version, changes)
-        return broadcast_if_small(touched.select(self._sender).distinct(), size)
+            self.table.upsert(version, self._redo(version, self.table.read(among=touched, size=size)))
+        return broadcast_if_small(*materialize_counted(touched.select(self._sender).distinct(), "affected-senders"))
+
+    def _redo(self, version: int, outdated: DataFrame) -> DataFrame:
+        """The changes to the summaries. Only the days with an `outdated` one have older rows in the ledger."""
+        keys = self.table.keys
+        outdated, size = materialize_counted(outdated.select(*keys, "first_id", "last_id"), "outdated-days")
+        older = self._ledger.rows(outdated.select("first_id", "last_id")).where(f"since < {version}")
+        rows = keep_keys(older, outdated, keys, size).union(self._ledger.changes(version).dropna(subset=self._sender))
+        redone = self._summarize(materialize(rows.drop("displaced", "since"), "day-rows"))
+        before = sided(outdated.selectExpr(*keys, "true AS exists"), "before")
+        is_same_day = F.expr(" AND ".join(f"{key} <=> {key}_before" for key in keys))
+        paired = redone.withColumn("exists_now", F.lit(True)).join(before, is_same_day, "full")
+        changes = paired.withColumns({key: F.coalesce(key, f"{key}_before") for key in keys})
+        return changes.selectExpr("*", "exists_now IS NULL AS is_deleted", "exists_before IS NULL AS is_new")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from waypost.dataset import Dataset
 from waypost.functions.columns import named
 from waypost.operators.changes import label_changes
+from waypost.operators.sequences import Sequences
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.incremental.ledger import MessageLedger, SenderDays
 from waypost.plans.marts import users
@@ -59,11 +60,10 @@ class StoredUserMart:
     def _catch_up(self) -> None:
         version = self.ledger.version()
         if version == 0 and not self.mart.has(version):
-            self.mart.replace(version, _profiles(self.days.start()))
+            self.mart.replace(version, _profiles(self.days.start()), by_range=False)
         elif not self.mart.has(version):
             affected = self.days.follow(version)
-            days = materialize(self.days.table.read(among=affected), "affected-days")
-            profiles = _profiles(days).withColumn("is_deleted", F.lit(False))
+            profiles = _profiles(self.days.table.read(among=affected)).withColumn("is_deleted", F.lit(False))
             self.mart.upsert(version, affected.join(profiles, "user_id", "left").fillna(True, "is_deleted"))
         marker = f"{self.mart.newest_path()}/_PUBLISHED"
         if not files.exists(self.spark, marker):
@@ -82,20 +82,30 @@ class StoredUserMart:
 
 
 def _deciding_messages(kept: DataFrame) -> DataFrame:
-    """Per sender and date, the messages that a profile depends on: the ends of each run in a city, and the latest."""
+    """Per sender and date, the messages that a profile depends on: the first of each run in a city, and the latest."""
+    kept = kept.select("user_id", "date", "message_id", "city", "datetime")
     order = users.message_order(kept)
-    stop, message = "struct(date, city)", "struct(datetime, message_id, city)"
-    is_inner = " AND ".join(f"{stop} <=> {shift}({stop}) OVER ({order.window})" for shift in ("lag", "lead"))
-    marked = order.spread(kept.select("user_id", "date", "message_id", "city", "datetime"))
-    marked = marked.selectExpr("*", f"{is_inner} AS is_inner").groupBy("user_id", "date")
-    ends, latest = f"collect_list({message}) FILTER (WHERE NOT is_inner)", f"max({message}) FILTER (WHERE is_inner)"
-    messages = f"array_compact(array_append({ends}, {latest}))"
-    return marked.agg(*named(first_id="min(message_id)", last_id="max(message_id)", messages=messages))
+    if not order.hot_keys:
+        return _summarize_days(kept, order)
+    # A day that is cut into slices takes a second shuffle to put together, which the other senders are spared.
+    is_cut = F.col("user_id").isin(*order.hot_keys)
+    whole = _summarize_days(kept.where(~is_cut), Sequences(order.key, order.order))
+    return whole.union(_summarize_days(kept.where(is_cut), order))
+
+
+def _summarize_days(kept: DataFrame, order: Sequences) -> DataFrame:
+    stays = " AND ".join(f"{column} <=> lag({column}) OVER ({order.window})" for column in ("date", "city"))
+    marked = order.spread(kept).selectExpr("*", f"{stays} AND row_number() OVER ({order.window}) > 1 AS stays")
+    message = "struct(datetime, message_id, city)"
+    firsts, latest = f"collect_list({message}) FILTER (WHERE NOT stays)", f"max({message}) FILTER (WHERE stays)"
+    messages = f"array_compact(array_append({firsts}, {latest}))"
+    summary = named(first_id="min(message_id)", last_id="max(message_id)", messages=messages)
+    return marked.groupBy("user_id", "date").agg(*summary)
 
 
 def _profiles(days: DataFrame) -> DataFrame:
-    messages = days.selectExpr("user_id", "date", "inline(messages)")
-    return users.user_profiles(messages, users.message_order(messages))
+    positions = days.selectExpr("user_id", "date", "explode(messages.message_id) AS message_id")
+    return users.user_profiles(days.selectExpr("user_id", "date", "inline(messages)"), users.message_order(positions))
 
 
 def user_mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

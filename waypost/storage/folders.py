@@ -43,13 +43,15 @@ def in_id_ranges(column: str, spans: DataFrame) -> Column:
     """A condition that holds for null and at least for the ids in `spans`, whose two columns are inclusive ends.
 
     It is a few ranges that leave out the widest gaps, so Parquet's statistics can skip the rest of sorted files.
+    Narrow gaps stay in: they would skip next to nothing, and every further range slows the test of each row.
     """
     spans = spans.toDF("low", "high").dropna()
     lowest, highest = spans.selectExpr("coalesce(min(low), 0)", "coalesce(max(low), 0)").first()
-    cells = spans.groupBy(F.expr(f"low DIV {(highest - lowest) // _ID_CELLS + 1}L"))
+    cell_width = (highest - lowest) // _ID_CELLS + 1
+    cells = spans.groupBy(F.expr(f"low DIV {cell_width}L"))
     gaps, reach = [], lowest
     for _, low, high in sorted(cells.agg(F.min("low"), F.max("high")).collect()):
-        if low > reach + 1:
+        if low > reach + cell_width:
             gaps.append((reach, low))
         reach = max(reach, high)
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_ID_RANGES - 1])

@@ -15,8 +15,10 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from waypost.functions.columns import sided
 from waypost.operators.extremes import top_per_key
 from waypost.operators.joins import drop_keys, keep_keys
 from waypost.settings import COMPACT_AFTER
@@ -25,6 +27,9 @@ from waypost.storage.folders import in_id_ranges, read_existing
 
 _SUBFOLDER = re.compile(r"(\d+)-(full|changes)")
 
+# Readers skip whole pages of a sorted file, so short pages keep a narrow read narrow in a file that spans all keys.
+_PAGE_ROWS = 4_096
+
 
 class _Version(NamedTuple):
     number: int
@@ -60,12 +65,17 @@ class KeyedTable:
         return version < self.next_version()
 
     def read(
-        self, version: int | None = None, among: DataFrame | None = None, where: Column | None = None
+        self,
+        version: int | None = None,
+        among: DataFrame | None = None,
+        where: Column | None = None,
+        size: int | None = None,
     ) -> DataFrame:
         """The rows as of a version, by default the latest.
 
         `among` holds the leading key columns, the first an integer, and limits the rows to those.
         `where` is a condition on key columns. Both reach the scan, before any rows are merged.
+        `size` is the number of rows of a stored `among`; it keeps the other rows out of any shuffle.
         """
         if version is not None and version < self._oldest_kept():
             raise ValueError(f"Version {version} of {self.path} is superseded.")
@@ -73,14 +83,16 @@ class KeyedTable:
         changes = [step.path for step in live if not step.is_full]
         full = read_existing(self.spark, self._schema, [step.path for step in live if step.is_full])
         inserted, replacing = (self._scan_changes(changes, is_new) for is_new in ("true", "false"))
-        rows = full.union(inserted.selectExpr(*self.columns))
+        rows = full.selectExpr("*", "-1L AS version").union(inserted.drop("is_deleted"))
         if where is not None:
             rows, replacing = rows.where(where), replacing.where(where)
         if among is not None and live:
             nearby = in_id_ranges(self.keys[0], among.select(self.keys[0], self.keys[0]))
-            rows, replacing = (keep_keys(part.where(nearby), among, among.columns) for part in (rows, replacing))
+            rows, replacing = (keep_keys(part.where(nearby), among, among.columns, size) for part in (rows, replacing))
         latest = top_per_key(replacing, self.keys, "version DESC", 1) if len(changes) > 1 else replacing
-        return self._apply(rows, latest)
+        is_replaced = " AND ".join([*(f"{key} <=> {key}_later" for key in self.keys), "version < version_later"])
+        standing = rows.join(sided(replacing.select(*self.keys, "version"), "later"), F.expr(is_replaced), "left_anti")
+        return latest.where("NOT is_deleted").selectExpr(*self.columns).union(standing.drop("version"))
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version wrote: its upserts, or the whole table if it was a full version."""
@@ -88,10 +100,16 @@ class KeyedTable:
         written = read_existing(self.spark, f"{self._schema}, is_deleted boolean", paths)
         return written.where("is_deleted IS NOT TRUE").selectExpr(*self.columns)
 
-    def replace(self, version: int, rows: DataFrame) -> None:
-        """Make `rows` the whole table. Does nothing if the table has already reached `version`."""
+    def replace(self, version: int, rows: DataFrame, by_range: bool = True) -> None:
+        """Make `rows` the whole table. Does nothing if the table has already reached `version`.
+
+        `by_range` gives each file a range of keys of its own, which computes the last stage of `rows`
+        twice and shuffles them once more. Without it, each task sorts and writes the rows that it has.
+        """
         if not self.has(version):
-            self._write(rows.selectExpr(*self.columns).orderBy(*self.keys), f"{version:012d}-full")
+            rows = rows.selectExpr(*self.columns)
+            ordered = rows.orderBy(*self.keys) if by_range else rows.sortWithinPartitions(*self.keys)
+            self._write(ordered, f"{version:012d}-full")
             for path in self._written.keys() & set(self.superseded()):
                 self._written.pop(path).remove()
 
@@ -104,7 +122,7 @@ class KeyedTable:
         """Merge rows, at most one per key. Does nothing if the table has already reached `version`.
 
         A row that is true in the optional column `is_deleted` removes its key. One that is true in
-        `is_new` vouches that its key was never in the table, which spares readers from merging it.
+        `is_new` vouches that its key is not in the table now, which spares readers from merging it.
         """
         live = self._live_versions()
         if live and live[0].number >= version:
@@ -128,6 +146,7 @@ class KeyedTable:
         if not files.exists(self.spark, path):
             self._written[path] = files.NewFolder(self.spark, path)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
         writer.parquet(path, mode="overwrite", partitionBy=partition_by)
 
     def _subfolders(self) -> list[_Version]:
