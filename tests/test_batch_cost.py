@@ -24,8 +24,10 @@ from waypost.plans.incremental.event_store import merge_deliveries
 from waypost.plans.incremental.friend_pairs import UserFacts
 from waypost.plans.incremental.user_mart import StoredUserMart
 from waypost.plans.incremental.zone_mart import StoredZoneMart
+from waypost.plans.marts import users
 from waypost.plans.marts.users import build_user_mart
 from waypost.plans.marts.zones import build_zone_mart
+from waypost.settings import KEY_ROWS
 from waypost.sources.events import read_events
 from waypost.sources.feed import read_feed_stream
 from waypost.streaming.social import JoinSuggestions
@@ -83,6 +85,35 @@ def test_a_batch_of_new_days_leaves_no_summaries_to_merge(spark, tmp_path):
     assert rows_of(stored.read()) == rows_of(build_user_mart(events_frame(spark, OLD + RECENT), three_zones(spark)))
 
 
+def test_the_starting_user_mart_is_published_without_reading_the_ledger_again(spark, tmp_path):
+    zones, events = three_zones(spark), events_frame(spark, OLD + RECENT)
+    stored = StoredUserMart(spark, str(tmp_path), zones)
+    stored.ledger.start(users.kept_messages(events, zones))
+    stored.days.start()
+    spoil(tmp_path / "message_ledger")
+    stored.start(events)
+    assert rows_of(stored.read()) == rows_of(build_user_mart(events, zones))
+
+
+def test_a_large_sender_is_found_without_reading_the_summaries_of_quiet_days(spark, tmp_path, configure, monkeypatch):
+    configure({KEY_ROWS.key: 20_000, "spark.sql.files.maxRecordsPerFile": 0})
+    restless = [message(1_000 + number, 2, 61 + number // 20_000, (ALBA, BRAE)[number % 2]) for number in range(60_000)]
+    zones, events = three_zones(spark), events_frame(spark, OLD + RECENT + restless)
+    stored = StoredUserMart(spark, str(tmp_path), zones)
+    stored.ledger.start(users.kept_messages(events, zones))
+    configure({"spark.sql.files.maxRecordsPerFile": 1})
+    stored.days.start()
+    spoil(tmp_path / "user_days", lambda row: row["user_id"] == 1)
+
+    def stop_before_the_profiles(kept, order):
+        raise InterruptedError(*order.hot_keys)
+
+    monkeypatch.setattr(users, "user_profiles", stop_before_the_profiles)
+    with pytest.raises(InterruptedError) as stopped:
+        stored.start(events)
+    assert stopped.value.args == (2,)
+
+
 def test_merging_skips_the_dates_between_those_of_the_batch(spark, tmp_path):
     nested_frame(spark, [*OLD, message(50, 1, 30), *RECENT]).write.parquet(str(tmp_path), "append", "event_type")
     spoil(tmp_path, lambda row: row["date"] == day(30))

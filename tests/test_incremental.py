@@ -9,10 +9,12 @@ from waypost.plans.incremental.friend_pairs import UserFacts, apply_changes, fin
 from waypost.plans.incremental.localities import StoredLocalities
 from waypost.plans.incremental.user_mart import StoredUserMart
 from waypost.plans.incremental.zone_mart import StoredZoneMart
-from waypost.plans.marts.users import build_user_mart
+from waypost.plans.marts.users import build_user_mart, kept_messages
 from waypost.plans.marts.zones import build_zone_mart
 from waypost.plans.travel.snapshots import write_snapshots
+from waypost.settings import KEY_ROWS
 from waypost.sources.events import read_events
+from waypost.storage.keyed_table import KeyedTable
 from waypost.storage.scratch import materialize
 
 NEAR_CORA = (0.1, 30.0)
@@ -55,6 +57,34 @@ def test_a_day_that_lost_all_its_messages_can_fill_again(spark, tmp_path):
     assert rows_of(stored.read()) == rows_of(build_user_mart(events_frame(spark, STORED + BATCH + refill), zones))
 
 
+def test_null_keys_repeats_and_empty_batches_leave_the_user_mart_equal_to_a_full_build(spark, tmp_path):
+    zones, applied = three_zones(spark), []
+    stored = StoredUserMart(spark, str(tmp_path), zones)
+    stored.start(events_frame(spark, applied))
+    assert stored.read().isEmpty()
+    # The last batch takes the only message of user 1 away, which empties their bucket.
+    unnumbered = [message(None, 1, None, NEAR_CORA)] * 2 + [message(4, None)]
+    for batch in (unnumbered, [], [message(None, 2, 3, CORA), message(-9, 2, None), message(0, 0)]):
+        applied += batch
+        stored.apply(events_frame(spark, batch))
+        assert rows_of(stored.read()) == rows_of(build_user_mart(events_frame(spark, applied), zones))
+    assert [row[0] for row in rows_of(stored.read())] == [0, 2]
+
+
+def test_day_summaries_that_were_stored_without_their_size_stay_usable(spark, tmp_path, configure):
+    configure({KEY_ROWS.key: 4})
+    zones, events = three_zones(spark), STORED + [message(10 + n, 1, 9 + n, (ALBA, BRAE)[n % 2]) for n in range(9)]
+    unsized = StoredUserMart(spark, str(tmp_path), zones)
+    days = unsized.days.table
+    unsized.days.table = KeyedTable(spark, days.path, days.read().drop("n_messages").schema.toDDL(), days.keys)
+    unsized.ledger.start(kept_messages(events_frame(spark, events), zones))
+    unsized.days.start()
+
+    stored = StoredUserMart(spark, str(tmp_path), zones)
+    stored.apply(events_frame(spark, BATCH))
+    assert rows_of(stored.read()) == rows_of(build_user_mart(events_frame(spark, events + BATCH), zones))
+
+
 def test_the_stored_zone_mart_rewrites_only_changed_months_even_after_a_stop(spark, tmp_path, monkeypatch):
     zones, batch, april = three_zones(spark), events_frame(spark, BATCH), tmp_path / "mart_zones/month=2024-04-01"
     stopped = StoredZoneMart(spark, str(tmp_path), zones)

@@ -104,6 +104,19 @@ def test_id_ranges_cover_all_spans_and_leave_out_wide_gaps(spark):
     assert wanted <= {row.id for row in kept.collect()} <= wanted | set(range(400))
 
 
+def test_id_ranges_of_a_known_extent_take_one_pass_and_come_out_the_same(spark):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    spans = frame(spark, [(-7, 3), (5_000, 5_100), (9_000, 9_500), (None, None)], "low bigint, high bigint")
+    ranges = in_id_ranges("id", spans.coalesce(1).mapInArrow(counted, spans.schema), extent=(-7, 9_000))
+    assert passes.value == 1
+    assert str(ranges) == str(in_id_ranges("id", spans))
+
+
 def test_a_target_size_adds_files_beyond_the_wanted_count(spark, tmp_path):
     rows = spark.range(60_000).selectExpr("id", "xxhash64(id DIV 3) AS value")
     assert publish(rows, str(tmp_path), file_count=2, target_bytes=50_000).count() == 60_000

@@ -15,7 +15,7 @@ from waypost.functions.columns import sided
 from waypost.operators.joins import broadcast_if_small, keep_keys
 from waypost.storage.folders import in_id_ranges
 from waypost.storage.keyed_table import KeyedTable
-from waypost.storage.scratch import materialize, materialize_counted, scratch_scope
+from waypost.storage.scratch import materialize, materialize_counted, materialize_measured, scratch_scope
 
 
 class MessageLedger:
@@ -43,16 +43,16 @@ class MessageLedger:
     def absorb(self, kept: DataFrame) -> None:
         """Store those of the rows, one per message id, that are new or beat the stored one."""
         version = self.version() + 1
-        kept, size = materialize_counted(kept, "delivered")
-        rivals = self._table.read(among=kept.select("message_id"), size=size)
+        kept, size, extent = _materialize_with_extent(kept, "delivered", "message_id")
+        rivals = self._table.read(among=kept.select("message_id"), size=size, extent=extent)
         rivals = rivals.selectExpr("message_id AS rival_id", f"{self._row} AS displaced")
         contests = kept.join(rivals, F.expr("message_id <=> rival_id"), "left")
         winners = contests.where(f"displaced IS NULL OR {self._row} < displaced")
         self._table.upsert(version, winners.selectExpr("*", f"{version}L AS since", "displaced IS NULL AS is_new"))
 
-    def rows(self, id_spans: DataFrame | None = None) -> DataFrame:
-        """The rows that stand. With `id_spans` (lowest, highest), most rows of other ids are not read."""
-        return self._table.read(where=None if id_spans is None else in_id_ranges("message_id", id_spans))
+    def rows(self, id_spans: DataFrame | None = None, extent: tuple[int, int] | None = None) -> DataFrame:
+        """The rows that stand. With `id_spans` (see `in_id_ranges`), most rows of other ids are not read."""
+        return self._table.read(where=None if id_spans is None else in_id_ranges("message_id", id_spans, extent))
 
     def changes(self, version: int) -> DataFrame:
         """The rows that a version brought, each with the row it `displaced`, if any."""
@@ -90,16 +90,17 @@ class SenderDays:
         keys = self.table.keys
         both = f"stack(2, {self._sender}, date, displaced.{self._sender}, displaced.date) AS ({', '.join(keys)})"
         touched = self._ledger.changes(version).selectExpr(both).dropna(subset=self._sender).distinct()
-        touched, size = materialize_counted(touched, "touched-days")
+        touched, size, extent = _materialize_with_extent(touched, "touched-days", self._sender)
         if not self.table.has(version):
-            self.table.upsert(version, self._redo(version, self.table.read(among=touched, size=size)))
+            self.table.upsert(version, self._redo(version, self.table.read(among=touched, size=size, extent=extent)))
         return broadcast_if_small(*materialize_counted(touched.select(self._sender).distinct(), "affected-senders"))
 
     def _redo(self, version: int, outdated: DataFrame) -> DataFrame:
         """The changes to the summaries. Only the days with an `outdated` one have older rows in the ledger."""
         keys = self.table.keys
-        outdated, size = materialize_counted(outdated.select(*keys, "first_id", "last_id"), "outdated-days")
-        older = self._ledger.rows(outdated.select("first_id", "last_id")).where(f"since < {version}")
+        outdated = outdated.select(*keys, "first_id", "last_id")
+        outdated, size, extent = _materialize_with_extent(outdated, "outdated-days", "first_id")
+        older = self._ledger.rows(outdated.select("first_id", "last_id"), extent).where(f"since < {version}")
         rows = keep_keys(older, outdated, keys, size).union(self._ledger.changes(version).dropna(subset=self._sender))
         redone = self._summarize(materialize(rows.drop("displaced", "since"), "day-rows"))
         before = sided(outdated.selectExpr(*keys, "true AS exists"), "before")
@@ -107,3 +108,9 @@ class SenderDays:
         paired = redone.withColumn("exists_now", F.lit(True)).join(before, is_same_day, "full")
         changes = paired.withColumns({key: F.coalesce(key, f"{key}_before") for key in keys})
         return changes.selectExpr("*", "exists_now IS NULL AS is_deleted", "exists_before IS NULL AS is_new")
+
+
+def _materialize_with_extent(rows: DataFrame, label: str, column: str) -> tuple[DataFrame, int, tuple[int, int]]:
+    """Like `materialize_counted`, and find the lowest and the highest id in `column` in the same pass."""
+    table, measured = materialize_measured(rows, label, size="count(*)", low=f"min({column})", high=f"max({column})")
+    return table, measured["size"], (measured["low"] or 0, measured["high"] or 0)

@@ -10,15 +10,19 @@ from waypost.operators.sequences import Sequences
 from waypost.operators.zone_map import ZoneMap
 from waypost.plans.incremental.ledger import MessageLedger, SenderDays
 from waypost.plans.marts import users
+from waypost.settings import KEY_ROWS
 from waypost.sources.feed import split_by_arrival
 from waypost.storage import files
 from waypost.storage.folders import overwrite, overwrite_partitions, read_existing
 from waypost.storage.keyed_table import KeyedTable
-from waypost.storage.scratch import materialize, scratch_path, scratch_scope
+from waypost.storage.scratch import materialize, materialize_measured, scratch_path, scratch_scope
 
 BUCKETS = 32
 
-_DAY_SCHEMA = "messages array<struct<datetime string, message_id bigint, city string>>"
+# More days than a sender's history is expected to span, about 27 years. It decides how work is split, never a result.
+_HISTORY_DAYS = 10_000
+
+_DAY_SCHEMA = "messages array<struct<datetime string, message_id bigint, city string>>, n_messages int"
 _MART_SCHEMA = (
     "user_id bigint, act_city string, home_city string, travel_count bigint, travel_array array<string>,"
     " time timestamp, timezone string"
@@ -71,13 +75,16 @@ class StoredUserMart:
             files.touch(self.spark, marker)
 
     def _publish(self, version: int) -> None:
-        """Rewrite the buckets of the users whom a version of the ledger affects."""
+        """Rewrite the buckets of the users whom a version of the ledger affects. The first version affects all."""
+        if version == 0:
+            overwrite_partitions(self.mart.read().withColumn("bucket", self._bucket), self.path, ["bucket"])
+            return
         owners = self.ledger.changes(version).selectExpr("explode(array(user_id, displaced.user_id)) AS user_id")
         changed = owners.dropna().agg(F.collect_set(self._bucket)).first()[0]
         rows = self.mart.read(where=self._bucket.isin(changed)).withColumn("bucket", self._bucket)
-        rows = materialize(rows, "changed-buckets")
+        rows, measured = materialize_measured(rows, "changed-buckets", filled="collect_set(bucket)")
         overwrite_partitions(rows, self.path, ["bucket"])
-        for bucket in set(changed) - set(rows.agg(F.collect_set("bucket")).first()[0]):
+        for bucket in set(changed) - set(measured["filled"]):
             overwrite(rows.drop("bucket").where("false"), f"{self.path}/bucket={bucket}")
 
 
@@ -100,11 +107,20 @@ def _summarize_days(kept: DataFrame, order: Sequences) -> DataFrame:
     firsts, latest = f"collect_list({message}) FILTER (WHERE NOT stays)", f"max({message}) FILTER (WHERE stays)"
     messages = f"array_compact(array_append({firsts}, {latest}))"
     summary = named(first_id="min(message_id)", last_id="max(message_id)", messages=messages)
-    return marked.groupBy("user_id", "date").agg(*summary)
+    return marked.groupBy("user_id", "date").agg(*summary).withColumn("n_messages", F.size("messages"))
+
+
+def _busy_days(days: DataFrame) -> DataFrame:
+    """The days that can make a sender too large for one task; a whole history of the others still fits.
+
+    They are few, so Parquet's statistics of `n_messages` let a scan skip most summaries. One that was
+    stored without that column counts as busy.
+    """
+    return days.where(f"n_messages IS NULL OR n_messages > {KEY_ROWS.of(days.sparkSession) // _HISTORY_DAYS}")
 
 
 def _profiles(days: DataFrame) -> DataFrame:
-    positions = days.selectExpr("user_id", "date", "explode(messages.message_id) AS message_id")
+    positions = _busy_days(days).selectExpr("user_id", "date", "explode(messages.message_id) AS message_id")
     return users.user_profiles(days.selectExpr("user_id", "date", "inline(messages)"), users.message_order(positions))
 
 

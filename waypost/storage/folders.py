@@ -39,14 +39,15 @@ def read_existing(spark: SparkSession, schema: str, paths: Sequence[str], **opti
     return spark.read.schema(schema).options(**options).parquet(*found).selectExpr(*StructType.fromDDL(schema).names)
 
 
-def in_id_ranges(column: str, spans: DataFrame) -> Column:
+def in_id_ranges(column: str, spans: DataFrame, extent: tuple[int, int] | None = None) -> Column:
     """A condition that holds for null and at least for the ids in `spans`, whose two columns are inclusive ends.
 
     It is a few ranges that leave out the widest gaps, so Parquet's statistics can skip the rest of sorted files.
     Narrow gaps stay in: they would skip next to nothing, and every further range slows the test of each row.
+    `extent` is the lowest and the highest start of a span. A caller who knows it saves a pass over `spans`.
     """
     spans = spans.toDF("low", "high").dropna()
-    lowest, highest = spans.selectExpr("coalesce(min(low), 0)", "coalesce(max(low), 0)").first()
+    lowest, highest = extent or spans.selectExpr("coalesce(min(low), 0)", "coalesce(max(low), 0)").first()
     cell_width = (highest - lowest) // _ID_CELLS + 1
     cells = spans.groupBy(F.expr(f"low DIV {cell_width}L"))
     gaps, reach = [], lowest

@@ -70,12 +70,14 @@ class KeyedTable:
         among: DataFrame | None = None,
         where: Column | None = None,
         size: int | None = None,
+        extent: tuple[int, int] | None = None,
     ) -> DataFrame:
         """The rows as of a version, by default the latest.
 
         `among` holds the leading key columns, the first an integer, and limits the rows to those.
         `where` is a condition on key columns. Both reach the scan, before any rows are merged.
         `size` is the number of rows of a stored `among`; it keeps the other rows out of any shuffle.
+        `extent` is the lowest and the highest value in its first column; it saves a pass over `among`.
         """
         if version is not None and version < self._oldest_kept():
             raise ValueError(f"Version {version} of {self.path} is superseded.")
@@ -87,7 +89,7 @@ class KeyedTable:
         if where is not None:
             rows, replacing = rows.where(where), replacing.where(where)
         if among is not None and live:
-            nearby = in_id_ranges(self.keys[0], among.select(self.keys[0], self.keys[0]))
+            nearby = in_id_ranges(self.keys[0], among.select(self.keys[0], self.keys[0]), extent)
             rows, replacing = (keep_keys(part.where(nearby), among, among.columns, size) for part in (rows, replacing))
         latest = top_per_key(replacing, self.keys, "version DESC", 1) if len(changes) > 1 else replacing
         is_replaced = " AND ".join([*(f"{key} <=> {key}_later" for key in self.keys), "version < version_later"])
