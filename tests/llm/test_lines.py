@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_ROWS, assert_matches_sql, documents
+from tests.llm.corpus import ODD_ROWS, assert_matches_sql, documents, physical_plan
 from waypost.llm.lines import build_line_index, drop_frequent_lines
 from waypost.llm.queries import FREQUENT_LINES_SQL, frequent_lines
+from waypost.settings import BROADCAST_ROWS
 
 
 def key_of(line):
@@ -40,6 +41,39 @@ def test_dropped_lines_equal_brute_force(spark, min_documents, min_length, shard
     assert_same_rows(rows_of(found), brute_force(rows, min_documents, min_length))
 
 
+def reads_of_shuffled_text(plan):
+    carries_text = plan.nodeName().endswith("Exchange") and "text:string" in plan.schema().catalogString()
+    children = (plan.children().apply(place) for place in range(plan.children().size()))
+    return carries_text + sum(map(reads_of_shuffled_text, children))
+
+
+@pytest.mark.parametrize(("broadcast_rows", "reads"), [(2, 0), (1, 1)])
+def test_texts_move_only_if_frequent_lines_are_many_and_then_once(spark, configure, broadcast_rows, reads):
+    configure({BROADCAST_ROWS.key: broadcast_rows, "spark.sql.adaptive.enabled": "false"})
+    found = drop_frequent_lines(documents(spark, [(number, f"Menu\n{number}\nImprint") for number in range(50)]))
+    assert reads_of_shuffled_text(found._jdf.queryExecution().executedPlan()) == reads
+    assert_same_rows(rows_of(found), [(number, str(number), 3, 2) for number in range(50)])
+
+
+@pytest.mark.parametrize("broadcast_rows", [BROADCAST_ROWS.default, 0])
+def test_odd_rows_are_treated_alike_in_place_and_shuffled(spark, configure, broadcast_rows):
+    configure({BROADCAST_ROWS.key: broadcast_rows})
+    rows = [*ODD_ROWS, (None, None), (None, "Menu\nown line"), (9005, "menu\n\nanother"), (1, " MENU")]
+    found = drop_frequent_lines(documents(spark, rows), 2)
+    assert ("Exchange" in physical_plan(found)) == (broadcast_rows == 0)
+    assert_same_rows(rows_of(found), brute_force(rows, 2))
+
+
+def test_a_text_column_of_untyped_nulls_stays_null(spark):
+    assert drop_frequent_lines(spark.sql("SELECT 1L AS doc_id, NULL AS text")).collect() == [(1, None, 1, 0)]
+
+
+def test_bytes_that_are_no_utf8_stay_as_they_are(spark):
+    # The corrupted text is made up for the test: a broken character and the row's number, then a common line.
+    docs = spark.range(2).selectExpr("id AS doc_id", "concat(string(X'FF'), id, '\\nmenu') AS text")
+    assert rows_of(drop_frequent_lines(docs, 2).selectExpr("hex(text)", "n_dropped")) == [("FF30", 1), ("FF31", 1)]
+
+
 def test_a_stored_index_is_compact_and_serves_other_documents(spark, tmp_path):
     counted = [*lined_rows(0), (-1, "\n".join(f"known {number}" for number in range(20_000)))]
     build_line_index(documents(spark, counted)).write.parquet(str(tmp_path / "index"))

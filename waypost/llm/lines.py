Count lines without shuffling the texts in frequent_lines

Symptom: Line dedup (frequent_lines and the pipeline's second stage) wrote 621 MB of shuffle and read 1,227 MB for 0.51 GB of documents.
Evidence: The texts are 568 MB of that. They were dealt into shards and fetched twice, once only to hash their lines and once to drop the frequent ones.
Fix: Hash lines where the documents are read and shuffle only the hashes; the index and its probes stay as they are. The frequent hashes are counted, and at most spark.waypost.broadcastRows of them (8 MB) are sent to the documents. With more, nothing is broadcast and the texts are shuffled and fetched once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 187 -> 192 s, shuffle 0.76 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 38 MB; at 6 GB of input CPU 736 -> 623 s, shuffle 7.64 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 18.14 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 170 -> 84 MB; with hot keys, at 0.6 GB of input CPU 148 -> 167 s, shuffle 0.23 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 38 MB.

@@ -5,6 +5,10 @@ distinct line hashes of one hash range, with a fingerprint and a document count
 bytes per distinct line. A shard of documents probes these arrays with its distinct hashes, so lines
 are never joined, no part of the index is collected or broadcast, and a line that a third of the
 corpus has costs one probe per shard.
+
+Lines are hashed where the documents are read, so counting moves no text. The hashes that turn out
+frequent are counted. Up to `BROADCAST_ROWS` of them, 16 bytes each, are sent to the documents; if
+there are more, nothing is broadcast and each text is shuffled once, to the answers of its shard.
 """
 
 from functools import partial
@@ -17,6 +21,8 @@ from pyspark.sql import DataFrame
 from waypost.llm.arrays import RankedBits, opens_run, unpack
 from waypost.llm.perfect_hash import PerfectHash
 from waypost.llm.shards import DocumentShards, per_entry, to_packets
+from waypost.settings import BROADCAST_ROWS
+from waypost.storage.scratch import materialize_measured
 
 SHARD_BYTES = 8 * 2**20
 
@@ -24,6 +30,10 @@ _HASH = np.dtype([("high", "<u8"), ("low", "<u8")])
 _PROBES = "shard int, key_range int, hashes binary, counts binary"
 _ANSWERS = "shard int, key_range int, hashes binary"
 _INDEX = "key_range int, ranges int, level_sizes array<bigint>, bits binary, fingerprints binary, counts binary"
+_ADDED = "text string, n_lines bigint, n_dropped bigint"
+
+# The address of the answers that list every frequent line once, whichever shards asked for it.
+_ALL_SHARDS = -1
 
 
 def build_line_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -56,13 +66,19 @@ def drop_frequent_lines(
     def probe(key: tuple, asked: pa.Table, index_rows: pa.Table) -> pa.Table:
         hashes, bounds = unpack(asked["hashes"], _HASH)
         frequent = _look_up_counts(index_rows, hashes) >= min_documents
-        return to_packets(per_entry(asked, "shard", bounds)[frequent], key[0].as_py(), hashes=hashes[frequent])
+        for_each = to_packets(per_entry(asked, "shard", bounds)[frequent], key[0].as_py(), hashes=hashes[frequent])
+        for_all = to_packets(_ALL_SHARDS, key[0].as_py(), hashes=np.unique(hashes[frequent]))
+        return pa.concat_tables([for_each, for_all])
 
     answers = probes.groupBy("key_range").cogroup(index.groupBy("key_range")).applyInArrow(probe, _ANSWERS)
-    return shards.annotate(answers, partial(_drop_lines, min_length), "text string, n_lines bigint, n_dropped bigint")
+    is_for_all = f"shard = {_ALL_SHARDS}"
+    answers, measured = materialize_measured(answers, "answers", size=f"sum(if({is_for_all}, length(hashes), 0))")
+    are_few = (measured["size"] or 0) // _HASH.itemsize <= BROADCAST_ROWS.of(docs.sparkSession)
+    answers = answers.where(is_for_all if are_few else f"NOT {is_for_all}")
+    return shards.annotate(answers, partial(_drop_lines, min_length), _ADDED, in_place=are_few)
 
 
-def _lines(documents: pa.Table) -> list[list[bytes]]:
+def _lines(documents: pa.Table | pa.RecordBatch) -> list[list[bytes]]:
     return [(text or b"").split(b"\n") for text in documents["text"].cast(pa.large_binary()).to_pylist()]
 
 
@@ -70,6 +86,10 @@ def _line_hash(line: bytes) -> bytes:
     return xxhash.xxh3_128_digest(line.strip().lower())
 
 
+def _distinct_hashes(documents: pa.RecordBatch) -> pa.Array:
+    return pa.array([b"".join(set(map(_line_hash, lines))) for lines in _lines(documents)], pa.binary())
+
+
 def _tally(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes in order, each with the sum of its counts."""
     order = np.lexsort([hashes["low"], hashes["high"]])
@@ -82,11 +102,11 @@ def _probes(shards: DocumentShards, ranges: int) -> DataFrame:
     """Each shard's distinct line hashes, with the number of its documents that have them, by hash range."""
 
     def ask(shard: int, documents: pa.Table) -> pa.Table:
-        listed = np.frombuffer(b"".join(b"".join(set(map(_line_hash, lines))) for lines in _lines(documents)), _HASH)
+        listed, _ = unpack(documents["digest"], _HASH)
         hashes, counts = _tally(listed, np.ones(len(listed), np.uint32))
         return to_packets(shard, (hashes["high"] >> 32) * ranges >> 32, hashes=hashes, counts=counts.astype(np.uint32))
 
-    return shards.scan(ask, _PROBES)
+    return shards.digested(_distinct_hashes).scan(ask, _PROBES)
 
 
 def _index(probes: DataFrame, ranges: int) -> DataFrame:
@@ -121,7 +141,7 @@ def _look_up_counts(index_rows: pa.Table, hashes: np.ndarray) -> np.ndarray:
     return np.where(known, counts[slots].astype(np.int64), 0)
 
 
-def _drop_lines(min_length: int, documents: pa.Table, answers: pa.Table) -> list[pa.Array]:
+def _drop_lines(min_length: int, documents: pa.Table | pa.RecordBatch, answers: pa.Table) -> list[pa.Array]:
     frequent = set(unpack(answers["hashes"], f"V{_HASH.itemsize}")[0].tolist())
 
     def stays(line: bytes) -> bool:

@@ -2,13 +2,13 @@
 
 A shard sends each of its distinct keys once, packed into arrays, to the task that owns the key's
 hash range, and the answers come back to the shard. A key that a third of all documents share thus
-costs one entry per shard. The texts are shuffled once: every pass over the shards in one plan
-reads the same shuffle files.
+costs one entry per shard. The texts are shuffled at most once: every pass over the shards in one
+plan reads the same shuffle files.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waypost.llm import batches
 from waypost.llm.arrays import opens_run, pack, stable_sort, unpack
-from waypost.llm.batches import widened
 from waypost.operators.joins import broadcast_if_small
 from waypost.session import shuffle_partitions
 from waypost.storage.scratch import materialize, materialize_counted
@@ -25,6 +25,7 @@ from waypost.storage.scratch import materialize, materialize_counted
 COUNT_PACKETS = "shard int, key_range int, keys binary, counts binary"
 
 _ROW_OVERHEAD_BYTES = 64
+_PORTION_BYTES = 4 * 2**20
 
 
 def shard_count(docs: DataFrame, shard_bytes: int) -> int:
@@ -65,6 +66,12 @@ class DocumentShards:
             rows = rows.unionByName(repeats.withColumn("shard", elsewhere).drop("number"))
         return cls(rows, count + further)
 
+    def digested(self, digest: Callable[[pa.RecordBatch], pa.Array]) -> "DocumentShards":
+        """The same shards, with each document cut down to `doc_id` and a binary `digest` before it is shuffled."""
+        texts = self.rows.select("shard", "row_hash", "document.doc_id", "document.text")
+        rows = _annotate_in_place(texts, lambda documents: [digest(documents)], "text binary")
+        return replace(self, rows=rows.selectExpr("row_hash", "struct(doc_id, text AS digest) AS document", "shard"))
+
     def scan(self, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows of `function(shard, documents)` for every shard."""
 
@@ -82,10 +89,21 @@ class DocumentShards:
         return self.rows.groupBy("shard").cogroup(packets.groupBy("shard")).applyInArrow(run, schema)
 
     def annotate(
-        self, packets: DataFrame, describe: Callable[[pa.Table, pa.Table], Sequence[pa.Array]], added: str
+        self,
+        packets: DataFrame,
+        describe: Callable[[pa.Table | pa.RecordBatch, pa.Table], Sequence[pa.Array]],
+        added: str,
+        in_place: bool = False,
     ) -> DataFrame:
-        """The documents with the DDL columns `added`, which `describe(documents, packets)` computes."""
-        schema, kept = widened(self.rows.schema["document"].dataType, added)
+        """The documents with the DDL columns `added`, which `describe(documents, packets)` computes.
+
+        With `in_place` the documents are not shuffled, and every task gets all packets. That is only for
+        packets of a bounded size, and for a `describe` that takes any documents in any order.
+        """
+        if in_place:
+            shared = packets.sparkSession.sparkContext.broadcast(packets.toArrow())
+            return _annotate_in_place(self.rows.select("document.*"), lambda rows: describe(rows, shared.value), added)
+        schema, kept = batches.widened(self.rows.schema["document"].dataType, added)
 
         def run(_: int, documents: pa.Table, received: pa.Table) -> pa.Table:
             return pa.table([*documents.select(kept).columns, *describe(documents, received)], schema.names)
@@ -154,6 +172,12 @@ def _row_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_OVERHEAD_BYTES
 
 
+def _annotate_in_place(rows: DataFrame, describe: batches.Describe, added: str) -> DataFrame:
+    # A column of nothing but nulls may have no type, and then has no length to cut portions by.
+    typed = rows.withColumn("text", F.col("text").cast("string"))
+    return batches.annotate(typed, added, lambda: describe, "text", _PORTION_BYTES)
+
+
 def _total_up(key: tuple, asked: pa.Table) -> pa.Table:
     keys, bounds = unpack(asked["keys"], np.uint32)
     ordered, order = stable_sort(keys)
