@@ -9,6 +9,7 @@ from tests.llm.corpus import ODD_ROWS, assert_matches_sql, documents, physical_p
 from waypost.llm.lines import build_line_index, drop_frequent_lines
 from waypost.llm.queries import FREQUENT_LINES_SQL, frequent_lines
 from waypost.settings import BROADCAST_ROWS
+from waypost.storage.scratch import materialize_measured
 
 
 def key_of(line):
@@ -64,6 +65,20 @@ def test_odd_rows_are_treated_alike_in_place_and_shuffled(spark, configure, broa
     assert_same_rows(rows_of(found), brute_force(rows, 2))
 
 
+def test_the_index_is_probed_where_it_is_built_and_answers_like_a_stored_one(spark, monkeypatch):
+    plans = []
+
+    def record_plan(rows, label, **measures):
+        plans.append(physical_plan(rows))
+        return materialize_measured(rows, label, **measures)
+
+    monkeypatch.setattr("waypost.llm.lines.materialize_measured", record_plan)
+    docs = documents(spark, [*lined_rows(0), *ODD_ROWS])
+    found = drop_frequent_lines(docs, 2)
+    assert plans[0].count("Exchange hashpartitioning(key_range") == 1
+    assert_same_rows(rows_of(found), rows_of(drop_frequent_lines(docs, 2, index=build_line_index(docs))))
+
+
 def test_a_text_column_of_untyped_nulls_stays_null(spark):
     assert drop_frequent_lines(spark.sql("SELECT 1L AS doc_id, NULL AS text")).collect() == [(1, None, 1, 0)]
 

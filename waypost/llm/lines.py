Probe the line index where it is built in frequent_lines

Symptom: Line dedup still read more shuffle than it wrote, 135 against 98 MB for 0.51 GB of documents.
Evidence: The 37 MB of probes were fetched twice, to build the index and to look it up, and the index was shuffled by the key that it already had.
Fix: The task that builds the perfect hash of a range answers that range's probes from it. A stored index still meets the probes as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 187 -> 192 s, shuffle 0.76 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 38 MB; at 6 GB of input CPU 736 -> 623 s, shuffle 7.64 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 18.14 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 170 -> 84 MB; with hot keys, at 0.6 GB of input CPU 148 -> 167 s, shuffle 0.23 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 38 MB.

@@ -39,7 +39,9 @@ _ALL_SHARDS = -1
 def build_line_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Count in how many documents each line occurs. The result can be stored and applied to other documents."""
     shards = DocumentShards.of(docs, shard_bytes)
-    return _index(_probes(shards, shards.count), shards.count)
+    ranges = shards.count
+    probes = _probes(shards, ranges).groupBy("key_range")
+    return probes.applyInArrow(lambda key, asked: _index(ranges, key, asked), _INDEX)
 
 
 def drop_frequent_lines(
@@ -60,8 +62,7 @@ def drop_frequent_lines(
     """
     shards = DocumentShards.of(docs, shard_bytes)
     ranges = shards.count if index is None else index.selectExpr("coalesce(max(ranges), 1)").first()[0]
-    probes = _probes(shards, ranges)
-    index = _index(probes, ranges) if index is None else index
+    probes = _probes(shards, ranges).groupBy("key_range")
 
     def probe(key: tuple, asked: pa.Table, index_rows: pa.Table) -> pa.Table:
         hashes, bounds = unpack(asked["hashes"], _HASH)
@@ -70,7 +71,11 @@ def drop_frequent_lines(
         for_all = to_packets(_ALL_SHARDS, key[0].as_py(), hashes=np.unique(hashes[frequent]))
         return pa.concat_tables([for_each, for_all])
 
-    answers = probes.groupBy("key_range").cogroup(index.groupBy("key_range")).applyInArrow(probe, _ANSWERS)
+    if index is None:
+        # The task that builds an index shard already holds all its probes, so it answers them too.
+        answers = probes.applyInArrow(lambda key, asked: probe(key, asked, _index(ranges, key, asked)), _ANSWERS)
+    else:
+        answers = probes.cogroup(index.groupBy("key_range")).applyInArrow(probe, _ANSWERS)
     is_for_all = f"shard = {_ALL_SHARDS}"
     answers, measured = materialize_measured(answers, "answers", size=f"sum(if({is_for_all}, length(hashes), 0))")
     are_few = (measured["size"] or 0) // _HASH.itemsize <= BROADCAST_ROWS.of(docs.sparkSession)
@@ -109,23 +114,21 @@ def _probes(shards: DocumentShards, ranges: int) -> DataFrame:
     return shards.digested(_distinct_hashes).scan(ask, _PROBES)
 
 
-def _index(probes: DataFrame, ranges: int) -> DataFrame:
-    def build(key: tuple, asked: pa.Table) -> pa.Table:
-        hashes, counts = _tally(unpack(asked["hashes"], _HASH)[0], unpack(asked["counts"], np.uint32)[0])
-        perfect = PerfectHash.build(hashes["high"], hashes["low"])
-        by_slot = np.argsort(perfect.slots(hashes["high"], hashes["low"]))
-        return pa.table(
-            {
-                "key_range": pa.array([key[0].as_py()], pa.int32()),
-                "ranges": pa.array([ranges], pa.int32()),
-                "level_sizes": [perfect.level_sizes],
-                "bits": [perfect.bits.words.tobytes()],
-                "fingerprints": [hashes["high"][by_slot].astype(np.uint32).tobytes()],
-                "counts": [counts[by_slot].astype(np.min_scalar_type(counts.max())).tobytes()],
-            }
-        )
-
-    return probes.groupBy("key_range").applyInArrow(build, _INDEX)
+def _index(ranges: int, key: tuple, asked: pa.Table) -> pa.Table:
+    """The index shard of one hash range, from all probes of that range."""
+    hashes, counts = _tally(unpack(asked["hashes"], _HASH)[0], unpack(asked["counts"], np.uint32)[0])
+    perfect = PerfectHash.build(hashes["high"], hashes["low"])
+    by_slot = np.argsort(perfect.slots(hashes["high"], hashes["low"]))
+    return pa.table(
+        {
+            "key_range": pa.array([key[0].as_py()], pa.int32()),
+            "ranges": pa.array([ranges], pa.int32()),
+            "level_sizes": [perfect.level_sizes],
+            "bits": [perfect.bits.words.tobytes()],
+            "fingerprints": [hashes["high"][by_slot].astype(np.uint32).tobytes()],
+            "counts": [counts[by_slot].astype(np.min_scalar_type(counts.max())).tobytes()],
+        }
+    )
 
 
 def _look_up_counts(index_rows: pa.Table, hashes: np.ndarray) -> np.ndarray:
